@@ -105,10 +105,16 @@ def place_county(place: Column) -> Column:
     return F.when(place.contains(PLACE_SEPARATOR), F.substring_index(place, PLACE_SEPARATOR, 1))
 
 
+def place_postal_code(place: Column) -> Column:
+    """The code in a "county, code" string, without any later piece; null for another form."""
+    code = F.substring_index(F.substring_index(place, PLACE_SEPARATOR, 2), PLACE_SEPARATOR, -1)
+    return F.when(place.contains(PLACE_SEPARATOR), code)
+
+
 def place_state(place: Column) -> Column:
     """The state named by the code in a "county, code" string; any other string as it is."""
-    code = F.substring_index(F.substring_index(place, PLACE_SEPARATOR, 2), PLACE_SEPARATOR, -1)
-    return F.when(place.contains(PLACE_SEPARATOR), state_name(code)).otherwise(place)
+    named_by_code = state_name(place_postal_code(place))
+    return F.when(place.contains(PLACE_SEPARATOR), named_by_code).otherwise(place)
 
 
 def without_county_suffix(name: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Steps that every job needs which applies a batch of new rows to a stored table."""
+"""Steps shared by the jobs that apply a batch of new rows to a stored table."""
 
 from collections.abc import Sequence
 
@@ -6,43 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.operators.joins import join_nulls_equal
-from epiloom.operators.ranking import greatest_per_key
-from epiloom.sources.schemas import CASE_REPORT, UPDATE_ORDER
 from epiloom.sources.warehouse import Warehouse
 
 
-def on_days_of(batch: DataFrame) -> Column:
-    """A filter for the dates in a batch, which must not be null.
+def touched_by(batch: DataFrame, date_column: str = "date") -> Column:
+    """A filter for the dates that occur in a batch.
 
     The dates are fetched, which the calendar bounds, so that the filter is a constant and prunes
-    partitions and row groups of whatever it is applied to.
+    the partitions and row groups of whatever it is applied to.
     """
-    days = batch.select(F.unix_date("date").alias("day")).distinct().collect()
+    days = batch.select(F.unix_date(date_column).alias("day")).dropna().distinct().collect()
     if not days:
         return F.lit(False)
-    return F.expr(f"date IN ({', '.join(f'date_from_unix_date({row.day})' for row in days)})")
+    dates = ", ".join(f"date_from_unix_date({row.day})" for row in days)
+    return F.expr(f"{date_column} IN ({dates})")
 
 
 def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append, as the table's next load, the rows whose keys it does not hold yet."""
     load_no = warehouse.next_load_no(table)
     if load_no:
-        seen = warehouse.loads_before(table, load_no).select(*keys)
+        seen = warehouse.loads_before(table, load_no).select(*keys).distinct()
         rows = join_nulls_equal(rows, seen, keys, "left_anti")
     warehouse.append(table, rows, load_no)
-
-
-def upsert_latest(warehouse: Warehouse, table: str, updates: DataFrame, days: Column) -> DataFrame:
-    """Keep each report's latest update in a table partitioned by day; return the rows of `days`."""
-    values = [name for name in updates.columns if name not in (*CASE_REPORT, *UPDATE_ORDER)]
-    if warehouse.exists(table):
-        updates = updates.unionByName(warehouse.table(table).where(days))
-    latest = greatest_per_key(updates, CASE_REPORT, [*UPDATE_ORDER, *values])
-    return warehouse.replace_partitions(table, latest, "date").where(days)
-
-
-def replace_days(warehouse: Warehouse, table: str, rows: DataFrame, days: Column) -> None:
-    """Swap the rows of `days` in a summary table, which is too small to be partitioned."""
-    if warehouse.exists(table):
-        rows = rows.unionByName(warehouse.table(table).where(~days))
-    warehouse.replace(table, rows.hint("rebalance"))

@@ -1,11 +1,16 @@
-"""Upserts into the stored case and mobility tables. Only the days a batch touches are rewritten."""
+"""Upserts into the stored case and mobility tables.
+
+Both are partitioned by week, since deliveries restate about a week at a time. A merge reads and
+rewrites only the weeks that its batch touches.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.incremental.batches import append_unseen, on_days_of
+from epiloom.functions.dates import week_start
+from epiloom.incremental.batches import append_unseen, touched_by
 from epiloom.operators.joins import join_nulls_equal
 from epiloom.operators.ranking import greatest_per_key
 from epiloom.operators.reuse import materialize
@@ -35,25 +40,27 @@ MOBILITY_LINES_LEFT_OUT = "staging.mobility_lines_left_out"
 # Of several lines for one place and day, the greatest in these columns is the current one.
 DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
 
+WEEK = "week_start"
+
 
 def store_case_reports(warehouse: Warehouse, cases: DataFrame) -> None:
     """Start the case table from the feed as first published, with one row per place and day."""
     published = cases.select(*CASE_RAW.names).to(CASE_UPDATES)
     warehouse.append(CASE_REPORTS_SET_ASIDE, published.where(~is_placed_and_dated()), 0)
     reports = published.where(is_placed_and_dated()).withColumn("was_published", F.lit(True))
-    warehouse.replace(CASE_REPORTS, _current_reports(reports), partition_by="date")
+    warehouse.replace(CASE_REPORTS, _with_week(_current_reports(reports)), WEEK)
 
 
 def merge_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Upsert updates into the case table, and set aside those without a country or date."""
     updates = updates.select(*CASE_UPDATES.names)
     usable = updates.where(is_placed_and_dated()).withColumn("was_published", F.lit(False))
-    stored = warehouse.table(CASE_REPORTS).where(on_days_of(usable))
+    stored = _weeks_touched(warehouse.table(CASE_REPORTS), usable)
     merged = _current_reports(stored.unionByName(usable))
     unusable = updates.where(~is_placed_and_dated()).distinct()
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(CASE_REPORTS, merged, "date"),
+        lambda: warehouse.replace_partitions(CASE_REPORTS, _with_week(merged), WEEK),
         lambda: append_unseen(warehouse, CASE_REPORTS_SET_ASIDE, unusable, ["update_id"]),
     )
 
@@ -68,7 +75,7 @@ def _current_reports(versions: DataFrame) -> DataFrame:
 def store_mobility(warehouse: Warehouse, mobility: DataFrame) -> None:
     """Start the mobility table from the staged feed, every row as it is."""
     undelivered = {name: F.lit(None).cast(CSV_LINES[name].dataType) for name in DELIVERY_ORDER}
-    warehouse.replace(MOBILITY_CURRENT, mobility.withColumns(undelivered), partition_by="date")
+    warehouse.replace(MOBILITY_CURRENT, _with_week(mobility.withColumns(undelivered)), WEEK)
 
 
 def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
@@ -84,7 +91,7 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     left_out = parsed.where(~usable).select(*DELIVERY_ORDER, "line_text", reason.alias("reason"))
 
     place_day = [*MOBILITY_PLACE, "date"]
-    stored = warehouse.table(MOBILITY_CURRENT).where(on_days_of(delivered))
+    stored = _weeks_touched(warehouse.table(MOBILITY_CURRENT), delivered)
     was_delivered = F.col("delivered_at").isNotNull()
     values = [name for name in MOBILITY_RAW.names if name not in place_day]
     contenders = delivered.unionByName(stored.where(was_delivered).select(*delivered.columns))
@@ -94,7 +101,7 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
 
     *_, per_reason = run_together(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(MOBILITY_CURRENT, merged, "date"),
+        lambda: warehouse.replace_partitions(MOBILITY_CURRENT, _with_week(merged), WEEK),
         lambda: append_unseen(warehouse, MOBILITY_LINES_LEFT_OUT, left_out, DELIVERY_ORDER),
         lambda: dict(left_out.groupBy("reason").count().collect()),
     )
@@ -102,6 +109,14 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     return per_reason
 
 
+def _with_week(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(WEEK, week_start("date"))
+
+
+def _weeks_touched(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return stored.where(touched_by(_with_week(batch), WEEK)).drop(WEEK)
+
+
 def case_updates_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge late and corrected reports into the stored case table, and say what each row is."""
     warehouse = Warehouse.at(spark, output)

@@ -1,10 +1,6 @@
-"""Daily country totals under corrections: kept current, and as they were known at the time.
-
-The published feed is summed once and never rewritten. A ledger keeps the current update of each
-corrected report beside the published figures that it replaces, and a day's totals are the
-published sums plus the ledger's differences.
-"""
+"""Daily country totals under corrections: kept current, and as they were known at the time."""
 
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,18 +9,14 @@ from pyspark.sql import functions as F
 from epiloom.functions.aggregates import sums
 from epiloom.functions.dates import utc_date
 from epiloom.functions.places import harmonized_country
-from epiloom.incremental.batches import on_days_of, replace_days, upsert_latest
+from epiloom.incremental.batches import touched_by
 from epiloom.operators.joins import join_nulls_equal
-from epiloom.operators.ranking import greatest_per_key, sorted_groups
+from epiloom.operators.ranking import sorted_groups
 from epiloom.operators.reuse import materialize
 from epiloom.sources.feeds import is_placed_and_dated, read_feed
 from epiloom.sources.schemas import CASE_COUNTS, CASE_REPORT, UPDATE_ORDER
 from epiloom.sources.warehouse import Warehouse
 
-PUBLISHED_SUMS = "totals.published_sums"
-CORRECTIONS = "totals.corrections"
-WORLD_TOTALS = "totals.world_cases"
-
 # How many days after a date its total is looked at again.
 KNOWN_AFTER_DAYS = (3, 14)
 
@@ -35,31 +27,76 @@ _COUNTRY_DAY = ("date", "country_region")
 _TALLIES = [f"{count}_{part}" for count in CASE_COUNTS for part in ("sum", "values")]
 
 
-def store_published_totals(warehouse: Warehouse, cases: DataFrame) -> None:
-    """Sum the feed as first published and start the stored totals from that."""
-    countries = cases.where(is_placed_and_dated()).groupBy(*_COUNTRY_DAY)
-    published = countries.agg(*_tallies()).withColumn("updated_reports", F.lit(0))
-    warehouse.replace(WORLD_TOTALS, _totals(warehouse.replace(PUBLISHED_SUMS, published)))
-
-
-def apply_corrections(warehouse: Warehouse, cases: DataFrame, updates: DataFrame) -> None:
-    """Apply a batch of updates to the published feed `cases`, refreshing the days it touches."""
-    usable = updates.where(is_placed_and_dated())
-    latest = materialize(greatest_per_key(usable, CASE_REPORT, [*UPDATE_ORDER, *CASE_COUNTS]))
-    touched = on_days_of(latest)
-    corrected_rows = join_nulls_equal(cases.where(touched), latest, CASE_REPORT, "left_semi")
-    replaced = corrected_rows.groupBy(*CASE_REPORT).agg(*_tallies())
-    entries = join_nulls_equal(latest, replaced, CASE_REPORT, "left").fillna(0, _TALLIES)
-    ledger = upsert_latest(warehouse, CORRECTIONS, entries, touched)
-
-    differences = {"updated_reports": F.lit(1)}
-    for count in CASE_COUNTS:
-        total, values = f"{count}_sum", f"{count}_values"
-        differences[total] = F.coalesce(count, F.lit(0)) - F.col(total)
-        differences[values] = F.col(count).isNotNull().cast("long") - F.col(values)
-    published = warehouse.table(PUBLISHED_SUMS).where(touched)
-    parts = published.unionByName(ledger.withColumns(differences).select(*published.columns))
-    replace_days(warehouse, WORLD_TOTALS, _totals(parts), touched)
+@dataclass(frozen=True)
+class RunningTotals:
+    """A stored table of case totals per day and country that corrections keep current.
+
+    The feed as first `published`, if there is one, is summed once and never copied. An update that
+    outranks its report's standing figures is appended to a ledger, with the difference it makes.
+    A day's totals are its published sums plus its differences.
+    """
+
+    warehouse: Warehouse
+    table: str
+    published: DataFrame | None = None
+
+    @property
+    def ledger(self) -> str:
+        return f"{self.table}_ledger"
+
+    @property
+    def published_sums(self) -> str:
+        return f"{self.table}_published"
+
+    def start(self) -> None:
+        """Store the totals of the published feed, unless the table exists already."""
+        if self.published is None or self.warehouse.exists(self.table):
+            return
+        days = self.published.where(is_placed_and_dated()).groupBy(*_COUNTRY_DAY)
+        summed = days.agg(*_tallies(), F.lit(0).cast("long").alias("updated_reports"))
+        stored = self.warehouse.replace(self.published_sums, summed)
+        self.warehouse.replace(self.table, _totals(stored))
+
+    def apply(self, updates: DataFrame) -> None:
+        """Apply a batch of updates and refresh the days it touches.
+
+        A batch that is applied again outranks nothing, so it only repeats the refresh.
+        """
+        version = F.struct(*UPDATE_ORDER, *CASE_COUNTS)
+        reports = sorted_groups(updates.where(is_placed_and_dated()), CASE_REPORT)
+        offered = materialize(reports.agg(F.max(version).alias("version")).drop("_hash"))
+        days = touched_by(offered)
+
+        load_no = self.warehouse.next_load_no(self.ledger)
+        entries = _differences(self._with_standing_figures(offered, days, load_no))
+        ledger = self.warehouse.append(self.ledger, entries, load_no)
+
+        parts = ledger.select(*_COUNTRY_DAY, *_TALLIES, "updated_reports")
+        if self.published is not None:
+            parts = parts.unionByName(self.warehouse.table(self.published_sums))
+        totals = _totals(parts.where(days))
+        if self.warehouse.exists(self.table):
+            totals = totals.unionByName(self.warehouse.table(self.table).where(~days))
+        self.warehouse.replace(self.table, totals)
+
+    def _with_standing_figures(self, offered: DataFrame, days: Column, load_no: int) -> DataFrame:
+        """Each offered `version` beside its report's `earlier` one and its published tallies."""
+
+        def concerned(rows: DataFrame, *columns: Column | str) -> DataFrame:
+            narrowed = rows.where(days).select(*CASE_REPORT, *columns)
+            return join_nulls_equal(narrowed, offered, CASE_REPORT, "left_semi")
+
+        no_version = F.lit(None).cast(offered.schema["version"].dataType)
+        no_counts = dict.fromkeys(CASE_COUNTS, F.lit(None).cast("long"))
+        rows = offered.withColumns({"earlier": no_version, **no_counts})
+        if load_no:
+            earlier = concerned(self.warehouse.table(self.ledger), F.col("version").alias("earlier"))
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        if self.published is not None:
+            published = concerned(self.published, *CASE_COUNTS)
+            rows = rows.unionByName(published, allowMissingColumns=True)
+        versions = (F.max(column).alias(column) for column in ("version", "earlier"))
+        return sorted_groups(rows, CASE_REPORT).agg(*versions, *_tallies())
 
 
 def _tallies() -> list[Column]:
@@ -67,6 +104,22 @@ def _tallies() -> list[Column]:
     return [tally.alias(name) for tally, name in zip(tallies, _TALLIES)]
 
 
+def _differences(reports: DataFrame) -> DataFrame:
+    """The versions that outrank what stands, with the change they make to each tally."""
+    is_first = F.col("earlier").isNull()
+    changes = {"updated_reports": is_first.cast("long")}
+    for count in CASE_COUNTS:
+        total, values = f"{count}_sum", f"{count}_values"
+        new, old = F.col(f"version.{count}"), F.col(f"earlier.{count}")
+        old_total = F.when(is_first, F.col(total)).otherwise(old)
+        old_values = F.when(is_first, F.col(values)).otherwise(old.isNotNull().cast("long"))
+        changes[total] = F.zeroifnull(new) - F.zeroifnull(old_total)
+        changes[values] = new.isNotNull().cast("long") - old_values
+    return reports.where(is_first | (F.col("version") > F.col("earlier"))).select(
+        *CASE_REPORT, "version", *(change.alias(name) for name, change in changes.items())
+    )
+
+
 def _totals(parts: DataFrame) -> DataFrame:
     totals = [
         F.when(F.sum(f"{count}_values") > 0, F.sum(f"{count}_sum")).alias(count)
@@ -117,12 +170,11 @@ def world_cases_incremental(
 ) -> DataFrame:
     """Bring the stored daily country totals up to date, batch by batch, without a rebuild."""
     warehouse = Warehouse.at(spark, output)
-    cases = read_feed(spark, data_dir, "case_raw")
-    if not warehouse.exists(WORLD_TOTALS):
-        store_published_totals(warehouse, cases)
+    totals = RunningTotals(warehouse, "totals.world_cases", read_feed(spark, data_dir, "case_raw"))
+    totals.start()
     for batch in batches_by_receipt(read_feed(spark, data_dir, "case_updates"), batches):
-        apply_corrections(warehouse, cases, batch)
-    return warehouse.table(WORLD_TOTALS)
+        totals.apply(batch)
+    return warehouse.table(totals.table)
 
 
 def case_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,21 @@
 """Computing rows once for several readers, in ways that survive the loss of an executor."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from epiloom.session import shared_folder
 from epiloom.sources.files import Folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back.
 
     This cuts the lineage, fixes any arbitrary choice the plan made, and tells the planner the
-    rows' true size, so that it broadcasts them only if they are small.
+    rows' true size, so that it broadcasts them only if they are small. A stream's micro-batch has
+    a session of its own without adaptive execution; pass `spark` to go on in another.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{Folder(spark, f'{shared_folder(spark)}/epiloom').create_temporary_folder()}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -27,13 +26,3 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the length of the block. Lost blocks are recomputed from the lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -64,6 +64,10 @@ class Cleaning:
     schema: StructType
     trial_filter: str = "true"
 
+    @property
+    def trial_target(self) -> str:
+        return f"{self.target}_trial"
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """Query the stored source table."""
         table = warehouse.attach(self.source)
@@ -80,16 +84,15 @@ class Cleaning:
         return dump
 
     def try_out(self, warehouse: Warehouse, source: DataFrame, rows: int = TRIAL_ROWS) -> DataFrame:
-        """Clean any few source rows into `<target>_trial` and return them as they were.
+        """Clean any few source rows into the trial table and return them as they were.
 
         The rows are dumped as text before and after. No other table is written.
         """
-        table = f"{self.target}_trial"
-        dump = run_folder(warehouse.spark, warehouse.root, table)
+        dump = run_folder(warehouse.spark, warehouse.root, self.trial_target)
         # A limit may pick other rows each time it runs, so the pick is stored before it is used.
         sample = materialize(source.where(self.trial_filter).limit(rows))
         write_dump(sample, f"{dump}/input")
-        write_dump(warehouse.replace(table, self.apply(sample)), f"{dump}/cleaned")
+        write_dump(warehouse.replace(self.trial_target, self.apply(sample)), f"{dump}/cleaned")
         return sample
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epiloom.functions.fingerprint import fingerprint
 from epiloom.plans import tables
 from epiloom.plans.cleaning import expand_state_codes, harmonize_countries, split_us_places
-from epiloom.sources.feeds import read_feed
+from epiloom.sources.feeds import read_feed, with_short_measures
 
 # Gives a table's rows by its name. `Warehouse.table` is one; `from_feeds` makes another.
 TableSource = Callable[[str], DataFrame]
@@ -35,6 +35,8 @@ def from_feeds(spark: SparkSession, data_dir: str, key: tables.Key = fingerprint
     }
 
     def table(name: str) -> DataFrame:
+        if name not in lineage:
+            raise ValueError(f"the modeled tables are {', '.join(lineage)}")
         return lineage[name]()
 
     return table
@@ -93,3 +95,28 @@ def state_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the integer codes, date and two counts of every county row."""
     return from_feeds(spark, data_dir)(tables.COUNTY_FACT)
+
+
+def case_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the case feed the keyed table's columns, with the key still empty."""
+    return tables.with_empty_key(read_feed(spark, data_dir, "case_raw"))
+
+
+def mobility_short_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mobility feed under the short measure names that all reports use."""
+    return with_short_measures(read_feed(spark, data_dir, "mobility_raw"))
+
+
+def case_location_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what cleaning the country names would give, without writing anything."""
+    return from_feeds(spark, data_dir)(tables.CASE_LOCATION_CLEAN)
+
+
+def case_us_location_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what splitting the US place strings would give, without writing anything."""
+    return from_feeds(spark, data_dir)(tables.CASE_US_LOCATION_CLEAN)
+
+
+def state_dim_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what expanding the postal codes would give, without writing anything."""
+    return from_feeds(spark, data_dir)(tables.STATE_DIM_CLEAN)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epiloom.operators.reuse import materialize
 from epiloom.plans.inspection import BuildReport, preview, report_build
 from epiloom.session import run_together
 from epiloom.sources.deliveries import (
@@ -23,6 +22,9 @@ from epiloom.sources.warehouse import LOAD_NO, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The column that names the file a staged record came from.
+SOURCE_FILE = "source_file"
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -50,24 +52,39 @@ def stage_lines(warehouse: Warehouse, staging: Staging, lines: DataFrame, load_n
     The log is written last. A load that stopped before that keeps its number, and repeating it
     replaces whatever it had written.
     """
-    parsed = materialize(parse_lines(lines, staging.schema))
-    records = parsed.where(is_accepted()).select("record.*", F.col("file_name").alias("source_file"))
-    rejected = parsed.where(is_rejected()).select(
-        "file_name", "line_no", F.col("status").alias("reason"), "line_text"
-    )
-    run_together(
+    parsed = parse_lines(lines, staging.schema)
+    source_file, reason = F.col("file_name").alias(SOURCE_FILE), F.col("status").alias("reason")
+    records = parsed.where(is_accepted()).select("record.*", source_file)
+    rejected = parsed.where(is_rejected()).select("file_name", "line_no", reason, "line_text")
+    stored = run_together(
         warehouse.spark,
         lambda: warehouse.append(staging.table, records, load_no),
         lambda: warehouse.append(staging.quarantine, rejected, load_no),
     )
-    date = F.col("record")[staging.date_column] if staging.date_column else F.lit(None).cast("date")
-    files = parsed.groupBy("file_name").agg(
-        F.count_if(is_accepted()).alias("accepted_lines"),
-        F.count_if(is_rejected()).alias("rejected_lines"),
-        F.min(F.when(is_accepted(), date)).alias("first_date"),
-        F.max(F.when(is_accepted(), date)).alias("last_date"),
+    staged, quarantined = (table.where(F.col(LOAD_NO) == load_no) for table in stored)
+    warehouse.append(staging.load_log, _log_entries(staging, staged, quarantined, lines), load_no)
+
+
+def _log_entries(
+    staging: Staging, staged: DataFrame, quarantined: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """Per file of a load, what the two tables really hold of it; both may hold nothing."""
+    date = F.col(staging.date_column) if staging.date_column else F.lit(None).cast("date")
+    accepted = staged.select(
+        F.col(SOURCE_FILE).alias("file_name"), F.lit(True).alias("accepted"), date.alias("date")
+    )
+    rejected = quarantined.select("file_name", F.lit(False).alias("accepted"))
+    return (
+        accepted.unionByName(rejected, allowMissingColumns=True)
+        .unionByName(lines.select("file_name"), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.count_if("accepted").alias("accepted_lines"),
+            F.count_if(~F.col("accepted")).alias("rejected_lines"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
     )
-    warehouse.append(staging.load_log, files, load_no)
 
 
 def load_new_files(warehouse: Warehouse, staging: Staging, lines: DataFrame) -> BuildReport:
@@ -88,7 +105,7 @@ def load_csv(warehouse: Warehouse, table: str, lines: DataFrame) -> DataFrame:
     loads keep that schema, so lines that do not fit it are quarantined.
     """
     if warehouse.exists(table):
-        schema = warehouse.table(table).drop("source_file", LOAD_NO).schema
+        schema = warehouse.table(table).drop(SOURCE_FILE, LOAD_NO).schema
     else:
         schema = detect_schema(lines)
         log.info("%s: detected %s", table, schema.simpleString())
@@ -99,7 +116,7 @@ def load_csv(warehouse: Warehouse, table: str, lines: DataFrame) -> DataFrame:
 
 def staged_rows(warehouse: Warehouse, staging: Staging) -> DataFrame:
     """The staged records without the columns that say where they came from."""
-    return warehouse.table(staging.table).drop("source_file", LOAD_NO)
+    return warehouse.table(staging.table).drop(SOURCE_FILE, LOAD_NO)
 
 
 def mobility_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

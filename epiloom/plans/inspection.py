@@ -13,6 +13,7 @@ from epiloom.operators.ranking import top_per_group
 from epiloom.plans import tables
 from epiloom.session import run_together
 from epiloom.sources.feeds import read_feed
+from epiloom.sources.schemas import MAIN_FEEDS
 
 log = logging.getLogger(__name__)
 
@@ -110,11 +111,39 @@ def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_fact_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five earliest and five latest case facts, to check the feed's date range."""
-    cases = read_feed(spark, data_dir, "case_raw")
-    # Ties go by the key, but only the rows on the outermost dates need to be hashed for that.
+    contenders = _on_outermost_dates(read_feed(spark, data_dir, "case_raw"))
+    return date_extremes(tables.case_facts(tables.with_case_key(contenders)))
+
+
+def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the three main feeds, which their fact tables must match."""
+    feeds = {feed: read_feed(spark, data_dir, feed) for feed in MAIN_FEEDS}
+    return table_counts(feeds).drop("null_id_count")
+
+
+def keyless_case_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the case rows that get no location key, and so drop out of every report."""
+    keyed = tables.with_case_key(read_feed(spark, data_dir, "case_raw"), tables.text_key)
+    return table_counts({"case_keyed": keyed}).select("null_id_count")
+
+
+def feed_preview(
+    spark: SparkSession, data_dir: str, feed: str = "mobility_raw", rows: int = PREVIEW_ROWS
+) -> DataFrame:
+    """Show any few rows of a feed."""
+    return preview(read_feed(spark, data_dir, feed), rows)
+
+
+def mobility_fact_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the five earliest and five latest mobility facts, to check the feed's date range."""
+    contenders = _on_outermost_dates(read_feed(spark, data_dir, "mobility_raw"))
+    return date_extremes(tables.mobility_facts(tables.with_mobility_key(contenders)))
+
+
+def _on_outermost_dates(feed: DataFrame) -> DataFrame:
+    """The only rows that can be among the earliest or latest, and so need a key to break ties."""
     first, last = (
-        cases.select("date").orderBy(by_date).limit(SORTED_PREVIEW_ROWS)
+        feed.select("date").orderBy(by_date).limit(SORTED_PREVIEW_ROWS)
         for by_date in (F.asc("date"), F.desc("date"))
     )
-    contenders = join_nulls_equal(cases, F.broadcast(first.union(last)), ["date"], "left_semi")
-    return date_extremes(tables.case_facts(tables.with_case_key(contenders)))
+    return join_nulls_equal(feed, F.broadcast(first.union(last)), ["date"], "left_semi")

@@ -1,6 +1,8 @@
 """Building and storing the star schema of each feed. A rerun replaces every table whole."""
 
-import logging
+from functools import reduce
+from itertools import compress, product
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,6 @@ from epiloom.plans.inspection import (
 from epiloom.sources.feeds import read_feed
 from epiloom.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 class UnreadableCodes(ValueError):
     """The county feed has county or state codes that are not integers."""
@@ -67,7 +67,8 @@ def build_county_model(warehouse: Warehouse, feed: DataFrame, strict: bool = Fal
     A code that is not an integer is reported and stored as null. With `strict` it stops the build
     before anything is written.
     """
-    unreadable = preview(unreadable_codes(feed).orderBy(F.desc("feed_rows"), "column", "code"))
+    misread = code_readings(feed).where(F.col("read_as").isNull()).drop("read_as")
+    unreadable = preview(misread.orderBy(F.desc("feed_rows"), "column_name", "code"))
     if strict and (examples := unreadable.collect()):
         raise UnreadableCodes(f"codes that are not integers, most frequent first: {examples}")
     built = warehouse.replace_all(
@@ -81,26 +82,35 @@ def build_county_model(warehouse: Warehouse, feed: DataFrame, strict: bool = Fal
     return report_build(built, previews if strict else {"unreadable codes": unreadable, **previews})
 
 
-def unreadable_codes(feed: DataFrame) -> DataFrame:
-    """The county feed's codes that are present but not integers, with their number of rows."""
-    codes = feed.unpivot([], ["county_fips_code", "state_fips_code"], "column", "code")
-    unreadable = codes.where(F.col("code").isNotNull() & integer_code("code").isNull())
-    return unreadable.groupBy("column", "code").agg(F.count("*").alias("feed_rows"))
-
-
-def backfill_case_keys(warehouse: Warehouse, table: str) -> BuildReport:
-    """Fill the `id` column of a stored copy of the case feed. Running it again changes nothing."""
-    province, country = F.col("province_state"), F.col("country_region")
-    filled = warehouse.update(
-        table,
-        "id",
-        (province.isNull(), fingerprint(country)),
-        (province.isNotNull(), fingerprint(F.concat(province, country))),
+def code_readings(feed: DataFrame) -> DataFrame:
+    """Each `code` as the county feed writes it, the integer it is `read_as`, and its rows."""
+    codes = feed.unpivot([], ["county_fips_code", "state_fips_code"], "column_name", "code")
+    return (
+        codes.where(F.col("code").isNotNull())
+        .groupBy("column_name", "code")
+        .agg(F.count("*").alias("feed_rows"))
+        .withColumn("read_as", integer_code("code"))
     )
-    return report_build({table: filled}, {})
 
 
-def mobility_model_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def backfill_keys(warehouse: Warehouse, table: str, *regions: str) -> DataFrame:
+    """Fill the `id` column of a stored feed, by one update per combination of missing regions.
+
+    Each row meets exactly one condition, so neither their order nor a repetition matters.
+    """
+    updates = []
+    for is_present in product((False, True), repeat=len(regions)):
+        tests = (F.isnotnull(region) == there for region, there in zip(regions, is_present))
+        text = F.concat(*compress(regions, is_present), "country_region")
+        updates.append((reduce(and_, tests), fingerprint(text)))
+    filled = warehouse.update(table, "id", *updates)
+    report_build({table: filled}, {})
+    return filled
+
+
+def mobility_model_build(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Model the staged mobility feed and return its stored fact table."""
     warehouse = Warehouse.at(spark, output)
     build_mobility_model(warehouse, read_feed(spark, data_dir, "mobility_raw"))
@@ -127,6 +137,15 @@ def case_key_backfill(spark: SparkSession, data_dir: str, output: str | None = N
     """Store the case feed with an empty key column, then fill the keys in by updating it."""
     warehouse = Warehouse.at(spark, output)
     feed = read_feed(spark, data_dir, "case_raw")
-    warehouse.replace(tables.CASE_KEYED, feed.select(F.lit(None).cast("long").alias("id"), "*"))
-    backfill_case_keys(warehouse, tables.CASE_KEYED)
-    return warehouse.table(tables.CASE_KEYED)
+    warehouse.replace(tables.CASE_KEYED, tables.with_empty_key(feed))
+    return backfill_keys(warehouse, tables.CASE_KEYED, "province_state")
+
+
+def mobility_key_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the mobility feed with an empty key column, then fill the keys in by updating it."""
+    warehouse = Warehouse.at(spark, output)
+    feed = read_feed(spark, data_dir, "mobility_raw")
+    warehouse.replace(tables.MOBILITY_KEYED, tables.with_empty_key(feed))
+    return backfill_keys(warehouse, tables.MOBILITY_KEYED, "sub_region_1", "sub_region_2")

@@ -42,6 +42,11 @@ def text_key(text: Column) -> Column:
     return text
 
 
+def with_empty_key(rows: DataFrame) -> DataFrame:
+    """Put an all-null `id` in front of all columns, for a later update to fill."""
+    return rows.select(F.lit(None).cast("long").alias("id"), "*")
+
+
 def with_mobility_key(rows: DataFrame, key: Key = fingerprint) -> DataFrame:
     """Put the location key `id` in front of all columns of mobility rows."""
     return rows.select(key(mobility_place_text()).alias("id"), "*")

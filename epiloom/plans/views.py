@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiloom.functions.places import STATE_NAMES
 from epiloom.plans.extracts import from_feeds
 from epiloom.reports import definitions
+from epiloom.reports.definitions import DEFAULT_STATE_CODE, Report
 from epiloom.sources.warehouse import Warehouse
 
 VIEWS = {
@@ -29,6 +31,14 @@ def publish(warehouse: Warehouse, names: Iterable[str] = tuple(VIEWS)) -> dict[s
     }
 
 
+def open_for_sql(warehouse: Warehouse) -> None:
+    """Show a new session all stored tables, and the views whose tables are among them."""
+    stored = set(warehouse.table_names())
+    for table in stored:
+        warehouse.attach(table)
+    publish(warehouse, (name for name, view in VIEWS.items() if stored >= {*view.tables.values()}))
+
+
 def describe_views(views: dict[str, DataFrame]) -> DataFrame:
     """One row per view, even an empty one: its number of rows and its first and last date."""
     extent = (
@@ -40,23 +50,24 @@ def describe_views(views: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-def store_and_publish(
-    warehouse: Warehouse, data_dir: str, names: Iterable[str]
-) -> dict[str, DataFrame]:
-    """Rebuild from the feeds just the tables that the named views read, then publish them."""
+def store_tables_of(warehouse: Warehouse, data_dir: str, reports: Iterable[Report]) -> None:
+    """Rebuild from the feeds just the tables that the reports read."""
     table = from_feeds(warehouse.spark, data_dir)
-    needed = {base for name in names for base in VIEWS[name].tables.values()}
-    warehouse.replace_all({base: table(base) for base in sorted(needed)})
-    return publish(warehouse, names)
+    needed = {name for report in reports for name in report.tables.values()}
+    warehouse.replace_all({name: table(name) for name in sorted(needed)})
 
 
 def _one_view(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:
-    return store_and_publish(Warehouse.at(spark, output), data_dir, [name])[name]
+    warehouse = Warehouse.at(spark, output)
+    store_tables_of(warehouse, data_dir, [VIEWS[name]])
+    return publish(warehouse, [name])[name]
 
 
 def publish_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish all seven views and confirm how many rows and which dates each one holds."""
-    return describe_views(store_and_publish(Warehouse.at(spark, output), data_dir, list(VIEWS)))
+    warehouse = Warehouse.at(spark, output)
+    store_tables_of(warehouse, data_dir, VIEWS.values())
+    return describe_views(publish(warehouse))
 
 
 def v_world_cases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,3 +105,15 @@ def v_tx_cases_by_county(
 ) -> DataFrame:
     """Publish and read the view of cases and deaths per day and Texas county."""
     return _one_view(spark, data_dir, output, "v_tx_cases_by_county")
+
+
+def publish_state_view(
+    spark: SparkSession, data_dir: str, output: str | None = None, code: str = DEFAULT_STATE_CODE
+) -> DataFrame:
+    """Publish and read `v_<code>_cases`, a view of the daily case totals of any one state."""
+    if code not in STATE_NAMES:
+        raise ValueError(f"{code!r} is not a US postal code")
+    warehouse, report = Warehouse.at(spark, output), definitions.STATE_CASES
+    store_tables_of(warehouse, data_dir, [report])
+    query = report.view_query(warehouse.attach, state=STATE_NAMES[code], code=code)
+    return warehouse.replace_view(f"views.v_{code.lower()}_cases", query)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.sources.feeds import read_feed
-
-PROFILED_FEEDS = ("case_raw", "county_raw", "mobility_raw")
+from epiloom.sources.schemas import MAIN_FEEDS
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -49,6 +48,6 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         profile_columns(read_feed(spark, data_dir, feed)).select(
             F.lit(feed).alias("table_name"), "*"
         )
-        for feed in PROFILED_FEEDS
+        for feed in MAIN_FEEDS
     )
     return reduce(DataFrame.unionByName, profiles)

@@ -53,15 +53,23 @@ class Report:
         """All rows of the report, unsorted, over the tables that `table` gives by name."""
         return self._run(self.query, table, parameters)
 
+    def listing(self, table: TableSource, **parameters: str) -> DataFrame:
+        """All rows of the report in its order."""
+        return self._run(self._sorted_query, table, parameters)
+
     def latest(self, table: TableSource, rows: int, **parameters: str) -> DataFrame:
         """The first rows of the report in its order, which starts with the latest date."""
-        return self._run(f"{self.query} ORDER BY {self.order} LIMIT {rows:d}", table, parameters)
+        return self._run(f"{self._sorted_query} LIMIT {rows:d}", table, parameters)
 
     def view_query(self, sql_name: Callable[[str], str], **parameters: str) -> str:
         """The sorted report as the text of a view, over the tables that `sql_name` names."""
         names = {placeholder: sql_name(name) for placeholder, name in self.tables.items()}
         literals = {name: sql_text(value) for name, value in self._values(parameters).items()}
-        return f"{self.query} ORDER BY {self.order}".format(**names, **literals)
+        return self._sorted_query.format(**names, **literals)
+
+    @property
+    def _sorted_query(self) -> str:
+        return f"{self.query} ORDER BY {self.order}"
 
     def _run(self, query: str, table: TableSource, parameters: Mapping[str, str]) -> DataFrame:
         inputs = {placeholder: table(name) for placeholder, name in self.tables.items()}
@@ -89,6 +97,11 @@ _CASES = f"{_DAILY_CASES} JOIN {{case_location}} ON location_id = id"
 _US_CASES = f"{_DAILY_CASES} JOIN {{us_location}} ON location_id = id"
 _MOBILITY = "{mobility_fact} JOIN {mobility_location} ON location_id = id"
 
+PLACE_CASES = Report(
+    f"SELECT date, country_region, province_state, {', '.join(CASE_COUNTS)} FROM {_CASES}",
+    order="date DESC, country_region, province_state",
+)
+
 WORLD_CASES = Report(
     f"SELECT date, country_region, {_CASE_SUMS} FROM {_CASES} GROUP BY date, country_region",
     order="date DESC, country_region",
@@ -103,6 +116,17 @@ WORLD_MOBILITY = Report(
     order="date DESC, country_region",
 )
 
+# Only the rows that describe a country as a whole, unmixed with those of its regions.
+NATIONWIDE_MOBILITY = Report(
+    f"""
+    SELECT date, country_region, {_MOBILITY_MEANS}
+    FROM {_MOBILITY}
+    WHERE sub_region_1 IS NULL AND sub_region_2 IS NULL AND date IS NOT NULL
+    GROUP BY date, country_region
+    """,
+    order="date DESC, country_region",
+)
+
 MOBILITY_BY_COUNTRY_CODE = Report(
     f"""
     SELECT date, country_region_code, country_region, {_MOBILITY_MEANS}
@@ -147,6 +171,12 @@ COUNTRY_MOBILITY = Report(
     defaults={"code": DEFAULT_COUNTRY_CODE},
 )
 
+COUNTRY_CROSS = Report(
+    f"SELECT * FROM ({COUNTRY_CASES.query}) JOIN ({COUNTRY_MOBILITY.query}) USING (date)",
+    order="date DESC",
+    defaults={**COUNTRY_CASES.defaults, **COUNTRY_MOBILITY.defaults},
+)
+
 COUNTY_FEED_BY_STATE = Report(
     """
     SELECT date, state, sum(confirmed) AS confirmed, sum(deaths) AS deaths

@@ -1,17 +1,95 @@
-"""Whole histories of the reports that have no published view, answered straight from the feeds."""
+"""The whole history of reports, answered straight from the feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.plans.extracts import from_feeds
 from epiloom.plans.tables import text_key
 from epiloom.reports import definitions
-from epiloom.reports.definitions import DEFAULT_COUNTRY, DEFAULT_STATE, DEFAULT_STATE_CODE, Report
+from epiloom.reports.definitions import (
+    DEFAULT_COUNTRY,
+    DEFAULT_COUNTRY_CODE,
+    DEFAULT_STATE,
+    DEFAULT_STATE_CODE,
+    Report,
+)
 
 
 def _history(report: Report, spark: SparkSession, data_dir: str, **parameters: str) -> DataFrame:
     return report.history(from_feeds(spark, data_dir, text_key), **parameters)
 
 
+def place_case_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the daily case totals of every province and country under its cleaned name."""
+    return _history(definitions.PLACE_CASES, spark, data_dir)
+
+
+def nationwide_mobility_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each country's daily mobility as reported for the country as a whole."""
+    return _history(definitions.NATIONWIDE_MOBILITY, spark, data_dir)
+
+
+def country_code_mobility_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the daily mobility means per country and country code."""
+    return _history(definitions.MOBILITY_BY_COUNTRY_CODE, spark, data_dir)
+
+
+def world_cross_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give confirmed cases beside mobility for every day and country that both feeds have."""
+    return _history(definitions.WORLD_CROSS, spark, data_dir)
+
+
+def world_cross_history_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give confirmed cases beside mobility per day and country, once for each of its codes."""
+    return _history(definitions.WORLD_CROSS_BY_CODE, spark, data_dir)
+
+
+def country_case_history(
+    spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY
+) -> DataFrame:
+    """Give one country's case totals for every day."""
+    return _history(definitions.COUNTRY_CASES, spark, data_dir, country=country)
+
+
+def country_cross_history(
+    spark: SparkSession,
+    data_dir: str,
+    country: str = DEFAULT_COUNTRY,
+    code: str = DEFAULT_COUNTRY_CODE,
+) -> DataFrame:
+    """Give one country's four case totals beside its six mobility means for every day."""
+    return _history(definitions.COUNTRY_CROSS, spark, data_dir, country=country, code=code)
+
+
+def county_feed_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the county feed's cases and deaths per day and state."""
+    return _history(definitions.COUNTY_FEED_BY_STATE, spark, data_dir)
+
+
+def case_feed_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the case feed's totals for every day and US state that the county feed covers too."""
+    return _history(definitions.US_CASES_BY_STATE, spark, data_dir)
+
+
+def state_case_history(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, code: str = DEFAULT_STATE_CODE
+) -> DataFrame:
+    """Give the case totals of the places with a state's name or postal code for every day."""
+    return _history(definitions.STATE_CASES, spark, data_dir, state=state, code=code)
+
+
+def county_case_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every row of the county feed under the names of its state and county."""
+    return _history(definitions.COUNTY_CASES, spark, data_dir)
+
+
+def state_county_listing(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """List all county rows of one state, latest day first and by county within a day."""
+    tables = from_feeds(spark, data_dir, text_key)
+    return definitions.STATE_CASES_BY_COUNTY.listing(tables, state=state)
+
+
 def county_feeds_side_by_side(
     spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
 ) -> DataFrame:

@@ -71,6 +71,7 @@ MOBILITY_RAW = schema_of(
 )
 CSV_LINES = schema_of(file_name=STRING, line_no=BIGINT, delivered_at=TIMESTAMP, line_text=STRING)
 
+MAIN_FEEDS = ("case_raw", "county_raw", "mobility_raw")
 FEED_SCHEMAS = {
     "case_raw": CASE_RAW,
     "case_updates": CASE_UPDATES,

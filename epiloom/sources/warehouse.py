@@ -65,6 +65,16 @@ class Warehouse:
         """Whether the table has ever been written completely."""
         return self.versions(name).current() is not None
 
+    def table_names(self) -> list[str]:
+        """All tables that have been written under the root."""
+        names = (
+            f"{layer}.{table}"
+            for layer in filter(_IDENTIFIER.fullmatch, Folder(self.spark, self.root).names())
+            for table in Folder(self.spark, f"{self.root}/{layer}").names()
+            if _IDENTIFIER.fullmatch(table)
+        )
+        return [name for name in names if "schema" in (self.versions(name).current() or ())]
+
     def attach(self, name: str) -> str:
         """Make sure that the catalog shows the table's current rows, and return its SQL name."""
         versions, sql_name = self.versions(name), self.sql_name(name)

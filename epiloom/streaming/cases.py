@@ -5,33 +5,33 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import sums
 from epiloom.functions.dates import utc_date
-from epiloom.functions.places import harmonized_country
-from epiloom.incremental.batches import append_unseen, on_days_of, replace_days, upsert_latest
+from epiloom.incremental.batches import append_unseen, touched_by
+from epiloom.incremental.totals import RunningTotals
 from epiloom.operators.joins import join_nulls_equal
-from epiloom.operators.reuse import cached
+from epiloom.operators.reuse import materialize
 from epiloom.plans import tables
 from epiloom.sources.feeds import is_placed_and_dated, read_feed, stream_feed
-from epiloom.sources.schemas import CASE_COUNTS, CASE_REPORT, UPDATE_ORDER
+from epiloom.sources.schemas import CASE_COUNTS, CASE_REPORT
 from epiloom.sources.warehouse import LOAD_NO, Warehouse
 from epiloom.streaming.runner import run_available
 
 LIVE_CASE_FACT = "live.case_fact"
 LIVE_CASE_LOCATION = "live.case_location"
-LIVE_REPORTS = "live.case_reports"
 LIVE_WORLD_CASES = "live.world_cases"
 REVISION_COUNTS = "live.revision_counts"
 
 VERY_LATE_DAYS = 7
 
 
-def stream_updates_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream of case updates without redeliveries, however late those come."""
-    return stream_feed(spark, data_dir, "case_updates").dropDuplicates(["update_id"])
+def without_redeliveries(updates: DataFrame) -> DataFrame:
+    """Each update of a stream once, however late it is delivered again."""
+    return updates.dropDuplicates(["update_id"])
 
 
 def count_revisions(updates: DataFrame, cases: DataFrame) -> DataFrame:
     """Per day of receipt and country, how the distinct, dated `updates` relate to the feed."""
-    concerned = join_nulls_equal(cases.where(on_days_of(updates)), updates, CASE_REPORT, "left_semi")
+    reports = updates.select(*CASE_REPORT).distinct()
+    concerned = join_nulls_equal(cases.where(touched_by(updates)), reports, CASE_REPORT, "semi")
     published = concerned.groupBy(*CASE_REPORT).agg(
         F.struct(F.max("confirmed").alias("confirmed")).alias("published")
     )
@@ -55,33 +55,25 @@ def stream_case_model(spark: SparkSession, data_dir: str, output: str | None = N
     warehouse = Warehouse.at(spark, output)
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(tables.with_case_key(batch)) as keyed:
-            # Locations go first, so that a reader never finds a fact without its location.
-            locations = keyed.select("id", "province_state", "country_region").distinct()
-            append_unseen(warehouse, LIVE_CASE_LOCATION, locations, locations.columns)
-            warehouse.append(LIVE_CASE_FACT, tables.case_facts(keyed, "update_id"), batch_no)
-
-    run_available(warehouse, "case_model", stream_updates_once(spark, data_dir), write_batch)
+        keyed = materialize(tables.with_case_key(batch), spark)
+        # Locations go first, so that a reader never finds a fact without its location.
+        locations = keyed.select("id", "province_state", "country_region").distinct()
+        append_unseen(warehouse, LIVE_CASE_LOCATION, locations, locations.columns)
+        warehouse.append(LIVE_CASE_FACT, tables.case_facts(keyed, "update_id"), batch_no)
+
+    updates = without_redeliveries(stream_feed(spark, data_dir, "case_updates"))
+    run_available(warehouse, "case_model", updates, write_batch)
     return warehouse.table(LIVE_CASE_FACT).drop(LOAD_NO)
 
 
 def stream_world_cases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep daily country totals over incoming reports, where corrections replace old figures."""
     warehouse = Warehouse.at(spark, output)
-
-    def write_batch(batch: DataFrame, _batch_no: int) -> None:
-        touched = on_days_of(batch)
-        totals = (
-            upsert_latest(warehouse, LIVE_REPORTS, batch, touched)
-            .groupBy("date", harmonized_country().alias("country_region"))
-            .agg(F.count("*").alias("reports"), *sums(CASE_COUNTS))
-        )
-        replace_days(warehouse, LIVE_WORLD_CASES, totals, touched)
-
-    updates = stream_feed(spark, data_dir, "case_updates").where(is_placed_and_dated())
-    reports = updates.select(*CASE_REPORT, *UPDATE_ORDER, *CASE_COUNTS)
-    run_available(warehouse, "world_cases", reports, write_batch)
-    return warehouse.table(LIVE_WORLD_CASES)
+    totals = RunningTotals(warehouse, LIVE_WORLD_CASES)
+    updates = stream_feed(spark, data_dir, "case_updates")
+    run_available(warehouse, "world_cases", updates, lambda batch, _: totals.apply(batch))
+    reports = F.col("updated_reports").alias("reports")
+    return warehouse.table(totals.table).select("date", "country_region", reports, *CASE_COUNTS)
 
 
 def stream_revision_monitor(
@@ -93,9 +85,10 @@ def stream_revision_monitor(
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         usable = batch.where(is_placed_and_dated())
-        with cached(usable.select(*CASE_REPORT, "received_at", "confirmed")) as updates:
-            warehouse.append(REVISION_COUNTS, count_revisions(updates, cases), batch_no)
+        updates = materialize(usable.select(*CASE_REPORT, "received_at", "confirmed"), spark)
+        warehouse.append(REVISION_COUNTS, count_revisions(updates, cases), batch_no)
 
-    run_available(warehouse, "revision_monitor", stream_updates_once(spark, data_dir), write_batch)
+    arrivals = without_redeliveries(stream_feed(spark, data_dir, "case_updates"))
+    run_available(warehouse, "revision_monitor", arrivals, write_batch)
     per_batch = warehouse.table(REVISION_COUNTS).groupBy("received_day", "country_region")
     return per_batch.agg(*sums(["updates", "new_reports", "changed", "very_late"]))

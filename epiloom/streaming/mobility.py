@@ -11,7 +11,7 @@ from epiloom.plans.ingest import Staging, stage_lines
 from epiloom.sources.feeds import dated_mobility, stream_feed, with_short_measures
 from epiloom.sources.schemas import MOBILITY_MEASURES, MOBILITY_RAW
 from epiloom.sources.warehouse import LOAD_NO, Warehouse
-from epiloom.streaming.cases import stream_updates_once
+from epiloom.streaming.cases import without_redeliveries
 from epiloom.streaming.runner import run_available
 
 LIVE_STAGING = Staging("live.mobility_deliveries", MOBILITY_RAW, date_column="date")
@@ -111,8 +111,8 @@ def stream_cases_vs_mobility(
 ) -> DataFrame:
     """Pair case reports with the mobility of the same place and day, whichever arrives first."""
     warehouse = Warehouse.at(spark, output)
-    mobility = stream_feed(spark, data_dir, "mobility_raw")
-    pairs = pair_reports(stream_updates_once(spark, data_dir), mobility)
+    updates = without_redeliveries(stream_feed(spark, data_dir, "case_updates"))
+    pairs = pair_reports(updates, stream_feed(spark, data_dir, "mobility_raw"))
     write_batch = partial(warehouse.append, CASE_MOBILITY_PAIRS)
     run_available(warehouse, "cases_vs_mobility", pairs, write_batch)
     return warehouse.table(CASE_MOBILITY_PAIRS).drop(LOAD_NO)
