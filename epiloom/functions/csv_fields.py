@@ -40,3 +40,12 @@ def typed_value(field: Column, type_name: str) -> Column:
     if type_name not in VALUE_PATTERNS:
         raise ValueError(f"CSV columns of type {type_name} are not supported")
     return F.when(field.rlike(VALUE_PATTERNS[type_name]), field.try_cast(type_name))
+
+
+def narrowest_type(field: Column) -> Column:
+    """The name of the first type that a non-empty field is a value of."""
+    # Numbers and dates begin with a character that sorts before ":", which spares words all tests.
+    detected = F.when(field >= ":", "string")
+    for type_name in VALUE_PATTERNS:
+        detected = detected.when(typed_value(field, type_name).isNotNull(), type_name)
+    return detected.otherwise("string")

@@ -22,10 +22,16 @@ def touched_by(batch: DataFrame, date_column: str = "date") -> Column:
     return F.expr(f"{date_column} IN ({dates})")
 
 
+def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, unique by their keys, whose keys the much larger history lacks."""
+    # An anti join cannot broadcast its left side, but a semi join with the same side can.
+    seen = join_nulls_equal(history.select(*keys), rows, keys, "left_semi")
+    return join_nulls_equal(rows, seen, keys, "left_anti")
+
+
 def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append, as the table's next load, the rows whose keys it does not hold yet."""
     load_no = warehouse.next_load_no(table)
     if load_no:
-        seen = warehouse.loads_before(table, load_no).select(*keys).distinct()
-        rows = join_nulls_equal(rows, seen, keys, "left_anti")
+        rows = unseen(rows, warehouse.loads_before(table, load_no), keys)
     warehouse.append(table, rows, load_no)

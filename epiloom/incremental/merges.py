@@ -46,7 +46,7 @@ WEEK = "week_start"
 def store_case_reports(warehouse: Warehouse, cases: DataFrame) -> None:
     """Start the case table from the feed as first published, with one row per place and day."""
     published = cases.select(*CASE_RAW.names).to(CASE_UPDATES)
-    warehouse.append(CASE_REPORTS_SET_ASIDE, published.where(~is_placed_and_dated()), 0)
+    warehouse.append(CASE_REPORTS_SET_ASIDE, published.where(~is_placed_and_dated()), load_no=0)
     reports = published.where(is_placed_and_dated()).withColumn("was_published", F.lit(True))
     warehouse.replace(CASE_REPORTS, _with_week(_current_reports(reports)), WEEK)
 
@@ -55,8 +55,12 @@ def merge_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Upsert updates into the case table, and set aside those without a country or date."""
     updates = updates.select(*CASE_UPDATES.names)
     usable = updates.where(is_placed_and_dated()).withColumn("was_published", F.lit(False))
-    stored = _weeks_touched(warehouse.table(CASE_REPORTS), usable)
-    merged = _current_reports(stored.unionByName(usable))
+    offered = materialize(_current_reports(usable))
+    stored = _weeks_touched(warehouse.table(CASE_REPORTS), offered)
+    contested, untouched = (
+        join_nulls_equal(stored, offered, CASE_REPORT, how) for how in ("left_semi", "left_anti")
+    )
+    merged = untouched.unionByName(_current_reports(contested.unionByName(offered)))
     unusable = updates.where(~is_placed_and_dated()).distinct()
     run_together(
         warehouse.spark,
@@ -96,7 +100,8 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     values = [name for name in MOBILITY_RAW.names if name not in place_day]
     contenders = delivered.unionByName(stored.where(was_delivered).select(*delivered.columns))
     latest = greatest_per_key(contenders, place_day, [*DELIVERY_ORDER, *values])
-    untouched = join_nulls_equal(stored.where(~was_delivered), delivered, place_day, "left_anti")
+    restated = delivered.select(*place_day).distinct()
+    untouched = join_nulls_equal(stored.where(~was_delivered), restated, place_day, "left_anti")
     merged = untouched.unionByName(latest, allowMissingColumns=True)
 
     *_, per_reason = run_together(

@@ -17,6 +17,8 @@ from epiloom.sources.feeds import is_placed_and_dated, read_feed
 from epiloom.sources.schemas import CASE_COUNTS, CASE_REPORT, UPDATE_ORDER
 from epiloom.sources.warehouse import Warehouse
 
+WORLD_TOTALS = "totals.world_cases"
+
 # How many days after a date its total is looked at again.
 KNOWN_AFTER_DAYS = (3, 14)
 
@@ -69,9 +71,9 @@ class RunningTotals:
 
         load_no = self.warehouse.next_load_no(self.ledger)
         entries = _differences(self._with_standing_figures(offered, days, load_no))
-        ledger = self.warehouse.append(self.ledger, entries, load_no)
+        self.warehouse.append(self.ledger, entries, load_no)
 
-        parts = ledger.select(*_COUNTRY_DAY, *_TALLIES, "updated_reports")
+        parts = self.warehouse.table(self.ledger).select(*_COUNTRY_DAY, *_TALLIES, "updated_reports")
         if self.published is not None:
             parts = parts.unionByName(self.warehouse.table(self.published_sums))
         totals = _totals(parts.where(days))
@@ -170,7 +172,7 @@ def world_cases_incremental(
 ) -> DataFrame:
     """Bring the stored daily country totals up to date, batch by batch, without a rebuild."""
     warehouse = Warehouse.at(spark, output)
-    totals = RunningTotals(warehouse, "totals.world_cases", read_feed(spark, data_dir, "case_raw"))
+    totals = RunningTotals(warehouse, WORLD_TOTALS, read_feed(spark, data_dir, "case_raw"))
     totals.start()
     for batch in batches_by_receipt(read_feed(spark, data_dir, "case_updates"), batches):
         totals.apply(batch)

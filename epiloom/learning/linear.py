@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +13,8 @@ from epiloom.sources.warehouse import MissingTable, Warehouse
 # A slight ridge penalty on standardized features keeps the fit stable when they move together.
 RIDGE = 1e-3
 
-_MODEL_CLASSES = {kind.__name__: kind for kind in (LinearRegressionModel, LogisticRegressionModel)}
+# An iterative fit ends once no weight changes by more than this.
+TOLERANCE = 1e-2
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class LinearModel:
     """A fitted model with the names of the columns that it reads, none of which may be null."""
 
     features: tuple[str, ...]
-    fitted: LinearRegressionModel | LogisticRegressionModel
+    fitted: GeneralizedLinearRegressionModel
 
     def score(self) -> Column:
         """The intercept plus the weighted features, as a native expression."""
@@ -38,7 +38,7 @@ class LinearModel:
         versions = warehouse.versions(name)
         version = versions.next_name()
         self.fitted.save(f"{versions.path}/{version}")
-        versions.publish(version, kind=type(self.fitted).__name__, features=self.features)
+        versions.publish(version, features=self.features)
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> "LinearModel":
@@ -47,26 +47,33 @@ class LinearModel:
         marker = versions.current()
         if marker is None:
             raise MissingTable(f"no model {name} has been saved under {warehouse.root}")
-        fitted = _MODEL_CLASSES[marker["kind"]].load(f"{versions.path}/{marker['name']}")
+        fitted = GeneralizedLinearRegressionModel.load(f"{versions.path}/{marker['name']}")
         return cls(tuple(marker["features"]), fitted)
 
 
 def fit_regression(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
     """Least squares, in one pass over the rows. Without any rows the model scores 0."""
-    estimator = LinearRegression(regParam=RIDGE, solver="normal", weightCol="weight")
-    return LinearModel(tuple(features), estimator.fit(_examples(rows, features, label, anchors=1)))
+    return _fit("gaussian", features, _examples(rows, features, label, anchors=(-1.0, 1.0)))
 
 
 def fit_classifier(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Logistic regression on a boolean label. Without any rows the model gives even odds."""
-    estimator = LogisticRegression(regParam=RIDGE, tol=1e-4, weightCol="weight")
-    return LinearModel(tuple(features), estimator.fit(_examples(rows, features, label, anchors=2)))
+    """Logistic regression on a boolean label, in a few passes. Without rows it gives even odds."""
+    return _fit("binomial", features, _examples(rows, features, label, anchors=(0.0, 1.0)))
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: Column, anchors: int) -> DataFrame:
-    # Nearly weightless anchors labelled 0, 1, ... let a fit succeed on no rows or on one class.
-    anchor_rows = rows.sparkSession.range(anchors, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(1e-6)
+def _fit(family: str, features: Sequence[str], examples: DataFrame) -> LinearModel:
+    estimator = GeneralizedLinearRegression(
+        family=family, regParam=RIDGE, tol=TOLERANCE, weightCol="weight"
+    )
+    return LinearModel(tuple(features), estimator.fit(examples))
+
+
+def _examples(
+    rows: DataFrame, features: Sequence[str], label: Column, anchors: Sequence[float]
+) -> DataFrame:
+    # Two nearly weightless rows with different labels let a fit succeed on no rows or on one label.
+    anchor_rows = rows.sparkSession.range(1, numPartitions=1).select(
+        F.array_repeat(F.lit(0.0), len(features)), F.explode(F.lit(list(anchors))), F.lit(1e-3)
     )
     values = F.array(*features).cast("array<double>").alias("values")
     examples = rows.select(values, label.cast("double").alias("label"), F.lit(1.0).alias("weight"))

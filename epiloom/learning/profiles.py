@@ -35,8 +35,11 @@ def cluster_places(mobility: DataFrame, clusters: int = CLUSTERS, seed: int = 0)
     if not places:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*MOBILITY_MEASURES)))
-    # The search ends once no centre moves by more than a hundredth of a percentage point.
-    search = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+    # The search ends once no centre moves by more than a hundredth of a percentage point. Only
+    # the row solver copes with fewer distinct profiles than clusters.
+    search = KMeans(
+        k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster"
+    )
     return search.fit(points).transform(points).drop("features")
 
 

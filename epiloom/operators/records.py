@@ -46,7 +46,7 @@ def map_records(rows: DataFrame, rule: Rule, schema: StructType) -> DataFrame:
 def _apply_rule(
     batches: Iterator[pa.RecordBatch], rule: Rule, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    records = chain.from_iterable(batch.to_pylist() for batch in batches)
+    records = chain.from_iterable(map(_records, batches))
     emitted = chain.from_iterable(rule(record) or () for record in records)
     while chunk := list(islice(emitted, _RECORDS_PER_BATCH)):
         if undeclared := set(chain.from_iterable(chunk)).difference(schema.names):
@@ -54,6 +54,18 @@ def _apply_rule(
         yield pa.record_batch([_column(chunk, field) for field in schema], schema=schema)
 
 
+def _records(batch: pa.RecordBatch) -> Iterator[Record]:
+    names = batch.schema.names
+    return (dict(zip(names, values)) for values in zip(*map(_values, batch.columns)))
+
+
+def _values(column: pa.Array) -> list[Any]:
+    # For these types the way through pandas gives the same values several times faster.
+    if pa.types.is_integer(column.type) or column.type in (pa.string(), pa.date32()):
+        return column.to_pandas(integer_object_nulls=True).tolist()
+    return column.to_pylist()
+
+
 def _column(records: list[Record], field: pa.Field) -> pa.Array:
     name = field.name
     values = [record.get(name) for record in records]

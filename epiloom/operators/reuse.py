@@ -2,20 +2,19 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 
 from epiloom.session import shared_folder
 from epiloom.sources.files import Folder
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back.
 
     This cuts the lineage, fixes any arbitrary choice the plan made, and tells the planner the
-    rows' true size, so that it broadcasts them only if they are small. A stream's micro-batch has
-    a session of its own without adaptive execution; pass `spark` to go on in another.
+    rows' true size, so that it broadcasts them only if they are small.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = f"{Folder(spark, f'{shared_folder(spark)}/epiloom').create_temporary_folder()}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -26,3 +25,14 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Materialize a join's smaller side unless the planner already expects it to be small.
+
+    The planner takes a summary of a large table to be large itself. It would shuffle the join's
+    other side before it found out that a broadcast was enough.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows if int(str(estimate)) <= threshold else materialize(rows)

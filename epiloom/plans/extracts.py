@@ -6,6 +6,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.functions.fingerprint import fingerprint
+from epiloom.operators.reuse import with_known_size
 from epiloom.plans import tables
 from epiloom.plans.cleaning import expand_state_codes, harmonize_countries, split_us_places
 from epiloom.sources.feeds import read_feed, with_short_measures
@@ -42,6 +43,12 @@ def from_feeds(spark: SparkSession, data_dir: str, key: tables.Key = fingerprint
     return table
 
 
+def for_reporting(spark: SparkSession, data_dir: str) -> TableSource:
+    """Unstored tables for a report, which shows no key and so needs none hashed."""
+    table = from_feeds(spark, data_dir, tables.text_key)
+    return cache(lambda name: table(name) if name in tables.FACTS else with_known_size(table(name)))
+
+
 def mobility_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a stable 64-bit location key in front of every mobility row."""
     return from_feeds(spark, data_dir)(tables.MOBILITY_KEYED)

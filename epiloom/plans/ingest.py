@@ -56,12 +56,11 @@ def stage_lines(warehouse: Warehouse, staging: Staging, lines: DataFrame, load_n
     source_file, reason = F.col("file_name").alias(SOURCE_FILE), F.col("status").alias("reason")
     records = parsed.where(is_accepted()).select("record.*", source_file)
     rejected = parsed.where(is_rejected()).select("file_name", "line_no", reason, "line_text")
-    stored = run_together(
+    staged, quarantined = run_together(
         warehouse.spark,
         lambda: warehouse.append(staging.table, records, load_no),
         lambda: warehouse.append(staging.quarantine, rejected, load_no),
     )
-    staged, quarantined = (table.where(F.col(LOAD_NO) == load_no) for table in stored)
     warehouse.append(staging.load_log, _log_entries(staging, staged, quarantined, lines), load_no)
 
 

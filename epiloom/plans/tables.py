@@ -33,6 +33,8 @@ STATE_DIM = "counties.state_dim"
 COUNTY_FACT = "counties.county_fact"
 STATE_DIM_CLEAN = "counties.state_dim_clean"
 
+FACTS = (MOBILITY_FACT, CASE_FACT, COUNTY_FACT)
+
 # Turns a place's text into its location key.
 Key = Callable[[Column], Column]
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiloom.functions.dates import week_start
+from epiloom.operators.reuse import with_known_size
 from epiloom.sources.feeds import is_placed_and_dated, read_feed
 from epiloom.sources.schemas import CASE_COUNTS, CASE_REPORT, MOBILITY_PLACE
 from epiloom.sources.warehouse import Warehouse
@@ -18,9 +19,13 @@ HEAVY_PERCENT = 1.0
 
 def repeats(cases: DataFrame) -> DataFrame:
     """The place-days with several rows: `copies`, different `versions` and the excess they add."""
+    # Few reports repeat. Counting hashes finds them with a narrow shuffle; only their rows are then
+    # compared in full, which also sorts out any two reports that merely share a hash.
+    hashed = cases.where(is_placed_and_dated()).withColumn("hash", F.xxhash64(*CASE_REPORT))
+    suspects = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     confirmed = F.col("confirmed")
     return (
-        cases.where(is_placed_and_dated())
+        hashed.join(with_known_size(suspects), "hash", "left_semi")
         .groupBy(*CASE_REPORT, *CASE_COUNTS)
         .count()
         .groupBy(*CASE_REPORT)

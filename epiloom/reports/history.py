@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiloom.plans.extracts import from_feeds
-from epiloom.plans.tables import text_key
+from epiloom.plans.extracts import for_reporting
 from epiloom.reports import definitions
 from epiloom.reports.definitions import (
     DEFAULT_COUNTRY,
@@ -15,7 +14,7 @@ from epiloom.reports.definitions import (
 
 
 def _history(report: Report, spark: SparkSession, data_dir: str, **parameters: str) -> DataFrame:
-    return report.history(from_feeds(spark, data_dir, text_key), **parameters)
+    return report.history(for_reporting(spark, data_dir), **parameters)
 
 
 def place_case_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def state_county_listing(
     spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
 ) -> DataFrame:
     """List all county rows of one state, latest day first and by county within a day."""
-    tables = from_feeds(spark, data_dir, text_key)
+    tables = for_reporting(spark, data_dir)
     return definitions.STATE_CASES_BY_COUNTY.listing(tables, state=state)
 
 

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiloom.plans.extracts import from_feeds
-from epiloom.plans.tables import text_key
+from epiloom.plans.extracts import for_reporting
 from epiloom.reports import definitions
 from epiloom.reports.definitions import (
     DEFAULT_COUNTRY,
@@ -21,7 +20,7 @@ DAY_ROWS = 5
 def _latest(
     report: Report, spark: SparkSession, data_dir: str, rows: int, **parameters: str
 ) -> DataFrame:
-    return report.latest(from_feeds(spark, data_dir, text_key), rows, **parameters)
+    return report.latest(for_reporting(spark, data_dir), rows, **parameters)
 
 
 def world_cases(spark: SparkSession, data_dir: str, rows: int = PLACE_ROWS) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from epiloom.functions.csv_fields import VALUE_PATTERNS, split_record, typed_value
+from epiloom.functions.csv_fields import narrowest_type, split_record, typed_value
 from epiloom.operators.reuse import materialize
 from epiloom.sources.feeds import read_feed
 from epiloom.sources.files import Folder
-from epiloom.sources.schemas import BIGINT, CSV_LINES, DATE, DOUBLE, STRING, SchemaMismatch
+from epiloom.sources.schemas import CSV_LINES, SchemaMismatch, schema_of
 
 # What becomes of a line. The last three are the reasons for rejecting one.
 HEADER, ACCEPTED = "header", "accepted"
@@ -26,7 +26,7 @@ MOST_COLUMNS = 10_000
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mobility deliveries in `mobility_csv/` or, without that folder, in the Parquet archive."""
+    """The mobility deliveries in the folder `mobility_csv` or else in the Parquet archive."""
     if Folder(spark, data_dir).has_folder("mobility_csv"):
         return read_csv_lines(spark, f"{data_dir}/mobility_csv")
     return read_feed(spark, data_dir, "mobility_csv").select(*CSV_LINES.names)
@@ -114,43 +114,48 @@ def detect_columns(lines: DataFrame) -> DataFrame:
     column, field = ["file_name", "width", "position"], F.col("field")
     values = (
         cells.where((F.col("line_no") > 1) & (field != ""))
+        .groupBy(*column, narrowest_type(field).alias("detected_type"))
+        .count()
         .groupBy(*column)
-        .agg(
-            F.count("*").alias("filled"),
-            *(F.every(typed_value(field, name).isNotNull()).alias(name) for name in VALUE_PATTERNS),
-        )
+        .agg(_common_type().alias("detected_type"), F.sum("count").alias("filled_values"))
     )
-    narrowest = F.coalesce(*(F.when(F.col(name), name) for name in VALUE_PATTERNS), F.lit("string"))
     headers = cells.where(F.col("line_no") == 1)
     return headers.join(values, column, "left").select(
         "file_name",
         (F.col("position") + 1).alias("field_no"),
         field.alias("column_name"),
-        narrowest.alias("detected_type"),
-        F.coalesce("filled", F.lit(0)).alias("filled_values"),
+        F.coalesce("detected_type", F.lit("string")).alias("detected_type"),
+        F.zeroifnull("filled_values").alias("filled_values"),
     )
 
 
 def detect_schema(lines: DataFrame) -> StructType:
     """One schema for files that share a header: per column, the narrowest type that fits all."""
-    types = F.collect_set(F.when(F.col("filled_values") > 0, F.col("detected_type")))
-    columns = detect_columns(lines).groupBy("field_no", "column_name").agg(types.alias("types"))
-    found = columns.orderBy("field_no").take(MOST_COLUMNS + 1)
+    found = (
+        detect_columns(lines)
+        .withColumn("detected_type", F.when(F.col("filled_values") > 0, F.col("detected_type")))
+        .groupBy("field_no", "column_name")
+        .agg(_common_type().alias("type_name"))
+        .orderBy("field_no")
+        .take(MOST_COLUMNS + 1)
+    )
+    if not 0 < len(found) <= MOST_COLUMNS:
+        raise SchemaMismatch(f"the files must have a header of 1 to {MOST_COLUMNS} columns")
     names = {column.column_name.lower() for column in found} - {""}
-    if not found or len(found) > MOST_COLUMNS or not len(found) == len(names) == found[-1].field_no:
-        raise SchemaMismatch("the files do not share one header of distinct column names")
-    schema = StructType()
-    for column in found:
-        schema.add(column.column_name, _common_type(set(column.types)))
-    return schema
-
-
-def _common_type(types: set[str]) -> DataType:
-    if types == {"bigint"}:
-        return BIGINT
-    if types == {"date"}:
-        return DATE
-    return DOUBLE if types and types <= {"bigint", "double"} else STRING
+    if not len(found) == len(names) == found[-1].field_no:
+        raise SchemaMismatch("the files must share one header of distinct column names")
+    return schema_of(**{column.column_name: DataType.fromDDL(column.type_name) for column in found})
+
+
+def _common_type() -> Column:
+    """An aggregate: the narrowest type that holds values of every `detected_type` in the group."""
+    detected = F.col("detected_type")
+    return (
+        F.when(F.every(detected == "bigint"), "bigint")
+        .when(F.every(detected.isin("bigint", "double")), "double")
+        .when(F.every(detected == "date"), "date")
+        .otherwise("string")
+    )
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -9,11 +9,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from epiloom.session import fresh_folder, run_together
 from epiloom.sources.files import Folder
-from epiloom.sources.schemas import SchemaMismatch
+from epiloom.sources.schemas import BIGINT, SchemaMismatch
 from epiloom.sources.versions import Versions
 
 # The partition column of a table that grows by appends.
@@ -109,15 +109,17 @@ class Warehouse:
         return self._write_partitions(name, rows, partition_by, keep_others=True)
 
     def append(self, name: str, rows: DataFrame, load_no: int) -> DataFrame:
-        """Add the rows as one numbered load, and return the whole table.
+        """Add the rows as one numbered load, and return just these rows as stored.
 
         A load that is written again replaces itself, so a retried job adds its rows once.
         """
         versions = self.versions(name)
         version = versions.next_name()
-        rows.write.parquet(f"{versions.path}/{version}/{LOAD_NO}={load_no}")
-        schema = StructType([*rows.schema]).add(LOAD_NO, "long")
-        return self._publish_partitions(name, version, schema, LOAD_NO, keep_others=True)
+        folder = f"{versions.path}/{version}/{LOAD_NO}={load_no}"
+        rows.write.parquet(folder)
+        schema = StructType([*rows.schema, StructField(LOAD_NO, BIGINT)])
+        self._publish_partitions(name, version, schema, LOAD_NO, keep_others=True)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def next_load_no(self, name: str) -> int:
         """The number after the table's last load; 0 for a missing table."""
@@ -210,7 +212,8 @@ class Warehouse:
 
 def sql_text(value: str) -> str:
     """A Spark SQL string literal, for statements that take no parameters."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark expands "${name}" before it parses a statement, even inside a literal.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def _partition_clause(column: str, value: str, folder: str) -> str:

@@ -5,27 +5,44 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import sums
 from epiloom.functions.dates import utc_date
-from epiloom.incremental.batches import append_unseen, touched_by
+from epiloom.incremental.batches import append_unseen, touched_by, unseen
 from epiloom.incremental.totals import RunningTotals
 from epiloom.operators.joins import join_nulls_equal
-from epiloom.operators.reuse import materialize
+from epiloom.operators.reuse import materialize_measured
 from epiloom.plans import tables
 from epiloom.sources.feeds import is_placed_and_dated, read_feed, stream_feed
 from epiloom.sources.schemas import CASE_COUNTS, CASE_REPORT
 from epiloom.sources.warehouse import LOAD_NO, Warehouse
 from epiloom.streaming.runner import run_available
 
+LIVE_CASE_KEYED = "live.case_keyed"
 LIVE_CASE_FACT = "live.case_fact"
 LIVE_CASE_LOCATION = "live.case_location"
 LIVE_WORLD_CASES = "live.world_cases"
+REVISIONS = "live.revisions"
 REVISION_COUNTS = "live.revision_counts"
 
 VERY_LATE_DAYS = 7
 
 
-def without_redeliveries(updates: DataFrame) -> DataFrame:
-    """Each update of a stream once, however late it is delivered again."""
-    return updates.dropDuplicates(["update_id"])
+def record_first_deliveries(
+    warehouse: Warehouse, table: str, updates: DataFrame, batch_no: int
+) -> DataFrame:
+    """Append the updates of a micro-batch that no earlier one had, and return them.
+
+    The table rather than the stream's state remembers the ids, since a redelivery may come at any
+    time. Copies within the batch are also merged before the shuffle, which the stream's own
+    `dropDuplicates` would not do.
+    """
+    updates = updates.distinct()
+    if batch_no:
+        ids = F.array(F.min("update_id"), F.max("update_id"))
+        updates, (first, last) = materialize_measured(updates, ids)
+        # Ids roughly follow time, so this range skips most of the table's row groups.
+        in_range = F.col("update_id").between(first, last)
+        earlier = warehouse.loads_before(table, batch_no).where(in_range)
+        updates = unseen(updates, earlier, ["update_id"])
+    return warehouse.append(table, updates, batch_no)
 
 
 def count_revisions(updates: DataFrame, cases: DataFrame) -> DataFrame:
@@ -53,16 +70,19 @@ def count_revisions(updates: DataFrame, cases: DataFrame) -> DataFrame:
 def stream_case_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Key incoming reports and append each once to a fact table, adding new locations as well."""
     warehouse = Warehouse.at(spark, output)
+    location = ["province_state", "country_region"]
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        keyed = materialize(tables.with_case_key(batch), spark)
+        keyed = tables.with_case_key(batch)
+        keyed = record_first_deliveries(warehouse, LIVE_CASE_KEYED, keyed, batch_no)
         # Locations go first, so that a reader never finds a fact without its location.
-        locations = keyed.select("id", "province_state", "country_region").distinct()
-        append_unseen(warehouse, LIVE_CASE_LOCATION, locations, locations.columns)
+        locations = keyed.select("id", *location).distinct()
+        append_unseen(warehouse, LIVE_CASE_LOCATION, locations, location)
         warehouse.append(LIVE_CASE_FACT, tables.case_facts(keyed, "update_id"), batch_no)
 
-    updates = without_redeliveries(stream_feed(spark, data_dir, "case_updates"))
-    run_available(warehouse, "case_model", updates, write_batch)
+    updates = stream_feed(spark, data_dir, "case_updates")
+    reports = updates.select("update_id", *location, "date", *CASE_COUNTS)
+    run_available(warehouse, "case_model", reports, write_batch)
     return warehouse.table(LIVE_CASE_FACT).drop(LOAD_NO)
 
 
@@ -84,11 +104,11 @@ def stream_revision_monitor(
     cases = read_feed(spark, data_dir, "case_raw")
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        usable = batch.where(is_placed_and_dated())
-        updates = materialize(usable.select(*CASE_REPORT, "received_at", "confirmed"), spark)
-        warehouse.append(REVISION_COUNTS, count_revisions(updates, cases), batch_no)
+        revisions = record_first_deliveries(warehouse, REVISIONS, batch, batch_no)
+        warehouse.append(REVISION_COUNTS, count_revisions(revisions, cases), batch_no)
 
-    arrivals = without_redeliveries(stream_feed(spark, data_dir, "case_updates"))
-    run_available(warehouse, "revision_monitor", arrivals, write_batch)
+    updates = stream_feed(spark, data_dir, "case_updates").where(is_placed_and_dated())
+    reports = updates.select("update_id", "received_at", *CASE_REPORT, "confirmed")
+    run_available(warehouse, "revision_monitor", reports, write_batch)
     per_batch = warehouse.table(REVISION_COUNTS).groupBy("received_day", "country_region")
     return per_batch.agg(*sums(["updates", "new_reports", "changed", "very_late"]))

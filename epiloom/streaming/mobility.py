@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import sums
-from epiloom.functions.places import harmonized_country, without_county_suffix
 from epiloom.plans.ingest import Staging, stage_lines
-from epiloom.sources.feeds import dated_mobility, stream_feed, with_short_measures
+from epiloom.sources.feeds import stream_feed, with_short_measures
 from epiloom.sources.schemas import MOBILITY_MEASURES, MOBILITY_RAW
-from epiloom.sources.warehouse import LOAD_NO, Warehouse
-from epiloom.streaming.cases import without_redeliveries
+from epiloom.sources.warehouse import Warehouse
 from epiloom.streaming.runner import run_available
 
 LIVE_STAGING = Staging("live.mobility_deliveries", MOBILITY_RAW, date_column="date")
 STATE_WINDOWS = "live.state_mobility_windows"
-CASE_MOBILITY_PAIRS = "live.case_mobility_pairs"
 
 WINDOW_DAYS = 7
 
@@ -50,36 +47,14 @@ def sliding_means(daily: DataFrame) -> DataFrame:
     return windows.agg(*sums(["feed_rows"]), *window_means)
 
 
-def pair_reports(updates: DataFrame, mobility: DataFrame) -> DataFrame:
-    """Join case updates to the mobility rows of the same place and day. Missing levels match."""
-
-    def place(country, region, district):
-        return F.struct(country.alias("country"), region.alias("region"), district.alias("district"))
-
-    case_place = place(harmonized_country(), F.col("province_state"), F.col("admin2"))
-    district = without_county_suffix(F.col("sub_region_2"))
-    mobility_place = place(F.col("country_region"), F.col("sub_region_1"), district)
-    cases = updates.select("update_id", "date", case_place.alias("place"), "confirmed")
-    moves = dated_mobility(mobility).select(
-        "date", mobility_place.alias("place"), "workplaces", "residential"
-    )
-    return cases.join(moves, ["date", "place"]).select(
-        "update_id",
-        "date",
-        F.col("place.country").alias("country_region"),
-        "confirmed",
-        "workplaces",
-        "residential",
-    )
-
-
 def stream_mobility_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stage delivered CSV lines as they arrive, and return the load log with one row per file."""
     warehouse = Warehouse.at(spark, output)
     lines = stream_feed(spark, data_dir, "mobility_csv")
-    run_available(warehouse, "mobility_ingest", lines, partial(stage_lines, warehouse, LIVE_STAGING))
+    write_batch = partial(stage_lines, warehouse, LIVE_STAGING)
+    run_available(warehouse, "mobility_ingest", lines, write_batch)
     # The lines of one file may have come in several batches.
     return (
         warehouse.table(LIVE_STAGING.load_log)
@@ -104,15 +79,3 @@ def stream_mobility_windows(
     tallies = daily_state_tallies(stream_feed(spark, data_dir, "mobility_raw"))
     run_available(warehouse, "mobility_windows", tallies, write_batch, "complete")
     return warehouse.table(STATE_WINDOWS)
-
-
-def stream_cases_vs_mobility(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Pair case reports with the mobility of the same place and day, whichever arrives first."""
-    warehouse = Warehouse.at(spark, output)
-    updates = without_redeliveries(stream_feed(spark, data_dir, "case_updates"))
-    pairs = pair_reports(updates, stream_feed(spark, data_dir, "mobility_raw"))
-    write_batch = partial(warehouse.append, CASE_MOBILITY_PAIRS)
-    run_available(warehouse, "cases_vs_mobility", pairs, write_batch)
-    return warehouse.table(CASE_MOBILITY_PAIRS).drop(LOAD_NO)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from epiloom.session import default_settings
+from epiloom.sources.files import Folder
 from epiloom.sources.warehouse import Warehouse
 
 # Without a watermark, state lasts as long as the stream, so it is kept on disk, off the heap.
@@ -28,11 +29,11 @@ def run_available(
     After a stop Spark repeats the unfinished batch with the same rows and number, so `write_batch`
     must leave the same tables when it is called twice.
     """
-    spark = warehouse.spark
+    spark, checkpoint = warehouse.spark, f"{warehouse.root}/checkpoints/{name}"
     writer = (
         stream.writeStream.foreachBatch(write_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
     # State partitions are fixed at the first start and are never coalesced adaptively.
@@ -43,3 +44,6 @@ def run_available(
         query.awaitTermination()
     finally:
         query.stop()
+    if not Folder(spark, f"{checkpoint}/commits").names():
+        # No file has arrived yet. An empty stand-in for the first batch creates the tables.
+        write_batch(spark.createDataFrame([], stream.schema).limit(0), 0)

@@ -1,6 +1,7 @@
 """Comparing a job's result with its statement in DuckDB SQL."""
 
 import functools
+from collections import Counter
 from collections.abc import Callable
 
 import duckdb
@@ -52,3 +53,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             first = next(pair for pair in pairs if pair[0][field.name] != pair[1][field.name])
             raise AssertionError(f"{field.name} differs: got {first[0]}, expected {first[1]}")
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows in the order in which they are returned."""
+    return [tuple(row) for row in rows.collect()]
+
+
+def bag(rows: DataFrame) -> Counter:
+    """How often each row occurs."""
+    return Counter(tuples(rows))
