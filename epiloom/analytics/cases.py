@@ -1,9 +1,10 @@
 """Totals and curves from the worldwide case feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import sums
+from epiloom.functions.dates import series_of
 from epiloom.functions.places import harmonized_country
 from epiloom.operators.ranking import greatest_per_key
 from epiloom.sources.feeds import is_placed_and_dated, read_feed
@@ -50,7 +51,7 @@ def latest_reports(cases: DataFrame) -> DataFrame:
 
 def filled_country_totals(counts: DataFrame) -> DataFrame:
     """Daily country totals in which a place's count stands until the place's next one."""
-    following = F.lead("date").over(Window.partitionBy(*CASE_PLACE).orderBy("date"))
+    following = F.lead("date").over(series_of(CASE_PLACE))
     days_missed = F.coalesce(F.datediff(following, "date") - 1, F.lit(0))
     return (
         counts.withColumn("days_missed", days_missed)
@@ -72,8 +73,8 @@ def aligned_curves(counts: DataFrame, threshold: int = OUTBREAK_CASES) -> DataFr
     return (
         counts.groupBy(*province, "date")
         .agg(F.sum("confirmed").alias("confirmed"))
-        .withColumn("start", F.min(reached).over(Window.partitionBy(*province)))
-        .where(F.col("date") >= F.col("start.date"))
+        .withColumn("start", F.first(reached, ignorenulls=True).over(series_of(province)))
+        .where(F.col("start").isNotNull())
         .select(
             *province,
             F.datediff("date", "start.date").alias("day_no"),

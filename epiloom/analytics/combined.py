@@ -1,10 +1,10 @@
 """Cases and mobility side by side, and how the one relates to the other."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import means, varies
-from epiloom.functions.dates import calendar_days, is_sunday, rise_over, week_end
+from epiloom.functions.dates import calendar_days, is_sunday, rise_over, series_of, week_end
 from epiloom.functions.places import (
     STATE_NAMES,
     UNITED_STATES,
@@ -33,7 +33,7 @@ LEAST_OBSERVATIONS = 10
 
 
 def us_county_mobility(mobility: DataFrame) -> DataFrame:
-    """The dated mobility rows of US counties, with `state` and `county_name` as in the county feed."""
+    """The dated mobility rows of US counties, with the county feed's `state` and `county_name`."""
     in_a_state = F.col("sub_region_1").isin(*STATE_NAMES.values())
     return (
         dated_mobility(mobility)
@@ -83,7 +83,7 @@ def county_panel(counties: DataFrame, mobility: DataFrame) -> DataFrame:
         )
     )
     measured = F.when(F.col("mobility_date").isNotNull(), F.struct("mobility_date", *WORK_AND_HOME))
-    series = Window.partitionBy(*NAMED_COUNTY).orderBy("date")
+    series = series_of(NAMED_COUNTY)
     is_recent = F.datediff("date", "latest.mobility_date") <= PANEL_MOST_DAYS_OLD
     return (
         days.withColumn("latest", F.last(measured, ignorenulls=True).over(series))
@@ -133,7 +133,7 @@ def growth_on_mobility(counties: DataFrame, mobility: DataFrame) -> DataFrame:
     rise = F.col("rise")
     smoothed = 1 + F.when(rise < 0, 0).otherwise(rise)
     # A week has a rise only if the previous row is the week before, so that row's rise is its own.
-    previous = F.lag(smoothed).over(Window.partitionBy(*NAMED_COUNTY).orderBy("date"))
+    previous = F.lag(smoothed).over(series_of(NAMED_COUNTY))
     growth = (
         counties.where(is_sunday("date"))
         .dropna(subset=[*NAMED_COUNTY, "confirmed_cases"])

@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.codes import positive_code
-from epiloom.functions.dates import calendar_days, is_sunday, rise_over, week_end
+from epiloom.functions.dates import calendar_days, is_sunday, rise_over, series_of, week_end
 from epiloom.operators.ranking import top_per_group
 from epiloom.sources.feeds import read_feed
 
@@ -37,21 +37,16 @@ def county_counts(counties: DataFrame, *other_codes: str) -> DataFrame:
     )
 
 
-def by_county_and_day() -> WindowSpec:
-    """A county's counts in order of date."""
-    return Window.partitionBy(COUNTY).orderBy("date")
-
-
 def new_cases(counts: DataFrame) -> DataFrame:
     """Add the change since the previous count and its mean over seven calendar days."""
-    change = F.col("confirmed") - F.lag("confirmed").over(by_county_and_day())
+    change = F.col("confirmed") - F.lag("confirmed").over(series_of([COUNTY]))
     in_week = F.sum("new_cases").over(calendar_days([COUNTY], -6, 0))
     return counts.withColumn("new_cases", change).withColumn("avg_7d", in_week / 7)
 
 
 def repaired_counts(counts: DataFrame) -> DataFrame:
     """Lower each count to the least later one: a downward correction is taken to be right."""
-    latest_first = Window.partitionBy(COUNTY).orderBy(F.desc("date"))
+    latest_first = series_of([COUNTY]).orderBy(F.desc("date"))
     return counts.select(
         COUNTY,
         "date",
@@ -108,7 +103,8 @@ def hardest_hit(counties: DataFrame, count: int = TOP_COUNTIES) -> DataFrame:
         .where(F.col("new_cases") > 0)
         .withColumnRenamed("date", "week_end")
     )
-    top = top_per_group(weekly, [state, "week_end"], [F.desc("new_cases"), COUNTY], count, "rank_no")
+    most_first = [F.desc("new_cases"), COUNTY]
+    top = top_per_group(weekly, [state, "week_end"], most_first, count, "rank_no")
     return top.select(state, "week_end", "rank_no", COUNTY, "new_cases")
 
 

@@ -5,7 +5,8 @@ WITH low_days AS (
     GROUP BY ALL
     HAVING change <= -30
 ), starts AS (
-    SELECT *, lag(date) OVER (PARTITION BY place ORDER BY date) IS DISTINCT FROM date - 1 AS is_start
+    SELECT *,
+           lag(date) OVER (PARTITION BY place ORDER BY date) IS DISTINCT FROM date - 1 AS is_start
     FROM low_days
 ), spells AS (
     SELECT *, max(date) FILTER (is_start) OVER (PARTITION BY place ORDER BY date) AS spell_start

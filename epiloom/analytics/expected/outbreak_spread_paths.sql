@@ -9,6 +9,8 @@ WITH RECURSIVE onsets AS (
 ), paths AS (
     SELECT *, fips AS origin_fips, 0 AS hops FROM parents WHERE parent_fips IS NULL
     UNION ALL
-    SELECT parents.*, origin_fips, hops + 1 FROM parents JOIN paths ON parents.parent_fips = paths.fips
+    SELECT parents.*, origin_fips, hops + 1
+    FROM parents
+    JOIN paths ON parents.parent_fips = paths.fips
 )
 SELECT * FROM paths

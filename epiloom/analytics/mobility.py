@@ -1,10 +1,10 @@
 """Summaries and samples of the mobility feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import means
-from epiloom.functions.dates import week_start
+from epiloom.functions.dates import series_of, week_start
 from epiloom.operators.joins import join_nulls_equal
 from epiloom.operators.ranking import stratified_sample
 from epiloom.operators.reuse import materialize
@@ -49,7 +49,7 @@ def drop_spells(
         .agg(F.min("workplaces").alias("change"))
     )
     # Within a run, the date and the row number rise together, so their difference names the run.
-    position = F.row_number().over(Window.partitionBy(*MOBILITY_PLACE).orderBy("date"))
+    position = F.row_number().over(series_of(MOBILITY_PLACE))
     return (
         low_days.withColumn("run", F.unix_date("date") - position)
         .groupBy(*MOBILITY_PLACE, "run")

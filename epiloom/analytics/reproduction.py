@@ -12,7 +12,8 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.analytics.counties import COUNTY, by_county_and_day, county_counts, repaired_counts
+from epiloom.analytics.counties import COUNTY, county_counts, repaired_counts
+from epiloom.functions.dates import series_of
 from epiloom.sources.feeds import read_feed
 
 # The days between successive cases in a chain (Nishiura, Linton and Akhmetzhanov, 2020).
@@ -43,7 +44,7 @@ def daily_incidence(counts: DataFrame) -> DataFrame:
 
     Downward corrections are repaired first, and a rise across missing days is spread evenly.
     """
-    series = by_county_and_day()
+    series = series_of([COUNTY])
     days = F.datediff("date", F.lag("date").over(series))
     rise = F.col("repaired") - F.lag("repaired").over(series)
     steps = repaired_counts(counts).withColumns({"days": days, "new_cases": rise / days})
@@ -59,7 +60,7 @@ def reproduction_numbers(
     A day gets a row once a whole week is known and some earlier case was infectious in it. Where
     `reliable` is false, the week had so few cases that the prior still shapes the estimate.
     """
-    series = by_county_and_day()
+    series = series_of([COUNTY])
     infectiousness = sum(
         share * F.lag("new_cases", days, 0.0).over(series)
         for days, share in enumerate(serial_interval(serial_mean, serial_sd), start=1)

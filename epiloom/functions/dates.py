@@ -31,13 +31,19 @@ def utc_date(timestamp: str) -> Column:
     return F.date_from_unix_date((midnight / MICROSECONDS_PER_DAY).cast("int"))
 
 
+def series_of(place: Sequence[str]) -> WindowSpec:
+    """The rows of a place, whose columns run from the widest to the narrowest, in order of date."""
+    # A sort is fastest when its first key differs most, so the narrowest name goes first.
+    return Window.partitionBy(*reversed(place)).orderBy("date")
+
+
 def calendar_days(place: Sequence[str], first: int, last: int) -> WindowSpec:
     """A frame of a place's rows dated `first` to `last` days from each row, gaps or not."""
-    return Window.partitionBy(*place).orderBy(F.unix_date("date")).rangeBetween(first, last)
+    return series_of(place).orderBy(F.unix_date("date")).rangeBetween(first, last)
 
 
 def rise_over(days: int, total: str, place: Sequence[str]) -> Column:
     """A total's change since the place's previous row, if that lies exactly `days` earlier."""
-    series = Window.partitionBy(*place).orderBy("date")
+    series = series_of(place)
     follows_on = F.datediff("date", F.lag("date").over(series)) == days
     return F.when(follows_on, F.col(total) - F.lag(total).over(series))

@@ -1,8 +1,9 @@
 """Location dimensions over time: adding new places, and keeping each place's past attributes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiloom.functions.dates import series_of
 from epiloom.incremental.batches import append_unseen
 from epiloom.operators.ranking import greatest_per_key
 from epiloom.plans.cleaning import COUNTRY_NAMES
@@ -27,7 +28,7 @@ def attribute_versions(cases: DataFrame) -> DataFrame:
     A version holds from `valid_from` up to, but not including, `valid_to`, which is null for the
     current one. So each dated fact meets exactly one version.
     """
-    series = Window.partitionBy(*CASE_PLACE).orderBy("date")
+    series = series_of(CASE_PLACE)
     attributes = F.struct(*CASE_ATTRIBUTES)
     return (
         greatest_per_key(cases.where(is_placed_and_dated()), CASE_REPORT, CASE_ATTRIBUTES)

@@ -1,4 +1,5 @@
-SELECT country_region, province_state, admin2, date, confirmed, deaths, recovered, active, update_id,
+SELECT country_region, province_state, admin2, date, confirmed, deaths, recovered, active,
+       update_id,
        CASE WHEN update_id IS NULL THEN 'kept'
             WHEN count(*) OVER report > 1 THEN 'updated'
             ELSE 'inserted' END AS action

@@ -28,7 +28,7 @@ from epiloom.sources.schemas import (
     MOBILITY_RAW,
     UPDATE_ORDER,
 )
-from epiloom.sources.warehouse import Warehouse
+from epiloom.sources.warehouse import Warehouse, in_few_files
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +42,17 @@ DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
 
 WEEK = "week_start"
 
+_VALUES = (*CASE_COUNTS, *CASE_ATTRIBUTES)
+
 
 def store_case_reports(warehouse: Warehouse, cases: DataFrame) -> None:
     """Start the case table from the feed as first published, with one row per place and day."""
-    published = cases.select(*CASE_RAW.names).to(CASE_UPDATES)
-    warehouse.append(CASE_REPORTS_SET_ASIDE, published.where(~is_placed_and_dated()), load_no=0)
-    reports = published.where(is_placed_and_dated()).withColumn("was_published", F.lit(True))
-    warehouse.replace(CASE_REPORTS, _with_week(_current_reports(reports)), WEEK)
+    cases = cases.select(*CASE_RAW.names)
+    unusable = cases.where(~is_placed_and_dated()).to(CASE_UPDATES)
+    warehouse.append(CASE_REPORTS_SET_ASIDE, in_few_files(unusable), load_no=0)
+    reports = greatest_per_key(cases.where(is_placed_and_dated()), CASE_REPORT, _VALUES)
+    published = reports.to(CASE_UPDATES).withColumn("was_published", F.lit(True))
+    warehouse.replace(CASE_REPORTS, _with_week(published), WEEK)
 
 
 def merge_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -71,9 +75,8 @@ def merge_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 
 def _current_reports(versions: DataFrame) -> DataFrame:
     # A published row has no time of receipt, so any update outranks it.
-    order = [*UPDATE_ORDER, *CASE_COUNTS, *CASE_ATTRIBUTES]
     was_published = F.some("was_published").alias("was_published")
-    return greatest_per_key(versions, CASE_REPORT, order, was_published)
+    return greatest_per_key(versions, CASE_REPORT, [*UPDATE_ORDER, *_VALUES], was_published)
 
 
 def store_mobility(warehouse: Warehouse, mobility: DataFrame) -> None:
@@ -87,9 +90,13 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
 
     Lines that cannot be used go to a table of their own. Their number per reason is returned.
     """
-    parsed = materialize(parse_lines(lines, MOBILITY_RAW).where(F.col("status") != HEADER))
-    parsed = parsed.select("record.*", *DELIVERY_ORDER, "line_text", "status")
     usable = is_accepted() & is_placed_and_dated()
+    parsed = materialize(
+        parse_lines(lines, MOBILITY_RAW)
+        .where(F.col("status") != HEADER)
+        .select("record.*", *DELIVERY_ORDER, "line_text", "status")
+        .withColumn("line_text", F.when(~usable, F.col("line_text")))
+    )
     delivered = parsed.where(usable).drop("line_text", "status")
     reason = F.when(is_accepted(), "no_country_or_date").otherwise(F.col("status"))
     left_out = parsed.where(~usable).select(*DELIVERY_ORDER, "line_text", reason.alias("reason"))

@@ -73,7 +73,8 @@ class RunningTotals:
         entries = _differences(self._with_standing_figures(offered, days, load_no))
         self.warehouse.append(self.ledger, entries, load_no)
 
-        parts = self.warehouse.table(self.ledger).select(*_COUNTRY_DAY, *_TALLIES, "updated_reports")
+        ledger = self.warehouse.table(self.ledger)
+        parts = ledger.select(*_COUNTRY_DAY, *_TALLIES, "updated_reports")
         if self.published is not None:
             parts = parts.unionByName(self.warehouse.table(self.published_sums))
         totals = _totals(parts.where(days))
@@ -92,7 +93,8 @@ class RunningTotals:
         no_counts = dict.fromkeys(CASE_COUNTS, F.lit(None).cast("long"))
         rows = offered.withColumns({"earlier": no_version, **no_counts})
         if load_no:
-            earlier = concerned(self.warehouse.table(self.ledger), F.col("version").alias("earlier"))
+            ledger = self.warehouse.loads_before(self.ledger, load_no)
+            earlier = concerned(ledger, F.col("version").alias("earlier"))
             rows = rows.unionByName(earlier, allowMissingColumns=True)
         if self.published is not None:
             published = concerned(self.published, *CASE_COUNTS)

@@ -91,7 +91,7 @@ def _weekly_cases(counties: DataFrame) -> DataFrame:
 
 def _weekly_work(mobility: DataFrame) -> DataFrame:
     """Per county and origin, the mean workplace change in each of the `MOBILITY_WEEKS`."""
-    in_week = {weeks: F.when(F.col("weeks_ago") == weeks, F.col("work")) for weeks in MOBILITY_WEEKS}
+    in_week = {ago: F.when(F.col("weeks_ago") == ago, F.col("work")) for ago in MOBILITY_WEEKS}
     return (
         us_county_mobility(mobility)
         .groupBy(*NAMED_COUNTY, week_end("date").alias("week_end"))

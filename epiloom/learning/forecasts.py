@@ -5,12 +5,14 @@ Both models learn from weeks that were complete at a cutoff and are tested on th
 
 import datetime
 import logging
+from collections.abc import Callable
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.analytics.counties import COUNTY
+from epiloom.functions.dates import is_sunday
 from epiloom.learning.county_weeks import FEATURES, county_weeks
 from epiloom.learning.linear import LinearModel, fit_classifier, fit_regression
 from epiloom.operators.reuse import materialize
@@ -43,9 +45,7 @@ def fit_forecast(weeks: DataFrame, cutoff: datetime.date) -> LinearModel:
 
 def forecast(weeks: DataFrame, model: LinearModel) -> DataFrame:
     """The `predicted` new cases in the week after each origin."""
-    predicted = F.greatest(F.expm1(F.log1p("last_week") + model.score()), F.lit(0.0))
-    largest_count = F.lit(float(2**63))
-    return weeks.select(*_WEEK, F.least(predicted, largest_count).alias("predicted"))
+    return weeks.select(*_WEEK, _predicted(model))
 
 
 def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
@@ -73,6 +73,11 @@ def area_under_roc(risks: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
 
 
+def _predicted(model: LinearModel) -> Column:
+    cases, largest_count = F.expm1(F.log1p("last_week") + model.score()), F.lit(2.0**63)
+    return F.least(F.greatest(cases, F.lit(0.0)), largest_count).alias("predicted")
+
+
 def _surged() -> Column:
     return F.col("next_week") >= F.greatest(
         F.lit(SURGE_LEAST_CASES), SURGE_FACTOR * F.col("last_week")
@@ -83,13 +88,17 @@ def _complete_at(weeks: DataFrame, cutoff: datetime.date) -> DataFrame:
     return weeks.where(F.col("next_week").isNotNull() & (F.date_add("origin", 7) <= cutoff))
 
 
-def _known_weeks(spark: SparkSession, data_dir: str, cutoff: datetime.date) -> DataFrame:
+def _weeks_around(spark: SparkSession, data_dir: str, cutoff: datetime.date) -> DataFrame:
     weeks = county_weeks(
         read_feed(spark, data_dir, "county_raw"),
         read_feed(spark, data_dir, "mobility_raw"),
         since=cutoff - datetime.timedelta(weeks=TRAINING_WEEKS),
     )
-    return materialize(weeks.where(F.col("next_week").isNotNull()))
+    return materialize(weeks)
+
+
+def _held_out(weeks: DataFrame, cutoff: datetime.date) -> DataFrame:
+    return weeks.where(F.col("next_week").isNotNull() & (F.col("origin") >= cutoff))
 
 
 def county_case_forecast(
@@ -99,9 +108,9 @@ def county_case_forecast(
     cutoff: datetime.date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Fit and save the forecast of next week's cases, and test it on the weeks from the cutoff."""
-    weeks = _known_weeks(spark, data_dir, cutoff)
+    weeks = _weeks_around(spark, data_dir, cutoff)
     model = fit_forecast(weeks, cutoff)
-    tested = forecast(weeks.where(F.col("origin") >= cutoff), model)
+    tested = forecast(_held_out(weeks, cutoff), model)
     _, errors = run_together(
         spark,
         lambda: model.save(Warehouse.at(spark, output), FORECAST_MODEL),
@@ -118,9 +127,9 @@ def county_surge_risk(
     cutoff: datetime.date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Fit and save the risk of a sharp rise next week, and test it on the weeks from the cutoff."""
-    weeks = _known_weeks(spark, data_dir, cutoff)
+    weeks = _weeks_around(spark, data_dir, cutoff)
     model = fit_surge_risk(weeks, cutoff)
-    tested = surge_risks(weeks.where(F.col("origin") >= cutoff), model)
+    tested = surge_risks(_held_out(weeks, cutoff), model)
     _, area = run_together(
         spark,
         lambda: model.save(Warehouse.at(spark, output), SURGE_MODEL),
@@ -128,3 +137,26 @@ def county_surge_risk(
     )
     log.info("area under the ROC curve from %s on: %.3f", cutoff, area)
     return tested
+
+
+def county_outlook(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give each county's expected new cases and surge risk for the week after the latest Sunday.
+
+    The warehouse's saved models are used. One that is missing is first fitted and saved.
+    """
+    warehouse = Warehouse.at(spark, output)
+    sundays = read_feed(spark, data_dir, "county_raw").where(is_sunday("date"))
+    origin = sundays.agg(F.max("date")).first()[0] or DEFAULT_CUTOFF
+    weeks = _weeks_around(spark, data_dir, origin)
+
+    def saved(name: str, fit: Callable[[DataFrame, datetime.date], LinearModel]) -> LinearModel:
+        if warehouse.exists(name):
+            return LinearModel.load(warehouse, name)
+        model = fit(weeks, origin)
+        model.save(warehouse, name)
+        return model
+
+    predicted = _predicted(saved(FORECAST_MODEL, fit_forecast))
+    risk = saved(SURGE_MODEL, fit_surge_risk).probability().alias("risk")
+    latest = weeks.where(F.col("origin") == origin)
+    return latest.select(COUNTY, "origin", "last_week", predicted, risk)

@@ -6,7 +6,7 @@ then gets its own correction from the days on which its transit is known.
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import means
@@ -38,12 +38,12 @@ def impute_transit(mobility: DataFrame) -> DataFrame:
     visible = F.when(~_is_held_out(), F.col("actual"))
     model = fit_regression(days.where(visible.isNotNull()), _FEATURES, visible)
     scored = days.select(*MOBILITY_PLACE, "date", "actual", model.score().alias("general"))
-    corrected = F.col("general") + _place_correction(F.col("general"), visible)
-    return (
-        scored.withColumn("estimate", F.greatest(corrected, F.lit(LOWEST_CHANGE)))
-        .where(visible.isNull())
-        .drop("general")
-    )
+    corrections = with_known_size(_place_corrections(scored.where(visible.isNotNull())))
+    general = F.col("general")
+    corrected = general + F.zeroifnull(F.col("offset") + F.col("slope") * general)
+    estimate = F.greatest(corrected, F.lit(LOWEST_CHANGE)).alias("estimate")
+    wanted = join_nulls_equal(scored.where(visible.isNull()), corrections, MOBILITY_PLACE, "left")
+    return wanted.select(*MOBILITY_PLACE, "date", "actual", estimate)
 
 
 def held_out_error() -> Column:
@@ -73,19 +73,20 @@ def _place_days(mobility: DataFrame) -> DataFrame:
     )
 
 
-def _place_correction(general: Column, visible: Column) -> Column:
-    """The place's own least-squares line through its errors, evaluated at the general estimate."""
-    place = Window.partitionBy(*MOBILITY_PLACE)
-    x, error = F.when(visible.isNotNull(), general), visible - general
+def _place_corrections(known: DataFrame) -> DataFrame:
+    """Per place, the least-squares line that gives the error of the `general` estimate."""
+    general = F.col("general")
+    error = F.col("actual") - general
 
-    def total(value: Column, prior: float = 0.0) -> Column:
-        return F.coalesce(F.sum(value).over(place), F.lit(0.0)) + PRIOR_DAYS * prior
+    def mean(value: Column, prior: float = 0.0) -> Column:
+        return (F.sum(value) + PRIOR_DAYS * prior) / (F.count("*") + 2 * PRIOR_DAYS)
 
-    count = F.count(x).over(place) + 2 * PRIOR_DAYS
-    mean_x, mean_error = total(x, PRIOR_CHANGE) / count, total(error) / count
-    variance = total(x * x, PRIOR_CHANGE**2) / count - mean_x * mean_x
-    slope = (total(x * error) / count - mean_x * mean_error) / variance
-    return mean_error + slope * (general - mean_x)
+    centre = mean(general, PRIOR_CHANGE)
+    variance = mean(general * general, PRIOR_CHANGE**2) - centre * centre
+    slope = (mean(general * error) - centre * mean(error)) / variance
+    return known.groupBy(*MOBILITY_PLACE).agg(
+        slope.alias("slope"), (mean(error) - slope * centre).alias("offset")
+    )
 
 
 def mobility_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

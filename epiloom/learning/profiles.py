@@ -1,16 +1,18 @@
 """The main patterns in the six mobility measures: groups of like places, and a single index."""
 
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import means, sums
 from epiloom.operators.reuse import materialize, materialize_measured
+from epiloom.session import run_together
 from epiloom.sources.feeds import dated_mobility, read_feed
 from epiloom.sources.schemas import MOBILITY_MEASURES, MOBILITY_PLACE
 from epiloom.sources.warehouse import Warehouse
@@ -20,6 +22,11 @@ INDEX_WEIGHTS = "models.mobility_index_weights"
 
 CLUSTERS = 4
 
+# One k-means search can settle on a poor grouping, so the best of several is kept. A search ends
+# once no centre moves by more than this many percentage points.
+STARTS = 5
+TOLERANCE = 0.05
+
 _PAIRS = list(combinations_with_replacement(MOBILITY_MEASURES, 2))
 
 
@@ -35,12 +42,16 @@ def cluster_places(mobility: DataFrame, clusters: int = CLUSTERS, seed: int = 0)
     if not places:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*MOBILITY_MEASURES)))
-    # The search ends once no centre moves by more than a hundredth of a percentage point. Only
-    # the row solver copes with fewer distinct profiles than clusters.
-    search = KMeans(
-        k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster"
-    )
-    return search.fit(points).transform(points).drop("features")
+    searches = (partial(_fit, points, clusters, seed * STARTS + start) for start in range(STARTS))
+    models = run_together(points.sparkSession, *searches)
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
+
+
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    # Only the row solver copes with fewer distinct profiles than clusters.
+    search = KMeans(k=clusters, seed=seed, maxIter=100, tol=TOLERANCE, solver="row")
+    return search.setPredictionCol("cluster").fit(points)
 
 
 def daily_moments(mobility: DataFrame) -> DataFrame:

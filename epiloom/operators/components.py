@@ -30,11 +30,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     removes a fixed share of the nodes, so the passes grow with the logarithm of the graph's size.
     Edges are never grouped by node, so a hub or a giant component burdens no single task.
     """
-    edges = edges.select("source", "target").where(F.col("source") != F.col("target"))
+    ends = ("source", "target")
     merges = []
     for pass_no in itertools.count(1):
+        undirected = edges.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+        edges = materialize(undirected.where(F.col("source") != F.col("target")).distinct())
         choose = partial(_choose_leaders, pass_no=pass_no, edges_per_chunk=edges_per_chunk)
-        choices = edges.distinct().mapInArrow(choose, "node long, leader long, place long")
+        choices = edges.mapInArrow(choose, "node long, leader long, place long")
         merged, contested = materialize_measured(
             choices.groupBy("node").agg(
                 F.min_by("leader", "place").alias("component"),
@@ -46,7 +48,6 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         if not contested:
             break
         edges = _relabel(_relabel(edges, "source", merged), "target", merged)
-        edges = materialize(edges.where(F.col("source") != F.col("target")).distinct())
 
     components = merges.pop()
     while merges:

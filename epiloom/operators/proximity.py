@@ -49,11 +49,7 @@ def least_neighbours(
     visits = _visit_nearby_cells(located, cells, reach)
     found = []
     while True:
-        # A cell whose least point is within reach is settled without looking at its other points.
-        settled = _within(F.col("point"), F.col("least"), reach)
-        found.append(visits.where(settled).select("group", "point", "area", "least"))
-        sparse = visits.where(~settled & (F.col("size") <= crowded_cell))
-        found.append(_compare_one_by_one(sparse, located, side, reach))
+        found.append(_points_in_reach(visits, located, side, reach, crowded_cell))
         if (largest or 0) <= crowded_cell:
             break
         crowded, remaining = materialize_measured(
@@ -82,6 +78,11 @@ def _xyz() -> list[Column]:
     ]
 
 
+def _no_key() -> Column:
+    """A null of the key's type."""
+    return F.when(F.lit(False), F.col("point.key"))
+
+
 def _cell_of(point: Column, side: float) -> Column:
     return F.struct(*(F.floor(point[axis] / side).alias(axis) for axis in _AXES))
 
@@ -123,7 +124,7 @@ def _visit_nearby_cells(located: DataFrame, cells: DataFrame, reach: float) -> D
         in_blocks.join(cells, ["group", *_AXES])
         .where(_box_within(F.col("point"), reach))
         .select("group", "point", F.col("cell").alias("area"), "cell", "size", "least")
-        .withColumn("best", F.when(F.lit(False), F.col("least.key")))
+        .withColumn("best", _no_key())
     )
 
 
@@ -149,15 +150,18 @@ def _still_promising(visits: DataFrame, reach: float, crowded_cell: int) -> Data
     )
 
 
-def _compare_one_by_one(
-    sparse: DataFrame, located: DataFrame, side: float, reach: float
+def _points_in_reach(
+    visits: DataFrame, located: DataFrame, side: float, reach: float, crowded_cell: int
 ) -> DataFrame:
-    members = located.select(
-        "group", _cell_of(F.col("point"), side).alias("cell"), F.col("point").alias("least")
-    )
+    """A visited cell's least point if that is in reach, or else any of a sparse cell's that are."""
+    point = F.col("point")
+    needs_members = ~_within(point, F.col("least"), reach) & F.col("size").between(2, crowded_cell)
+    home = F.struct("group", _cell_of(point, side).alias("cell"), _no_key().alias("key"))
+    members = located.select(home.alias("home"), point.alias("member"))
+    # A visit that needs no members gets a join key of its own, so it never meets a crowded cell.
+    wanted = F.struct("group", "cell", F.when(~needs_members, point["key"]).alias("key"))
     return (
-        sparse.drop("least")
-        .join(members, ["group", "cell"])
-        .where(_within(F.col("point"), F.col("least"), reach))
-        .select("group", "point", "area", "least")
+        visits.join(members, wanted == F.col("home"), "left")
+        .select("group", "point", "area", F.coalesce("member", "least").alias("least"))
+        .where(_within(point, F.col("least"), reach))
     )

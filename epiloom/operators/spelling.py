@@ -9,8 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.operators.reuse import materialize, materialize_measured
+
 MOST_EDITS = 2
 
+# A segment that more known names than this share, such as a common ending, tells none apart.
+CROWDED_SEGMENT = 2_000
+
 # Up to this length a name's signatures are its deletions, whose number grows with the square of
 # the length. Longer names are selective enough to be matched by whole segments.
 _SHORT_NAME = 32
@@ -18,7 +23,11 @@ _SEGMENTS = MOST_EDITS + 1
 
 
 def closest_names(
-    wanted: DataFrame, known: DataFrame, within: Sequence[str], label: str
+    wanted: DataFrame,
+    known: DataFrame,
+    within: Sequence[str],
+    label: str,
+    crowded_segment: int = CROWDED_SEGMENT,
 ) -> DataFrame:
     """Give each wanted `name` the `label` of the closest known `name` with equal `within` columns.
 
@@ -26,21 +35,21 @@ def closest_names(
     to the least label, and a name with no match within two edits gets no row. Both inputs are
     read several times.
     """
-    keys = [*within, "name"]
+    keys, length = [*within, "name"], F.length("name")
     known = known.groupBy(*keys).agg(F.min(label).alias(label))
     wanted = wanted.select(*keys).distinct()
     exact = wanted.join(known, keys).withColumn("distance", F.lit(0))
 
-    length = F.length("name")
-    misspelt = wanted.join(known, keys, "left_anti")
-    probes = _deletions(misspelt.where(length <= _SHORT_NAME)).unionByName(
-        _shifted_segments(misspelt.where(length > _SHORT_NAME))
-    )
-    index = _deletions(known.where(length <= _SHORT_NAME + MOST_EDITS)).unionByName(
-        _segments(known.where(length > _SHORT_NAME - MOST_EDITS))
-    )
+    misspelt, longest = materialize_measured(wanted.join(known, keys, "left_anti"), F.max(length))
+    probes = _deletions(misspelt.where(length <= _SHORT_NAME))
+    index = _deletions(known.where(length <= _SHORT_NAME + MOST_EDITS))
+    if (longest or 0) > _SHORT_NAME:
+        long_probes, long_index = _sign_long_names(misspelt, known, within, crowded_segment)
+        probes, index = probes.unionByName(long_probes), index.unionByName(long_index)
+    # The planner sizes both sides as if each name gave one row, so it must not broadcast either.
     close = (
-        probes.join(index.withColumnRenamed("name", "known_name"), [*within, "signature"])
+        probes.hint("merge")
+        .join(index.withColumnRenamed("name", "known_name"), [*within, "signature"])
         .withColumn("distance", F.levenshtein("name", "known_name", MOST_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy(*keys)
@@ -49,6 +58,22 @@ def closest_names(
     return exact.unionByName(close.select(*keys, "best.*"))
 
 
+def _sign_long_names(
+    misspelt: DataFrame, known: DataFrame, within: Sequence[str], crowded_segment: int
+) -> tuple[DataFrame, DataFrame]:
+    """Sign long names by segments, and by deletions in place of a segment that is crowded."""
+    length, bucket = F.length("name"), [*within, "signature"]
+    probes = _shifted_segments(misspelt.where(length > _SHORT_NAME))
+    index = _segments(known.where(length > _SHORT_NAME - MOST_EDITS))
+    crowded = materialize(index.groupBy(*bucket).count().where(F.col("count") > crowded_segment))
+
+    def selective(signed: DataFrame) -> DataFrame:
+        in_a_crowd = signed.join(crowded, bucket, "left_semi").drop("signature").distinct()
+        return signed.join(crowded, bucket, "left_anti").unionByName(_deletions(in_a_crowd))
+
+    return selective(probes), selective(index)
+
+
 def _numbers(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 

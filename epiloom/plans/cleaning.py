@@ -40,9 +40,8 @@ def split_us_places(locations: DataFrame) -> DataFrame:
     """Split "Travis County, TX" into `city_county` and the state's name, null if it is unknown."""
     place = F.col("province_state")
     others = locations.drop("city_county", "province_state").columns
-    return locations.select(
-        *others, place_county(place).alias("city_county"), place_state(place).alias("province_state")
-    )
+    county, state = place_county(place), place_state(place)
+    return locations.select(*others, county.alias("city_county"), state.alias("province_state"))
 
 
 def expand_state_codes(states: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from epiloom.sources.deliveries import (
     read_deliveries,
 )
 from epiloom.sources.schemas import MOBILITY_RAW
-from epiloom.sources.warehouse import LOAD_NO, Warehouse
+from epiloom.sources.warehouse import LOAD_NO, Warehouse, in_few_files
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def stage_lines(warehouse: Warehouse, staging: Staging, lines: DataFrame, load_n
     staged, quarantined = run_together(
         warehouse.spark,
         lambda: warehouse.append(staging.table, records, load_no),
-        lambda: warehouse.append(staging.quarantine, rejected, load_no),
+        lambda: warehouse.append(staging.quarantine, in_few_files(rejected), load_no),
     )
     warehouse.append(staging.load_log, _log_entries(staging, staged, quarantined, lines), load_no)
 

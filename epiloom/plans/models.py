@@ -101,8 +101,10 @@ def backfill_keys(warehouse: Warehouse, table: str, *regions: str) -> DataFrame:
     updates = []
     for is_present in product((False, True), repeat=len(regions)):
         tests = (F.isnotnull(region) == there for region, there in zip(regions, is_present))
-        text = F.concat(*compress(regions, is_present), "country_region")
-        updates.append((reduce(and_, tests), fingerprint(text)))
+        condition = reduce(and_, tests)
+        # Spark runs a Python function on every row, so the other rows are passed to it as null.
+        text = F.when(condition, F.concat(*compress(regions, is_present), "country_region"))
+        updates.append((condition, fingerprint(text)))
     filled = warehouse.update(table, "id", *updates)
     report_build({table: filled}, {})
     return filled

@@ -1,9 +1,10 @@
 """Whether each place reports once a day: repeats, gaps, coverage and outsized locations."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.functions.dates import week_start
+from epiloom.functions.dates import series_of, week_start
+from epiloom.operators.joins import join_nulls_equal
 from epiloom.operators.reuse import with_known_size
 from epiloom.sources.feeds import is_placed_and_dated, read_feed
 from epiloom.sources.schemas import CASE_COUNTS, CASE_REPORT, MOBILITY_PLACE
@@ -25,7 +26,7 @@ def repeats(cases: DataFrame) -> DataFrame:
     suspects = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     confirmed = F.col("confirmed")
     return (
-        hashed.join(with_known_size(suspects), "hash", "left_semi")
+        join_nulls_equal(hashed, with_known_size(suspects), ["hash"], "left_semi")
         .groupBy(*CASE_REPORT, *CASE_COUNTS)
         .count()
         .groupBy(*CASE_REPORT)
@@ -39,17 +40,33 @@ def repeats(cases: DataFrame) -> DataFrame:
 
 
 def reporting_gaps(mobility: DataFrame) -> DataFrame:
-    """The runs of unreported days between two reported days of a place."""
-    days = mobility.where(is_placed_and_dated()).select(*MOBILITY_PLACE, "date").distinct()
-    following = F.lead("date").over(Window.partitionBy(*MOBILITY_PLACE).orderBy("date"))
-    return days.select(
+    """The runs of unreported days between two reported days of a place.
+
+    The reported days of a place and month are shuffled as the bits of a single number.
+    """
+    months = (
+        mobility.where(is_placed_and_dated())
+        .groupBy(*MOBILITY_PLACE, F.trunc("date", "month").alias("month"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, day(date) - 1)")).alias("reported"))
+    )
+    reported = F.col("reported")
+    starts = _days_set(reported.bitwiseAND(F.bitwise_not(F.shiftleft(reported, 1))))
+    ends = _days_set(reported.bitwiseAND(F.bitwise_not(F.shiftright(reported, 1))))
+    runs = months.select(*MOBILITY_PLACE, F.inline(F.arrays_zip(starts, ends)).alias("date", "end"))
+    next_start = F.lead("date").over(series_of(MOBILITY_PLACE))
+    return runs.select(
         *MOBILITY_PLACE,
-        F.date_add("date", 1).alias("gap_start"),
-        F.date_sub(following, 1).alias("gap_end"),
-        (F.datediff(following, "date") - 1).alias("missing_days"),
+        F.date_add("end", 1).alias("gap_start"),
+        F.date_sub(next_start, 1).alias("gap_end"),
+        (F.datediff(next_start, "end") - 1).alias("missing_days"),
     ).where(F.col("missing_days") > 0)
 
 
+def _days_set(bits: Column) -> Column:
+    offsets = F.filter(F.sequence(F.lit(0), F.lit(30)), lambda day: F.bit_get(bits, day) == 1)
+    return F.transform(offsets, lambda day: F.date_add("month", day))
+
+
 def daily_place_sketches(cases: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the places that reported, per country and day."""
     # The hash skips nulls, so the flag tells a lone province from a lone district of its name.

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT 'case_raw' AS table_name, *
-    FROM (SELECT {is_text: typeof(COLUMNS(*)) = 'VARCHAR', value: COLUMNS(*)::VARCHAR} FROM case_raw)
+    FROM (SELECT {is_text: typeof(COLUMNS(*)) = 'VARCHAR', value: COLUMNS(*)::VARCHAR}
+          FROM case_raw)
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'county_raw', *

@@ -1,5 +1,7 @@
 """Column profiles: nulls, exact distinct values and the longest text."""
 
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,45 +11,38 @@ from epiloom.sources.feeds import read_feed
 from epiloom.sources.schemas import MAIN_FEEDS
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column, even of an empty table, from a single scan.
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table, even an empty one.
 
-    Each cell becomes a row that holds its column's number and its value in a slot of the value's
-    own type. Those are counted before the shuffle, so a frequent value costs one row per task.
+    Each column is read by a scan of its own, which in Parquet touches no other. Values are counted
+    before the shuffle, so a frequent one costs a row per task; columns of one type share a shuffle.
     """
-    width = len(rows.columns)
-    types = sorted({"string", *dict(rows.dtypes).values()})
-    slots = {data_type: f"slot_{number}" for number, data_type in enumerate(types)}
-    cells = []
-    for number, (column, data_type) in enumerate(rows.dtypes):
-        values = (rows[column] if slot == data_type else F.lit(None).cast(slot) for slot in slots)
-        cells += [F.lit(number), rows[column].isNull(), *values]
-    stacked = F.stack(F.lit(width), *cells).alias("number", "is_null", *slots.values())
-    counted = rows.select(stacked).groupBy("number", "is_null", *slots.values()).count()
-
-    placeholders = rows.sparkSession.range(width, numPartitions=1).selectExpr(
-        "int(id) AS number", "true AS is_null", "0 AS count"
-    )
-    return (
-        counted.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("number")
-        .agg(
-            F.get(F.lit(rows.columns), "number").alias("column_name"),
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
-            F.count_if(~F.col("is_null")).alias("distinct_count"),
-            F.max(F.length(slots["string"])).alias("max_length"),
-        )
-        .drop("number")
+    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    by_type = defaultdict(list)
+    for number, (table, name, data_type) in enumerate(columns):
+        rows = tables[table]
+        by_type[data_type].append(rows.select(F.lit(number).alias("id"), rows[name].alias("value")))
+
+    spark = next(iter(tables.values())).sparkSession
+    counted = spark.range(len(columns), numPartitions=1).select(F.col("id").cast("int"))
+    for data_type, cells in by_type.items():
+        length = F.length("value") if data_type == "string" else F.lit(None).cast("int")
+        values = reduce(DataFrame.union, cells).groupBy("id", "value").count()
+        described = values.withColumns({"is_null": F.isnull("value"), "length": length})
+        counted = counted.unionByName(described.drop("value"), allowMissingColumns=True)
+
+    table_names, column_names, _ = (F.lit(list(labels)) for labels in zip(*columns))
+    profiles = counted.groupBy("id").agg(
+        F.get(table_names, "id").alias("table_name"),
+        F.get(column_names, "id").alias("column_name"),
+        F.zeroifnull(F.sum("count")).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(F.col("is_null"), F.col("count")))).alias("null_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_count"),
+        F.max("length").alias("max_length"),
     )
+    return profiles.drop("id")
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three raw feeds."""
-    profiles = (
-        profile_columns(read_feed(spark, data_dir, feed)).select(
-            F.lit(feed).alias("table_name"), "*"
-        )
-        for feed in MAIN_FEEDS
-    )
-    return reduce(DataFrame.unionByName, profiles)
+    return profile_columns({feed: read_feed(spark, data_dir, feed) for feed in MAIN_FEEDS})

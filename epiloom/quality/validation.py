@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiloom.sources.feeds import read_feed
 from epiloom.sources.schemas import CASE_COUNTS, CASE_RAW, CASE_REPORT, check_columns
-from epiloom.sources.warehouse import Warehouse
+from epiloom.sources.warehouse import Warehouse, in_few_files
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,10 @@ def validate_cases(warehouse: Warehouse, cases: DataFrame) -> dict[str, int]:
     judged = check_columns(cases, CASE_RAW, "case feed").withColumn("reasons", reasons)
     valid = F.col("reasons") == ""
     stored = warehouse.replace_all(
-        {CASE_VALID: judged.where(valid).drop("reasons"), CASE_QUARANTINE: judged.where(~valid)}
+        {
+            CASE_VALID: judged.where(valid).drop("reasons"),
+            CASE_QUARANTINE: in_few_files(judged.where(~valid)),
+        }
     )
     per_rule = [F.count_if(broken).alias(name) for name, broken in rules.items()]
     counts = stored[CASE_QUARANTINE].agg(*per_rule).first().asDict()

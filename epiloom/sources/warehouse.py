@@ -210,6 +210,11 @@ class Warehouse:
         return self.spark.table(table)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the rare rows that a filter leaves, which would otherwise make a file per task."""
+    return rows.hint("rebalance")
+
+
 def sql_text(value: str) -> str:
     """A Spark SQL string literal, for statements that take no parameters."""
     # Spark expands "${name}" before it parses a statement, even inside a literal.

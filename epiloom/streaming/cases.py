@@ -15,7 +15,7 @@ from epiloom.sources.schemas import CASE_COUNTS, CASE_REPORT
 from epiloom.sources.warehouse import LOAD_NO, Warehouse
 from epiloom.streaming.runner import run_available
 
-LIVE_CASE_KEYED = "live.case_keyed"
+LIVE_CASE_REPORTS = "live.case_reports"
 LIVE_CASE_FACT = "live.case_fact"
 LIVE_CASE_LOCATION = "live.case_location"
 LIVE_WORLD_CASES = "live.world_cases"
@@ -73,12 +73,11 @@ def stream_case_model(spark: SparkSession, data_dir: str, output: str | None = N
     location = ["province_state", "country_region"]
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        keyed = tables.with_case_key(batch)
-        keyed = record_first_deliveries(warehouse, LIVE_CASE_KEYED, keyed, batch_no)
+        fresh = record_first_deliveries(warehouse, LIVE_CASE_REPORTS, batch, batch_no)
         # Locations go first, so that a reader never finds a fact without its location.
-        locations = keyed.select("id", *location).distinct()
-        append_unseen(warehouse, LIVE_CASE_LOCATION, locations, location)
-        warehouse.append(LIVE_CASE_FACT, tables.case_facts(keyed, "update_id"), batch_no)
+        append_unseen(warehouse, LIVE_CASE_LOCATION, tables.case_locations(fresh), location)
+        facts = tables.case_facts(tables.with_case_key(fresh), "update_id")
+        warehouse.append(LIVE_CASE_FACT, facts, batch_no)
 
     updates = stream_feed(spark, data_dir, "case_updates")
     reports = updates.select("update_id", *location, "date", *CASE_COUNTS)

@@ -1,6 +1,8 @@
 """Comparing a job's result with its statement in DuckDB SQL."""
 
+import contextlib
 import functools
+import io
 from collections import Counter
 from collections.abc import Callable
 
@@ -63,3 +65,10 @@ def tuples(rows: DataFrame) -> list[tuple]:
 def bag(rows: DataFrame) -> Counter:
     """How often each row occurs."""
     return Counter(tuples(rows))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

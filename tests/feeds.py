@@ -58,7 +58,8 @@ def write_feeds(folder: Path, **feeds: list[dict]) -> str:
     """Write all five feeds to a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for feed in FEED_SCHEMAS:
-        pq.write_table(feed_table(feed, feeds.get(feed, [])), folder / f"{feed}.parquet")
+        table = feed_table(feed, feeds.get(feed, []))
+        pq.write_table(table, folder / f"{feed}.parquet", row_group_size=2000)
     return str(folder)
 
 
@@ -138,7 +139,8 @@ def odd_feeds(seed: int = 1) -> dict[str, list[dict]]:
             yield date, total
 
     def others(total):
-        return {"deaths": total // 9, "recovered": chance.choice([0, 5, 2**33]), "active": total - 20}
+        recovered = chance.choice([0, 5, 2**33])
+        return {"deaths": total // 9, "recovered": recovered, "active": total - 20}
 
     def moves(place):
         for date in days:
@@ -156,9 +158,11 @@ def odd_feeds(seed: int = 1) -> dict[str, list[dict]]:
             admin2 = chance.choice([*[name] * 40, name.upper()])
             attributes |= {"admin2": admin2, "combined_key": f"{name}, {state}, US"}
             cases.append(case_row(state, "US", date, total, **others(total), **attributes))
-            label = chance.choice([*[postal] * 60, postal.lower(), "ZZ", "TX" if number > 17 else ""])
+            mistakes = postal.lower(), "ZZ", "TX" if number > 17 else ""
+            label = chance.choice([*[postal] * 60, *mistakes])
             count = total + chance.choice([0, 0, 3])
-            counties.append(county_row(written, f"{name} County", label, state_code, date, count, 1))
+            county = written, f"{name} County", label, state_code
+            counties.append(county_row(*county, date, count, 1))
     for place in [*((province, "US") for province in _ODD_US_PLACES), *_PLACES_ABROAD]:
         cases += [case_row(*place, date, total, **others(total)) for date, total in running_total()]
     for place in _MOBILITY_PLACES:
@@ -196,8 +200,8 @@ def _spoiled(rows: list[dict], count: str, chance: random.Random) -> list[dict]:
     """Shuffle the rows, and drop, repeat, contradict or blank a few of them."""
     spoiled = []
     for row in rows:
-        copies = chance.choice([*[[row]] * 25, [], [row, row], [row, {**row, count: row[count] + 5}]])
-        for copy in copies:
-            spoiled.append({name: None if chance.random() < 0.01 else v for name, v in copy.items()})
+        contradicted = [row, {**row, count: row[count] + 5}]
+        for copy in chance.choice([*[[row]] * 25, [], [row, row], contradicted]):
+            spoiled.append(copy | {name: None for name in copy if chance.random() < 0.01})
     chance.shuffle(spoiled)
     return spoiled

@@ -1,10 +1,12 @@
 """Every job against its independent statement in DuckDB SQL."""
 
+import re
+
 import pytest
 
 from epiloom.cli import jobs
 from epiloom.expectations import expected_sql
-from tests.comparing import assert_as_expected
+from tests.comparing import assert_as_expected, plan_of
 
 JOBS = jobs()
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
@@ -17,7 +19,9 @@ WITHOUT_SQL = sorted(JOBS.keys() - {*WITH_SQL, "detected_csv_ingest"})
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_returns_what_its_sql_states(spark, request, name, feeds):
     data_dir = request.getfixturevalue(feeds)
-    assert_as_expected(JOBS[name], JOBS[name](spark, data_dir), data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_as_expected(JOBS[name], result, data_dir)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -14,10 +14,11 @@ from epiloom.learning.linear import LinearModel
 from epiloom.sources.feeds import dated_mobility, read_feed
 from epiloom.sources.schemas import MOBILITY_COLUMNS, MOBILITY_MEASURES, MOBILITY_PLACE
 from tests.comparing import assert_same_table, tuples
-from tests.feeds import day, feed_frame, mobility_row
+from tests.feeds import day, feed_frame, mobility_row, odd_feeds, write_feeds
 
 MEASURES, PLACE = list(MOBILITY_MEASURES), list(MOBILITY_PLACE)
 WEEK = datetime.timedelta(weeks=1)
+WEEK_COLUMNS = ["county_fips_code", "origin", "last_week", "next_week"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -33,7 +34,8 @@ def test_the_forecast_beats_repeating_last_week(spark, tables, scale):
 def test_surges_get_higher_risks(spark, tables, scale):
     tested = forecasts.county_surge_risk(spark, str(tables / scale))
     weeks = tested.toPandas()
-    area = np.greater.outer(weeks.risk[weeks.surged].values, weeks.risk[~weeks.surged].values).mean()
+    risks = weeks.risk.values
+    area = np.greater.outer(risks[weeks.surged], risks[~weeks.surged]).mean()
     assert area > 0.7
     assert forecasts.area_under_roc(tested) == pytest.approx(area, abs=0.01)
 
@@ -86,6 +88,19 @@ def test_without_any_history_the_forecast_repeats_last_week(spark, odd_dir):
     np.testing.assert_allclose(weeks.predicted, weeks.last_week, atol=1e-6)
 
 
+def test_the_outlook_scores_the_open_week_with_saved_models(spark, warehouse, odd_dir, tmp_path):
+    options = {"output": warehouse.root, "cutoff": day(28)}
+    predicted = forecasts.county_case_forecast(spark, odd_dir, **options)
+    tested = predicted.join(forecasts.county_surge_risk(spark, odd_dir, **options), WEEK_COLUMNS)
+
+    feeds = odd_feeds()
+    feeds["county_raw"] = [row for row in feeds["county_raw"] if (row["date"] or day(0)) < day(38)]
+    outlook = forecasts.county_outlook(spark, write_feeds(tmp_path, **feeds), warehouse.root)
+    expected = tested.where(F.col("origin") == day(35)).select(*outlook.columns)
+    assert outlook.count() >= expected.count() > 0
+    assert_same_table(outlook.join(expected, WEEK_COLUMNS[0], "semi").toArrow(), expected.toArrow())
+
+
 def test_imputed_transit_is_close_on_held_out_days(spark, sample_dir):
     held_out = imputation.mobility_imputation(spark, sample_dir).dropna(subset="actual").toPandas()
     error = np.sqrt(((held_out.estimate - held_out.actual) ** 2).mean())
