@@ -1,5 +1,7 @@
 """Cases and mobility side by side, and how the one relates to the other."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from epiloom.functions.places import (
 from epiloom.sources.feeds import dated_mobility, is_placed_and_dated, read_feed
 from epiloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 COUNTY_PANEL = "exports.county_daily_panel"
 
 # The mobility feed has no county codes, so its counties meet the county feed's by these names.
@@ -172,7 +176,10 @@ def county_daily_panel(spark: SparkSession, data_dir: str, output: str | None =
     """Export a county-by-day table of cases and recent mobility, replacing the earlier export."""
     counties = read_feed(spark, data_dir, "county_raw")
     panel = county_panel(counties, read_feed(spark, data_dir, "mobility_raw"))
-    return Warehouse.at(spark, output).replace(COUNTY_PANEL, panel)
+    warehouse = Warehouse.at(spark, output)
+    exported = warehouse.replace(COUNTY_PANEL, panel)
+    log.info("the county panel is in %s", warehouse.folder(COUNTY_PANEL))
+    return exported
 
 
 def mobility_case_lag_correlation(

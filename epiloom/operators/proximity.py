@@ -2,6 +2,10 @@
 
 Positions become points in space, so the poles and the date line need no special case, and a
 distance along the surface becomes a straight chord.
+
+Each point visits the grid cells that it can reach, its `area`s. Mostly a cell's least point is in
+reach, which settles the visit. Otherwise a sparse cell is compared point by point, and a crowded
+one is cut into smaller cells, of which the point visits those that could still beat its `best`.
 """
 
 import math
@@ -16,7 +20,7 @@ from epiloom.operators.reuse import materialize, materialize_measured
 EARTH_RADIUS_KM = 6371.0
 
 # A cell with more points than this is subdivided instead of being compared point by point.
-CROWDED_CELL = 64
+CROWDED_CELL = 32
 
 _AXES = ("x", "y", "z")
 _SUBDIVISION = 4
@@ -39,6 +43,8 @@ def least_neighbours(
     exactly. The least of its rows is its least neighbour overall. And since cells are so small
     that all points of one are neighbours, the rows connect the same points as all pairs would.
     """
+    if not 0 < radius_km <= math.pi * EARTH_RADIUS_KM:
+        raise ValueError("the radius must be positive and at most half way around the globe")
     reach = 2 * EARTH_RADIUS_KM * math.sin(radius_km / EARTH_RADIUS_KM / 2)
     side = 0.999 * reach / math.sqrt(3)
     group = F.struct(*within) if within else F.lit(0)

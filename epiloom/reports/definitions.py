@@ -37,7 +37,11 @@ _TABLES = {
 
 @dataclass(frozen=True)
 class Report:
-    """A query with `{placeholders}` for tables and parameters, and the order of its rows."""
+    """A query with `{placeholders}` for tables and parameters, and the order of its rows.
+
+    A sort sends equal rows to one task. A view that can hold any number of them therefore sorts by
+    `{file_position}` last: a row's place in its stored file, and a constant outside of views.
+    """
 
     query: str
     order: str
@@ -65,7 +69,7 @@ class Report:
         """The sorted report as the text of a view, over the tables that `sql_name` names."""
         names = {placeholder: sql_name(name) for placeholder, name in self.tables.items()}
         literals = {name: sql_text(value) for name, value in self._values(parameters).items()}
-        return self._sorted_query.format(**names, **literals)
+        return self._sorted_query.format(**names, **literals, file_position="_metadata.row_index")
 
     @property
     def _sorted_query(self) -> str:
@@ -73,10 +77,11 @@ class Report:
 
     def _run(self, query: str, table: TableSource, parameters: Mapping[str, str]) -> DataFrame:
         inputs = {placeholder: table(name) for placeholder, name in self.tables.items()}
-        for name in self.defaults:
-            query = query.replace(f"{{{name}}}", f":{name}")
+        # Spark itself binds the DataFrames to `{name}` and the parameters to `:name`.
+        markers = {name: f"{{{name}}}" for name in inputs} | {p: f":{p}" for p in self.defaults}
+        statement = query.format(**markers, file_position=0)
         spark = next(iter(inputs.values())).sparkSession
-        return spark.sql(query, self._values(parameters), **inputs)
+        return spark.sql(statement, self._values(parameters), **inputs)
 
     def _values(self, parameters: Mapping[str, str]) -> dict[str, str]:
         if unknown := parameters.keys() - self.defaults.keys():
@@ -96,6 +101,10 @@ _DAILY_CASES = f"""(
 _CASES = f"{_DAILY_CASES} JOIN {{case_location}} ON location_id = id"
 _US_CASES = f"{_DAILY_CASES} JOIN {{us_location}} ON location_id = id"
 _MOBILITY = "{mobility_fact} JOIN {mobility_location} ON location_id = id"
+_COUNTIES = """(SELECT *, {file_position} AS file_position FROM {county_fact})
+    JOIN {state_dim} USING (state_fips_code)
+    JOIN {county_dim} USING (county_fips_code)"""
+_COUNTY_FIGURES = "county_name AS county, confirmed_cases AS confirmed, deaths"
 
 PLACE_CASES = Report(
     f"SELECT date, country_region, province_state, {', '.join(CASE_COUNTS)} FROM {_CASES}",
@@ -228,18 +237,13 @@ STATE_MOBILITY = Report(
 )
 
 COUNTY_CASES = Report(
-    """
-    SELECT date, state, county_name AS county, confirmed_cases AS confirmed, deaths
-    FROM {county_fact}
-    JOIN {state_dim} USING (state_fips_code)
-    JOIN {county_dim} USING (county_fips_code)
-    """,
+    f"SELECT date, state, {_COUNTY_FIGURES} FROM {_COUNTIES}",
     order="date DESC, state, county, confirmed, deaths",
 )
 
 STATE_CASES_BY_COUNTY = Report(
-    f"SELECT date, county, confirmed, deaths FROM ({COUNTY_CASES.query}) WHERE state = {{state}}",
-    order="date DESC, county, confirmed, deaths",
+    f"SELECT date, {_COUNTY_FIGURES} FROM {_COUNTIES} WHERE state = {{state}}",
+    order="date DESC, county, confirmed, deaths, file_position",
     defaults={"state": DEFAULT_STATE},
 )
 
@@ -257,6 +261,6 @@ COUNTY_FEEDS_SIDE_BY_SIDE = Report(
         GROUP BY date, city_county
     ) ON date <=> case_date AND county <=> city_county
     """,
-    order=STATE_CASES_BY_COUNTY.order,
+    order="date DESC, county, confirmed, deaths",
     defaults={"state": DEFAULT_STATE},
 )

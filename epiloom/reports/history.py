@@ -22,6 +22,11 @@ def place_case_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(definitions.PLACE_CASES, spark, data_dir)
 
 
+def place_case_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the daily case totals of all places, latest day first and by name within a day."""
+    return definitions.PLACE_CASES.listing(for_reporting(spark, data_dir))
+
+
 def nationwide_mobility_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each country's daily mobility as reported for the country as a whole."""
     return _history(definitions.NATIONWIDE_MOBILITY, spark, data_dir)
@@ -81,14 +86,6 @@ def county_case_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(definitions.COUNTY_CASES, spark, data_dir)
 
 
-def state_county_listing(
-    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
-) -> DataFrame:
-    """List all county rows of one state, latest day first and by county within a day."""
-    tables = for_reporting(spark, data_dir)
-    return definitions.STATE_CASES_BY_COUNTY.listing(tables, state=state)
-
-
 def county_feeds_side_by_side(
     spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
 ) -> DataFrame:

@@ -85,6 +85,11 @@ class Warehouse:
             self._register(name, versions, marker)
         return sql_name
 
+    def folder(self, name: str) -> str:
+        """The folder with the current Parquet files of an unpartitioned table."""
+        versions = self.versions(name)
+        return f"{versions.path}/{self._current(name, versions)['name']}"
+
     def table(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.spark.table(self.attach(name))
@@ -177,16 +182,13 @@ class Warehouse:
     ) -> DataFrame:
         versions = self.versions(name)
         earlier = versions.current() if keep_others else None
-        if earlier and _layout(earlier["schema"], earlier.get("partition_by")) != _layout(
-            schema.jsonValue(), column
-        ):
+        facts = {"schema": schema.toNullable().jsonValue(), "partition_by": column}
+        if earlier and _layout(earlier) != _layout(facts):
             raise SchemaMismatch(f"{name} is stored with other columns or partitions")
         folders = Folder(self.spark, f"{versions.path}/{version}").names()
         written = {entry.split("=", 1)[1]: version for entry in folders if "=" in entry}
         partitions = {**(earlier["partitions"] if earlier else {}), **written}
-        marker = versions.publish(
-            version, schema=schema.jsonValue(), partition_by=column, partitions=partitions
-        )
+        marker = versions.publish(version, **facts, partitions=partitions)
         return self._register(name, versions, marker)
 
     def _register(self, name: str, versions: Versions, marker: dict[str, Any]) -> DataFrame:
@@ -226,8 +228,9 @@ def _partition_clause(column: str, value: str, folder: str) -> str:
     return f"PARTITION (`{column}` = {literal}) LOCATION {sql_text(f'{folder}/{column}={value}')}"
 
 
-def _layout(schema: dict[str, Any], partition_by: str | None) -> tuple[dict[str, Any], str | None]:
-    return {field["name"]: field["type"] for field in schema["fields"]}, partition_by
+def _layout(marker: dict[str, Any]) -> tuple[dict[str, Any], str | None]:
+    types = {field["name"]: field["type"] for field in marker["schema"]["fields"]}
+    return types, marker.get("partition_by")
 
 
 def _split(name: str) -> tuple[str, str]:

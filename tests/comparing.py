@@ -1,8 +1,6 @@
 """Comparing a job's result with its statement in DuckDB SQL."""
 
-import contextlib
 import functools
-import io
 from collections import Counter
 from collections.abc import Callable
 
@@ -69,6 +67,4 @@ def bag(rows: DataFrame) -> Counter:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,7 @@
 """Every job against its independent statement in DuckDB SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,15 +16,34 @@ WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 WITHOUT_SQL = sorted(JOBS.keys() - {*WITH_SQL, "detected_csv_ingest"})
 
 
-@pytest.mark.parametrize("feeds", ["odd_dir", "empty_dir", "sample_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_returns_what_its_sql_states(spark, request, name, feeds):
-    data_dir = request.getfixturevalue(feeds)
+def compare(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_as_expected(JOBS[name], result, data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running side by side: alone, each would leave most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["feeds"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (name, feeds): pool.submit(compare, spark, name, request.getfixturevalue(feeds))
+            for name, feeds in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("feeds", ["odd_dir", "empty_dir", "sample_dir"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_returns_what_its_sql_states(comparisons, name, feeds):
+    comparisons[name, feeds].result()
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_job_returns_nothing_for_empty_feeds(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

@@ -10,9 +10,9 @@ from epiloom.analytics import counties, mobility
 from epiloom.operators.joins import with_group_aggregates
 from epiloom.operators.proximity import least_neighbours
 from epiloom.operators.reuse import with_known_size
-from epiloom.plans import extracts
+from epiloom.plans import extracts, views
 from epiloom.reports import history, latest
-from tests.comparing import assert_as_expected, plan_of
+from tests.comparing import assert_as_expected, bag, plan_of
 from tests.feeds import county_row, day, mobility_row, odd_feeds, write_feeds
 
 # Makes a few thousand rows behave like a table too large to broadcast, with one oversized key.
@@ -50,6 +50,14 @@ def test_every_join_of_feed_rows_splits_a_hot_key(spark, settings, hot_dir, job,
     assert_as_expected(job, result, hot_dir)
 
 
+def test_a_sorted_view_spreads_copies_of_one_row_over_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = [county_row("48001", "Alder County", "TX", "48", day(3), 7)] * 8_000
+    view = views.v_tx_cases_by_county(spark, write_feeds(tmp_path, county_raw=copies))
+    rows_per_task = bag(view.select(F.spark_partition_id()))
+    assert rows_per_task.total() == 8_000 and max(rows_per_task.values()) < 2_000
+
+
 def test_group_aggregates_are_joined_back_with_the_hot_group_split(spark, settings):
     settings(AS_IF_LARGE)
     rows = spark.range(0, 60_000, numPartitions=8).withColumn("k", F.least("id", F.lit(500)))

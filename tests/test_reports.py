@@ -1,5 +1,7 @@
 """The standard reports on a small made-up set of feeds, with results worked out by hand."""
 
+import math
+
 import pytest
 
 from epiloom.plans import inspection, views
@@ -72,7 +74,7 @@ EXPECTED = {
         (FIRST, 5, 0, 1, None),
     ],
     (latest.state_mobility, views.v_tx_mobility): [(SECOND, -40.0, 8.0), (FIRST, -2.0, 1.0)],
-    (latest.state_cases_by_county, views.v_tx_cases_by_county, history.state_county_listing): [
+    (latest.state_cases_by_county, views.v_tx_cases_by_county): [
         (SECOND, "Harris County", 21, 2),
         (SECOND, "Statewide Unallocated", 1, 0),
         (SECOND, "Travis County", 11, 1),
@@ -96,6 +98,15 @@ def test_rows_and_their_order(spark, data_dir, job, rows):
     assert tuples(job(spark, data_dir).drop(*MOBILITY_MEASURES[:4])) == rows
 
 
+def test_a_listing_is_sorted_with_missing_names_first(spark, odd_dir):
+    def position(row):
+        days_ago = math.inf if row.date is None else (FIRST - row.date).days
+        return days_ago, row.country_region, row.province_state is not None, row.province_state
+
+    positions = list(map(position, history.place_case_listing(spark, odd_dir).collect()))
+    assert positions == sorted(positions)
+
+
 def test_row_counts_of_the_model(spark, data_dir):
     assert set(tuples(inspection.model_row_counts(spark, data_dir))) == {
         ("mobility_keyed", 7, 0),
