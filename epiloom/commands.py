@@ -1,5 +1,7 @@
 """Commands on a warehouse that earlier jobs have filled. None of them reads the raw feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from epiloom.plans import ingest, views
@@ -10,7 +12,7 @@ from epiloom.sources.warehouse import Warehouse
 
 def load_csv(warehouse: Warehouse, path: str, table: str) -> DataFrame:
     """Append new CSV files of any layout to a table named layer.table, detecting their types."""
-    return ingest.load_csv(warehouse, table, read_csv_lines(warehouse.spark, path))
+    return ingest.load_csv(warehouse, table, partial(read_csv_lines, warehouse.spark, path))
 
 
 def clean(warehouse: Warehouse, job: str, trial: bool = False) -> DataFrame:

@@ -15,10 +15,10 @@ def touched_by(batch: DataFrame, date_column: str = "date") -> Column:
     The dates are fetched, which the calendar bounds, so that the filter is a constant and prunes
     the partitions and row groups of whatever it is applied to.
     """
-    days = batch.select(F.unix_date(date_column).alias("day")).dropna().distinct().collect()
+    days = batch.select(F.col(date_column).cast("string")).dropna().distinct().collect()
     if not days:
         return F.lit(False)
-    dates = ", ".join(f"date_from_unix_date({row.day})" for row in days)
+    dates = ", ".join(f"DATE '{day}'" for (day,) in days)
     return F.expr(f"{date_column} IN ({dates})")
 
 

@@ -37,7 +37,7 @@ class LinearModel:
         """Store the model as the current version under `name`."""
         versions = warehouse.versions(name)
         version = versions.next_name()
-        self.fitted.save(f"{versions.path}/{version}")
+        self.fitted.save(versions.folder(version))
         versions.publish(version, features=self.features)
 
     @classmethod
@@ -47,7 +47,7 @@ class LinearModel:
         marker = versions.current()
         if marker is None:
             raise MissingTable(f"no model {name} has been saved under {warehouse.root}")
-        fitted = GeneralizedLinearRegressionModel.load(f"{versions.path}/{marker['name']}")
+        fitted = GeneralizedLinearRegressionModel.load(versions.folder(marker["name"]))
         return cls(tuple(marker["features"]), fitted)
 
 

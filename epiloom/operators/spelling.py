@@ -13,8 +13,9 @@ from epiloom.operators.reuse import materialize, materialize_measured
 
 MOST_EDITS = 2
 
-# A segment that more known names than this share, such as a common ending, tells none apart.
-CROWDED_SEGMENT = 2_000
+# A name has about this many deletions times the square of its length. A segment that more names
+# than that share on both sides, such as a common ending, is cheaper to replace by deletions.
+CROWDING = 0.5
 
 # Up to this length a name's signatures are its deletions, whose number grows with the square of
 # the length. Longer names are selective enough to be matched by whole segments.
@@ -27,7 +28,7 @@ def closest_names(
     known: DataFrame,
     within: Sequence[str],
     label: str,
-    crowded_segment: int = CROWDED_SEGMENT,
+    crowding: float = CROWDING,
 ) -> DataFrame:
     """Give each wanted `name` the `label` of the closest known `name` with equal `within` columns.
 
@@ -44,7 +45,7 @@ def closest_names(
     probes = _deletions(misspelt.where(length <= _SHORT_NAME))
     index = _deletions(known.where(length <= _SHORT_NAME + MOST_EDITS))
     if (longest or 0) > _SHORT_NAME:
-        long_probes, long_index = _sign_long_names(misspelt, known, within, crowded_segment)
+        long_probes, long_index = _sign_long_names(misspelt, known, within, crowding)
         probes, index = probes.unionByName(long_probes), index.unionByName(long_index)
     # The planner sizes both sides as if each name gave one row, so it must not broadcast either.
     close = (
@@ -59,13 +60,17 @@ def closest_names(
 
 
 def _sign_long_names(
-    misspelt: DataFrame, known: DataFrame, within: Sequence[str], crowded_segment: int
+    misspelt: DataFrame, known: DataFrame, within: Sequence[str], crowding: float
 ) -> tuple[DataFrame, DataFrame]:
     """Sign long names by segments, and by deletions in place of a segment that is crowded."""
     length, bucket = F.length("name"), [*within, "signature"]
     probes = _shifted_segments(misspelt.where(length > _SHORT_NAME))
     index = _segments(known.where(length > _SHORT_NAME - MOST_EDITS))
-    crowded = materialize(index.groupBy(*bucket).count().where(F.col("count") > crowded_segment))
+    is_crowd = (F.count("*") > crowding * F.max(length) ** 2).alias("is_crowd")
+    many_probes, many_known = (
+        signed.groupBy(*bucket).agg(is_crowd).where("is_crowd") for signed in (probes, index)
+    )
+    crowded = materialize(many_probes.intersect(many_known))
 
     def selective(signed: DataFrame) -> DataFrame:
         in_a_crowd = signed.join(crowded, bucket, "left_semi").drop("signature").distinct()

@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 from epiloom.plans.inspection import BuildReport, preview, report_build
 from epiloom.session import run_together
 from epiloom.sources.deliveries import (
+    LineReader,
     detect_columns,
     detect_schema,
     is_accepted,
     is_rejected,
+    open_deliveries,
     parse_lines,
     read_deliveries,
 )
@@ -86,30 +88,32 @@ def _log_entries(
     )
 
 
-def load_new_files(warehouse: Warehouse, staging: Staging, lines: DataFrame) -> BuildReport:
+def load_new_files(warehouse: Warehouse, staging: Staging, read_lines: LineReader) -> BuildReport:
     """Stage the files that the load log does not name yet, and report on the staging table."""
     load_no = warehouse.next_load_no(staging.load_log)
-    if load_no:
-        loaded = warehouse.loads_before(staging.load_log, load_no)
-        lines = lines.join(loaded.select("file_name"), "file_name", "left_anti")
-    stage_lines(warehouse, staging, lines, load_no)
+    loaded = warehouse.loads_before(staging.load_log, load_no) if load_no else None
+    stage_lines(warehouse, staging, read_lines(loaded), load_no)
     stored = {name: warehouse.table(name) for name in (staging.table, staging.quarantine)}
-    return report_build(stored, {name: preview(rows) for name, rows in stored.items()})
+    report = report_build(stored, {name: preview(rows) for name, rows in stored.items()})
+    if rejected := report.row_counts[staging.quarantine]:
+        log.warning("%d rejected lines are listed by file in %s", rejected, staging.quarantine)
+    return report
 
 
-def load_csv(warehouse: Warehouse, table: str, lines: DataFrame) -> DataFrame:
+def load_csv(warehouse: Warehouse, table: str, read_lines: LineReader) -> DataFrame:
     """Load CSV files of any layout into a table and return its rows.
 
     The first load takes the column names from the header and the types from the values. Later
     loads keep that schema, so lines that do not fit it are quarantined.
     """
     if warehouse.exists(table):
-        schema = warehouse.table(table).drop(SOURCE_FILE, LOAD_NO).schema
+        staging = Staging(table, warehouse.table(table).drop(SOURCE_FILE, LOAD_NO).schema)
+        load_new_files(warehouse, staging, read_lines)
     else:
-        schema = detect_schema(lines)
-        log.info("%s: detected %s", table, schema.simpleString())
-    staging = Staging(table, schema)
-    load_new_files(warehouse, staging, lines)
+        lines = read_lines(None)
+        staging = Staging(table, detect_schema(lines))
+        log.info("%s: detected %s", table, staging.schema.simpleString())
+        load_new_files(warehouse, staging, lambda _: lines)
     return staged_rows(warehouse, staging)
 
 
@@ -121,14 +125,14 @@ def staged_rows(warehouse: Warehouse, staging: Staging) -> DataFrame:
 def mobility_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered mobility CSV files into the typed staging table and return its rows."""
     warehouse = Warehouse.at(spark, output)
-    load_new_files(warehouse, MOBILITY_STAGING, read_deliveries(spark, data_dir))
+    load_new_files(warehouse, MOBILITY_STAGING, open_deliveries(spark, data_dir))
     return staged_rows(warehouse, MOBILITY_STAGING)
 
 
 def detected_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the deliveries under detected rather than declared types, so odd values stay as text."""
-    lines = read_deliveries(spark, data_dir)
-    return load_csv(Warehouse.at(spark, output), "staging.mobility_as_delivered", lines)
+    read_lines = open_deliveries(spark, data_dir)
+    return load_csv(Warehouse.at(spark, output), "staging.mobility_as_delivered", read_lines)
 
 
 def mobility_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,12 +30,10 @@ class BuildReport:
     previews: dict[str, list[Row]]
 
     def __str__(self) -> str:
-        lines = [
-            f"{table}: {count} rows, {self.null_id_counts[table]} without an id"
-            for table, count in self.row_counts.items()
-        ]
+        lines = [f"{table}: {count} rows" for table, count in self.row_counts.items()]
+        lines += [f"{table}: {count} without an id" for table, count in self.null_id_counts.items()]
         for title, rows in self.previews.items():
-            lines += [f"{title}:", *(f"  {row.asDict()}" for row in rows)]
+            lines += [f"{title}:{'' if rows else ' none'}", *(f"  {row.asDict()}" for row in rows)]
         return "\n".join(lines)
 
 
@@ -46,8 +44,8 @@ def report_build(built: Mapping[str, DataFrame], previews: Mapping[str, DataFram
         counting.sparkSession, counting.collect, *(rows.collect for rows in previews.values())
     )
     report = BuildReport(
-        {count.table_name: count.row_count for count in counts},
-        {count.table_name: count.null_id_count for count in counts},
+        {table: count for table, count, _ in counts},
+        {table: keyless for table, _, keyless in counts if keyless is not None},
         dict(zip(previews, rows)),
     )
     log.info("%s", report)
@@ -55,11 +53,11 @@ def report_build(built: Mapping[str, DataFrame], previews: Mapping[str, DataFram
 
 
 def table_counts(built: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table, even an empty one: its rows, and those whose location key is null."""
+    """One row per table, even an empty one: its rows and, if it has a location key, its nulls."""
     counts = []
     for name, rows in built.items():
         keys = [F.col(key) for key in ("id", "location_id") if key in rows.columns]
-        keyless = F.count_if(keys[0].isNull() if keys else F.lit(False))
+        keyless = F.count_if(keys[0].isNull()) if keys else F.lit(None).cast("long")
         totals = rows.agg(F.count("*").alias("row_count"), keyless.alias("null_id_count"))
         counts.append(totals.select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, counts)

@@ -1,5 +1,6 @@
 """Building and storing the star schema of each feed. A rerun replaces every table whole."""
 
+import logging
 from functools import reduce
 from itertools import compress, product
 from operator import and_
@@ -20,6 +21,10 @@ from epiloom.plans.inspection import (
 from epiloom.sources.feeds import read_feed
 from epiloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+UNREADABLE = "unreadable codes"
+
 
 class UnreadableCodes(ValueError):
     """The county feed has county or state codes that are not integers."""
@@ -79,7 +84,10 @@ def build_county_model(warehouse: Warehouse, feed: DataFrame, strict: bool = Fal
         }
     )
     previews = {name: preview(rows) for name, rows in built.items()}
-    return report_build(built, previews if strict else {"unreadable codes": unreadable, **previews})
+    report = report_build(built, previews if strict else {UNREADABLE: unreadable, **previews})
+    if examples := report.previews.get(UNREADABLE):
+        log.warning("codes that are not integers were stored as null: %s", examples)
+    return report
 
 
 def code_readings(feed: DataFrame) -> DataFrame:

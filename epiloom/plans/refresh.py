@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epiloom.plans import cleaning, models, views
 from epiloom.plans.ingest import MOBILITY_STAGING, load_new_files, staged_rows
 from epiloom.session import run_together
-from epiloom.sources.deliveries import read_deliveries
+from epiloom.sources.deliveries import open_deliveries
 from epiloom.sources.feeds import read_feed
 from epiloom.sources.files import Folder
 from epiloom.sources.warehouse import Warehouse
@@ -57,7 +57,7 @@ def refresh(warehouse: Warehouse, data_dir: str, resume: bool = True) -> dict[st
     cases = read_feed(spark, data_dir, "case_raw")
     counties = read_feed(spark, data_dir, "county_raw")
     mobility = read_feed(spark, data_dir, "mobility_raw")
-    deliveries = read_deliveries(spark, data_dir)
+    deliveries = open_deliveries(spark, data_dir)
 
     journal = RunJournal(warehouse, resume)
     started = datetime.datetime.now(datetime.timezone.utc)

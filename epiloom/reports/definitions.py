@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from epiloom.functions.places import UNITED_STATES
 from epiloom.plans import tables
 from epiloom.plans.extracts import TableSource
+from epiloom.sources.external_tables import sql_text
 from epiloom.sources.schemas import CASE_COUNTS, MOBILITY_MEASURES
-from epiloom.sources.warehouse import sql_text
 
 DEFAULT_COUNTRY, DEFAULT_COUNTRY_CODE = UNITED_STATES, "US"
 DEFAULT_STATE, DEFAULT_STATE_CODE = "Texas", "TX"

@@ -4,7 +4,8 @@ Deliveries come as a folder of CSV files or as a Parquet archive with one row pe
 read into the columns of `CSV_LINES`, so nothing later ever needs a whole file in one task.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,34 +25,58 @@ MALFORMED, WRONG_FIELD_COUNT, WRONG_TYPE = "malformed", "wrong_field_count", "wr
 # Type detection refuses files with more columns than this, as they can be no usable table.
 MOST_COLUMNS = 10_000
 
+# Given the files to skip, if any, reads the lines of all others.
+LineReader = Callable[[DataFrame | None], DataFrame]
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mobility deliveries in the folder `mobility_csv` or else in the Parquet archive."""
+
+def open_deliveries(spark: SparkSession, data_dir: str) -> LineReader:
+    """A reader of the folder `mobility_csv` or else of the archive, whose columns are checked."""
     if Folder(spark, data_dir).has_folder("mobility_csv"):
-        return read_csv_lines(spark, f"{data_dir}/mobility_csv")
-    return read_feed(spark, data_dir, "mobility_csv").select(*CSV_LINES.names)
+        return partial(read_csv_lines, spark, f"{data_dir}/mobility_csv")
+    return partial(_without, read_feed(spark, data_dir, "mobility_csv").select(*CSV_LINES.names))
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or all files below a folder, as numbered lines.
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines of the mobility deliveries."""
+    return open_deliveries(spark, data_dir)(None)
+
+
+def read_csv_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
+    """Read a CSV file, or all files below a folder but those named in `skip`, as numbered lines.
 
     A file is named by its path below the folder and counts as delivered when it was last modified.
     A large file is read in many splits. A line's number is its place in its split plus the lines
     of the file's earlier splits.
     """
-    text = spark.read.text(path, recursiveFileLookup=True)
     full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     below_folder = F.substr(full_path, F.lit(len(Folder(spark, path).path) + 2))
-    # Materializing fixes the splits and positions, which both passes below must agree on.
-    lines = materialize(
-        text.select(
-            F.coalesce(F.nullif(below_folder, F.lit("")), "_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("_metadata.file_modification_time").alias("delivered_at"),
-            F.col("value").alias("line_text"),
-        )
+    name = F.coalesce(F.nullif(below_folder, F.lit("")), "_metadata.file_name").alias("file_name")
+    delivered_at = F.col("_metadata.file_modification_time")
+
+    text = spark.read.text(path, recursiveFileLookup=True)
+    if skip is not None:
+        # Files older than every new one are passed over from their listing, without being opened.
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        new_files = _without(listing.select(name, F.unix_micros(delivered_at).alias("at")), skip)
+        oldest_new = F.lit(new_files.agg(F.min("at")).first()[0]).cast("long")
+        text = text.where(delivered_at >= F.timestamp_micros(oldest_new))
+    unnumbered = text.select(
+        name,
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        delivered_at.alias("delivered_at"),
+        F.col("value").alias("line_text"),
     )
+    return _numbered(_without(unnumbered, skip))
+
+
+def _without(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    return rows if files is None else rows.join(files.select("file_name"), "file_name", "left_anti")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    # Materializing fixes the splits and positions, which both passes below must agree on.
+    lines = materialize(lines)
     splits = lines.groupBy("file_name", "split").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )

@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 
 from epiloom.sources.files import Folder
 
+# A version's `name`, and whatever its writer noted about how to read it.
+Marker = dict[str, Any]
+
 _ENTRY = re.compile(r"v([0-9]+)(\.json)?")
 
 
@@ -27,16 +30,23 @@ class Versions:
         """The folder name for the next write, past any that an unfinished write left."""
         return _name(max((number for number, _ in self._entries()), default=0) + 1)
 
-    def publish(self, name: str, **facts: Any) -> dict[str, Any]:
+    def folder(self, name: str) -> str:
+        """The path of a version's files."""
+        return f"{self.path}/{name}"
+
+    def publish(self, name: str, **facts: Any) -> None:
         """Make a completely written version the current one, noting how it is to be read."""
-        marker = {"name": name, **facts}
-        self._folder.create_text(f"{name}.json", json.dumps(marker))
-        return marker
+        self._folder.create_text(f"{name}.json", json.dumps({"name": name, **facts}))
+
+    def marker(self, name: str) -> Marker | None:
+        """The marker of a version, if it was published."""
+        file = f"{name}.json"
+        return json.loads(self._folder.read_text(file)) if self._folder.has(file) else None
 
-    def current(self) -> dict[str, Any] | None:
+    def current(self) -> Marker | None:
         """The marker of the latest published version, if there is one."""
         latest = max((number for number, marker in self._entries() if marker), default=None)
-        return latest and json.loads(self._folder.read_text(f"{_name(latest)}.json"))
+        return self.marker(_name(latest)) if latest else None
 
     def older_than(self, name: str) -> list[str]:
         """The names of the version folders that were begun before the given one."""

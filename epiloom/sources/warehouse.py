@@ -4,23 +4,21 @@ import re
 import uuid
 from collections.abc import Mapping
 from functools import partial
-from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from epiloom.session import fresh_folder, run_together
+from epiloom.sources.external_tables import point_at, sql_text
 from epiloom.sources.files import Folder
 from epiloom.sources.schemas import BIGINT, SchemaMismatch
-from epiloom.sources.versions import Versions
+from epiloom.sources.versions import Marker, Versions
 
 # The partition column of a table that grows by appends.
 LOAD_NO = "load_no"
 
 _IDENTIFIER = re.compile(r"[a-z][a-z0-9_]*")
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTable(LookupError):
@@ -54,8 +52,9 @@ class Warehouse:
 
     def create_namespace(self, layer: str) -> None:
         """Create the catalog database of one layer unless it exists."""
-        location = sql_text(f"{self.root}/{_checked(layer)}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} LOCATION {location}")
+        database, location = f"{self.prefix}_{_checked(layer)}", sql_text(f"{self.root}/{layer}")
+        if not self.spark.catalog.databaseExists(database):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
     def versions(self, name: str) -> Versions:
         """The folders behind a table or a fitted model."""
@@ -77,18 +76,14 @@ class Warehouse:
 
     def attach(self, name: str) -> str:
         """Make sure that the catalog shows the table's current rows, and return its SQL name."""
-        versions, sql_name = self.versions(name), self.sql_name(name)
-        marker = self._current(name, versions)
-        catalog = self.spark.catalog
-        shown = catalog.tableExists(sql_name) and catalog.getTable(sql_name).description
-        if shown != f"{versions.path}/{marker['name']}":
-            self._register(name, versions, marker)
-        return sql_name
+        table, current = self.sql_name(name), self._current(name)
+        self.create_namespace(_split(name)[0])
+        point_at(self.spark, table, self.versions(name), current)
+        return table
 
     def folder(self, name: str) -> str:
         """The folder with the current Parquet files of an unpartitioned table."""
-        versions = self.versions(name)
-        return f"{versions.path}/{self._current(name, versions)['name']}"
+        return self.versions(name).folder(self._current(name)["name"])
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -96,13 +91,8 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create the table, or replace its rows and schema, and return it as stored."""
-        if partition_by:
-            return self._write_partitions(name, rows, partition_by, keep_others=False)
-        versions = self.versions(name)
-        version = versions.next_name()
-        rows.write.parquet(f"{versions.path}/{version}")
-        marker = versions.publish(version, schema=rows.schema.jsonValue())
-        return self._register(name, versions, marker)
+        self._publish(name, self._write(name, rows, partition_by), rows.schema, partition_by)
+        return self.spark.table(self.sql_name(name))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at the same time, and return them as stored."""
@@ -111,7 +101,9 @@ class Warehouse:
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace just those partitions that the rows fall in, and return the whole table."""
-        return self._write_partitions(name, rows, partition_by, keep_others=True)
+        version = self._write(name, rows, partition_by)
+        self._publish(name, version, rows.schema, partition_by, keep_others=True)
+        return self.spark.table(self.sql_name(name))
 
     def append(self, name: str, rows: DataFrame, load_no: int) -> DataFrame:
         """Add the rows as one numbered load, and return just these rows as stored.
@@ -120,10 +112,10 @@ class Warehouse:
         """
         versions = self.versions(name)
         version = versions.next_name()
-        folder = f"{versions.path}/{version}/{LOAD_NO}={load_no}"
+        folder = f"{versions.folder(version)}/{LOAD_NO}={load_no}"
         rows.write.parquet(folder)
         schema = StructType([*rows.schema, StructField(LOAD_NO, BIGINT)])
-        self._publish_partitions(name, version, schema, LOAD_NO, keep_others=True)
+        self._publish(name, version, schema, LOAD_NO, keep_others=True)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def next_load_no(self, name: str) -> int:
@@ -145,7 +137,7 @@ class Warehouse:
         for condition, value in changes:
             changed = F.when(condition, value.cast(data_type)).otherwise(F.col(column))
             rows = rows.withColumn(column, changed)
-        return self.replace(name, rows, self.versions(name).current().get("partition_by"))
+        return self.replace(name, rows, self._current(name)["partition_by"])
 
     def replace_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view, which stores no rows and follows its base tables."""
@@ -155,61 +147,48 @@ class Warehouse:
 
     def superseded(self, name: str) -> list[str]:
         """The folders that the table no longer reads, for the site's retention policy to expire."""
-        versions = self.versions(name)
-        marker = self._current(name, versions)
-        in_use = set(marker.get("partitions", {}).values())
-        older = versions.older_than(marker["name"])
-        return [f"{versions.path}/{version}" for version in older if version not in in_use]
+        versions, current = self.versions(name), self._current(name)
+        older = versions.older_than(current["name"])
+        return [versions.folder(v) for v in older if v not in current["partitions"].values()]
 
-    def _current(self, name: str, versions: Versions) -> dict[str, Any]:
-        marker = versions.current()
+    def _current(self, name: str) -> Marker:
+        marker = self.versions(name).current()
         if marker is None:
             raise MissingTable(f"{name} has not been written under {self.root}")
         return marker
 
-    def _write_partitions(
-        self, name: str, rows: DataFrame, column: str, keep_others: bool
-    ) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> str:
         versions = self.versions(name)
         version = versions.next_name()
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", column).write.partitionBy(column)
-        writer.parquet(f"{versions.path}/{version}")
-        return self._publish_partitions(name, version, rows.schema, column, keep_others)
-
-    def _publish_partitions(
-        self, name: str, version: str, schema: StructType, column: str, keep_others: bool
-    ) -> DataFrame:
+        if partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.parquet(versions.folder(version), partitionBy=partition_by)
+        return version
+
+    def _publish(
+        self,
+        name: str,
+        version: str,
+        schema: StructType,
+        partition_by: str | None,
+        keep_others: bool = False,
+    ) -> None:
+        """Make a written version current. Its marker says in which version each partition lies."""
         versions = self.versions(name)
-        earlier = versions.current() if keep_others else None
-        facts = {"schema": schema.toNullable().jsonValue(), "partition_by": column}
-        if earlier and _layout(earlier) != _layout(facts):
-            raise SchemaMismatch(f"{name} is stored with other columns or partitions")
-        folders = Folder(self.spark, f"{versions.path}/{version}").names()
-        written = {entry.split("=", 1)[1]: version for entry in folders if "=" in entry}
-        partitions = {**(earlier["partitions"] if earlier else {}), **written}
-        marker = versions.publish(version, **facts, partitions=partitions)
-        return self._register(name, versions, marker)
-
-    def _register(self, name: str, versions: Versions, marker: dict[str, Any]) -> DataFrame:
-        table, column = self.sql_name(name), marker.get("partition_by")
-        columns = StructType.fromJson(marker["schema"]).toNullable().toDDL()
-        location = sql_text(f"{versions.path}/{marker['name']}")
-        partitioning = f"PARTITIONED BY (`{column}`)" if column else ""
-        self.create_namespace(_split(name)[0])
-        # The table is external, so dropping it leaves its files alone.
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {location} COMMENT {location}"
+        schema, partitions = schema.toNullable(), {}
+        if keep_others and (earlier := versions.current()):
+            stored = StructType.fromJson(earlier["schema"])
+            if (_types(stored), earlier["partition_by"]) != (_types(schema), partition_by):
+                raise SchemaMismatch(f"{name} is stored with other columns or partitions")
+            schema, partitions = stored, earlier["partitions"]
+        if partition_by:
+            entries = Folder(self.spark, versions.folder(version)).names()
+            partitions |= {entry.split("=", 1)[1]: version for entry in entries if "=" in entry}
+        versions.publish(
+            version, schema=schema.jsonValue(), partition_by=partition_by, partitions=partitions
         )
-        clauses = [
-            _partition_clause(column, value, f"{versions.path}/{version}")
-            for value, version in marker.get("partitions", {}).items()
-        ]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
-        return self.spark.table(table)
+        self.attach(name)
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
@@ -217,20 +196,8 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def sql_text(value: str) -> str:
-    """A Spark SQL string literal, for statements that take no parameters."""
-    # Spark expands "${name}" before it parses a statement, even inside a literal.
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
-def _partition_clause(column: str, value: str, folder: str) -> str:
-    literal = "NULL" if value == _NULL_PARTITION else sql_text(unquote(value))
-    return f"PARTITION (`{column}` = {literal}) LOCATION {sql_text(f'{folder}/{column}={value}')}"
-
-
-def _layout(marker: dict[str, Any]) -> tuple[dict[str, Any], str | None]:
-    types = {field["name"]: field["type"] for field in marker["schema"]["fields"]}
-    return types, marker.get("partition_by")
+def _types(schema: StructType) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in schema}
 
 
 def _split(name: str) -> tuple[str, str]:

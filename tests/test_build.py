@@ -1,13 +1,16 @@
 """What the model, cleaning and refresh jobs write and report, beyond the rows they return."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from epiloom.analytics import combined
 from epiloom.plans import cleaning, extracts, inspection, models, refresh, tables, transform
 from epiloom.plans.ingest import MOBILITY_STAGING
+from epiloom.quality import validation
 from epiloom.sources.dumps import read_dump
 from epiloom.sources.feeds import read_feed
 from epiloom.sources.schemas import BIGINT, SchemaMismatch, schema_of
@@ -57,6 +60,23 @@ def test_unreadable_codes_are_reported_or_stop_a_strict_build(spark, warehouse):
     models.build_county_model(warehouse, feed_frame(spark, "county_raw", rows[1:]), strict=True)
 
 
+def test_valid_and_quarantined_rows_add_up_to_the_feed(spark, warehouse, odd_dir):
+    feed = read_feed(spark, odd_dir, "case_raw")
+    per_rule = validation.validate_cases(warehouse, feed)
+    valid, bad = map(warehouse.table, (validation.CASE_VALID, validation.CASE_QUARANTINE))
+    assert bag(valid) + bag(bad.drop("reasons")) == bag(feed)
+    assert per_rule == Counter(rule for row in bad.collect() for rule in row.reasons.split(","))
+    with pytest.raises(SchemaMismatch):
+        validation.validate_cases(warehouse, feed.withColumn("date", F.lit("2020-03-01")))
+
+
+def test_an_export_replaces_the_earlier_one(spark, warehouse, odd_dir, empty_dir):
+    for data_dir in (odd_dir, empty_dir):
+        panel = combined.county_daily_panel(spark, data_dir, warehouse.root)
+        assert bag(spark.read.parquet(warehouse.folder(combined.COUNTY_PANEL))) == bag(panel)
+    assert panel.isEmpty()
+
+
 def test_a_cleaning_rerun_replaces_the_table_and_keeps_earlier_dumps(spark, warehouse):
     job, dumps = cleaning.STATE_CODES, []
     for row in ((48, "TX"), (1, "al")):

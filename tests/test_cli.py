@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from epiloom import cli
@@ -10,6 +13,11 @@ def test_every_job_explains_itself():
     assert all(name in summary and job.__doc__ for name, job in cli.jobs().items())
 
 
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(cli.jobs())
+
+
 def test_options_are_read_as_the_parameters_types():
     parse = cli.build_parser().parse_args
     assert parse(["county_case_forecast", "feeds", "--cutoff", "2020-03-08"]).cutoff == day(7)

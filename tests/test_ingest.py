@@ -2,7 +2,9 @@
 
 import csv
 import gzip
+import os
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -25,6 +27,10 @@ def inbox(tmp_path):
     return folder
 
 
+def reader(spark, inbox):
+    return partial(read_csv_lines, spark, str(inbox))
+
+
 def test_lines_are_numbered_across_splits_endings_and_compression(spark, settings, inbox):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 500)]
@@ -44,7 +50,7 @@ def test_lines_are_numbered_across_splits_endings_and_compression(spark, setting
 
 def test_every_line_is_a_header_staged_or_quarantined(spark, warehouse, inbox):
     (inbox / "a.csv").write_text("\n".join([HEADER, GOOD_LINE, "", 'x"y', HEADER, GOOD_LINE]))
-    report = ingest.load_new_files(warehouse, MOBILITY_STAGING, read_csv_lines(spark, str(inbox)))
+    report = ingest.load_new_files(warehouse, MOBILITY_STAGING, reader(spark, inbox))
 
     record = ("NA", "Norland", 'a, "b"', None, day(1), 1, 2, 3, 4, 5, None)
     assert tuples(ingest.staged_rows(warehouse, MOBILITY_STAGING)) == [record, record]
@@ -72,16 +78,29 @@ def test_a_file_is_loaded_once_across_stops_and_reruns(
     assert warehouse.table(MOBILITY_STAGING.quarantine).count() == 2
 
 
+def test_old_files_are_not_opened_again_but_a_backdated_new_one_is(spark, warehouse, inbox):
+    def load_after_writing(name, content, modified):
+        (inbox / name).write_bytes(content)
+        os.utime(inbox / name, (modified, modified))
+        return ingest.mobility_csv_ingest(spark, str(inbox.parent), warehouse.root).count()
+
+    content = f"{HEADER}\n{GOOD_LINE}\n".encode()
+    assert load_after_writing("a.csv.gz", gzip.compress(content), 1000) == 1
+    assert load_after_writing("a.csv.gz", b"no longer readable", 1000) == 1
+    assert load_after_writing("b.csv", content, 3000) == 2
+    assert load_after_writing("c.csv", content, 2000) == 3
+
+
 def test_detected_types_fit_all_files_and_bind_later_loads(spark, warehouse, inbox):
     header = "id,share,day,note,un.used"
     (inbox / "a.csv").write_text(f"{header}\n5000000000,1,2020-03-01,7,\n")
     (inbox / "b.csv").write_text(f"{header}\n,0.5,,NA,\n")
-    loaded = ingest.load_csv(warehouse, "staging.any", read_csv_lines(spark, str(inbox)))
+    loaded = ingest.load_csv(warehouse, "staging.any", reader(spark, inbox))
     assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "date", "string", "string"]
     assert set(tuples(loaded)) == {(5 * 10**9, 1, day(0), "7", None), (None, 0.5, None, "NA", None)}
 
     (inbox / "c.csv").write_text(f"{header}\nseven,1,,,\n7,1,,,\n")
-    assert ingest.load_csv(warehouse, "staging.any", read_csv_lines(spark, str(inbox))).count() == 3
+    assert ingest.load_csv(warehouse, "staging.any", reader(spark, inbox)).count() == 3
 
 
 @pytest.mark.parametrize("headers", [["a,b", "a,c"], ["a,A"], ["a,"], ['a"']])
@@ -89,7 +108,7 @@ def test_detection_needs_one_usable_header(spark, warehouse, inbox, headers):
     for number, header in enumerate(headers):
         (inbox / f"{number}.csv").write_text(f"{header}\n1,2\n")
     with pytest.raises(SchemaMismatch):
-        ingest.load_csv(warehouse, "staging.any", read_csv_lines(spark, str(inbox)))
+        ingest.load_csv(warehouse, "staging.any", reader(spark, inbox))
 
 
 def test_a_detected_load_keeps_every_record_of_the_right_width(spark, sample_dir):

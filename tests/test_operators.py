@@ -119,8 +119,8 @@ def test_least_neighbours_keep_minimum_and_connections(spark, crowded_cell):
     assert groups_of(found) == groups_of(pairs)
 
 
-@pytest.mark.parametrize("crowded_segment", [1, 1000])
-def test_closest_names_miss_no_match_at_any_length(spark, crowded_segment):
+@pytest.mark.parametrize("crowding", [0.002, 0.5])
+def test_closest_names_miss_no_match_at_any_length(spark, crowding):
     chance = random.Random(2)
 
     def edited(name):
@@ -144,7 +144,7 @@ def test_closest_names_miss_no_match_at_any_length(spark, crowded_segment):
         spark.createDataFrame(known, "state string, name string, code long"),
         ["state"],
         "code",
-        crowded_segment,
+        crowding,
     )
     assert bag(matches) == expected
 

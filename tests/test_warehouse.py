@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epiloom.operators.reuse import materialize
 from epiloom.session import shared_folder
+from epiloom.sources import external_tables
 from epiloom.sources.dumps import read_dump, run_folder, write_dump
 from epiloom.sources.schemas import BIGINT, STRING, SchemaMismatch, conform, schema_of
 from epiloom.sources.warehouse import MissingTable, Warehouse
@@ -35,12 +36,35 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, warehouse, stop_before_
 
 def test_only_the_given_partitions_are_replaced(spark, warehouse):
     warehouse.replace("layer.t", pairs(spark, (1, "a/b 'c'"), (2, "d"), (3, None)), "part")
-    warehouse.replace_partitions("layer.t", pairs(spark, (4, "d")), "part")
-    stored = warehouse.replace_partitions("layer.t", pairs(spark, (5, "d"), (6, "e")), "part")
-    assert set(tuples(stored)) == {(1, "a/b 'c'"), (3, None), (5, "d"), (6, "e")}
+    warehouse.replace_partitions("layer.t", pairs(spark, (4, "d"), (0, None)), "part")
+    last = pairs(spark, (5, "d"), (6, "e"), (7, None))
+    stored = warehouse.replace_partitions("layer.t", last, "part")
+    assert sorted(tuples(stored)) == [(1, "a/b 'c'"), (5, "d"), (6, "e"), (7, None)]
     assert [Path(folder).name for folder in warehouse.superseded("layer.t")] == ["v000002"]
 
 
+@pytest.mark.parametrize("earlier_loads", [0, 1])
+def test_a_stop_while_the_catalog_changes_is_repaired(spark, warehouse, monkeypatch, earlier_loads):
+    def stop(*_):
+        raise Stopped
+
+    for load_no in range(earlier_loads):
+        warehouse.append("layer.t", spark.range(2), load_no)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(external_tables, "_move_partitions", stop)
+        warehouse.append("layer.t", spark.range(2), earlier_loads)
+    assert warehouse.table("layer.t").count() == 2 * (earlier_loads + 1)
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), prefix="shared")
+    warehouse.create_namespace("layer")
+    spark.range(3).write.saveAsTable("shared_layer.t")
+    with pytest.raises(ValueError, match="not an external table"):
+        Warehouse(spark, str(tmp_path / "other"), "shared").replace("layer.t", spark.range(1))
+    assert spark.table("shared_layer.t").count() == 3
+
+
 def test_a_repeated_load_counts_once(spark, warehouse):
     for load_no in (0, 1, 1):
         assert warehouse.append("layer.t", spark.range(2), load_no).count() == 2
