@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 
 from epiloom.session import shared_folder
 from epiloom.sources.files import Folder
@@ -15,16 +15,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows' true size, so that it broadcasts them only if they are small.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, f'{shared_folder(spark)}/epiloom').create_temporary_folder()}/rows"
+    working = Folder(spark, f"{shared_folder(spark)}/epiloom").create_temporary_folder()
+    path = f"{working}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize the rows and evaluate one aggregate over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    """Materialize the rows and evaluate one aggregate over what was stored."""
+    stored = materialize(rows)
+    return stored, stored.agg(measure).first()[0]
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:

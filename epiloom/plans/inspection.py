@@ -41,7 +41,7 @@ def report_build(built: Mapping[str, DataFrame], previews: Mapping[str, DataFram
     """Count the tables, fetch the previews, which must be limited to a few rows, and log both."""
     counting = table_counts(built)
     counts, *rows = run_together(
-        counting.sparkSession, counting.collect, *(rows.collect for rows in previews.values())
+        counting.sparkSession, counting.collect, *(shown.collect for shown in previews.values())
     )
     report = BuildReport(
         {table: count for table, count, _ in counts},

@@ -17,21 +17,24 @@ from epiloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_FINISHED = "finished"
+_SOURCE, _FINISHED = "source", "finished"
 
 
 class RunJournal:
     """The steps that a refresh has completed, kept as empty files under `runs/<number>/`.
 
-    The latest run is resumed if it never finished; otherwise a new one begins.
+    The latest run is resumed if it read the same folder and never finished; else a new one begins.
     """
 
-    def __init__(self, warehouse: Warehouse, resume: bool):
+    def __init__(self, warehouse: Warehouse, data_dir: str, resume: bool):
         runs = Folder(warehouse.spark, f"{warehouse.root}/runs")
         number = max(map(int, filter(str.isdigit, runs.names())), default=0)
-        if not (resume and number) or runs.has(f"{number}/{_FINISHED}"):
-            number += 1
+        source = Folder(warehouse.spark, data_dir).path
         self._folder = Folder(warehouse.spark, f"{runs.path}/{number}")
+        unfinished = self._folder.has(_SOURCE) and not self._folder.has(_FINISHED)
+        if not (resume and unfinished and self._folder.read_text(_SOURCE) == source):
+            self._folder = Folder(warehouse.spark, f"{runs.path}/{number + 1}")
+            self._folder.create_text(_SOURCE, source)
 
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Carry out a step unless this run has completed it before."""
@@ -59,7 +62,7 @@ def refresh(warehouse: Warehouse, data_dir: str, resume: bool = True) -> dict[st
     mobility = read_feed(spark, data_dir, "mobility_raw")
     deliveries = open_deliveries(spark, data_dir)
 
-    journal = RunJournal(warehouse, resume)
+    journal = RunJournal(warehouse, data_dir, resume)
     started = datetime.datetime.now(datetime.timezone.utc)
 
     def clean(job: str) -> None:

@@ -1,4 +1,4 @@
-"""Row checks of the case feed, run before modeling so that bad rows never reach a report."""
+"""Row checks of the case feed. The valid rows can then be modeled in place of the whole feed."""
 
 import logging
 

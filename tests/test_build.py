@@ -1,6 +1,7 @@
 """What the model, cleaning and refresh jobs write and report, beyond the rows they return."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -155,3 +156,11 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_starts_afresh(
     assert len(warehouse.superseded(tables.CASE_FACT)) == 1
     assert warehouse.table(MOBILITY_STAGING.table).count() == staged
     assert len(list(local(warehouse.root).glob("output/*/*"))) == 6
+
+
+@pytest.mark.parametrize(("data_dir", "resume"), [("/feeds/june", True), ("/feeds/may", False)])
+def test_other_input_or_a_forced_run_repeats_completed_steps(warehouse, data_dir, resume):
+    steps = []
+    for run in (("/feeds/may", True), ("/feeds/may", True), (data_dir, resume)):
+        refresh.RunJournal(warehouse, *run).once("step", partial(steps.append, run))
+    assert steps == [("/feeds/may", True), (data_dir, resume)]

@@ -128,6 +128,7 @@ def test_parameters_choose_another_place(spark, data_dir):
 
 
 def test_parameters_are_values_and_never_sql(spark, warehouse, tmp_path):
+    # A made-up name with every character that means something in a statement.
     country = "d'Ivoire \\' OR true -- {x} ${spark.app.name} :country"
     data_dir = write_feeds(tmp_path, case_raw=[*CASES, case_row(None, country, FIRST, 8)])
     report = definitions.COUNTRY_CASES
