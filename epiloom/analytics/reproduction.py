@@ -4,6 +4,9 @@ This follows Cori, Ferguson, Fraser and Cauchemez (2013), "A new framework and s
 time-varying reproduction numbers during epidemics". New cases are taken as Poisson around R times
 the infectiousness of earlier cases, so with a gamma prior the posterior of R over a week is a
 gamma distribution too, and needs only window sums.
+
+Reported counts scatter more than Poisson counts do, above all when a backlog is cleared. As in a
+quasi-Poisson model, a week's evidence is therefore divided by the dispersion seen within it.
 """
 
 import math
@@ -27,7 +30,7 @@ PRIOR_RATE = 0.2
 WINDOW_DAYS = 7
 CREDIBLE_MASS = 0.95
 
-# With this many cases in the window, the posterior's spread is at most 0.3 times its mean.
+# With evidence worth this many cases, the posterior's spread is at most 0.3 times its mean.
 RELIABLE_CASES = 11
 
 
@@ -58,7 +61,7 @@ def reproduction_numbers(
     """The posterior mean and 95% interval of R for the week ending on each day.
 
     A day gets a row once a whole week is known and some earlier case was infectious in it. Where
-    `reliable` is false, the week had so few cases that the prior still shapes the estimate.
+    `reliable` is false, its cases were so few or so erratic that the prior shapes the estimate.
     """
     series = series_of([COUNTY])
     infectiousness = sum(
@@ -71,18 +74,23 @@ def reproduction_numbers(
         "date",
         F.sum("new_cases").over(week).alias("week_cases"),
         F.sum("infectiousness").over(week).alias("exposure"),
+        F.sum(F.try_divide(F.col("new_cases") ** 2, "infectiousness")).over(week).alias("squares"),
         F.row_number().over(series).alias("days_known"),
     )
-    shape, rate = PRIOR_SHAPE + F.col("week_cases"), PRIOR_RATE + F.col("exposure")
+    cases, exposure = F.col("week_cases"), F.col("exposure")
+    # Pearson's chi-squared of the days around their expectation, with the square multiplied out.
+    chi_squared = F.try_divide(F.col("squares") * exposure, cases) - cases
+    dispersion = F.greatest(chi_squared / (WINDOW_DAYS - 1), F.lit(1.0))
+    shape, rate = PRIOR_SHAPE + cases / dispersion, PRIOR_RATE + exposure / dispersion
     tail = (1 - CREDIBLE_MASS) / 2
-    return weeks.where((F.col("days_known") >= WINDOW_DAYS) & (F.col("exposure") > 0)).select(
+    return weeks.where((F.col("days_known") >= WINDOW_DAYS) & (exposure > 0)).select(
         COUNTY,
         "date",
         "week_cases",
         (shape / rate).alias("r_mean"),
         _gamma_quantile(shape, rate, tail).alias("r_lower"),
         _gamma_quantile(shape, rate, 1 - tail).alias("r_upper"),
-        (F.col("week_cases") >= RELIABLE_CASES).alias("reliable"),
+        (F.least(cases, exposure) / dispersion >= RELIABLE_CASES).alias("reliable"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from epiloom import commands
 from epiloom.session import build_session
-from epiloom.sources.warehouse import Warehouse
+from epiloom.sources.warehouse import MissingTable, Warehouse
 
 JOB_PACKAGES = ("plans", "reports", "quality", "analytics", "incremental", "streaming", "learning")
 
@@ -61,7 +61,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(master)
     first = Warehouse(spark, options.pop("warehouse")) if "warehouse" in options else spark
-    result = function(first, **options)
+    try:
+        result = function(first, **options)
+    except (MissingTable, ValueError) as problem:
+        raise SystemExit(f"epiloom: {problem}") from problem
     if not isinstance(result, DataFrame):
         print(*result, sep="\n")
     elif save:

@@ -52,3 +52,8 @@ def test_any_csv_file_can_be_loaded(warehouse, tmp_path):
     cli.main(["load_csv", warehouse.root, str(tmp_path / "people.csv"), "staging.people"])
     stored = warehouse.table("staging.people")
     assert tuples(stored) == [("Alder", 1200, "people.csv", 0)]
+
+
+def test_a_step_taken_too_early_says_what_is_missing(warehouse):
+    with pytest.raises(SystemExit, match="counties.state_dim has not been written"):
+        cli.main(["clean", warehouse.root, "state"])

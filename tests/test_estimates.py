@@ -114,6 +114,15 @@ def test_intervals_cover_the_reproduction_number_of_simulated_outbreaks(spark):
     assert (found.r_mean - truth).abs().mean() < 0.06
 
 
+def test_a_cleared_backlog_is_not_mistaken_for_certain_growth(spark):
+    totals = [50 * n + (900 if n >= 40 else 0) for n in range(41)]
+    rows = [county_row("1", "A", "TX", "48", day(n), total) for n, total in enumerate(totals)]
+    incidence = reproduction.daily_incidence(county_counts(feed_frame(spark, "county_raw", rows)))
+    steady, backlog = reproduction.reproduction_numbers(incidence).orderBy("date").tail(2)
+    assert steady.reliable and steady.r_mean == pytest.approx(1, abs=0.01)
+    assert not backlog.reliable and backlog.r_lower < 1 < backlog.r_upper
+
+
 def test_reproduction_numbers_of_odd_series_are_ordered_and_finite(spark, odd_dir):
     found = reproduction.county_reproduction_number(spark, odd_dir).collect()
     assert len({row[:2] for row in found}) == len(found) > 0
