@@ -33,6 +33,11 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     The planner takes a summary of a large table to be large itself. It would shuffle the join's
     other side before it found out that a broadcast was enough.
     """
+    return rows if fits_a_broadcast(rows) else materialize(rows)
+
+
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner takes the rows to be small enough to broadcast them in a join."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows if int(str(estimate)) <= threshold else materialize(rows)
+    return int(str(estimate)) <= threshold

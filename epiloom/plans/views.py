@@ -26,7 +26,7 @@ VIEWS = {
 def publish(warehouse: Warehouse, names: Iterable[str] = tuple(VIEWS)) -> dict[str, DataFrame]:
     """Create or replace views in the layer `views` over tables that are already stored."""
     return {
-        name: warehouse.replace_view(f"views.{name}", VIEWS[name].view_query(warehouse.attach))
+        name: warehouse.replace_view(f"views.{name}", VIEWS[name].view_query(warehouse))
         for name in names
     }
 
@@ -115,5 +115,5 @@ def publish_state_view(
         raise ValueError(f"{code!r} is not a US postal code")
     warehouse, report = Warehouse.at(spark, output), definitions.STATE_CASES
     store_tables_of(warehouse, data_dir, [report])
-    query = report.view_query(warehouse.attach, state=STATE_NAMES[code], code=code)
+    query = report.view_query(warehouse, state=STATE_NAMES[code], code=code)
     return warehouse.replace_view(f"views.v_{code.lower()}_cases", query)

@@ -4,20 +4,24 @@ The same definition runs as a DataFrame, over stored tables or straight over the
 published as a catalog view.
 
 No join is hinted. A dimension grows with the number of places, so Spark broadcasts it only while
-it is small; beyond that it shuffles both sides and splits hot keys adaptively.
+it is small, and facts then join it where they lie. Beyond that, case and mobility facts are summed
+per location and day before the join's shuffle, which leaves even the hottest key one row a day.
+County rows that a report lists one by one cannot be summed; Spark splits their hot keys adaptively.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from string import Formatter
 
 from pyspark.sql import DataFrame
 
 from epiloom.functions.places import UNITED_STATES
+from epiloom.operators.reuse import fits_a_broadcast
 from epiloom.plans import tables
 from epiloom.plans.extracts import TableSource
 from epiloom.sources.external_tables import sql_text
 from epiloom.sources.schemas import CASE_COUNTS, MOBILITY_MEASURES
+from epiloom.sources.warehouse import Warehouse
 
 DEFAULT_COUNTRY, DEFAULT_COUNTRY_CODE = UNITED_STATES, "US"
 DEFAULT_STATE, DEFAULT_STATE_CODE = "Texas", "TX"
@@ -34,6 +38,15 @@ _TABLES = {
     "state_dim": tables.STATE_DIM_CLEAN,
 }
 
+# What a fact row adds to a report. A mean is kept as two sums, so that it can be summed in steps.
+_CASE_FIGURES = {count: count for count in CASE_COUNTS}
+_MOBILITY_FIGURES = {
+    **{f"{name}_sum": f"double({name})" for name in MOBILITY_MEASURES},
+    **{f"{name}_values": f"int({name} IS NOT NULL)" for name in MOBILITY_MEASURES},
+}
+
+_FILE_POSITION = "_metadata.row_index"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -65,11 +78,16 @@ class Report:
         """The first rows of the report in its order, which starts with the latest date."""
         return self._run(f"{self._sorted_query} LIMIT {rows:d}", table, parameters)
 
-    def view_query(self, sql_name: Callable[[str], str], **parameters: str) -> str:
-        """The sorted report as the text of a view, over the tables that `sql_name` names."""
-        names = {placeholder: sql_name(name) for placeholder, name in self.tables.items()}
+    def view_query(self, warehouse: Warehouse, **parameters: str) -> str:
+        """The sorted report as the text of a view over the warehouse's tables.
+
+        The text suits the tables' present sizes, but gives the right rows at any size.
+        """
+        names = {placeholder: warehouse.attach(name) for placeholder, name in self.tables.items()}
+        stored = {placeholder: warehouse.spark.table(name) for placeholder, name in names.items()}
         literals = {name: sql_text(value) for name, value in self._values(parameters).items()}
-        return self._sorted_query.format(**names, **literals, file_position="_metadata.row_index")
+        relations = _ready_to_join(names, stored)
+        return self._sorted_query.format(**relations, **literals, file_position=_FILE_POSITION)
 
     @property
     def _sorted_query(self) -> str:
@@ -78,8 +96,9 @@ class Report:
     def _run(self, query: str, table: TableSource, parameters: Mapping[str, str]) -> DataFrame:
         inputs = {placeholder: table(name) for placeholder, name in self.tables.items()}
         # Spark itself binds the DataFrames to `{name}` and the parameters to `:name`.
-        markers = {name: f"{{{name}}}" for name in inputs} | {p: f":{p}" for p in self.defaults}
-        statement = query.format(**markers, file_position=0)
+        relations = _ready_to_join({name: f"{{{name}}}" for name in inputs}, inputs)
+        markers = {name: f":{name}" for name in self.defaults}
+        statement = query.format(**relations, **markers, file_position=0)
         spark = next(iter(inputs.values())).sparkSession
         return spark.sql(statement, self._values(parameters), **inputs)
 
@@ -89,17 +108,36 @@ class Report:
         return {**self.defaults, **parameters}
 
 
+def _ready_to_join(names: Mapping[str, str], rows: Mapping[str, DataFrame]) -> dict[str, str]:
+    """The SQL for each table. Facts are summed first if they will meet a location by shuffling."""
+
+    def shuffles(*locations: str) -> bool:
+        return not all(fits_a_broadcast(rows[name]) for name in locations if name in rows)
+
+    relations = dict(names)
+    if "case_fact" in names and shuffles("case_location", "us_location"):
+        relations["case_fact"] = _figures(names["case_fact"], _CASE_FIGURES, summed=True)
+    if "mobility_fact" in names:
+        summed = shuffles("mobility_location")
+        relations["mobility_fact"] = _figures(names["mobility_fact"], _MOBILITY_FIGURES, summed)
+    return relations
+
+
+def _figures(fact: str, figures: Mapping[str, str], summed: bool) -> str:
+    total, grouping = ("sum", "GROUP BY location_id, date") if summed else ("", "")
+    columns = ", ".join(f"{total}({value}) AS {name}" for name, value in figures.items())
+    return f"(SELECT location_id, date, {columns} FROM {fact} {grouping})"
+
+
 _CASE_SUMS = ", ".join(f"sum({count}) AS {count}" for count in CASE_COUNTS)
 
 # Country, region and district rows weigh alike in these means.
-_MOBILITY_MEANS = ", ".join(f"avg({measure}) AS {measure}" for measure in MOBILITY_MEASURES)
-
-# All counties of a state share one key. Summing first leaves that key a single row per day.
-_DAILY_CASES = f"""(
-    SELECT location_id, date, {_CASE_SUMS} FROM {{case_fact}} GROUP BY location_id, date
-)"""
-_CASES = f"{_DAILY_CASES} JOIN {{case_location}} ON location_id = id"
-_US_CASES = f"{_DAILY_CASES} JOIN {{us_location}} ON location_id = id"
+_MOBILITY_MEANS = ", ".join(
+    f"try_divide(sum({name}_sum), sum({name}_values)) AS {name}" for name in MOBILITY_MEASURES
+)
+
+_CASES = "{case_fact} JOIN {case_location} ON location_id = id"
+_US_CASES = "{case_fact} JOIN {us_location} ON location_id = id"
 _MOBILITY = "{mobility_fact} JOIN {mobility_location} ON location_id = id"
 _COUNTIES = """(SELECT *, {file_position} AS file_position FROM {county_fact})
     JOIN {state_dim} USING (state_fips_code)
@@ -107,7 +145,11 @@ _COUNTIES = """(SELECT *, {file_position} AS file_position FROM {county_fact})
 _COUNTY_FIGURES = "county_name AS county, confirmed_cases AS confirmed, deaths"
 
 PLACE_CASES = Report(
-    f"SELECT date, country_region, province_state, {', '.join(CASE_COUNTS)} FROM {_CASES}",
+    f"""
+    SELECT date, country_region, province_state, {_CASE_SUMS}
+    FROM {_CASES}
+    GROUP BY id, date, country_region, province_state
+    """,
     order="date DESC, country_region, province_state",
 )
 

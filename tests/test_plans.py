@@ -41,13 +41,36 @@ def hot_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    ("job", "hot_joins"), [(latest.world_mobility, 1), (history.county_feeds_side_by_side, 3)]
+    ("job", "fact_tables"),
+    [
+        (latest.world_mobility, 1),
+        (latest.world_cases_vs_mobility, 2),
+        (latest.us_cases_by_state, 1),
+        (history.place_case_history, 1),
+        (history.country_cross_history, 2),
+        (views.v_world_cross, 2),
+        (views.v_tx_mobility, 1),
+    ],
 )
-def test_every_join_of_feed_rows_splits_a_hot_key(spark, settings, hot_dir, job, hot_joins):
+def test_facts_are_summed_before_a_join_only_if_it_shuffles(
+    spark, settings, hot_dir, job, fact_tables
+):
+    def sums_before_joins():
+        result = job(spark, hot_dir)
+        plan = plan_of(result)
+        assert_as_expected(job, result, hot_dir)
+        return len(re.findall(r"keys=\[location_id#\w+, date#\w+\], functions=\[partial", plan))
+
+    assert sums_before_joins() == 0
     settings(AS_IF_LARGE)
-    result = job(spark, hot_dir)
-    assert final_plan(result).count("skew=true") == hot_joins
-    assert_as_expected(job, result, hot_dir)
+    assert sums_before_joins() == fact_tables
+
+
+def test_every_join_of_unsummed_rows_splits_a_hot_key(spark, settings, hot_dir):
+    settings(AS_IF_LARGE)
+    result = history.county_feeds_side_by_side(spark, hot_dir)
+    assert final_plan(result).count("skew=true") == 3
+    assert_as_expected(history.county_feeds_side_by_side, result, hot_dir)
 
 
 def test_a_sorted_view_spreads_copies_of_one_row_over_tasks(spark, settings, tmp_path):

@@ -133,7 +133,7 @@ def test_parameters_are_values_and_never_sql(spark, warehouse, tmp_path):
     data_dir = write_feeds(tmp_path, case_raw=[*CASES, case_row(None, country, FIRST, 8)])
     report = definitions.COUNTRY_CASES
     views.store_tables_of(warehouse, data_dir, [report])
-    view = warehouse.replace_view("views.v", report.view_query(warehouse.attach, country=country))
+    view = warehouse.replace_view("views.v", report.view_query(warehouse, country=country))
     assert tuples(view) == [(FIRST, 8, None, None, None)]
     assert bag(report.history(warehouse.table, country=country)) == bag(view)
     with pytest.raises(TypeError):
