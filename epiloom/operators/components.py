@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.operators.reuse import materialize, materialize_measured
+from epiloom.operators.reuse import materialize_measured
 from epiloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,9 +34,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     merges = []
     for pass_no in itertools.count(1):
         undirected = edges.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-        edges = materialize(undirected.where(F.col("source") != F.col("target")).distinct())
+        edges, edge_count = materialize_measured(
+            undirected.where(F.col("source") != F.col("target")).distinct(), F.count("*")
+        )
         choose = partial(_choose_leaders, pass_no=pass_no, edges_per_chunk=edges_per_chunk)
-        choices = edges.mapInArrow(choose, "node long, leader long, place long")
+        # Full chunks merge the most nodes per pass.
+        chunks = edges.coalesce(edge_count // edges_per_chunk + 1)
+        choices = chunks.mapInArrow(choose, "node long, leader long, place long")
         merged, contested = materialize_measured(
             choices.groupBy("node").agg(
                 F.min_by("leader", "place").alias("component"),

@@ -1,10 +1,53 @@
-"""Joins on place names, where a missing level is part of the name."""
+"""Joins for awkward keys: nulls that must match, and keys that hold much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# So many of the most frequent keys are split, which leaves no other above 1/1000 of the rows.
+HOT_KEYS = 1000
+
+# A key is cut into slices of at least so many rows, and into at most so many slices.
+SLICE_ROWS = 200
+MOST_SLICES = 4096
+
+
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that salts the left side's most frequent keys.
+
+    The rows of such a key are dealt into slices by a hash of the columns `by`, and each slice meets
+    its own copy of the key's right rows. Only the list of these keys is broadcast, which never
+    exceeds `HOT_KEYS` rows. Finding them reads the left side's keys a second time, unless
+    `counts` already holds the keys with their `count`.
+    """
+    counts = left.groupBy(*keys).count() if counts is None else counts
+    key = F.xxhash64(*(F.col(name).cast(left.schema[name].dataType) for name in keys))
+    slices = F.least(F.floor(F.col("count") / SLICE_ROWS), F.lit(MOST_SLICES))
+    hot = F.broadcast(
+        counts.select(key.alias("_hot_key"), "count")
+        .where(slices > 1)
+        .orderBy(F.desc("count"), "_hot_key")
+        .limit(HOT_KEYS)
+        .select("_hot_key", slices.alias("_slices"))
+    )
+    ways = F.coalesce("_slices", F.lit(1))
+
+    def sliced(side: DataFrame, number: Column) -> DataFrame:
+        marked = side.join(hot, key == F.col("_hot_key"), "left")
+        return marked.withColumn("_slice", number).drop("_hot_key", "_slices")
+
+    dealt = sliced(left, F.pmod(F.xxhash64(*by), ways))
+    copied = sliced(right, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -1,24 +1,46 @@
 """Computing rows once for several readers, in ways that survive the loss of an executor."""
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from epiloom.session import shared_folder
+from epiloom.session import default_settings, shared_folder
 from epiloom.sources.files import Folder
 
+# Once a step's rows are stored, nothing reads its shuffle files again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back.
 
     This cuts the lineage, fixes any arbitrary choice the plan made, and tells the planner the
-    rows' true size, so that it broadcasts them only if they are small.
+    rows' true size, so that it broadcasts them only if they are small. The files last until the
+    enclosing `working_tables` block ends, or else the application.
     """
-    spark = rows.sparkSession
-    working = Folder(spark, f"{shared_folder(spark)}/epiloom").create_temporary_folder()
-    path = f"{working}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _block_folder.get())
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all that is materialized inside the block when it ends.
+
+    Yields a function that materializes a result which has to outlive the block.
+    """
+    keep = partial(_store, folder=_block_folder.get())
+    with _working_root(spark).passing_folder() as folder, default_settings(spark, _FREE_SHUFFLES):
+        token = _block_folder.set(folder)
+        try:
+            yield keep
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -41,3 +63,14 @@ def fits_a_broadcast(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(estimate)) <= threshold
+
+
+def _store(rows: DataFrame, folder: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{folder or _working_root(spark).create_temporary_folder()}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _working_root(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/epiloom")

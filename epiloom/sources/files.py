@@ -1,6 +1,8 @@
 """Folder listings and small marker files, on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,5 +59,15 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def passing_folder(self) -> Iterator[str]:
+        """Make a new subfolder for the length of the block, and yield its path."""
+        name = f"passing-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._new_path(self._location, name)
