@@ -1,0 +1,117 @@
+"""Shuffling very many small records as compressed parcels, not as one row each.
+
+A shuffled row costs some forty bytes, which for a record per word would be several times the corpus.
+Records are NumPy structured arrays with a `shard` field. A task sends each shard one parcel per
+batch. If there are more shards than a batch can fill parcels for, records travel in several hops.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+PARCELS = "route long, parcel binary"
+
+FAN_OUT = 2048
+RECORDS_AT_ONCE = 500_000
+
+# These fields mostly rise in small steps, so their differences are stored.
+_RISING = ("id", "start")
+
+
+@dataclass(frozen=True)
+class Post:
+    """Routes records to `shards` shards, splitting a batch at most `fan_out` ways per hop."""
+
+    shards: int
+    fan_out: int = FAN_OUT
+
+    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The shard that the upper half of each 64-bit hash chooses."""
+        return (hashes >> 32) * np.uint64(self.shards) >> 32
+
+    def send(self, records: np.ndarray) -> pa.RecordBatch:
+        """The rows, of schema `PARCELS`, that start these records on their way."""
+        return _deal(records, self._spans()[0])
+
+    def deliver(
+        self,
+        parcels: DataFrame,
+        layout: np.dtype,
+        receive: Callable[["Delivery"], Iterable[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """Call `receive` once per shard with all records that were sent to it."""
+        for span in self._spans()[1:]:
+            parcels = _per_route(parcels, layout, _forward(span), PARCELS)
+
+        def open_shard(batches: Iterator[pa.RecordBatch], layout: np.dtype):
+            return receive(Delivery(list(batches), layout))
+
+        return _per_route(parcels, layout, open_shard, schema)
+
+    def _spans(self) -> list[int]:
+        """How many shards share a route in each hop."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Parcels that stay compressed; iterating unpacks a bounded number of records at a time."""
+
+    batches: Iterable[pa.RecordBatch]
+    layout: np.dtype
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        held, count = [], 0
+        for batch in self.batches:
+            for parcel in batch["parcel"].to_pylist():
+                held.append(_unpack(parcel, self.layout))
+                count += len(held[-1])
+                if count >= RECORDS_AT_ONCE:
+                    yield np.concatenate(held)
+                    held, count = [], 0
+        if held:
+            yield np.concatenate(held)
+
+
+def _per_route(parcels: DataFrame, layout: np.dtype, handle: Callable, schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from handle(batches, layout)
+
+    return parcels.groupBy("route").applyInArrow(apply, schema)
+
+
+def _forward(span: int) -> Callable:
+    return lambda batches, layout: (_deal(records, span) for records in Delivery(batches, layout))
+
+
+def _deal(records: np.ndarray, span: int) -> pa.RecordBatch:
+    route = records["shard"].astype(np.int64) // span
+    keys = np.sort(route << 32 | np.arange(len(records)))
+    begins = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
+    groups = np.split(records.take(keys & 0xFFFFFFFF), begins)[1:]
+    parcels = pa.array([_pack(group) for group in groups], pa.binary())
+    return pa.record_batch({"route": keys[begins] >> 32, "parcel": parcels})
+
+
+def _pack(records: np.ndarray) -> bytes:
+    for field in _RISING:
+        records[field][1:] = np.diff(records[field])
+    # Like bytes of all records lie together, where the constant ones compress to nothing.
+    planes = records.view(np.uint8).reshape(len(records), -1).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpack(parcel: bytes, layout: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(layout.itemsize, -1)
+    records = planes.T.copy().view(layout).ravel()
+    for field in _RISING:
+        records[field] = np.cumsum(records[field])
+    return records
