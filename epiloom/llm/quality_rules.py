@@ -196,12 +196,33 @@ def _repeated_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        # Most texts repeat no window, which hashing shows faster than sorting.
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
-
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    windows = F.transform(
+        _windows(words, REPEAT_WINDOW), lambda w, at: F.struct(w.alias("window"), at.alias("start"))
+    )
+    count = let(let(F.sort_array(windows), repeated_starts), covered)
+    return F.when(let(F.concat_ws(" ", words), _may_repeat), count).otherwise(0)
+
+
+def _may_repeat(spaced: Column) -> Column:
+    """A cheap test that every text with a repeated window passes, and few others.
+
+    It compares the runs of four words that start at 0, 3 or 4 modulo 5. Any distance is a difference
+    of two of these, so two equal windows of eight words hold such a run in the same place.
+    """
+    four_of_five = F.lit(r"\G([^ ]++ [^ ]++ [^ ]++ [^ ]++) ?[^ ]*+ ?")
+    shifted = (F.concat(F.lit("\n " * blanks), spaced) for blanks in range(3))
+    runs = F.concat(*(F.regexp_extract_all(text, four_of_five, 1) for text in shifted))
+    return let(runs, lambda found: F.size(F.array_distinct(found)) < F.size(found))
+
+
+def _windows(words: Column, width: int) -> Column:
+    """Every run of `width` words, a power of two, joined from its two halves."""
+    if width == 1:
+        return words
+
+    def join(halves: Column) -> Column:
+        following = F.slice(halves, width // 2 + 1, F.size(halves))
+        joined = F.zip_with(halves, following, lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.slice(joined, 1, F.size(following))
+
+    return let(_windows(words, width // 2), join)

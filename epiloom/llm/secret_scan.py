@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.llm.documents import unwrap, whole_text, wrap
-from epiloom.llm.spans import Rule, find_all, let, rewrite
+from epiloom.llm.spans import Rule, find_all, let, part, rewrite
 
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
 
@@ -97,9 +97,8 @@ def corpus_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
     prose = texts.select(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0).alias("words"))
     code = docs.sparkSession.range(len(CODE_WORDS)).select(_reordered(CODE_WORDS).alias("words"))
     words = F.col("words")
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.size(words) - 1, F.lit(2)), lambda at: F.slice(words, at, 2)
-    )
+    firsts = F.sequence(F.lit(0), F.size(words) - 2, F.lit(2))
+    pairs = F.transform(firsts, lambda at: part(words, at, at + 2))
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     lists = prose.unionByName(code).where(F.size(words) > 1).repartition(tasks, "words").distinct()
     pair = F.col("pair")

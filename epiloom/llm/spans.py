@@ -33,6 +33,12 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def part(values: Column, start: Column, end: Column) -> Column:
+    """The elements from `start` up to `end`. Inside a loop, `slice` would copy the whole list."""
+    taken = F.transform(F.sequence(start, end - 1), lambda at: F.get(values, at))
+    return F.when(start < end, taken).otherwise(F.array())
+
+
 def no_spans() -> Column:
     """An empty list of spans."""
     return F.array().cast(SPANS)
@@ -75,8 +81,9 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
         )
 
     def in_blocks(values: Column) -> Column:
-        begins = F.sequence(F.lit(1), F.size(values), F.lit(_BLOCK))
-        return F.transform(begins, lambda begin: F.slice(values, begin, _BLOCK))
+        size = F.size(values)
+        begins = F.sequence(F.lit(0), size - 1, F.lit(_BLOCK))
+        return F.transform(begins, lambda begin: part(values, begin, F.least(begin + _BLOCK, size)))
 
     def totals(blocks: Column) -> Column:
         sums = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda x, y: combine(x, y)))
@@ -91,7 +98,7 @@ def rewrite(text: Column, spans: Column, replacement: Callable[[Column], Column]
 
     def rebuild(characters: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            return F.array_join(part(characters, start, end), "")
 
         def piece(span: Column, number: Column) -> Column:
             resume = F.coalesce(F.get(reached, number - 1), F.lit(0))
