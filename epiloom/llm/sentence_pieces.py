@@ -155,6 +155,7 @@ class Decoder:
                 openings[piece_id] = openings[piece_id].removeprefix(b" ")
         self._size = len(model.surfaces)
         self._visible = np.array([bool(surface) for surface in model.surfaces])
+        self._continuations, self._stray_byte = model.byte_ids[0x80:0xC0], model.byte_ids[0xFF]
         # The second half spells each piece as the first of a text.
         self._surfaces = pa.array(model.surfaces + openings, pa.large_binary())
 
@@ -168,7 +169,11 @@ class Decoder:
         if len(ids) and not 0 <= ids.min() <= ids.max() < self._size:
             raise ValueError(f"token ids must lie between 0 and {self._size - 1}")
 
-        visible = np.append(np.flatnonzero(self._visible[ids]), len(ids))
+        shows = self._visible[ids]
+        # A character's bytes cannot go on past a control id.
+        cut_off = np.flatnonzero(~shows[:-1]) + 1
+        ids[cut_off[np.isin(ids[cut_off], self._continuations)]] = self._stray_byte
+        visible = np.append(np.flatnonzero(shows), len(ids))
         opening = visible[np.searchsorted(visible, first[:-1])]
         ids[opening[opening < first[1:]]] += self._size
         offsets, data = flat_values(self._surfaces.take(ids), np.uint8)

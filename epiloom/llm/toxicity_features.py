@@ -60,7 +60,7 @@ class Analysis:
         words = runs_of(letters, offsets, plain)
         swaps = np.searchsorted(words.ends, np.flatnonzero(plain != lowered), "right")
         swaps = np.bincount(swaps, minlength=len(words.ends))
-        self._disguised = (swaps > 0) & (2 * swaps <= words.ends - words.starts)
+        self._disguised = (swaps > 0) & (words.ends - words.starts - swaps >= 2)
         self._first = words.first
         self.text_of = np.repeat(np.arange(len(texts)), words.counts)
         stems = (
