@@ -71,14 +71,19 @@ def remove_repeats(
         suspects = materialize(spans(post.deliver(sketches, _COUNTED, estimate, PARCELS), 1))
 
         fingerprint = partial(_fingerprint_windows, post=post, width=width)
-        prints = texts.join(suspects, ADDRESS).mapInArrow(fingerprint, PARCELS)
+        prints = _with_spans(texts, suspects, "inner").mapInArrow(fingerprint, PARCELS)
         repeats = post.deliver(prints, _PRINTED, partial(_later_copies, post=post), PARCELS)
         removed = keep(spans(repeats, width))
 
     cut = per_batch(spark, _cut, "text string, n_words long, n_removed long", "text", "spans")
     results = {name: F.col(f"cut.{name}") for name in ("text", "n_words", "n_removed")}
     results["removed"] = F.coalesce("spans", F.array())
-    return unwrap(rows.join(removed, ADDRESS, "left").withColumn("cut", cut), docs, results)
+    return unwrap(_with_spans(rows, removed, "left").withColumn("cut", cut), docs, results)
+
+
+def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    # Spans grow with the corpus and are never broadcast. Hashing them spares sorting the texts.
+    return rows.join(spans.hint("shuffle_hash"), ADDRESS, how)
 
 
 class CountMin:
