@@ -24,11 +24,12 @@ from epiloom.llm.documents import ADDRESS, LAST_ID, addressed, unwrap
 from epiloom.llm.set_sketch import REGISTER_TYPE, REGISTERS, JointLikelihood, band_width, sketch
 from epiloom.llm.shingles import Resemblance
 from epiloom.llm.tasks import binary_array, flat_values, limit_batches, list_array, offsets_of
+from epiloom.llm.words import mix
 from epiloom.operators.components import connected_components
 from epiloom.operators.joins import spread_join
 from epiloom.operators.reuse import materialize, working_tables
 
-# A side of a tile holds about so many nodes at most, and fewer if they have over 4000 shingles each.
+# A side of a tile holds about so many nodes, and fewer if they have over 4000 shingles each.
 BLOCK_NODES = 256
 _SHINGLES_PER_NODE = 4000
 
@@ -59,7 +60,7 @@ def near_duplicates(
 
 
 def one_per_group(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """The rows that `near_duplicates` keeps, but only one of those that are equal in id and text."""
+    """The rows that `near_duplicates` keeps, but only one of those equal in id and text."""
     corpus = addressed(docs)
     kept = _grouped(corpus.rows, resemblance, BLOCK_NODES).where("kept")
     return unwrap(kept if corpus.unique_ids else kept.dropDuplicates(ADDRESS), docs, {})
@@ -163,7 +164,9 @@ def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
     )
 
 
-def _per_tile(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+def _per_tile(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str
+) -> DataFrame:
     def apply(tile: pa.Table) -> pa.Table:
         return work(tile.sort_by("node").combine_chunks().to_batches()[0])
 
@@ -223,10 +226,14 @@ def _weigh_pairs(tile: pa.RecordBatch, rule: Resemblance) -> pa.Table:
     wanted = np.triu(label[:, None] != label)
     if tile["left_block"][0] != tile["right_block"][0]:
         wanted &= block[:, None] != block
-    for band in range(tile["band"][0].as_py()):
-        values = registers[:, band * width : (band + 1) * width].T
-        wanted &= (values[:, :, None] != values[:, None, :]).any(axis=0)
     left, right = np.nonzero(wanted)
+    band = tile["band"][0].as_py()
+    earlier = registers[:, : band * width].reshape(len(node), band, width).astype(np.uint64)
+    earlier = earlier @ mix(np.arange(1, width + 1, dtype=np.uint64))
+    # Most similar pairs share one of the first few bands, so the pairs are thinned out in steps.
+    for some in (earlier[:, begin : begin + 8] for begin in range(0, band, 8)):
+        new = (some[left] != some[right]).all(axis=1)
+        left, right = left[new], right[new]
     if len(left):
         likelihood = JointLikelihood(registers[left], registers[right], sizes[left], sizes[right])
         likely = likelihood.may_reach(rule.threshold, rule.miss)

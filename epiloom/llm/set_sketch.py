@@ -18,8 +18,6 @@ REGISTER_TYPE = np.dtype("<u2")
 BASE = 1.001
 RATE = 20.0
 
-_SEARCH_STEPS = 20
-
 
 def sketch(offsets: np.ndarray, elements: np.ndarray) -> np.ndarray:
     """The registers of each set of hashes `elements[offsets[s]:offsets[s + 1]]`; zeros if empty.
@@ -78,16 +76,18 @@ class JointLikelihood:
         self._ceiling = np.minimum(left_sizes, right_sizes) / np.maximum(left_sizes, right_sizes)
 
     def estimate(self) -> np.ndarray:
-        """The most likely similarity of each pair. The log-likelihood is concave, so bisect."""
-        low, high = np.zeros_like(self._ceiling), self._ceiling
-        for _ in range(_SEARCH_STEPS):
-            middle, nudge = (low + high) / 2, (high - low) / 1000
-            rising = self._log_likelihood(middle + nudge) > self._log_likelihood(middle)
-            low, high = np.where(rising, middle, low), np.where(rising, high, middle + nudge)
-        return (low + high) / 2
+        """The most likely similarity of each pair.
+
+        With a base this close to 1, the likelihood peaks at the root of a quadratic equation.
+        """
+        shares = self._share * (1 - self._share)
+        left = self._share**2 * (REGISTERS - self._ahead)
+        right = (1 - self._share) ** 2 * (REGISTERS - self._behind)
+        root = np.sqrt((left - right) ** 2 + 4 * self._ahead * self._behind * shares**2)
+        return (left + right - root) / (2 * REGISTERS * shares)
 
     def may_reach(self, threshold: float, miss: float) -> np.ndarray:
-        """Which pairs may be this similar. One that is fails with a chance of about `miss` at most."""
+        """Which pairs may be this similar. One that is fails with a chance of about `miss`."""
         estimate = self.estimate()
         at_threshold = self._log_likelihood(np.minimum(threshold, self._ceiling))
         plausible = at_threshold - self._log_likelihood(estimate) >= math.log(miss)
