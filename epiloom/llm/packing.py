@@ -5,7 +5,7 @@ Only a document longer than a window is cut, into full windows and one remainder
 size, each of which is packed on its own. That costs about one partly filled window per shard.
 """
 
-import json
+import os
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -168,24 +168,34 @@ def _place_pieces(
         yield placed.append_column("offset", pa.array(places[1]))
 
 
+def _load(definition: str) -> Tokenizer:
+    # Spark already runs a task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _token_ids(tokenizer: Tokenizer, at_once: int, texts: list[str]) -> Iterator[list[int]]:
+    """The ids of each text. The library's results are large, so only a few are held at once."""
+    for begin in range(0, len(texts), at_once):
+        some = tokenizer.encode_batch_fast(texts[begin : begin + at_once], add_special_tokens=False)
+        yield from [encoding.ids for encoding in some]
+
+
 class _TextTokenizer:
     def __init__(self, definition: str):
-        whole_texts = json.loads(definition) | {"truncation": None, "padding": None}
-        self._tokenizer = Tokenizer.from_str(json.dumps(whole_texts))
+        self._ids = partial(_token_ids, _load(definition), 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = pa.array(self._ids(texts.to_pylist()), pa.large_list(pa.int32()))
         return lists.offsets.to_numpy(), lists.values.to_numpy()
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
 
-class _WordTokenizer(_TextTokenizer):
+class _WordTokenizer:
     def __init__(self, definition: str):
-        super().__init__(definition)
-        self._memo = WordMemo(self._ids)
+        self._memo = WordMemo(partial(_token_ids, _load(definition), 1000))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
