@@ -88,7 +88,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def _best_splits(
     bins: np.ndarray, node: np.ndarray, nodes: int, slopes: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node the feature and last left bin that gain most; the very last bin if none does."""
+    """Per node, the feature and last left bin that gain most; the very last bin if none does."""
     shape = (nodes, bins.shape[1], _BINS)
     cells = ((node[:, None] * shape[1] + np.arange(shape[1])) * _BINS + bins).ravel()
     slope, weight = (

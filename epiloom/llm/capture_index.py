@@ -1,8 +1,8 @@
 """Merging the sorted capture runs of many archives into one index by URL key and time.
 
 The key space is cut into ranges of bounded size, and one task merges what each run has in a range
-with a loser tree. The ranges are cut on the whole order, down to a record's place in its archive, so
-even the history of one very frequent URL is spread over as many tasks as it needs.
+with a loser tree. The ranges are cut on the whole order, down to a record's place in its archive,
+so even the history of one very frequent URL is spread over as many tasks as it needs.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 CAPTURE_ORDER = ["url_key", "timestamp", "archive", "offset"]
 CAPTURES_PER_RANGE = 200_000
 
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+_BEFORE_HOST = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+_URL = _BEFORE_HOST + r"([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
 
 
 def url_key(url: Column) -> Column:

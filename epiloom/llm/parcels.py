@@ -1,8 +1,9 @@
 """Shuffling very many small records as compressed parcels, not as one row each.
 
-A shuffled row costs some forty bytes, which for a record per word would be several times the corpus.
-Records are NumPy structured arrays with a `shard` field. A task sends each shard one parcel per
-batch. If there are more shards than a batch can fill parcels for, records travel in several hops.
+A shuffled row costs some forty bytes, which for a record per word would be several times the
+corpus. Records are NumPy structured arrays with a `shard` field. A task sends each shard one parcel
+per batch. If there are more shards than a batch can fill parcels for, records travel in several
+hops.
 """
 
 from collections.abc import Callable, Iterable, Iterator

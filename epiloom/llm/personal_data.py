@@ -102,7 +102,8 @@ def sanitise(
 
     def replacement(span: Column) -> Column:
         mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.when(span["kind"] == GENERALISED, generalise(F.lower(span["value"]))).otherwise(mask)
+        broader = generalise(F.lower(span["value"]))
+        return F.when(span["kind"] == GENERALISED, broader).otherwise(mask)
 
     text = rewrite(F.col("text"), F.col("spans"), replacement)
     return unwrap(marked, docs, {"text": text, "spans": F.col("spans")})
@@ -186,7 +187,7 @@ def _term_spans(meetings: DataFrame, disclosing: DataFrame) -> DataFrame:
     present = present.select("digest", "entity", F.explode("concepts").alias("concept"))
     risky = spread_join(present, disclosing, ["entity", "concept"], by=["digest"])
     risky = materialize(risky.select("digest", "concept").distinct())
-    too_narrow = risky.select("digest", F.col("concept").alias("broader"), F.lit(True).alias("risky"))
+    too_narrow = risky.withColumnRenamed("concept", "broader").withColumn("risky", F.lit(True))
     harmless = F.col("broader").isNotNull() & F.col("risky").isNull()
     span = F.col("span").withField("kind", F.when(harmless, GENERALISED).otherwise(REMOVED))
     return (

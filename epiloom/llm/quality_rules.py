@@ -2,10 +2,10 @@
 
 A document's *severity* is the greatest ratio of one of its signals to that rule's nominal limit. A
 cutoff on severity therefore tightens or loosens all rules together. Labelled documents, which take
-no part in setting the nominal limits, choose one cutoff per stratum by learn-then-test (Angelopoulos
-et al., 2021): a cutoff is certified if an exact binomial test refutes that it rejects more than
-`risk` of the stratum's good documents. Within a stratum the cutoffs are nested, so testing them in
-sequence costs nothing; across strata the error is split by Bonferroni.
+no part in setting the nominal limits, choose one cutoff per stratum by learn-then-test
+(Angelopoulos et al., 2021): a cutoff is certified if an exact binomial test refutes that it rejects
+more than `risk` of the stratum's good documents. Within a stratum the cutoffs are nested, so
+testing them in sequence costs nothing; across strata the error is split by Bonferroni.
 """
 
 import math
@@ -126,7 +126,7 @@ def calibrate(
     grid = sizes.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_LOOSEST_STEP + 1))))
     totals = (F.sum(name).alias(name) for name in ("good", "bad", "n_good", "allowed"))
     rejected = {
-        f"{kind}_rejected": F.coalesce(F.sum(kind).over(beyond), F.lit(0)) for kind in ("good", "bad")
+        f"{kind}_rejected": F.zeroifnull(F.sum(kind).over(beyond)) for kind in ("good", "bad")
     }
     # The step past the loosest one stands for rejecting nothing, which needs no test.
     rejects_nothing = F.col("step") > _LOOSEST_STEP
@@ -187,7 +187,8 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of `REPEAT_WINDOW` words that the text has more than once."""
 
     def covered(starts: Column) -> Column:
-        reach = F.transform(starts, lambda s, i: F.least(F.get(starts, i + 1) - s, F.lit(REPEAT_WINDOW)))
+        gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
+        reach = F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW)))
         return F.aggregate(reach, F.lit(0), lambda total, count: total + count)
 
     def repeated_starts(ordered: Column) -> Column:
@@ -206,8 +207,9 @@ def _repeated_words(words: Column) -> Column:
 def _may_repeat(spaced: Column) -> Column:
     """A cheap test that every text with a repeated window passes, and few others.
 
-    It compares the runs of four words that start at 0, 3 or 4 modulo 5. Any distance is a difference
-    of two of these, so two equal windows of eight words hold such a run in the same place.
+    It compares the runs of four words that start at 0, 3 or 4 modulo 5. Any distance is a
+    difference of two of these, so two equal windows of eight words hold such a run in the same
+    place.
     """
     four_of_five = F.lit(r"\G([^ ]++ [^ ]++ [^ ]++ [^ ]++) ?[^ ]*+ ?")
     shifted = (F.concat(F.lit("\n " * blanks), spaced) for blanks in range(3))

@@ -97,7 +97,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, and judge it by the cutoffs that the labels certify for its source."""
+    """Measure every document, and judge it by the cutoff that the labels certify for its source."""
     signals = materialize(quality_rules.measure(read_table(spark, data_dir, "documents")))
     cutoffs = quality_rules.calibrate(signals, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

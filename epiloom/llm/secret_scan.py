@@ -2,7 +2,8 @@
 
 Two character Markov models, one of random strings and one of ordinary identifiers, are counted from
 labelled samples. A token is a secret if the first explains it far better than the second. Their
-difference is a table of fixed size that travels inside the plan, so scanning is a map over the rows.
+difference is a table of fixed size that travels inside the plan, so scanning is a map over the
+rows.
 """
 
 import json
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from epiloom.llm.documents import unwrap, whole_text, wrap
 from epiloom.llm.spans import Rule, find_all, let, part, rewrite
 
-_ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
+_KEYWORD = "(?i:password|passwd|secret|token|api_?key)"
+_ASSIGNMENT = _KEYWORD + r"""["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
 
 BASE_RULES = [
-    Rule("assign", _ASSIGNMENT, lambda found: F.length(F.regexp_extract(found, _ASSIGNMENT, 1)) >= 6),
+    Rule("assign", _ASSIGNMENT, lambda hit: F.length(F.regexp_extract(hit, _ASSIGNMENT, 1)) >= 6),
     Rule("access", "AKIA[A-Z0-9]{16,}", clue="AKIA"),
     Rule("hex", "[0-9a-f]{24,}"),
 ]
@@ -38,15 +40,16 @@ abstract access account action adapter add address application array async attri
 backup base block body buffer build button cache callback change check child class client close code
 collection column command component config connection constant container content context controller
 convert copy count create current customer data database debug default delete description directory
-display document download element empty enable error event exception execute export factory field file
-filter find format function get global group handler header helper image import index info input
-instance interface internal invalid item job json key label layout length level library limit line link
-list listener load local lock log manager map maximum member message method model module name network
-next node notification number object open option order output package page parameter parse path payment
-policy post process product project property provider public query queue read record register remove
-request resource response result retry return save schema search security select server service session
-set settings size source start state status storage stream string system table task template test text
-thread time timeout type update user util validate value version view window work wrapper write
+display document download element empty enable error event exception execute export factory field
+file filter find format function get global group handler header helper image import index info
+input instance interface internal invalid item job json key label layout length level library limit
+line link list listener load local lock log manager map maximum member message method model module
+name network next node notification number object open option order output package page parameter
+parse path payment policy post process product project property provider public query queue read
+record register remove request resource response result retry return save schema search security
+select server service session set settings size source start state status storage stream string
+system table task template test text thread time timeout type update user util validate value
+version view window work wrapper write
 """.split()
 
 # Transitions that a sample never shows are taken to have been seen this often.
@@ -55,14 +58,14 @@ _SMOOTHING = 0.5
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each two characters of `ALPHABET`, the bits by which the step suggests a random string."""
+    """For each two characters of `ALPHABET`, the bits by which the step suggests randomness."""
 
     bits: tuple[float, ...]
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence in bits that the token is random. Foreign characters give none."""
         table = F.from_json(F.lit(json.dumps(self.bits)), "array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
+        return F.aggregate(_steps(token), F.lit(0.0), lambda bits, step: bits + F.get(table, step))
 
 
 def fit_randomness(samples: DataFrame) -> RandomnessModel:
@@ -80,7 +83,8 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
         leaving[secret, step // size] += count
 
     def chance(secret: bool, step: int) -> float:
-        return (seen[secret, step] + _SMOOTHING) / (leaving[secret, step // size] + _SMOOTHING * size)
+        alternatives = leaving[secret, step // size] + _SMOOTHING * size
+        return (seen[secret, step] + _SMOOTHING) / alternatives
 
     ratios = (chance(True, step) / chance(False, step) for step in range(size**2))
     return RandomnessModel(tuple(round(math.log2(ratio), 4) for ratio in ratios))
@@ -155,7 +159,7 @@ def scan_secrets(
 
 def _steps(token: Column) -> Column:
     """The token's steps from one character of `ALPHABET` to the next, as table positions."""
-    codes = F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(ALPHABET)))
+    codes = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, F.lit(ALPHABET)))
 
     def step(code: Column, following: Column) -> Column:
         return F.when((code > 0) & (following > 0), (code - 1) * len(ALPHABET) + following - 1)

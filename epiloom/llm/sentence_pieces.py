@@ -80,7 +80,7 @@ class Encoder:
         self._memo = WordMemo(lambda words: map(self._word_ids, words))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. No piece spans the start of a run of spaces, so words begin there."""
+        """The ids of each text. No piece spans the start of a run of spaces: words begin there."""
         offsets, data = text_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
         if self._model.dummy_prefix:
             filled = np.diff(offsets) > 0

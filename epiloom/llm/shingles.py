@@ -26,7 +26,7 @@ class Resemblance:
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss < 1:
-            raise ValueError("a shingle needs a word, and threshold and miss must be shares above 0")
+            raise ValueError("a shingle needs a word; threshold and miss must be shares above 0")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes, with A to Z read as lower case.

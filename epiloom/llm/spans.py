@@ -50,7 +50,7 @@ def find_all(text: Column, rules: Sequence[Rule]) -> Column:
 
 
 def find(text: Column, rule: Rule, rank: int = 0) -> Column:
-    """The spans of one rule. Their positions follow from the lengths of the gaps between matches."""
+    """The spans of one rule. Positions follow from the lengths of the gaps between matches."""
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(values))
@@ -77,7 +77,7 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
         return F.aggregate(
             values,
             F.array(seed).cast("array<int>"),
-            lambda totals, value: F.concat(totals, F.array(combine(F.element_at(totals, -1), value))),
+            lambda done, value: F.concat(done, F.array(combine(F.element_at(done, -1), value))),
         )
 
     def in_blocks(values: Column) -> Column:
@@ -88,7 +88,8 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     def totals(blocks: Column) -> Column:
         sums = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda x, y: combine(x, y)))
         seeds = F.slice(scan(sums, F.lit(0)), 1, F.size(blocks))
-        return F.flatten(F.zip_with(blocks, seeds, lambda b, seed: F.slice(scan(b, seed), 2, _BLOCK)))
+        scans = F.zip_with(blocks, seeds, lambda block, seed: F.slice(scan(block, seed), 2, _BLOCK))
+        return F.flatten(scans)
 
     return let(let(numbers, in_blocks), totals)
 

@@ -47,9 +47,10 @@ def top_k_inner_products(
 ) -> DataFrame:
     """`(query_id, rank, id, score)` for each query's k best candidates with an id not its own.
 
-    Both sides are `quantized` rows; other columns are ignored. Ties go to the smaller id. Of several
-    vectors under one id the greatest counts, a shorter vector is filled up with zeros, and an empty
-    side gives no rows. A score beyond 64 bits is an error. Block sizes do not affect the result.
+    Both sides are `quantized` rows; other columns are ignored. Ties go to the smaller id. Of
+    several vectors under one id the greatest counts, a shorter vector is filled up with zeros, and
+    an empty side gives no rows. A score beyond 64 bits is an error. Block sizes do not affect the
+    result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -1,9 +1,10 @@
 """Scoring toxicity with gradient-boosted trees over dense features, calibrated isotonically.
 
 Spark counts the sample's terms and computes its features; only the lexicon and the small feature
-matrix reach the driver. A lexicon looks perfect on the texts that it was learned from, so the sample
-is cut into folds, and each text is described with the lexicon of the other folds. The calibration
-likewise sees only scores of trees that were fitted without the text. Scoring is a map over the rows.
+matrix reach the driver. A lexicon looks perfect on the texts that it was learned from, so the
+sample is cut into folds, and each text is described with the lexicon of the other folds. The
+calibration likewise sees only scores of trees that were fitted without the text. Scoring is a map
+over the rows.
 """
 
 from collections.abc import Iterator
@@ -48,7 +49,8 @@ class ToxicityModel:
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The chance that each text is toxic."""
         margins = self.trees.margins(Analysis(texts).features(self.lexicon))
-        return pa.array((1 - _RAW_SHARE) * self.calibration(margins) + _RAW_SHARE * sigmoid(margins))
+        calibrated, raw = self.calibration(margins), sigmoid(margins)
+        return pa.array((1 - _RAW_SHARE) * calibrated + _RAW_SHARE * raw)
 
 
 def fit_toxicity(
@@ -118,7 +120,7 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
     def outside(name: str, fold: int):
         return F.sum(F.when(F.col("fold") != fold, F.col(name)).otherwise(0)).alias(name)
 
-    per_fold = [F.struct(outside("toxic", fold), outside("clean", fold)) for fold in range(FOLDS + 1)]
+    per_fold = [F.struct(outside("toxic", f), outside("clean", f)) for f in range(FOLDS + 1)]
     sizes = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     ratio = F.col("toxic") / (F.col("clean") + 1) * (sizes[1] + 1) / (sizes[0] + 1)
     weighed = (
@@ -151,7 +153,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from sums.rename_columns(["term", *columns]).to_batches()
 
 
-def _describe(batches: Iterator[pa.RecordBatch], lexicons: list[Lexicon]) -> Iterator[pa.RecordBatch]:
+def _describe(
+    batches: Iterator[pa.RecordBatch], lexicons: list[Lexicon]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, lexicon in enumerate(lexicons):
             fold = batch.filter(batch["fold"].to_numpy() == number)

@@ -11,14 +11,15 @@ from epiloom.llm.words import runs_of, text_bytes
 
 # Common English insults and obscenities. What else is abusive in a corpus is learned from labels.
 INSULTS = """
-asshole bastard bitch bullshit clown crap creep cretin damn dick disgusting dumb dumbass fool freak fuck
-fucking garbage hate idiot idiotic idiots imbecile jerk loser losers moron morons pathetic prick scum
-scumbag shit slut stupid trash ugly useless vile whore worthless
+asshole bastard bitch bullshit clown crap creep cretin damn dick disgusting dumb dumbass fool freak
+fuck fucking garbage hate idiot idiotic idiots imbecile jerk loser losers moron morons pathetic
+prick scum scumbag shit slut stupid trash ugly useless vile whore worthless
 """.split()
 
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = """
-you your yours yourself yourselves u ur du dich dir dein deine euch tu toi vous ton votre tú usted ustedes
+you your yours yourself yourselves u ur du dich dir dein deine euch tu toi vous ton votre tú usted
+ustedes
 """.split()
 
 # Characters that stand in for letters in disguised words, and those letters.
@@ -54,7 +55,7 @@ class Analysis:
     def __init__(self, texts: pa.Array):
         self._offsets, self._raw = text_bytes(texts)
         offsets, lowered = text_bytes(pc.utf8_lower(texts))
-        undisguise = np.frombuffer(bytes.maketrans(DISGUISES.encode(), DISGUISED.encode()), np.uint8)
+        undisguise = np.frombuffer(bytes.maketrans(DISGUISES.encode(), DISGUISED.encode()), "u1")
         plain = undisguise[lowered]
         letters = (plain >= ord("a")) & (plain <= ord("z")) | (plain >= 0x80)
         words = runs_of(letters, offsets, plain)
@@ -75,7 +76,8 @@ class Analysis:
         # The constant keeps a single word from dominating a very short text.
         per_word = 1 / (words + 10)
         evidence = [self._among(INSULTS), *map(lexicon.weigh, self.terms)]
-        evidence.append(np.maximum.reduce([evidence[0] * lexicon.weights.max(initial=1), *evidence]))
+        strongest = lexicon.weights.max(initial=1)
+        evidence.append(np.maximum.reduce([evidence[0] * strongest, *evidence]))
         abusive, addressing = evidence[-1] > 0, self._among(SECOND_PERSON)
         hits, aimed = self._total(abusive), self._total(abusive & self._near(addressing))
 

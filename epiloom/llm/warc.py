@@ -1,9 +1,10 @@
 """Writing web pages to WARC archives with a merged capture index, and reading them back.
 
 Each task sorts its pages by URL key and time and writes them to archives of its own, so every
-archive comes with a sorted run of captures. A payload is stored once; its other pages become revisit
-records. An archive gets its name only when it is complete, and readers go through the index, which
-lists only the archives of tasks that succeeded. So a task can be lost and repeated at any time.
+archive comes with a sorted run of captures. A payload is stored once; its other pages become
+revisit records. An archive gets its name only when it is complete, and readers go through the
+index, which lists only the archives of tasks that succeeded. So a task can be lost and repeated at
+any time.
 """
 
 import hashlib

@@ -25,13 +25,13 @@ class WordMemo:
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, words: pa.BinaryArray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The offsets and token ids of texts that have the words from `first[t]` to `first[t+1]`."""
+        """The offsets and ids of texts; text t has the words from `first[t]` to `first[t + 1]`."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         new = np.flatnonzero(np.equal(packed, None))
         encoded = self._encode([word.decode() for word in distinct[new]])
-        packed[new] = np.fromiter((pack(f"<{len(ids)}i", *ids) for ids in encoded), object, len(new))
+        packed[new] = np.fromiter((pack(f"<{len(ids)}i", *ids) for ids in encoded), object)
         self._remember(distinct[new], packed[new])
         offsets, ids = flat_values(pa.array(packed, pa.large_binary()).take(coded.indices), "<i4")
         return offsets[first], ids

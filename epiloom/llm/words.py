@@ -13,7 +13,7 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Word i is `data[starts[i]:ends[i]]`; text t has the words from `first[t]` to `first[t + 1]`."""
+    """Word i is `data[starts[i]:ends[i]]`; text t has those from `first[t]` to `first[t + 1]`."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -39,7 +39,8 @@ def test_the_likelihood_finds_the_similarity(shared, reaches):
 
 
 def test_crowds_chains_and_odd_rows_are_grouped_as_by_brute_force(spark):
-    original, chain, exact, long = prose(150, 1), prose(400, 2).split(), prose(24, 3), prose(9000, 4)
+    original, chain = prose(150, 1), prose(400, 2).split()
+    exact, long = prose(24, 3), prose(9000, 4)
     texts = [
         *ODD_TEXTS * 2,
         *("ONE", "two words", "äöü", "ÄÖÜ"),

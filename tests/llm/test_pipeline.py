@@ -16,7 +16,8 @@ LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path):
     passage, own = prose(60, 500), prose(200, 501)
-    clean = [*((n, prose(80, n)) for n in range(100)), (None, prose(9000, 502)), (190, None), (191, "")]
+    clean = [(n, prose(80, n)) for n in range(100)]
+    clean += [(None, prose(9000, 502)), (190, None), (191, "")]
     toxic = [(n, f"{prose(70, n)} you stupid worthless idiot") for n in range(100, 130)]
     copies = [(200, clean[0][1]), (201, edited(clean[1][1], 1, 1)), clean[2]]
     quoting = [(210, f"{prose(200, 503)} {passage}"), (211, f"{passage}\n{own}"), (212, passage)]

@@ -52,7 +52,8 @@ def test_the_binomial_bound_is_exact(spark):
 def test_each_stratum_gets_only_a_cutoff_that_its_labels_certify(spark):
     # Stratum, severity, label, number of documents, and whether they should be kept.
     groups = [
-        *(("plain", 0.5, 1, 300, True), ("plain", 3.0, 0, 40, False), ("plain", 3.0, None, 5, False)),
+        ("plain", 0.5, 1, 300, True),
+        *(("plain", 3.0, 0, 40, False), ("plain", 3.0, None, 5, False)),
         # Rejecting the bad documents here would also reject a tenth of the good ones.
         *(("code", 0.5, 1, 270, True), ("code", 4.0, 1, 30, True), ("code", 3.0, 0, 200, True)),
         # These certify a cutoff only together.

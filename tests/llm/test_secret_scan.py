@@ -53,7 +53,8 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, model):
 def test_unseen_random_strings_are_found_and_identifiers_spared(spark, model):
     draw = random.Random(1)
     letters = [string.ascii_letters, string.ascii_uppercase, string.ascii_lowercase, "ABCDEF"]
-    keys = ["".join(draw.choices(some + string.digits, k=32)) for some in letters for _ in range(50)]
+    alphabets = (some + string.digits for some in letters for _ in range(50))
+    keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets]
     rows = enumerate(f"see {token} here" for token in IDENTIFIERS + keys)
     scanned = scan_secrets(documents(spark, rows), model).orderBy("doc_id").collect()
     masked = [row.text == "see [REDACTED] here" for row in scanned]

@@ -23,13 +23,14 @@ def test_many_shards_and_hops_give_what_brute_force_gives(spark):
     kept = kept_words(texts, 4)
     assert {row.doc_id: words_of(row.text) for row in result} == kept
     for row in result:
-        assert row.n_words == len(words_of(texts[row.doc_id])) == row.n_removed + len(kept[row.doc_id])
+        assert row.n_words == len(words_of(texts[row.doc_id]))
+        assert row.n_removed == row.n_words - len(kept[row.doc_id])
         assert sum(span.end - span.start for span in row.removed) == row.n_removed
         assert row.n_removed or row.text == texts[row.doc_id]
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
-    rows = [(None, "a b c"), (2, "x\na b\ny"), (2, "x\na b\ny"), (1, "a b"), (3, "p q 1"), (3, "p q 2")]
+    rows = [(None, "a b c"), *[(2, "x\na b\ny")] * 2, (1, "a b"), (3, "p q 1"), (3, "p q 2")]
     docs = documents(spark, rows, "id", "row", "spans", "cut", "n_words", "odd.name")
     result = remove_repeats(docs, width=2)
     assert result.columns == [*docs.columns, "n_removed", "removed"]

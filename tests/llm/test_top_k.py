@@ -35,7 +35,7 @@ def test_blocks_of_tied_and_odd_vectors_give_what_brute_force_gives(spark):
     values = np.random.default_rng(1).uniform(-1.2, 1.2, (120, 5)).tolist()
     values += [values[0]] * 30 + [[], [0.0] * 5, [3.0], [2.0**29 + 0.5, -7.0], [2.0**29 + 1.5, 1.0]]
     vectors = dict(enumerate(values, -20))
-    left_out = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (None, [9.0])]
+    left_out = [*enumerate([None, [1.0, None], [math.nan], [-math.inf]], 900), (None, [9.0])]
     lesser_twins = [(0, [-9.0] * 5), (1, vectors[1])]
     rows = [*vectors.items(), *left_out, *lesser_twins]
     found = search(spark, rows, 4, candidates_per_block=40, queries_per_block=70)

@@ -17,7 +17,7 @@ from tests.comparing import bag, tuples
 from tests.llm.brute_force import sha256
 from tests.llm.corpus import prose, read_rows, table_of
 
-PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "at": pa.int64()})
+PAGES = pa.schema({"page_id": "int64", "url": "string", "html": "string", "at": "int64"})
 SHARED, SMALL = "é" * 50, "x" * 99
 
 
