@@ -17,7 +17,12 @@ from epiloom.sources.warehouse import MissingTable, Warehouse
 
 JOB_PACKAGES = ("plans", "reports", "quality", "analytics", "incremental", "streaming", "learning")
 
-_READERS = {int: int, float: float, datetime.date: datetime.date.fromisoformat}
+_READERS = {
+    int: int,
+    float: float,
+    datetime.date: datetime.date.fromisoformat,
+    datetime.date | None: datetime.date.fromisoformat,
+}
 _HELP = {
     "data_dir": "folder that holds the raw feeds",
     "output": "root folder of the warehouse (default: a new one under spark.checkpoint.dir)",

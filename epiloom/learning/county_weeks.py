@@ -4,8 +4,6 @@ Each row is a county on a Sunday, its `origin`. Every feature comes from data da
 Sunday; only `next_week` looks beyond it.
 """
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,14 +38,12 @@ FEATURES = (
 )
 
 
-def county_weeks(counties: DataFrame, mobility: DataFrame, since: datetime.date) -> DataFrame:
-    """The `FEATURES`, `last_week` and `next_week` of each county and Sunday from `since` on.
+def county_weeks(counties: DataFrame, mobility: DataFrame) -> DataFrame:
+    """The `FEATURES`, `last_week` and `next_week` of each county and Sunday.
 
     A row needs counts on its origin and a week before. `next_week` is null until it is known.
     """
-    needed = F.col("date") >= since - datetime.timedelta(weeks=3)
-    cases = _weekly_cases(counties.where(needed)).where(F.col("origin") >= since)
-    county_work = _weekly_work(mobility.where(needed))
+    cases, county_work = _weekly_cases(counties), _weekly_work(mobility)
     state_work = county_work.groupBy("state", "origin").agg(
         *(F.avg(f"county_work_{weeks}").alias(f"state_work_{weeks}") for weeks in MOBILITY_WEEKS)
     )

@@ -1,6 +1,6 @@
 """A week ahead for each county: how many new cases, and the risk of a surge.
 
-Both models learn from weeks that were complete at a cutoff and are tested on the weeks after it.
+Both models learn from all weeks that were complete at a cutoff and are tested on the later ones.
 """
 
 import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.analytics.counties import COUNTY
-from epiloom.functions.dates import is_sunday
+from epiloom.functions.dates import SUNDAY
 from epiloom.learning.county_weeks import FEATURES, county_weeks
 from epiloom.learning.linear import LinearModel, fit_classifier, fit_regression
 from epiloom.operators.reuse import materialize
@@ -27,8 +27,8 @@ SURGE_MODEL = "models.surge_risk"
 
 DEFAULT_CUTOFF = datetime.date(2020, 5, 3)
 
-# An epidemic changes pace, so only the last weeks before the cutoff are learned from.
-TRAINING_WEEKS = 4
+# An epidemic changes pace, so a week counts half as much as one that is so many weeks later.
+HALF_LIFE_WEEKS = 2.0
 
 # A surge is at least 10 new cases and at least a quarter more than the week before.
 SURGE_LEAST_CASES = 10
@@ -37,10 +37,13 @@ SURGE_FACTOR = 1.25
 _WEEK = (COUNTY, "origin", "last_week", "next_week")
 
 
-def fit_forecast(weeks: DataFrame, cutoff: datetime.date) -> LinearModel:
+def fit_forecast(
+    weeks: DataFrame, cutoff: datetime.date, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> LinearModel:
     """Learn the logarithmic change from one week's new cases to the next."""
     change = F.log1p("next_week") - F.log1p("last_week")
-    return fit_regression(_complete_at(weeks, cutoff), FEATURES, change)
+    weight = _recency(cutoff, half_life_weeks)
+    return fit_regression(_complete_at(weeks, cutoff), FEATURES, change, weight)
 
 
 def forecast(weeks: DataFrame, model: LinearModel) -> DataFrame:
@@ -57,9 +60,12 @@ def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
     return forecasts.agg(*errors).first().asDict()
 
 
-def fit_surge_risk(weeks: DataFrame, cutoff: datetime.date) -> LinearModel:
+def fit_surge_risk(
+    weeks: DataFrame, cutoff: datetime.date, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> LinearModel:
     """Learn the probability of a surge in the week after an origin."""
-    return fit_classifier(_complete_at(weeks, cutoff), FEATURES, _surged())
+    weight = _recency(cutoff, half_life_weeks)
+    return fit_classifier(_complete_at(weeks, cutoff), FEATURES, _surged(), weight)
 
 
 def surge_risks(weeks: DataFrame, model: LinearModel) -> DataFrame:
@@ -88,13 +94,14 @@ def _complete_at(weeks: DataFrame, cutoff: datetime.date) -> DataFrame:
     return weeks.where(F.col("next_week").isNotNull() & (F.date_add("origin", 7) <= cutoff))
 
 
-def _weeks_around(spark: SparkSession, data_dir: str, cutoff: datetime.date) -> DataFrame:
-    weeks = county_weeks(
-        read_feed(spark, data_dir, "county_raw"),
-        read_feed(spark, data_dir, "mobility_raw"),
-        since=cutoff - datetime.timedelta(weeks=TRAINING_WEEKS),
-    )
-    return materialize(weeks)
+def _recency(cutoff: datetime.date, half_life_weeks: float) -> Column:
+    weeks_ago = F.datediff(F.lit(cutoff), "origin") / 7 - 1
+    return F.pow(F.lit(0.5), weeks_ago / half_life_weeks)
+
+
+def _all_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = (read_feed(spark, data_dir, feed) for feed in ("county_raw", "mobility_raw"))
+    return materialize(county_weeks(*feeds))
 
 
 def _held_out(weeks: DataFrame, cutoff: datetime.date) -> DataFrame:
@@ -106,10 +113,11 @@ def county_case_forecast(
     data_dir: str,
     output: str | None = None,
     cutoff: datetime.date = DEFAULT_CUTOFF,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """Fit and save the forecast of next week's cases, and test it on the weeks from the cutoff."""
-    weeks = _weeks_around(spark, data_dir, cutoff)
-    model = fit_forecast(weeks, cutoff)
+    weeks = _all_weeks(spark, data_dir)
+    model = fit_forecast(weeks, cutoff, half_life_weeks)
     tested = forecast(_held_out(weeks, cutoff), model)
     _, errors = run_together(
         spark,
@@ -125,10 +133,11 @@ def county_surge_risk(
     data_dir: str,
     output: str | None = None,
     cutoff: datetime.date = DEFAULT_CUTOFF,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """Fit and save the risk of a sharp rise next week, and test it on the weeks from the cutoff."""
-    weeks = _weeks_around(spark, data_dir, cutoff)
-    model = fit_surge_risk(weeks, cutoff)
+    weeks = _all_weeks(spark, data_dir)
+    model = fit_surge_risk(weeks, cutoff, half_life_weeks)
     tested = surge_risks(_held_out(weeks, cutoff), model)
     _, area = run_together(
         spark,
@@ -139,15 +148,22 @@ def county_surge_risk(
     return tested
 
 
-def county_outlook(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give each county's expected new cases and surge risk for the week after the latest Sunday.
+def county_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    origin: datetime.date | None = None,
+) -> DataFrame:
+    """Give each county's expected new cases and surge risk for the week after a Sunday.
 
-    The warehouse's saved models are used. One that is missing is first fitted and saved.
+    The `origin` defaults to the latest Sunday on which some county can be scored, which takes
+    counts on that day and a week before. The warehouse's saved models are used. One that is missing
+    is first fitted and saved.
     """
-    warehouse = Warehouse.at(spark, output)
-    sundays = read_feed(spark, data_dir, "county_raw").where(is_sunday("date"))
-    origin = sundays.agg(F.max("date")).first()[0] or DEFAULT_CUTOFF
-    weeks = _weeks_around(spark, data_dir, origin)
+    if origin and origin.weekday() != SUNDAY:
+        raise ValueError(f"the origin {origin} is not a Sunday")
+    warehouse, weeks = Warehouse.at(spark, output), _all_weeks(spark, data_dir)
+    origin = origin or weeks.agg(F.max("origin")).first()[0] or DEFAULT_CUTOFF
 
     def saved(name: str, fit: Callable[[DataFrame, datetime.date], LinearModel]) -> LinearModel:
         if warehouse.exists(name):

@@ -51,14 +51,18 @@ class LinearModel:
         return cls(tuple(marker["features"]), fitted)
 
 
-def fit_regression(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Least squares, in one pass over the rows. Without any rows the model scores 0."""
-    return _fit("gaussian", features, _examples(rows, features, label, anchors=(-1.0, 1.0)))
+def fit_regression(
+    rows: DataFrame, features: Sequence[str], label: Column, weight: Column | float = 1.0
+) -> LinearModel:
+    """Weighted least squares, in one pass over the rows. Without any rows the model scores 0."""
+    return _fit("gaussian", features, _examples(rows, features, label, weight, (-1.0, 1.0)))
 
 
-def fit_classifier(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
+def fit_classifier(
+    rows: DataFrame, features: Sequence[str], label: Column, weight: Column | float = 1.0
+) -> LinearModel:
     """Logistic regression on a boolean label, in a few passes. Without rows it gives even odds."""
-    return _fit("binomial", features, _examples(rows, features, label, anchors=(0.0, 1.0)))
+    return _fit("binomial", features, _examples(rows, features, label, weight, (0.0, 1.0)))
 
 
 def _fit(family: str, features: Sequence[str], examples: DataFrame) -> LinearModel:
@@ -69,12 +73,17 @@ def _fit(family: str, features: Sequence[str], examples: DataFrame) -> LinearMod
 
 
 def _examples(
-    rows: DataFrame, features: Sequence[str], label: Column, anchors: Sequence[float]
+    rows: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    weight: Column | float,
+    anchors: Sequence[float],
 ) -> DataFrame:
     # Two nearly weightless rows with different labels let a fit succeed on no rows or on one label.
     anchor_rows = rows.sparkSession.range(1, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), len(features)), F.explode(F.lit(list(anchors))), F.lit(1e-3)
     )
     values = F.array(*features).cast("array<double>").alias("values")
-    examples = rows.select(values, label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    label, weight = label.cast("double").alias("label"), F.lit(weight).alias("weight")
+    examples = rows.select(values, label, weight)
     return examples.union(anchor_rows).withColumn("features", array_to_vector(F.col("values")))

@@ -14,7 +14,7 @@ from epiloom.learning.linear import LinearModel
 from epiloom.sources.feeds import dated_mobility, read_feed
 from epiloom.sources.schemas import MOBILITY_COLUMNS, MOBILITY_MEASURES, MOBILITY_PLACE
 from tests.comparing import assert_same_table, tuples
-from tests.feeds import day, feed_frame, mobility_row, odd_feeds, write_feeds
+from tests.feeds import county_row, day, feed_frame, mobility_row, odd_feeds, write_feeds
 
 MEASURES, PLACE = list(MOBILITY_MEASURES), list(MOBILITY_PLACE)
 WEEK = datetime.timedelta(weeks=1)
@@ -69,12 +69,11 @@ def test_a_forecast_ignores_everything_after_its_origin(spark, warehouse, odd_di
     def forecast(weeks, model):
         return forecasts.forecast(weeks.where(weeks.origin == cutoff), model).drop("next_week")
 
-    weeks = county_weeks(counties, mobility, since=day(0))
+    weeks = county_weeks(counties, mobility)
     forecasts.fit_forecast(weeks, cutoff).save(warehouse, "models.m")
     other = county_weeks(
         changed_later(counties, confirmed_cases=10**6, county_name="Renamed"),
         changed_later(mobility, **{MOBILITY_COLUMNS["workplaces"]: 500}),
-        since=day(0),
     )
     assert_same_table(
         forecast(weeks, LinearModel.load(warehouse, "models.m")).toArrow(),
@@ -101,6 +100,29 @@ def test_the_outlook_scores_the_open_week_with_saved_models(spark, warehouse, od
     assert_same_table(outlook.join(expected, WEEK_COLUMNS[0], "semi").toArrow(), expected.toArrow())
 
 
+def test_even_the_oldest_weeks_are_learned_from(spark, tmp_path):
+    # Cases double every week at first. Only a year later is there a week to predict.
+    totals = {0: 0, 7: 100, 14: 300, 21: 700, 364: 1000, 371: 1200, 378: 1600}
+    rows = [county_row("1", "A", "TX", "48", day(n), total) for n, total in totals.items()]
+    data_dir = write_feeds(tmp_path, county_raw=rows)
+    tested = forecasts.county_case_forecast(spark, data_dir, cutoff=day(371), half_life_weeks=50)
+    assert tested.first().predicted == pytest.approx(400, rel=0.1)
+
+
+def test_stray_rows_on_a_later_sunday_do_not_move_the_outlook(spark, warehouse, odd_dir, tmp_path):
+    feeds = odd_feeds()
+    feeds["county_raw"].append(county_row(None, None, None, None, day(70)))
+    feeds["county_raw"].append(county_row("9", None, None, None, day(77), 1))
+    outlook = forecasts.county_outlook(spark, odd_dir, warehouse.root).toArrow()
+    disturbed = forecasts.county_outlook(spark, write_feeds(tmp_path, **feeds), warehouse.root)
+    assert len(outlook) > 0
+    assert_same_table(disturbed.toArrow(), outlook)
+    earlier = forecasts.county_outlook(spark, odd_dir, warehouse.root, origin=day(21))
+    assert {row.origin for row in earlier.collect()} == {day(21)}
+    with pytest.raises(ValueError, match="not a Sunday"):
+        forecasts.county_outlook(spark, odd_dir, origin=day(22))
+
+
 def test_imputed_transit_is_close_on_held_out_days(spark, sample_dir):
     held_out = imputation.mobility_imputation(spark, sample_dir).dropna(subset="actual").toPandas()
     error = np.sqrt(((held_out.estimate - held_out.actual) ** 2).mean())
