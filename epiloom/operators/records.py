@@ -36,11 +36,11 @@ def map_records(rows: DataFrame, rule: Rule, schema: StructType) -> DataFrame:
     """Replace each row, given to `rule` as a dict, by the any number of records that it emits.
 
     A field that a record leaves out is null. The job fails on a record with an undeclared field,
-    a value of another type or a null in a required field.
+    a value of another type or a null in a required field. Rows are not shuffled, so repartition
+    them first if they lie in too few tasks.
     """
     apply = partial(_apply_rule, rule=rule, schema=to_arrow_schema(schema))
-    # Python costs far more per row than a shuffle, so first give every task an even share.
-    return rows.hint("rebalance").mapInArrow(apply, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def _apply_rule(

@@ -1,8 +1,6 @@
 """Column profiles: nulls, exact distinct values and the longest text."""
 
-from collections import defaultdict
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +12,24 @@ from epiloom.sources.schemas import MAIN_FEEDS
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of each table, even an empty one.
 
-    Each column is read by a scan of its own, which in Parquet touches no other. Values are counted
-    before the shuffle, so a frequent one costs a row per task; columns of one type share a shuffle.
+    A table is scanned once, and each row taken apart into cells with one slot per data type. Values
+    are counted before the shuffle, so a frequent one costs a row per task.
     """
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
-    by_type = defaultdict(list)
-    for number, (table, name, data_type) in enumerate(columns):
-        rows = tables[table]
-        by_type[data_type].append(rows.select(F.lit(number).alias("id"), rows[name].alias("value")))
-
     spark = next(iter(tables.values())).sparkSession
     counted = spark.range(len(columns), numPartitions=1).select(F.col("id").cast("int"))
-    for data_type, cells in by_type.items():
-        length = F.length("value") if data_type == "string" else F.lit(None).cast("int")
-        values = reduce(DataFrame.union, cells).groupBy("id", "value").count()
-        described = values.withColumns({"is_null": F.isnull("value"), "length": length})
-        counted = counted.unionByName(described.drop("value"), allowMissingColumns=True)
+    for table, rows in tables.items():
+        types = sorted({"string", *dict(rows.dtypes).values()})
+        slots = [f"slot_{number}" for number in range(len(types))]
+        cells = []
+        for name, own_type in rows.dtypes:
+            cells.append(F.lit(columns.index((table, name, own_type))))
+            cells += [rows[name] if kind == own_type else F.lit(None).cast(kind) for kind in types]
+        values = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("id", *slots))
+        is_null = F.least(*map(F.isnull, slots), F.lit(True)).alias("is_null")
+        length = F.length(slots[types.index("string")]).alias("length")
+        described = values.groupBy("id", *slots).count().select("id", "count", is_null, length)
+        counted = counted.unionByName(described, allowMissingColumns=True)
 
     table_names, column_names, _ = (F.lit(list(labels)) for labels in zip(*columns))
     profiles = counted.groupBy("id").agg(
