@@ -4,15 +4,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from epiloom.plans import ingest, views
+from epiloom.plans import catalog, ingest, views
 from epiloom.plans.cleaning import CLEANINGS
-from epiloom.sources.deliveries import read_csv_lines
+from epiloom.sources.csv_files import read_csv_lines
 from epiloom.sources.warehouse import Warehouse
 
 
-def load_csv(warehouse: Warehouse, path: str, table: str) -> DataFrame:
+def load_csv(
+    warehouse: Warehouse, path: str, table: str, tolerance: float = ingest.TYPE_TOLERANCE
+) -> DataFrame:
     """Append new CSV files of any layout to a table named layer.table, detecting their types."""
-    return ingest.load_csv(warehouse, table, partial(read_csv_lines, warehouse.spark, path))
+    read_lines = partial(read_csv_lines, warehouse.spark, path)
+    return ingest.load_csv(warehouse, table, read_lines, tolerance)
+
+
+def model_tables(warehouse: Warehouse, case_table: str, county_table: str) -> DataFrame:
+    """Model and clean the two case feeds from existing catalog tables, given by qualified name."""
+    return catalog.model_catalog_tables(warehouse, case_table, county_table)
 
 
 def clean(warehouse: Warehouse, job: str, trial: bool = False) -> DataFrame:

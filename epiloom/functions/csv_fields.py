@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # An RFC 4180 field. The possessive quantifiers keep matching linear on very long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_RECORD = rf'\A(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 # How a value of each type is written, in the order in which types are tried on a column.
 VALUE_PATTERNS = {
@@ -28,6 +29,16 @@ def split_record(line: Column) -> Column:
     )
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line opens or closes a quoted field, or else has a stray quote."""
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line is the start of a record whose last field goes on in the next line."""
+    return line.rlike(_OPEN_RECORD)
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

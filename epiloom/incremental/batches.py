@@ -1,25 +1,46 @@
 """Steps shared by the jobs that apply a batch of new rows to a stored table."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.dates import week_start
 from epiloom.operators.joins import join_nulls_equal
 from epiloom.sources.warehouse import Warehouse
 
+# The partition column of tables that batches look into. Deliveries restate about a week at a time.
+WEEK = "week_start"
 
-def touched_by(batch: DataFrame, date_column: str = "date") -> Column:
-    """A filter for the dates that occur in a batch.
 
-    The dates are fetched, which the calendar bounds, so that the filter is a constant and prunes
-    the partitions and row groups of whatever it is applied to.
-    """
+def dates_in(batch: DataFrame, date_column: str = "date") -> list[str]:
+    """The dates that occur in a batch. The calendar bounds their number."""
     days = batch.select(F.col(date_column).cast("string")).dropna().distinct().collect()
-    if not days:
-        return F.lit(False)
-    dates = ", ".join(f"DATE '{day}'" for (day,) in days)
-    return F.expr(f"{date_column} IN ({dates})")
+    return [day for (day,) in days]
+
+
+def among(dates: Sequence[str], date_column: str = "date") -> Column:
+    """A constant filter for these dates, which prunes partitions and row groups."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"{date_column} IN ({listed})") if dates else F.lit(False)
+
+
+def touched_by(batch: DataFrame, date_column: str = "date") -> Column:
+    """A constant filter for the dates that occur in a batch."""
+    return among(dates_in(batch, date_column), date_column)
+
+
+def with_week(rows: DataFrame, date_column: str = "date") -> DataFrame:
+    """Add the column `WEEK`."""
+    return rows.withColumn(WEEK, week_start(date_column))
+
+
+def on_dates(weekly: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """The rows of these dates in a table partitioned by `WEEK`; no other week is opened."""
+    days = map(datetime.date.fromisoformat, dates)
+    mondays = {str(day - datetime.timedelta(day.weekday())) for day in days}
+    return weekly.where(among(sorted(mondays), WEEK) & among(dates)).drop(WEEK)
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

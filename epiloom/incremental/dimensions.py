@@ -1,25 +1,55 @@
 """Location dimensions over time: adding new places, and keeping each place's past attributes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.dates import series_of
-from epiloom.incremental.batches import append_unseen
+from epiloom.incremental.batches import append_unseen, unseen
+from epiloom.operators.joins import join_nulls_equal
 from epiloom.operators.ranking import greatest_per_key
-from epiloom.plans.cleaning import COUNTRY_NAMES
-from epiloom.plans.tables import case_locations
+from epiloom.operators.reuse import materialize, working_tables
+from epiloom.plans import tables
+from epiloom.plans.lineage import store_missing
+from epiloom.session import run_together
 from epiloom.sources.feeds import is_placed_and_dated, read_feed
 from epiloom.sources.schemas import CASE_ATTRIBUTES, CASE_PLACE, CASE_REPORT
 from epiloom.sources.warehouse import LOAD_NO, Warehouse
 
-CASE_LOCATION_CURRENT = "cases.case_location_current"
+CASE_LOCATION_ADDED = "cases.case_location_added"
 PLACE_HISTORY = "cases.place_history"
 
 
-def add_locations(warehouse: Warehouse, reports: DataFrame) -> None:
-    """Insert the cleaned places of case reports that the dimension lacks; stored rows stay."""
-    locations = COUNTRY_NAMES.apply(case_locations(reports))
-    append_unseen(warehouse, CASE_LOCATION_CURRENT, locations, locations.columns)
+def insert_unseen(warehouse: Warehouse, table: str, places: DataFrame) -> None:
+    """Insert those of the distinct places that a stored dimension lacks; its rows stay."""
+    new = materialize(unseen(places, warehouse.table(table), places.columns))
+    if not new.isEmpty():
+        warehouse.insert(table, new)
+
+
+def add_case_places(warehouse: Warehouse, reports: DataFrame) -> None:
+    """Insert the new places of case reports into the cleaned and all other stored location tables.
+
+    They are noted in `CASE_LOCATION_ADDED` first, so that a stop cannot hide that they were new.
+    """
+    with working_tables(warehouse.spark):
+        details = materialize(tables.case_location_details(reports))
+        locations = tables.keyed_places(details, tables.CASE_NAMES)
+        us_locations = tables.case_us_locations(locations)
+        cleaned = tables.harmonize_countries(locations)
+        new = unseen(cleaned, warehouse.table(tables.CASE_LOCATION_CLEAN), cleaned.columns)
+        append_unseen(warehouse, CASE_LOCATION_ADDED, new, cleaned.columns)
+        places = {
+            tables.CASE_LOCATION_DETAIL: details,
+            tables.CASE_LOCATION: locations,
+            tables.CASE_LOCATION_CLEAN: cleaned,
+            tables.CASE_US_LOCATION: us_locations,
+            tables.CASE_US_LOCATION_CLEAN: tables.split_us_places(us_locations),
+        }
+        stored = filter(warehouse.exists, places)
+        inserts = (partial(insert_unseen, warehouse, table, places[table]) for table in stored)
+        run_together(warehouse.spark, *inserts)
 
 
 def attribute_versions(cases: DataFrame) -> DataFrame:
@@ -49,11 +79,11 @@ def case_location_upsert(
 ) -> DataFrame:
     """Add newly reported places to the cleaned location dimension without changing any key."""
     warehouse = Warehouse.at(spark, output)
-    if not warehouse.exists(CASE_LOCATION_CURRENT):
-        add_locations(warehouse, read_feed(spark, data_dir, "case_raw"))
-    add_locations(warehouse, read_feed(spark, data_dir, "case_updates"))
-    dimension = warehouse.table(CASE_LOCATION_CURRENT)
-    return dimension.withColumn("is_new", F.col(LOAD_NO) > 0).drop(LOAD_NO)
+    store_missing(warehouse, data_dir, [tables.CASE_LOCATION_CLEAN])
+    add_case_places(warehouse, read_feed(spark, data_dir, "case_updates"))
+    dimension, added = map(warehouse.table, (tables.CASE_LOCATION_CLEAN, CASE_LOCATION_ADDED))
+    marked = join_nulls_equal(dimension, added, dimension.columns, "left")
+    return marked.select(*dimension.columns, F.isnotnull(LOAD_NO).alias("is_new"))
 
 
 def place_attribute_history(

@@ -9,8 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.functions.dates import week_start
-from epiloom.incremental.batches import append_unseen, touched_by
+from epiloom.incremental.batches import WEEK, append_unseen, touched_by, with_week
 from epiloom.operators.joins import join_nulls_equal
 from epiloom.operators.ranking import greatest_per_key
 from epiloom.operators.reuse import materialize
@@ -40,8 +39,6 @@ MOBILITY_LINES_LEFT_OUT = "staging.mobility_lines_left_out"
 # Of several lines for one place and day, the greatest in these columns is the current one.
 DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
 
-WEEK = "week_start"
-
 _VALUES = (*CASE_COUNTS, *CASE_ATTRIBUTES)
 
 
@@ -52,7 +49,7 @@ def store_case_reports(warehouse: Warehouse, cases: DataFrame) -> None:
     warehouse.append(CASE_REPORTS_SET_ASIDE, in_few_files(unusable), load_no=0)
     reports = greatest_per_key(cases.where(is_placed_and_dated()), CASE_REPORT, _VALUES)
     published = reports.to(CASE_UPDATES).withColumn("was_published", F.lit(True))
-    warehouse.replace(CASE_REPORTS, _with_week(published), WEEK)
+    warehouse.replace(CASE_REPORTS, with_week(published), WEEK)
 
 
 def merge_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -68,11 +65,31 @@ def merge_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     unusable = updates.where(~is_placed_and_dated()).distinct()
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(CASE_REPORTS, _with_week(merged), WEEK),
+        lambda: warehouse.replace_partitions(CASE_REPORTS, with_week(merged), WEEK),
         lambda: append_unseen(warehouse, CASE_REPORTS_SET_ASIDE, unusable, ["update_id"]),
     )
 
 
+def with_merged_updates(warehouse: Warehouse, cases: DataFrame) -> DataFrame:
+    """The case feed with the updates merged so far, and then one row per report. Else unchanged."""
+    if not warehouse.exists(CASE_REPORTS):
+        return cases
+    updated = warehouse.table(CASE_REPORTS).where(F.isnotnull("update_id"))
+    published = cases.where(is_placed_and_dated()).select(*CASE_RAW.names)
+    versions = updated.unionByName(published, allowMissingColumns=True)
+    return _current_reports(versions).select(*CASE_RAW.names)
+
+
+def with_merged_deliveries(warehouse: Warehouse, mobility: DataFrame) -> DataFrame:
+    """Mobility rows in which the place-days merged so far have their delivered figures."""
+    if not warehouse.exists(MOBILITY_CURRENT):
+        return mobility
+    merged = warehouse.table(MOBILITY_CURRENT).where(F.isnotnull("delivered_at"))
+    delivered = merged.select(*MOBILITY_RAW.names)
+    untouched = join_nulls_equal(mobility, delivered, [*MOBILITY_PLACE, "date"], "left_anti")
+    return untouched.unionByName(delivered, allowMissingColumns=True)
+
+
 def _current_reports(versions: DataFrame) -> DataFrame:
     # A published row has no time of receipt, so any update outranks it.
     was_published = F.some("was_published").alias("was_published")
@@ -82,7 +99,7 @@ def _current_reports(versions: DataFrame) -> DataFrame:
 def store_mobility(warehouse: Warehouse, mobility: DataFrame) -> None:
     """Start the mobility table from the staged feed, every row as it is."""
     undelivered = {name: F.lit(None).cast(CSV_LINES[name].dataType) for name in DELIVERY_ORDER}
-    warehouse.replace(MOBILITY_CURRENT, _with_week(mobility.withColumns(undelivered)), WEEK)
+    warehouse.replace(MOBILITY_CURRENT, with_week(mobility.withColumns(undelivered)), WEEK)
 
 
 def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
@@ -113,7 +130,7 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
 
     *_, per_reason = run_together(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(MOBILITY_CURRENT, _with_week(merged), WEEK),
+        lambda: warehouse.replace_partitions(MOBILITY_CURRENT, with_week(merged), WEEK),
         lambda: append_unseen(warehouse, MOBILITY_LINES_LEFT_OUT, left_out, DELIVERY_ORDER),
         lambda: dict(left_out.groupBy("reason").count().collect()),
     )
@@ -121,12 +138,8 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     return per_reason
 
 
-def _with_week(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(WEEK, week_start("date"))
-
-
 def _weeks_touched(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return stored.where(touched_by(_with_week(batch), WEEK)).drop(WEEK)
+    return stored.where(touched_by(with_week(batch), WEEK)).drop(WEEK)
 
 
 def case_updates_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from epiloom.functions.aggregates import sums
 from epiloom.functions.dates import utc_date
 from epiloom.functions.places import harmonized_country
-from epiloom.incremental.batches import touched_by
+from epiloom.incremental.batches import WEEK, among, dates_in, on_dates, with_week
 from epiloom.operators.joins import join_nulls_equal
 from epiloom.operators.ranking import sorted_groups
-from epiloom.operators.reuse import materialize
+from epiloom.operators.reuse import materialize, working_tables
+from epiloom.session import run_together
 from epiloom.sources.feeds import is_placed_and_dated, read_feed
 from epiloom.sources.schemas import CASE_COUNTS, CASE_REPORT, UPDATE_ORDER
 from epiloom.sources.warehouse import Warehouse
@@ -33,9 +34,10 @@ _TALLIES = [f"{count}_{part}" for count in CASE_COUNTS for part in ("sum", "valu
 class RunningTotals:
     """A stored table of case totals per day and country that corrections keep current.
 
-    The feed as first `published`, if there is one, is summed once and never copied. An update that
-    outranks its report's standing figures is appended to a ledger, with the difference it makes.
-    A day's totals are its published sums plus its differences.
+    The feed as first `published`, if there is one, is read once: summed, and stored by week so that
+    a batch can look up just its own days. An update that outranks its report's standing figures is
+    appended to a ledger, with the difference it makes. A day's totals are its published sums plus
+    its differences.
     """
 
     warehouse: Warehouse
@@ -50,13 +52,22 @@ class RunningTotals:
     def published_sums(self) -> str:
         return f"{self.table}_published"
 
+    @property
+    def published_figures(self) -> str:
+        return f"{self.table}_figures"
+
     def start(self) -> None:
         """Store the totals of the published feed, unless the table exists already."""
         if self.published is None or self.warehouse.exists(self.table):
             return
-        days = self.published.where(is_placed_and_dated()).groupBy(*_COUNTRY_DAY)
-        summed = days.agg(*_tallies(), F.lit(0).cast("long").alias("updated_reports"))
-        stored = self.warehouse.replace(self.published_sums, summed)
+        figures = self.published.where(is_placed_and_dated()).select(*CASE_REPORT, *CASE_COUNTS)
+        no_updates = F.lit(0).cast("long").alias("updated_reports")
+        summed = figures.groupBy(*_COUNTRY_DAY).agg(*_tallies(), no_updates)
+        stored, _ = run_together(
+            self.warehouse.spark,
+            lambda: self.warehouse.replace(self.published_sums, summed),
+            lambda: self.warehouse.replace(self.published_figures, with_week(figures), WEEK),
+        )
         self.warehouse.replace(self.table, _totals(stored))
 
     def apply(self, updates: DataFrame) -> None:
@@ -67,10 +78,11 @@ class RunningTotals:
         version = F.struct(*UPDATE_ORDER, *CASE_COUNTS)
         reports = sorted_groups(updates.where(is_placed_and_dated()), CASE_REPORT)
         offered = materialize(reports.agg(F.max(version).alias("version")).drop("_hash"))
-        days = touched_by(offered)
+        dates = dates_in(offered)
+        days = among(dates)
 
         load_no = self.warehouse.next_load_no(self.ledger)
-        entries = _differences(self._with_standing_figures(offered, days, load_no))
+        entries = _differences(self._with_standing_figures(offered, dates, load_no))
         self.warehouse.append(self.ledger, entries, load_no)
 
         ledger = self.warehouse.table(self.ledger)
@@ -82,11 +94,13 @@ class RunningTotals:
             totals = totals.unionByName(self.warehouse.table(self.table).where(~days))
         self.warehouse.replace(self.table, totals)
 
-    def _with_standing_figures(self, offered: DataFrame, days: Column, load_no: int) -> DataFrame:
+    def _with_standing_figures(
+        self, offered: DataFrame, dates: list[str], load_no: int
+    ) -> DataFrame:
         """Each offered `version` beside its report's `earlier` one and its published tallies."""
 
         def concerned(rows: DataFrame, *columns: Column | str) -> DataFrame:
-            narrowed = rows.where(days).select(*CASE_REPORT, *columns)
+            narrowed = rows.where(among(dates)).select(*CASE_REPORT, *columns)
             return join_nulls_equal(narrowed, offered, CASE_REPORT, "left_semi")
 
         no_version = F.lit(None).cast(offered.schema["version"].dataType)
@@ -97,7 +111,8 @@ class RunningTotals:
             earlier = concerned(ledger, F.col("version").alias("earlier"))
             rows = rows.unionByName(earlier, allowMissingColumns=True)
         if self.published is not None:
-            published = concerned(self.published, *CASE_COUNTS)
+            figures = on_dates(self.warehouse.table(self.published_figures), dates)
+            published = concerned(figures, *CASE_COUNTS)
             rows = rows.unionByName(published, allowMissingColumns=True)
         versions = (F.max(column).alias(column) for column in ("version", "earlier"))
         return sorted_groups(rows, CASE_REPORT).agg(*versions, *_tallies())
@@ -177,7 +192,8 @@ def world_cases_incremental(
     totals = RunningTotals(warehouse, WORLD_TOTALS, read_feed(spark, data_dir, "case_raw"))
     totals.start()
     for batch in batches_by_receipt(read_feed(spark, data_dir, "case_updates"), batches):
-        totals.apply(batch)
+        with working_tables(spark):
+            totals.apply(batch)
     return warehouse.table(totals.table)
 
 

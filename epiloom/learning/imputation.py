@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epiloom.functions.aggregates import means
 from epiloom.learning.linear import fit_regression
 from epiloom.operators.joins import join_nulls_equal
-from epiloom.operators.reuse import materialize, materialize_measured, with_known_size
+from epiloom.operators.reuse import materialize, materialize_measured
 from epiloom.sources.feeds import dated_mobility, read_feed
 from epiloom.sources.schemas import MOBILITY_MEASURES, MOBILITY_PLACE
 
@@ -38,7 +38,7 @@ def impute_transit(mobility: DataFrame) -> DataFrame:
     visible = F.when(~_is_held_out(), F.col("actual"))
     model = fit_regression(days.where(visible.isNotNull()), _FEATURES, visible)
     scored = days.select(*MOBILITY_PLACE, "date", "actual", model.score().alias("general"))
-    corrections = with_known_size(_place_corrections(scored.where(visible.isNotNull())))
+    corrections = materialize(_place_corrections(scored.where(visible.isNotNull())))
     general = F.col("general")
     corrected = general + F.zeroifnull(F.col("offset") + F.col("slope") * general)
     estimate = F.greatest(corrected, F.lit(LOWEST_CHANGE)).alias("estimate")
@@ -68,7 +68,7 @@ def _place_days(mobility: DataFrame) -> DataFrame:
     countries = mobility.groupBy(*country_day).agg(
         *(F.coalesce(F.avg(other), F.lit(0.0)).alias(f"country_{other}") for other in _OTHERS)
     )
-    return join_nulls_equal(days, with_known_size(countries), country_day).withColumns(
+    return join_nulls_equal(days, materialize(countries), country_day).withColumns(
         {other: F.coalesce(other, f"country_{other}") for other in _OTHERS}
     )
 

@@ -49,22 +49,6 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, stored.agg(measure).first()[0]
 
 
-def with_known_size(rows: DataFrame) -> DataFrame:
-    """Materialize a join's smaller side unless the planner already expects it to be small.
-
-    The planner takes a summary of a large table to be large itself. It would shuffle the join's
-    other side before it found out that a broadcast was enough.
-    """
-    return rows if fits_a_broadcast(rows) else materialize(rows)
-
-
-def fits_a_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner takes the rows to be small enough to broadcast them in a join."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= threshold
-
-
 def _store(rows: DataFrame, folder: str | None) -> DataFrame:
     spark = rows.sparkSession
     path = f"{folder or _working_root(spark).create_temporary_folder()}/{uuid.uuid4().hex}"

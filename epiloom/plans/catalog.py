@@ -1,9 +1,16 @@
-"""The raw feeds in SQL: queried directly, registered where they lie, or copied into staging."""
+"""The raw feeds in SQL: queried directly, registered where they lie, staged or modeled by name."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epiloom.plans import tables
+from epiloom.plans.cleaning import CLEANINGS
+from epiloom.plans.models import build_case_model, build_county_model
 from epiloom.plans.views import describe_views
-from epiloom.sources.feeds import read_feed
+from epiloom.session import run_together
+from epiloom.sources.feeds import read_catalog_feed, read_feed
 from epiloom.sources.files import Folder
 from epiloom.sources.schemas import FEED_SCHEMAS, MAIN_FEEDS, conform
 from epiloom.sources.warehouse import Warehouse
@@ -15,6 +22,44 @@ WHERE country_region = 'US'
 GROUP BY province_state
 """
 
+# The tables made from the two case feeds, each with its key.
+CASE_MODEL_KEYS = {
+    tables.CASE_KEYED: "id",
+    tables.CASE_LOCATION_DETAIL: "id",
+    tables.CASE_LOCATION: "id",
+    tables.CASE_US_LOCATION: "id",
+    tables.CASE_FACT: "location_id",
+    tables.COUNTY_DIM: "county_fips_code",
+    tables.STATE_DIM: "state_fips_code",
+    tables.COUNTY_FACT: "county_fips_code",
+    tables.CASE_LOCATION_CLEAN: "id",
+    tables.CASE_US_LOCATION_CLEAN: "id",
+    tables.STATE_DIM_CLEAN: "state_fips_code",
+}
+
+
+def model_catalog_tables(warehouse: Warehouse, case_table: str, county_table: str) -> DataFrame:
+    """Model and clean both case feeds from catalog tables; count the rows and keys stored."""
+    spark = warehouse.spark
+    cases = read_catalog_feed(spark, case_table, "case_raw")
+    counties = read_catalog_feed(spark, county_table, "county_raw")
+    run_together(
+        spark,
+        partial(build_case_model, warehouse, cases),
+        partial(build_county_model, warehouse, counties),
+    )
+    run_together(spark, *(partial(cleaning.run, warehouse) for cleaning in CLEANINGS.values()))
+    counts = (
+        warehouse.table(name).select(
+            F.lit(name.partition(".")[2]).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(key)).alias("null_keys"),
+            F.count_distinct(key).alias("distinct_keys"),
+        )
+        for name, key in CASE_MODEL_KEYS.items()
+    )
+    return reduce(DataFrame.unionByName, counts)
+
 
 def link_feed(warehouse: Warehouse, data_dir: str, feed: str) -> DataFrame:
     """Check a feed's columns, register it as the view `feeds.<feed>` and read it by that name."""
@@ -48,3 +93,11 @@ def query_feeds(spark: SparkSession, data_dir: str, query: str = US_PLACES_QUERY
     """Run a SQL query that names feeds as `{case_raw}`; by default, a list of the US places."""
     named = (feed for feed in FEED_SCHEMAS if f"{{{feed}}}" in query)
     return spark.sql(query, **{feed: read_feed(spark, data_dir, feed) for feed in named})
+
+
+def catalog_feed_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Register both case feeds in the catalog, then model and clean them by their names there."""
+    warehouse, feeds = Warehouse.at(spark, output), ("case_raw", "county_raw")
+    for feed in feeds:
+        link_feed(warehouse, data_dir, feed)
+    return model_catalog_tables(warehouse, *(warehouse.sql_name(f"feeds.{feed}") for feed in feeds))

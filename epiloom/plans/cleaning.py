@@ -13,42 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epiloom.functions.places import (
-    CASE_FEED_US,
-    harmonized_country,
-    place_county,
-    place_state,
-    state_name,
-)
+from epiloom.functions.places import CASE_FEED_US
 from epiloom.operators.reuse import materialize
 from epiloom.plans import tables
+from epiloom.plans.lineage import from_warehouse, store_missing
 from epiloom.session import run_together
 from epiloom.sources.dumps import run_folder, write_dump
-from epiloom.sources.feeds import read_feed
 from epiloom.sources.schemas import BIGINT, STRING, conform, schema_of
 from epiloom.sources.warehouse import Warehouse
 
 TRIAL_ROWS = 20
 
 
-def harmonize_countries(locations: DataFrame) -> DataFrame:
-    """Spell the country "US" as "United States", as the mobility feed does."""
-    return locations.withColumn("country_region", harmonized_country())
-
-
-def split_us_places(locations: DataFrame) -> DataFrame:
-    """Split "Travis County, TX" into `city_county` and the state's name, null if it is unknown."""
-    place = F.col("province_state")
-    others = locations.drop("city_county", "province_state").columns
-    county, state = place_county(place), place_state(place)
-    return locations.select(*others, county.alias("city_county"), state.alias("province_state"))
-
-
-def expand_state_codes(states: DataFrame) -> DataFrame:
-    """Replace the postal code in `state` by the state's name, null if it is unknown."""
-    return states.withColumn("state", state_name(F.col("state")))
-
-
 @dataclass(frozen=True)
 class Cleaning:
     """One cleaning job: the table it reads, its rule, and the table and schema it writes.
@@ -98,7 +74,7 @@ class Cleaning:
 COUNTRY_NAMES = Cleaning(
     source=tables.CASE_LOCATION,
     columns=("id", "province_state", "country_region"),
-    rule=harmonize_countries,
+    rule=tables.harmonize_countries,
     target=tables.CASE_LOCATION_CLEAN,
     schema=schema_of(id=BIGINT, province_state=STRING, country_region=STRING),
     trial_filter=f"country_region = '{CASE_FEED_US}'",
@@ -106,14 +82,14 @@ COUNTRY_NAMES = Cleaning(
 US_PLACES = Cleaning(
     source=tables.CASE_US_LOCATION,
     columns=("id", "province_state"),
-    rule=split_us_places,
+    rule=tables.split_us_places,
     target=tables.CASE_US_LOCATION_CLEAN,
     schema=schema_of(id=BIGINT, city_county=STRING, province_state=STRING),
 )
 STATE_CODES = Cleaning(
     source=tables.STATE_DIM,
     columns=("state_fips_code", "state"),
-    rule=expand_state_codes,
+    rule=tables.expand_state_codes,
     target=tables.STATE_DIM_CLEAN,
     schema=schema_of(state_fips_code=BIGINT, state=STRING),
 )
@@ -121,22 +97,18 @@ CLEANINGS = {"country": COUNTRY_NAMES, "us_place": US_PLACES, "state": STATE_COD
 
 
 def clean_country_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the case feed's locations and spell their country as the mobility feed does."""
-    locations = tables.case_locations(read_feed(spark, data_dir, "case_raw"))
-    return _store_and_clean(Warehouse.at(spark, output), COUNTRY_NAMES, locations)
+    """Spell the country of the stored case locations as the mobility feed does."""
+    return _store_and_clean(Warehouse.at(spark, output), data_dir, COUNTRY_NAMES)
 
 
 def clean_us_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the case feed's US locations and split them into county and state name."""
-    locations = tables.case_locations(read_feed(spark, data_dir, "case_raw"))
-    us_locations = tables.case_us_locations(locations)
-    return _store_and_clean(Warehouse.at(spark, output), US_PLACES, us_locations)
+    """Split the stored US case locations into county and state name."""
+    return _store_and_clean(Warehouse.at(spark, output), data_dir, US_PLACES)
 
 
 def clean_state_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the county feed's states and replace their postal codes by names."""
-    states = tables.states(read_feed(spark, data_dir, "county_raw"))
-    return _store_and_clean(Warehouse.at(spark, output), STATE_CODES, states)
+    """Replace the postal codes of the stored states by names."""
+    return _store_and_clean(Warehouse.at(spark, output), data_dir, STATE_CODES)
 
 
 def clean_trial_run(
@@ -144,18 +116,14 @@ def clean_trial_run(
 ) -> DataFrame:
     """Try each cleaning job on a few rows and show every value before and after."""
     warehouse = Warehouse.at(spark, output)
-    locations = materialize(tables.case_locations(read_feed(spark, data_dir, "case_raw")))
-    inputs = {
-        "country": locations,
-        "us_place": tables.case_us_locations(locations),
-        "state": tables.states(read_feed(spark, data_dir, "county_raw")),
-    }
+    table = from_warehouse(warehouse, data_dir)
+    inputs = {job: table(cleaning.source) for job, cleaning in CLEANINGS.items()}
     trials = (partial(_compare_trial, warehouse, job, raw, rows) for job, raw in inputs.items())
     return reduce(DataFrame.unionByName, run_together(spark, *trials))
 
 
-def _store_and_clean(warehouse: Warehouse, cleaning: Cleaning, source: DataFrame) -> DataFrame:
-    warehouse.replace(cleaning.source, source)
+def _store_and_clean(warehouse: Warehouse, data_dir: str, cleaning: Cleaning) -> DataFrame:
+    store_missing(warehouse, data_dir, [cleaning.source])
     cleaning.run(warehouse)
     return warehouse.table(cleaning.target)
 

@@ -1,53 +1,11 @@
 """Modeled and cleaned tables computed straight from the feeds, for use without a warehouse."""
 
-from collections.abc import Callable
-from functools import cache, partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from epiloom.functions.fingerprint import fingerprint
-from epiloom.operators.reuse import with_known_size
 from epiloom.plans import tables
-from epiloom.plans.cleaning import expand_state_codes, harmonize_countries, split_us_places
+from epiloom.plans.lineage import from_feeds
 from epiloom.sources.feeds import read_feed, with_short_measures
 
-# Gives a table's rows by its name. `Warehouse.table` is one; `from_feeds` makes another.
-TableSource = Callable[[str], DataFrame]
-
-
-def from_feeds(spark: SparkSession, data_dir: str, key: tables.Key = fingerprint) -> TableSource:
-    """A source of unstored tables. Only the feeds behind the tables asked for need to exist."""
-    feed = cache(partial(read_feed, spark, data_dir))
-    lineage = {
-        tables.MOBILITY_KEYED: lambda: tables.with_mobility_key(feed("mobility_raw"), key),
-        tables.MOBILITY_LOCATION: lambda: tables.mobility_locations(feed("mobility_raw"), key),
-        tables.MOBILITY_FACT: lambda: tables.mobility_facts(table(tables.MOBILITY_KEYED)),
-        tables.CASE_KEYED: lambda: tables.with_case_key(feed("case_raw"), key),
-        tables.CASE_LOCATION_DETAIL: lambda: tables.case_location_details(feed("case_raw"), key),
-        tables.CASE_LOCATION: lambda: tables.case_locations(feed("case_raw"), key),
-        tables.CASE_US_LOCATION: lambda: tables.case_us_locations(table(tables.CASE_LOCATION)),
-        tables.CASE_FACT: lambda: tables.case_facts(table(tables.CASE_KEYED)),
-        tables.CASE_LOCATION_CLEAN: lambda: harmonize_countries(table(tables.CASE_LOCATION)),
-        tables.CASE_US_LOCATION_CLEAN: lambda: split_us_places(table(tables.CASE_US_LOCATION)),
-        tables.COUNTY_DIM: lambda: tables.counties(feed("county_raw")),
-        tables.STATE_DIM: lambda: tables.states(feed("county_raw")),
-        tables.COUNTY_FACT: lambda: tables.county_facts(feed("county_raw")),
-        tables.STATE_DIM_CLEAN: lambda: expand_state_codes(table(tables.STATE_DIM)),
-    }
-
-    def table(name: str) -> DataFrame:
-        if name not in lineage:
-            raise ValueError(f"the modeled tables are {', '.join(lineage)}")
-        return lineage[name]()
-
-    return table
-
-
-def for_reporting(spark: SparkSession, data_dir: str) -> TableSource:
-    """Unstored tables for a report, which shows no key and so needs none hashed."""
-    table = from_feeds(spark, data_dir, tables.text_key)
-    return cache(lambda name: table(name) if name in tables.FACTS else with_known_size(table(name)))
-
 
 def mobility_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a stable 64-bit location key in front of every mobility row."""

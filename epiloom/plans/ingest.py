@@ -1,15 +1,17 @@
-"""Loading delivered CSV files into a typed staging table, each file once."""
+"""Loading delivered CSV files into a typed staging table, each publication of a file once."""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epiloom.plans.inspection import BuildReport, preview, report_build
+from epiloom.operators.reuse import materialize, working_tables
+from epiloom.plans.build_reports import BuildReport, preview, report_build
 from epiloom.session import run_together
 from epiloom.sources.deliveries import (
+    ACCEPTED,
     LineReader,
     detect_columns,
     detect_schema,
@@ -19,22 +21,29 @@ from epiloom.sources.deliveries import (
     parse_lines,
     read_deliveries,
 )
-from epiloom.sources.schemas import MOBILITY_RAW
-from epiloom.sources.warehouse import LOAD_NO, Warehouse, in_few_files
+from epiloom.sources.schemas import MOBILITY_RAW, STRING, schema_of
+from epiloom.sources.warehouse import LOAD_NO, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The column that names the file a staged record came from.
-SOURCE_FILE = "source_file"
+# The columns that name the file that a staged record came from, and the load that brought it.
+SOURCE_FILE, SOURCE_LOAD = "source_file", "source_load"
+
+# A detected type may fail to fit this share of a column's values. Their lines are quarantined.
+TYPE_TOLERANCE = 0.05
 
 
 @dataclass(frozen=True)
 class Staging:
-    """A staging table, with a quarantine for rejected lines and a log of the files loaded."""
+    """A staging table, with a quarantine for rejected lines and a log of the files loaded.
+
+    With `by_header`, fields go to the columns that their file's header names, and not by position.
+    """
 
     table: str
     schema: StructType
     date_column: str | None = None
+    by_header: bool = False
 
     @property
     def quarantine(self) -> str:
@@ -49,77 +58,119 @@ MOBILITY_STAGING = Staging("staging.mobility_deliveries", MOBILITY_RAW, date_col
 
 
 def stage_lines(warehouse: Warehouse, staging: Staging, lines: DataFrame, load_no: int) -> None:
-    """Append CSV lines as one load: records to the table, the rest to its quarantine.
+    """Parse CSV lines once and append them as one load: records to the table, the rest aside.
 
     The log is written last. A load that stopped before that keeps its number, and repeating it
     replaces whatever it had written.
     """
-    parsed = parse_lines(lines, staging.schema)
-    source_file, reason = F.col("file_name").alias(SOURCE_FILE), F.col("status").alias("reason")
-    records = parsed.where(is_accepted()).select("record.*", source_file)
-    rejected = parsed.where(is_rejected()).select("file_name", "line_no", reason, "line_text")
-    staged, quarantined = run_together(
-        warehouse.spark,
-        lambda: warehouse.append(staging.table, records, load_no),
-        lambda: warehouse.append(staging.quarantine, in_few_files(rejected), load_no),
-    )
-    warehouse.append(staging.load_log, _log_entries(staging, staged, quarantined, lines), load_no)
-
-
-def _log_entries(
-    staging: Staging, staged: DataFrame, quarantined: DataFrame, lines: DataFrame
-) -> DataFrame:
-    """Per file of a load, what the two tables really hold of it; both may hold nothing."""
-    date = F.col(staging.date_column) if staging.date_column else F.lit(None).cast("date")
-    accepted = staged.select(
-        F.col(SOURCE_FILE).alias("file_name"), F.lit(True).alias("accepted"), date.alias("date")
-    )
-    rejected = quarantined.select("file_name", F.lit(False).alias("accepted"))
-    return (
-        accepted.unionByName(rejected, allowMissingColumns=True)
-        .unionByName(lines.select("file_name"), allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.count_if("accepted").alias("accepted_lines"),
-            F.count_if(~F.col("accepted")).alias("rejected_lines"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
+    load = F.lit(load_no).cast("long").alias(SOURCE_LOAD)
+    date = F.col("record")[staging.date_column] if staging.date_column else F.lit(None).cast("date")
+    size = F.col("file_bytes") if "file_bytes" in lines.columns else F.lit(None).cast("long")
+    what_counts = {
+        "record": F.when(is_accepted(), F.col("record")),
+        "line_text": F.when(F.col("status") != ACCEPTED, F.col("line_text")),
+    }
+    with working_tables(warehouse.spark):
+        parsed = parse_lines(lines, staging.schema, staging.by_header)
+        parsed = materialize(parsed.withColumns(what_counts))
+        records = parsed.where(is_accepted()).select(
+            "record.*", F.col("file_name").alias(SOURCE_FILE), load
         )
-    )
+        rejected = parsed.where(is_rejected()).select(
+            "file_name", "line_no", F.col("status").alias("reason"), "line_text", load
+        )
+        entries = parsed.groupBy("file_name", load).agg(
+            F.max("delivered_at").alias("delivered_at"),
+            F.max(size).alias("file_bytes"),
+            F.count_if(is_accepted()).alias("accepted_lines"),
+            F.count_if(is_rejected()).alias("rejected_lines"),
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
+        )
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.append(staging.table, records, load_no),
+            lambda: warehouse.append(staging.quarantine, rejected, load_no),
+        )
+        warehouse.append(staging.load_log, entries, load_no)
 
 
-def load_new_files(warehouse: Warehouse, staging: Staging, read_lines: LineReader) -> BuildReport:
-    """Stage the files that the load log does not name yet, and report on the staging table."""
+def stage_new_files(warehouse: Warehouse, staging: Staging, read_lines: LineReader) -> None:
+    """Stage, as the next load, the files that are new or were published again."""
     load_no = warehouse.next_load_no(staging.load_log)
     loaded = warehouse.loads_before(staging.load_log, load_no) if load_no else None
-    stage_lines(warehouse, staging, read_lines(loaded), load_no)
+    with working_tables(warehouse.spark):
+        stage_lines(warehouse, staging, read_lines(loaded), load_no)
+
+
+def load_new_files(warehouse: Warehouse, staging: Staging, read_lines: LineReader) -> BuildReport:
+    """Stage new publications, and report on the staging table and its quarantine."""
+    stage_new_files(warehouse, staging, read_lines)
     stored = {name: warehouse.table(name) for name in (staging.table, staging.quarantine)}
-    report = report_build(stored, {name: preview(rows) for name, rows in stored.items()})
+    shown = stored | {staging.quarantine: rejected_lines(warehouse, staging)}
+    report = report_build(stored, {name: preview(rows) for name, rows in shown.items()})
     if rejected := report.row_counts[staging.quarantine]:
         log.warning("%d rejected lines are listed by file in %s", rejected, staging.quarantine)
     return report
 
 
-def load_csv(warehouse: Warehouse, table: str, read_lines: LineReader) -> DataFrame:
+def load_csv(
+    warehouse: Warehouse, table: str, read_lines: LineReader, tolerance: float = TYPE_TOLERANCE
+) -> DataFrame:
     """Load CSV files of any layout into a table and return its rows.
 
     The first load takes the column names from the header and the types from the values. Later
-    loads keep that schema, so lines that do not fit it are quarantined.
+    loads keep that schema. A file may have the columns in any order; one with other columns is
+    quarantined whole. Until a first line arrives no table is made, and the result is empty.
     """
     if warehouse.exists(table):
-        staging = Staging(table, warehouse.table(table).drop(SOURCE_FILE, LOAD_NO).schema)
+        schema = warehouse.table(table).drop(SOURCE_FILE, SOURCE_LOAD, LOAD_NO).schema
+        staging = Staging(table, schema, by_header=True)
         load_new_files(warehouse, staging, read_lines)
+    elif (lines := read_lines(None)).isEmpty():
+        return warehouse.spark.createDataFrame([], schema_of(**{SOURCE_FILE: STRING}))
     else:
-        lines = read_lines(None)
-        staging = Staging(table, detect_schema(lines))
+        staging = Staging(table, detect_schema(lines, tolerance), by_header=True)
         log.info("%s: detected %s", table, staging.schema.simpleString())
         load_new_files(warehouse, staging, lambda _: lines)
     return staged_rows(warehouse, staging)
 
 
+def publications(warehouse: Warehouse, staging: Staging) -> DataFrame:
+    """Each load of a file, with its `version` counted from 1 and whether it `is_current`."""
+    in_order = Window.partitionBy("file_name").orderBy(SOURCE_LOAD)
+    entries = warehouse.loads_before(staging.load_log, warehouse.next_load_no(staging.load_log))
+    return entries.select(
+        "file_name",
+        SOURCE_LOAD,
+        F.row_number().over(in_order).alias("version"),
+        F.lead(SOURCE_LOAD).over(in_order).isNull().alias("is_current"),
+    )
+
+
 def staged_rows(warehouse: Warehouse, staging: Staging) -> DataFrame:
-    """The staged records without the columns that say where they came from."""
-    return warehouse.table(staging.table).drop(SOURCE_FILE, LOAD_NO)
+    """The staged records of all versions, without the columns that say where they came from."""
+    return warehouse.table(staging.table).drop(SOURCE_FILE, SOURCE_LOAD, LOAD_NO)
+
+
+def versioned_rows(warehouse: Warehouse, staging: Staging) -> DataFrame:
+    """The staged records, after their `source_file`, its `version` and whether it `is_current`."""
+    versions = publications(warehouse, staging).withColumnRenamed("file_name", SOURCE_FILE)
+    rows = versions.join(warehouse.table(staging.table), [SOURCE_FILE, SOURCE_LOAD])
+    return rows.drop(SOURCE_LOAD, LOAD_NO)
+
+
+def current_rows(warehouse: Warehouse, staging: Staging) -> DataFrame:
+    """The staged records of each file's latest version."""
+    current = versioned_rows(warehouse, staging).where("is_current")
+    return current.drop(SOURCE_FILE, "version", "is_current")
+
+
+def rejected_lines(warehouse: Warehouse, staging: Staging) -> DataFrame:
+    """The quarantined lines with the reason, their file's name and its `version`."""
+    lines = warehouse.table(staging.quarantine)
+    versioned = lines.join(publications(warehouse, staging), ["file_name", SOURCE_LOAD])
+    return versioned.select("file_name", "line_no", "reason", "line_text", "version")
 
 
 def mobility_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -129,10 +180,12 @@ def mobility_csv_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return staged_rows(warehouse, MOBILITY_STAGING)
 
 
-def detected_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the deliveries under detected rather than declared types, so odd values stay as text."""
-    read_lines = open_deliveries(spark, data_dir)
-    return load_csv(Warehouse.at(spark, output), "staging.mobility_as_delivered", read_lines)
+def detected_csv_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, tolerance: float = TYPE_TOLERANCE
+) -> DataFrame:
+    """Load the deliveries under the names and types found in them, quarantining stray values."""
+    warehouse, read_lines = Warehouse.at(spark, output), open_deliveries(spark, data_dir)
+    return load_csv(warehouse, "staging.mobility_as_delivered", read_lines, tolerance)
 
 
 def mobility_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

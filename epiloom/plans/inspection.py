@@ -1,110 +1,51 @@
-"""What a build tells its operator: row counts, rows without a key and short previews."""
+"""Jobs that look at a model or a feed: its row counts, missing keys and first and last rows."""
 
-import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiloom.operators.joins import join_nulls_equal
-from epiloom.operators.ranking import top_per_group
 from epiloom.plans import tables
-from epiloom.session import run_together
+from epiloom.plans.build_reports import (
+    PREVIEW_ROWS,
+    SORTED_PREVIEW_ROWS,
+    date_extremes,
+    first_places,
+    preview,
+    table_counts,
+)
+from epiloom.plans.lineage import from_warehouse, store_missing
 from epiloom.sources.feeds import read_feed
 from epiloom.sources.schemas import MAIN_FEEDS
-
-log = logging.getLogger(__name__)
-
-PREVIEW_ROWS = 12
-SORTED_PREVIEW_ROWS = 5
-
-
-@dataclass(frozen=True)
-class BuildReport:
-    """Per table its rows and its rows without a location key, and a few rows per preview."""
-
-    row_counts: dict[str, int]
-    null_id_counts: dict[str, int]
-    previews: dict[str, list[Row]]
-
-    def __str__(self) -> str:
-        lines = [f"{table}: {count} rows" for table, count in self.row_counts.items()]
-        lines += [f"{table}: {count} without an id" for table, count in self.null_id_counts.items()]
-        for title, rows in self.previews.items():
-            lines += [f"{title}:{'' if rows else ' none'}", *(f"  {row.asDict()}" for row in rows)]
-        return "\n".join(lines)
-
-
-def report_build(built: Mapping[str, DataFrame], previews: Mapping[str, DataFrame]) -> BuildReport:
-    """Count the tables, fetch the previews, which must be limited to a few rows, and log both."""
-    counting = table_counts(built)
-    counts, *rows = run_together(
-        counting.sparkSession, counting.collect, *(shown.collect for shown in previews.values())
-    )
-    report = BuildReport(
-        {table: count for table, count, _ in counts},
-        {table: keyless for table, _, keyless in counts if keyless is not None},
-        dict(zip(previews, rows)),
-    )
-    log.info("%s", report)
-    return report
-
-
-def table_counts(built: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table, even an empty one: its rows and, if it has a location key, its nulls."""
-    counts = []
-    for name, rows in built.items():
-        keys = [F.col(key) for key in ("id", "location_id") if key in rows.columns]
-        keyless = F.count_if(keys[0].isNull()) if keys else F.lit(None).cast("long")
-        totals = rows.agg(F.count("*").alias("row_count"), keyless.alias("null_id_count"))
-        counts.append(totals.select(F.lit(name).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, counts)
-
-
-def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """Any few rows."""
-    return rows.limit(count)
-
-
-def first_places(keyed: DataFrame, *names: str, count: int = SORTED_PREVIEW_ROWS) -> DataFrame:
-    """The keys of the first rows by place names. Missing names come first, so theirs get seen."""
-    return keyed.select("id", *names).orderBy(*names).limit(count)
-
-
-def date_extremes(facts: DataFrame, count: int = SORTED_PREVIEW_ROWS) -> DataFrame:
-    """The earliest and the latest facts, numbered per `side`; the other columns break ties."""
-    others = [column for column in facts.columns if column != "date"]
-    earliest, latest = (
-        facts.orderBy(by_date, *others).limit(count).withColumn("side", F.lit(side))
-        for side, by_date in (("earliest", F.asc("date")), ("latest", F.desc("date")))
-    )
-    order = [F.when(F.col("side") == "earliest", F.col("date")), F.desc("date"), *others]
-    numbered = top_per_group(earliest.unionByName(latest), ["side"], order, count, "row_no")
-    return numbered.select("side", "row_no", *facts.columns)
-
-
-def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows, and the rows without a key, that each table with hashed keys must hold."""
-    cases = read_feed(spark, data_dir, "case_raw")
-    mobility = read_feed(spark, data_dir, "mobility_raw")
-    # A key is null exactly when its text is, so counting needs no hashing.
-    keyed_cases = tables.with_case_key(cases, tables.text_key)
-    keyed_mobility = tables.with_mobility_key(mobility, tables.text_key)
-    locations = tables.case_locations(cases, tables.text_key)
-    return table_counts(
-        {
-            "mobility_keyed": keyed_mobility,
-            "mobility_location": tables.mobility_locations(mobility, tables.text_key),
-            "mobility_fact": tables.mobility_facts(keyed_mobility),
-            "case_keyed": keyed_cases,
-            "case_location_detail": tables.case_location_details(cases, tables.text_key),
-            "case_location": locations,
-            "case_us_location": tables.case_us_locations(locations),
-            "case_fact": tables.case_facts(keyed_cases),
-        }
-    )
+from epiloom.sources.warehouse import Warehouse
+
+TABLES_WITH_HASHED_KEYS = (
+    tables.MOBILITY_KEYED,
+    tables.MOBILITY_LOCATION,
+    tables.MOBILITY_FACT,
+    tables.CASE_KEYED,
+    tables.CASE_LOCATION_DETAIL,
+    tables.CASE_LOCATION,
+    tables.CASE_US_LOCATION,
+    tables.CASE_FACT,
+)
+
+
+def model_row_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Count the rows, and the rows without a key, in each stored table with hashed keys.
+
+    A table that is not stored is counted as it would be built.
+    """
+    table = from_warehouse(Warehouse.at(spark, output), data_dir)
+    return table_counts({name.partition(".")[2]: table(name) for name in TABLES_WITH_HASHED_KEYS})
+
+
+def case_key_preview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show the first five stored keyed case rows by place names, to check the location keys."""
+    warehouse = Warehouse.at(spark, output)
+    store_missing(warehouse, data_dir, [tables.CASE_KEYED])
+    first = first_places(warehouse.table(tables.CASE_KEYED), *tables.CASE_NAMES)
+    row_no = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*tables.CASE_NAMES))
+    return first.select(row_no.alias("row_no"), "*")
 
 
 def case_fact_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epiloom.plans import tables
 from epiloom.plans.cleaning import CLEANINGS
-from epiloom.plans.extracts import from_feeds
+from epiloom.plans.lineage import derive, from_warehouse, store_missing
 from epiloom.sources.dumps import read_dump, run_folder, write_dump
 from epiloom.sources.warehouse import Warehouse
 
@@ -13,16 +13,18 @@ from epiloom.sources.warehouse import Warehouse
 def rebuild_table(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str = tables.COUNTY_DIM
 ) -> DataFrame:
-    """Replace one modeled table from its feed, leaving the others alone, and read it back."""
-    return Warehouse.at(spark, output).replace(table, from_feeds(spark, data_dir)(table))
+    """Replace one modeled table from its parent, leaving the others alone, and read it back."""
+    warehouse = Warehouse.at(spark, output)
+    return warehouse.replace(table, derive(table, from_warehouse(warehouse, data_dir)))
 
 
 def dump_table(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str = tables.COUNTY_FACT
 ) -> DataFrame:
     """Dump one modeled table as text, a record per line, and read the dump back."""
-    rows = from_feeds(spark, data_dir)(table)
-    dump = run_folder(spark, Warehouse.at(spark, output).root, table)
+    warehouse = Warehouse.at(spark, output)
+    rows = from_warehouse(warehouse, data_dir)(table)
+    dump = run_folder(spark, warehouse.root, table)
     write_dump(rows, dump)
     return read_dump(spark, dump, rows.schema)
 
@@ -47,6 +49,6 @@ def cleaning_audit(
 
 def _clean(warehouse: Warehouse, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     cleaning = CLEANINGS[job]
-    warehouse.replace(cleaning.source, from_feeds(warehouse.spark, data_dir)(cleaning.source))
+    store_missing(warehouse, data_dir, [cleaning.source])
     dump = cleaning.run(warehouse)
     return warehouse.table(cleaning.target), read_dump(warehouse.spark, dump, cleaning.schema)

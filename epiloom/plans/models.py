@@ -5,25 +5,36 @@ from functools import reduce
 from itertools import compress, product
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.codes import integer_code
 from epiloom.functions.fingerprint import fingerprint
+from epiloom.operators.reuse import materialize, working_tables
 from epiloom.plans import tables
-from epiloom.plans.inspection import (
+from epiloom.plans.build_reports import (
     BuildReport,
     date_extremes,
     first_places,
     preview,
     report_build,
 )
+from epiloom.plans.ingest import MOBILITY_STAGING, current_rows, load_new_files
+from epiloom.plans.lineage import current_feed
+from epiloom.quality.validation import CASE_VALID, validate_cases
+from epiloom.sources.deliveries import open_deliveries
 from epiloom.sources.feeds import read_feed
 from epiloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-UNREADABLE = "unreadable codes"
+UNREADABLE_CODES = "quality.unreadable_codes"
+
+# Keys are filled into copies, so that a stop never leaves the model's own tables without them.
+CASE_BACKFILL = "staging.case_key_backfill"
+MOBILITY_BACKFILL = "staging.mobility_key_backfill"
+
+_CODES = ["county_fips_code", "state_fips_code"]
 
 
 class UnreadableCodes(ValueError):
@@ -35,7 +46,7 @@ def build_mobility_model(warehouse: Warehouse, feed: DataFrame) -> BuildReport:
     keyed = warehouse.replace(tables.MOBILITY_KEYED, tables.with_mobility_key(feed))
     built = warehouse.replace_all(
         {
-            tables.MOBILITY_LOCATION: tables.mobility_locations(keyed),
+            tables.MOBILITY_LOCATION: tables.keyed_places(keyed, tables.MOBILITY_NAMES),
             tables.MOBILITY_FACT: tables.mobility_facts(keyed),
         }
     )
@@ -49,54 +60,56 @@ def build_mobility_model(warehouse: Warehouse, feed: DataFrame) -> BuildReport:
 
 def build_case_model(warehouse: Warehouse, feed: DataFrame) -> BuildReport:
     """Store the keyed copy of the case feed, its three location tables and its facts."""
-    built = warehouse.replace_all(
-        {
-            tables.CASE_KEYED: tables.with_case_key(feed),
-            tables.CASE_LOCATION_DETAIL: tables.case_location_details(feed),
-        }
-    )
-    locations = tables.case_locations(built[tables.CASE_LOCATION_DETAIL])
-    built |= warehouse.replace_all(
+    keyed = warehouse.replace(tables.CASE_KEYED, tables.with_case_key(feed))
+    locations = tables.keyed_places(keyed, tables.CASE_NAMES)
+    built = {tables.CASE_KEYED: keyed} | warehouse.replace_all(
         {
+            tables.CASE_LOCATION_DETAIL: tables.keyed_places(keyed, tables.CASE_DETAILS),
             tables.CASE_LOCATION: locations,
             tables.CASE_US_LOCATION: tables.case_us_locations(locations),
-            tables.CASE_FACT: tables.case_facts(built[tables.CASE_KEYED]),
+            tables.CASE_FACT: tables.case_facts(keyed),
         }
     )
-    return report_build(built, {name: preview(rows) for name, rows in built.items()})
+    previews = {name: preview(rows) for name, rows in built.items()}
+    return report_build(built, {"first places": first_places(keyed, *tables.CASE_NAMES)} | previews)
 
 
 def build_county_model(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> BuildReport:
     """Store the county feed's two dimensions and its facts.
 
-    A code that is not an integer is reported and stored as null. With `strict` it stops the build
-    before anything is written.
+    Codes that are not integers are stored as null and all listed in `UNREADABLE_CODES`. With
+    `strict` they stop the build before anything is written to the warehouse.
     """
-    misread = code_readings(feed).where(F.col("read_as").isNull()).drop("read_as")
-    unreadable = preview(misread.orderBy(F.desc("feed_rows"), "column_name", "code"))
-    if strict and (examples := unreadable.collect()):
-        raise UnreadableCodes(f"codes that are not integers, most frequent first: {examples}")
-    built = warehouse.replace_all(
-        {
-            tables.COUNTY_DIM: tables.counties(feed),
-            tables.STATE_DIM: tables.states(feed),
-            tables.COUNTY_FACT: tables.county_facts(feed),
-        }
-    )
-    previews = {name: preview(rows) for name, rows in built.items()}
-    report = report_build(built, previews if strict else {UNREADABLE: unreadable, **previews})
-    if examples := report.previews.get(UNREADABLE):
-        log.warning("codes that are not integers were stored as null: %s", examples)
+    with working_tables(warehouse.spark):
+        places = materialize(feed.groupBy(*_CODES, "county_name", "state").count())
+        readings = code_readings(places, F.col("count"))
+        unreadable = readings.where(F.isnull("read_as")).drop("read_as")
+        most_frequent = preview(unreadable.orderBy(F.desc("feed_rows"), "column_name", "code"))
+        if strict and (count := unreadable.count()):
+            examples = most_frequent.collect()
+            raise UnreadableCodes(f"{count} codes are not integers, such as {examples}")
+        built = warehouse.replace_all(
+            {
+                tables.COUNTY_DIM: tables.counties(places),
+                tables.STATE_DIM: tables.states(places),
+                tables.COUNTY_FACT: tables.county_facts(feed),
+                UNREADABLE_CODES: unreadable,
+            }
+        )
+    report = report_build(built, {name: preview(rows) for name, rows in built.items()})
+    if count := report.row_counts[UNREADABLE_CODES]:
+        log.warning("%d codes were stored as null; %s lists them all", count, UNREADABLE_CODES)
     return report
 
 
-def code_readings(feed: DataFrame) -> DataFrame:
+def code_readings(feed: DataFrame, rows_each: Column | int = 1) -> DataFrame:
     """Each `code` as the county feed writes it, the integer it is `read_as`, and its rows."""
-    codes = feed.unpivot([], ["county_fips_code", "state_fips_code"], "column_name", "code")
+    weighted = feed.withColumn("feed_rows", F.lit(rows_each))
     return (
-        codes.where(F.col("code").isNotNull())
+        weighted.unpivot("feed_rows", _CODES, "column_name", "code")
+        .where(F.col("code").isNotNull())
         .groupBy("column_name", "code")
-        .agg(F.count("*").alias("feed_rows"))
+        .agg(F.sum("feed_rows").alias("feed_rows"))
         .withColumn("read_as", integer_code("code"))
     )
 
@@ -121,16 +134,35 @@ def backfill_keys(warehouse: Warehouse, table: str, *regions: str) -> DataFrame:
 def mobility_model_build(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Model the staged mobility feed and return its stored fact table."""
+    """Model the mobility feed with all deliveries loaded so far; return the stored fact table."""
+    warehouse = Warehouse.at(spark, output)
+    build_mobility_model(warehouse, current_feed(warehouse, data_dir, "mobility_raw"))
+    return warehouse.table(tables.MOBILITY_FACT)
+
+
+def mobility_load_and_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load delivered CSV files and model them alone, for a site that has no other mobility feed."""
     warehouse = Warehouse.at(spark, output)
-    build_mobility_model(warehouse, read_feed(spark, data_dir, "mobility_raw"))
+    load_new_files(warehouse, MOBILITY_STAGING, open_deliveries(spark, data_dir))
+    build_mobility_model(warehouse, current_rows(warehouse, MOBILITY_STAGING))
     return warehouse.table(tables.MOBILITY_FACT)
 
 
-def case_model_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Model the worldwide case feed and return its stored fact table."""
+def case_model_build(
+    spark: SparkSession, data_dir: str, output: str | None = None, valid_only: bool = False
+) -> DataFrame:
+    """Model the case feed with all updates merged so far, and return its stored fact table.
+
+    With `valid_only`, the rows that fail validation are quarantined and not modeled.
+    """
     warehouse = Warehouse.at(spark, output)
-    build_case_model(warehouse, read_feed(spark, data_dir, "case_raw"))
+    feed = current_feed(warehouse, data_dir, "case_raw")
+    if valid_only:
+        validate_cases(warehouse, feed)
+        feed = warehouse.table(CASE_VALID)
+    build_case_model(warehouse, feed)
     return warehouse.table(tables.CASE_FACT)
 
 
@@ -147,8 +179,8 @@ def case_key_backfill(spark: SparkSession, data_dir: str, output: str | None = N
     """Store the case feed with an empty key column, then fill the keys in by updating it."""
     warehouse = Warehouse.at(spark, output)
     feed = read_feed(spark, data_dir, "case_raw")
-    warehouse.replace(tables.CASE_KEYED, tables.with_empty_key(feed))
-    return backfill_keys(warehouse, tables.CASE_KEYED, "province_state")
+    warehouse.replace(CASE_BACKFILL, tables.with_empty_key(feed))
+    return backfill_keys(warehouse, CASE_BACKFILL, "province_state")
 
 
 def mobility_key_backfill(
@@ -157,5 +189,5 @@ def mobility_key_backfill(
     """Store the mobility feed with an empty key column, then fill the keys in by updating it."""
     warehouse = Warehouse.at(spark, output)
     feed = read_feed(spark, data_dir, "mobility_raw")
-    warehouse.replace(tables.MOBILITY_KEYED, tables.with_empty_key(feed))
-    return backfill_keys(warehouse, tables.MOBILITY_KEYED, "sub_region_1", "sub_region_2")
+    warehouse.replace(MOBILITY_BACKFILL, tables.with_empty_key(feed))
+    return backfill_keys(warehouse, MOBILITY_BACKFILL, "sub_region_1", "sub_region_2")

@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.plans import cleaning, models, views
-from epiloom.plans.ingest import MOBILITY_STAGING, load_new_files, staged_rows
+from epiloom.plans.ingest import MOBILITY_STAGING, load_new_files
+from epiloom.plans.lineage import current_feed
 from epiloom.session import run_together
 from epiloom.sources.deliveries import open_deliveries
-from epiloom.sources.feeds import read_feed
+from epiloom.sources.feeds import has_feed, read_feed
 from epiloom.sources.files import Folder
 from epiloom.sources.warehouse import Warehouse
 
@@ -54,12 +55,14 @@ def refresh(warehouse: Warehouse, data_dir: str, resume: bool = True) -> dict[st
 
     All feeds are checked before anything is written, and are then built side by side. After a stop
     the next call skips the steps that were completed, unless `resume` is off. A delivered file is
-    loaded once either way.
+    loaded once either way, and what was merged into the warehouse earlier stays in the model. A
+    site that gets mobility only as deliveries needs no `mobility_raw`.
     """
     spark = warehouse.spark
-    cases = read_feed(spark, data_dir, "case_raw")
+    cases = current_feed(warehouse, data_dir, "case_raw")
     counties = read_feed(spark, data_dir, "county_raw")
-    mobility = read_feed(spark, data_dir, "mobility_raw")
+    if has_feed(spark, data_dir, "mobility_raw"):
+        read_feed(spark, data_dir, "mobility_raw")
     deliveries = open_deliveries(spark, data_dir)
 
     journal = RunJournal(warehouse, data_dir, resume)
@@ -70,8 +73,7 @@ def refresh(warehouse: Warehouse, data_dir: str, resume: bool = True) -> dict[st
 
     def build_mobility() -> None:
         journal.once("load", partial(load_new_files, warehouse, MOBILITY_STAGING, deliveries))
-        delivered = staged_rows(warehouse, MOBILITY_STAGING)
-        staged = mobility.unionByName(delivered, allowMissingColumns=True)
+        staged = current_feed(warehouse, data_dir, "mobility_raw")
         journal.once("model_mobility", partial(models.build_mobility_model, warehouse, staged))
 
     def build_cases() -> None:

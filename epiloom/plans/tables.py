@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.codes import integer_code
 from epiloom.functions.fingerprint import fingerprint
-from epiloom.functions.places import CASE_FEED_US, case_place_text, mobility_place_text
+from epiloom.functions.places import (
+    CASE_FEED_US,
+    case_place_text,
+    harmonized_country,
+    mobility_place_text,
+    place_county,
+    place_state,
+    state_name,
+)
 from epiloom.sources.feeds import with_short_measures
 from epiloom.sources.schemas import CASE_COUNTS, MOBILITY_MEASURES
 
@@ -33,7 +41,10 @@ STATE_DIM = "counties.state_dim"
 COUNTY_FACT = "counties.county_fact"
 STATE_DIM_CLEAN = "counties.state_dim_clean"
 
-FACTS = (MOBILITY_FACT, CASE_FACT, COUNTY_FACT)
+# The columns that make a place of each feed's location dimension.
+MOBILITY_NAMES = ("country_region_code", "sub_region_1", "sub_region_2", "country_region")
+CASE_NAMES = ("province_state", "country_region")
+CASE_DETAILS = (*CASE_NAMES, "latitude", "longitude", "fips", "admin2", "combined_key")
 
 # Turns a place's text into its location key.
 Key = Callable[[Column], Column]
@@ -54,10 +65,9 @@ def with_mobility_key(rows: DataFrame, key: Key = fingerprint) -> DataFrame:
     return rows.select(key(mobility_place_text()).alias("id"), "*")
 
 
-def mobility_locations(feed: DataFrame, key: Key = fingerprint) -> DataFrame:
-    """The distinct places of the mobility feed, once for each country code they come with."""
-    places = feed.select("country_region_code", "sub_region_1", "sub_region_2", "country_region")
-    return with_mobility_key(places.distinct(), key)
+def mobility_locations(rows: DataFrame, key: Key = fingerprint) -> DataFrame:
+    """The distinct places of mobility rows, once for each country code they come with."""
+    return with_mobility_key(rows.select(*MOBILITY_NAMES).distinct(), key)
 
 
 def mobility_facts(keyed: DataFrame) -> DataFrame:
@@ -73,14 +83,17 @@ def with_case_key(rows: DataFrame, key: Key = fingerprint) -> DataFrame:
 
 def case_location_details(feed: DataFrame, key: Key = fingerprint) -> DataFrame:
     """Every distinct description of a place. Keys repeat here, so facts must not join to it."""
-    attributes = ("latitude", "longitude", "fips", "admin2", "combined_key")
-    details = feed.select("province_state", "country_region", *attributes)
-    return with_case_key(details.distinct(), key)
+    return with_case_key(feed.select(*CASE_DETAILS).distinct(), key)
 
 
 def case_locations(rows: DataFrame, key: Key = fingerprint) -> DataFrame:
     """The distinct provinces and countries of the case feed: the grain of its key."""
-    return with_case_key(rows.select("province_state", "country_region").distinct(), key)
+    return with_case_key(rows.select(*CASE_NAMES).distinct(), key)
+
+
+def keyed_places(keyed: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """The distinct places of rows that have their keys stored already, without hashing again."""
+    return keyed.select("id", *names).distinct()
 
 
 def case_us_locations(locations: DataFrame) -> DataFrame:
@@ -103,10 +116,28 @@ def states(feed: DataFrame) -> DataFrame:
     return feed.select(_code("state_fips_code"), "state").distinct()
 
 
-def county_facts(feed: DataFrame) -> DataFrame:
-    """The integer codes, date and two counts of every county row."""
+def county_facts(feed: DataFrame, *leading: str) -> DataFrame:
+    """The integer codes, date and two counts of every county row, after any `leading` columns."""
     codes = _code("county_fips_code"), _code("state_fips_code")
-    return feed.select(*codes, "date", "confirmed_cases", "deaths")
+    return feed.select(*leading, *codes, "date", "confirmed_cases", "deaths")
+
+
+def harmonize_countries(locations: DataFrame) -> DataFrame:
+    """Spell the country "US" as "United States", as the mobility feed does."""
+    return locations.withColumn("country_region", harmonized_country())
+
+
+def split_us_places(locations: DataFrame) -> DataFrame:
+    """Split "Travis County, TX" into `city_county` and the state's name, null if it is unknown."""
+    place = F.col("province_state")
+    others = locations.drop("city_county", "province_state").columns
+    county, state = place_county(place), place_state(place)
+    return locations.select(*others, county.alias("city_county"), state.alias("province_state"))
+
+
+def expand_state_codes(states: DataFrame) -> DataFrame:
+    """Replace the postal code in `state` by the state's name, null if it is unknown."""
+    return states.withColumn("state", state_name(F.col("state")))
 
 
 def _code(column: str) -> Column:

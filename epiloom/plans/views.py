@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.places import STATE_NAMES
-from epiloom.plans.extracts import from_feeds
+from epiloom.plans.lineage import store_missing
 from epiloom.reports import definitions
 from epiloom.reports.definitions import DEFAULT_STATE_CODE, Report
 from epiloom.sources.warehouse import Warehouse
@@ -31,12 +31,18 @@ def publish(warehouse: Warehouse, names: Iterable[str] = tuple(VIEWS)) -> dict[s
     }
 
 
+def unpublished(warehouse: Warehouse) -> list[str]:
+    """The standard views that the catalog does not show."""
+    catalog = warehouse.spark.catalog
+    return [name for name in VIEWS if not catalog.tableExists(warehouse.sql_name(f"views.{name}"))]
+
+
 def open_for_sql(warehouse: Warehouse) -> None:
     """Show a new session all stored tables, and the views whose tables are among them."""
     stored = set(warehouse.table_names())
     for table in stored:
         warehouse.attach(table)
-    publish(warehouse, (name for name, view in VIEWS.items() if stored >= {*view.tables.values()}))
+    publish(warehouse, (name for name, view in VIEWS.items() if stored >= view.tables))
 
 
 def describe_views(views: dict[str, DataFrame]) -> DataFrame:
@@ -51,10 +57,8 @@ def describe_views(views: dict[str, DataFrame]) -> DataFrame:
 
 
 def store_tables_of(warehouse: Warehouse, data_dir: str, reports: Iterable[Report]) -> None:
-    """Rebuild from the feeds just the tables that the reports read."""
-    table = from_feeds(warehouse.spark, data_dir)
-    needed = {name for report in reports for name in report.tables.values()}
-    warehouse.replace_all({name: table(name) for name in sorted(needed)})
+    """Build those of the reports' tables that are missing. Stored tables stay as they are."""
+    store_missing(warehouse, data_dir, (name for report in reports for name in report.tables))
 
 
 def _one_view(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:

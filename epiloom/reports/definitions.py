@@ -1,24 +1,20 @@
-"""The standard reports, each defined once in Spark SQL over the modeled tables.
+"""The standard reports, each defined once in Spark SQL.
 
 The same definition runs as a DataFrame, over stored tables or straight over the feeds, and is
-published as a catalog view.
-
-No join is hinted. A dimension grows with the number of places, so Spark broadcasts it only while
-it is small, and facts then join it where they lie. Beyond that, case and mobility facts are summed
-per location and day before the join's shuffle, which leaves even the hottest key one row a day.
-County rows that a report lists one by one cannot be summed; Spark splits their hot keys adaptively.
+published as a catalog view. `relations` explains what it selects from.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from string import Formatter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from epiloom.functions.places import UNITED_STATES
-from epiloom.operators.reuse import fits_a_broadcast
-from epiloom.plans import tables
-from epiloom.plans.extracts import TableSource
+from epiloom.functions.places import CASE_FEED_US, UNITED_STATES
+from epiloom.reports.relations import STORED, over_feeds, over_warehouse
+from epiloom.session import run_together
 from epiloom.sources.external_tables import sql_text
 from epiloom.sources.schemas import CASE_COUNTS, MOBILITY_MEASURES
 from epiloom.sources.warehouse import Warehouse
@@ -26,81 +22,73 @@ from epiloom.sources.warehouse import Warehouse
 DEFAULT_COUNTRY, DEFAULT_COUNTRY_CODE = UNITED_STATES, "US"
 DEFAULT_STATE, DEFAULT_STATE_CODE = "Texas", "TX"
 
-# The table that each placeholder in a report's SQL stands for.
-_TABLES = {
-    "case_fact": tables.CASE_FACT,
-    "case_location": tables.CASE_LOCATION_CLEAN,
-    "us_location": tables.CASE_US_LOCATION_CLEAN,
-    "mobility_fact": tables.MOBILITY_FACT,
-    "mobility_location": tables.MOBILITY_LOCATION,
-    "county_fact": tables.COUNTY_FACT,
-    "county_dim": tables.COUNTY_DIM,
-    "state_dim": tables.STATE_DIM_CLEAN,
-}
 
-# What a fact row adds to a report. A mean is kept as two sums, so that it can be summed in steps.
-_CASE_FIGURES = {count: count for count in CASE_COUNTS}
-_MOBILITY_FIGURES = {
-    **{f"{name}_sum": f"double({name})" for name in MOBILITY_MEASURES},
-    **{f"{name}_values": f"int({name} IS NOT NULL)" for name in MOBILITY_MEASURES},
-}
+class Feeds(NamedTuple):
+    """A folder of raw feeds, as something to report on in place of a warehouse."""
 
-_FILE_POSITION = "_metadata.row_index"
+    spark: SparkSession
+    data_dir: str
 
 
 @dataclass(frozen=True)
 class Report:
-    """A query with `{placeholders}` for tables and parameters, and the order of its rows.
+    """A query with `{placeholders}` for relations and parameters, and the order of its rows.
 
-    A sort sends equal rows to one task. A view that can hold any number of them therefore sorts by
-    `{file_position}` last: a row's place in its stored file, and a constant outside of views.
+    `texts` gives, per relation, a condition that the joined names of every place in the report
+    meet. It is called with that text and the parameters, and cuts a raw feed as it is read.
     """
 
     query: str
     order: str
     defaults: Mapping[str, str] = field(default_factory=dict)
+    texts: Mapping[str, Callable[..., Column]] = field(default_factory=dict)
+    lists_facts: bool = False
 
     @property
-    def tables(self) -> dict[str, str]:
-        """The warehouse tables that the report reads, by placeholder."""
-        placeholders = (name for _, name, _, _ in Formatter().parse(self.query))
-        return {name: _TABLES[name] for name in placeholders if name in _TABLES}
+    def tables(self) -> set[str]:
+        """The warehouse tables that the report reads."""
+        return {table for name in self._relations for table in STORED[name][1].values()}
 
-    def history(self, table: TableSource, **parameters: str) -> DataFrame:
-        """All rows of the report, unsorted, over the tables that `table` gives by name."""
-        return self._run(self.query, table, parameters)
+    def history(self, source: Warehouse | Feeds, **parameters: str) -> DataFrame:
+        """All rows of the report, unsorted."""
+        return self._run(self.query, source, parameters)
 
-    def listing(self, table: TableSource, **parameters: str) -> DataFrame:
+    def listing(self, source: Warehouse | Feeds, **parameters: str) -> DataFrame:
         """All rows of the report in its order."""
-        return self._run(self._sorted_query, table, parameters)
+        return self._run(self._sorted_query, source, parameters)
 
-    def latest(self, table: TableSource, rows: int, **parameters: str) -> DataFrame:
+    def latest(self, source: Warehouse | Feeds, rows: int, **parameters: str) -> DataFrame:
         """The first rows of the report in its order, which starts with the latest date."""
-        return self._run(f"{self._sorted_query} LIMIT {rows:d}", table, parameters)
+        return self._run(f"{self._sorted_query} LIMIT {rows:d}", source, parameters)
 
     def view_query(self, warehouse: Warehouse, **parameters: str) -> str:
-        """The sorted report as the text of a view over the warehouse's tables.
+        """The sorted report as the text of a view over the warehouse's tables."""
+        return self._over_warehouse(self._sorted_query, warehouse, parameters)
 
-        The text suits the tables' present sizes, but gives the right rows at any size.
-        """
-        names = {placeholder: warehouse.attach(name) for placeholder, name in self.tables.items()}
-        stored = {placeholder: warehouse.spark.table(name) for placeholder, name in names.items()}
-        literals = {name: sql_text(value) for name, value in self._values(parameters).items()}
-        relations = _ready_to_join(names, stored)
-        return self._sorted_query.format(**relations, **literals, file_position=_FILE_POSITION)
+    @property
+    def _relations(self) -> list[str]:
+        return sorted({name for _, name, _, _ in Formatter().parse(self.query)} & STORED.keys())
 
     @property
     def _sorted_query(self) -> str:
-        return f"{self.query} ORDER BY {self.order}"
+        # A sort sends equal rows to one task, and a feed can hold any number of copies of a row.
+        return f"{self.query} ORDER BY {self.order}" + ", file_position" * self.lists_facts
 
-    def _run(self, query: str, table: TableSource, parameters: Mapping[str, str]) -> DataFrame:
-        inputs = {placeholder: table(name) for placeholder, name in self.tables.items()}
+    def _over_warehouse(self, query: str, warehouse: Warehouse, parameters: dict[str, str]) -> str:
+        literals = {name: sql_text(value) for name, value in self._values(parameters).items()}
+        relations = {name: over_warehouse(warehouse, name) for name in self._relations}
+        return query.format(**relations, **literals)
+
+    def _run(self, query: str, source: Warehouse | Feeds, parameters: dict[str, str]) -> DataFrame:
+        if isinstance(source, Warehouse):
+            return source.spark.sql(self._over_warehouse(query, source, parameters))
+        values, names = self._values(parameters), self._relations
+        wanted = {name: partial(condition, **values) for name, condition in self.texts.items()}
+        builds = (partial(over_feeds, *source, name, wanted.get(name)) for name in names)
+        relations = dict(zip(names, run_together(source.spark, *builds)))
         # Spark itself binds the DataFrames to `{name}` and the parameters to `:name`.
-        relations = _ready_to_join({name: f"{{{name}}}" for name in inputs}, inputs)
-        markers = {name: f":{name}" for name in self.defaults}
-        statement = query.format(**relations, **markers, file_position=0)
-        spark = next(iter(inputs.values())).sparkSession
-        return spark.sql(statement, self._values(parameters), **inputs)
+        markers = {name: f"{{{name}}}" for name in names} | {name: f":{name}" for name in values}
+        return source.spark.sql(query.format(**markers), values, **relations)
 
     def _values(self, parameters: Mapping[str, str]) -> dict[str, str]:
         if unknown := parameters.keys() - self.defaults.keys():
@@ -108,47 +96,22 @@ class Report:
         return {**self.defaults, **parameters}
 
 
-def _ready_to_join(names: Mapping[str, str], rows: Mapping[str, DataFrame]) -> dict[str, str]:
-    """The SQL for each table. Facts are summed first if they will meet a location by shuffling."""
-
-    def shuffles(*locations: str) -> bool:
-        return not all(fits_a_broadcast(rows[name]) for name in locations if name in rows)
-
-    relations = dict(names)
-    if "case_fact" in names and shuffles("case_location", "us_location"):
-        relations["case_fact"] = _figures(names["case_fact"], _CASE_FIGURES, summed=True)
-    if "mobility_fact" in names:
-        summed = shuffles("mobility_location")
-        relations["mobility_fact"] = _figures(names["mobility_fact"], _MOBILITY_FIGURES, summed)
-    return relations
-
-
-def _figures(fact: str, figures: Mapping[str, str], summed: bool) -> str:
-    total, grouping = ("sum", "GROUP BY location_id, date") if summed else ("", "")
-    columns = ", ".join(f"{total}({value}) AS {name}" for name, value in figures.items())
-    return f"(SELECT location_id, date, {columns} FROM {fact} {grouping})"
+def _ends_with_country(text: Column, country: str, **_others: str) -> Column:
+    return text.endswith(country) | (text.endswith(CASE_FEED_US) & (country == UNITED_STATES))
 
 
 _CASE_SUMS = ", ".join(f"sum({count}) AS {count}" for count in CASE_COUNTS)
 
 # Country, region and district rows weigh alike in these means.
-_MOBILITY_MEANS = ", ".join(
-    f"try_divide(sum({name}_sum), sum({name}_values)) AS {name}" for name in MOBILITY_MEASURES
-)
+_MOBILITY_MEANS = ", ".join(f"avg({name}) AS {name}" for name in MOBILITY_MEASURES)
 
-_CASES = "{case_fact} JOIN {case_location} ON location_id = id"
-_US_CASES = "{case_fact} JOIN {us_location} ON location_id = id"
-_MOBILITY = "{mobility_fact} JOIN {mobility_location} ON location_id = id"
-_COUNTIES = """(SELECT *, {file_position} AS file_position FROM {county_fact})
-    JOIN {state_dim} USING (state_fips_code)
-    JOIN {county_dim} USING (county_fips_code)"""
-_COUNTY_FIGURES = "county_name AS county, confirmed_cases AS confirmed, deaths"
+_CASES, _US_CASES, _MOBILITY = "{cases}", "{us_cases}", "{mobility}"
 
 PLACE_CASES = Report(
     f"""
     SELECT date, country_region, province_state, {_CASE_SUMS}
     FROM {_CASES}
-    GROUP BY id, date, country_region, province_state
+    GROUP BY location_id, date, country_region, province_state
     """,
     order="date DESC, country_region, province_state",
 )
@@ -209,6 +172,7 @@ COUNTRY_CASES = Report(
     f"SELECT date, {_CASE_SUMS} FROM {_CASES} WHERE country_region = {{country}} GROUP BY date",
     order="date DESC",
     defaults={"country": DEFAULT_COUNTRY},
+    texts={"cases": _ends_with_country},
 )
 
 COUNTRY_MOBILITY = Report(
@@ -226,19 +190,7 @@ COUNTRY_CROSS = Report(
     f"SELECT * FROM ({COUNTRY_CASES.query}) JOIN ({COUNTRY_MOBILITY.query}) USING (date)",
     order="date DESC",
     defaults={**COUNTRY_CASES.defaults, **COUNTRY_MOBILITY.defaults},
-)
-
-COUNTY_FEED_BY_STATE = Report(
-    """
-    SELECT date, state, sum(confirmed) AS confirmed, sum(deaths) AS deaths
-    FROM (
-        SELECT date, state_fips_code, sum(confirmed_cases) AS confirmed, sum(deaths) AS deaths
-        FROM {county_fact}
-        GROUP BY date, state_fips_code
-    ) JOIN {state_dim} USING (state_fips_code)
-    GROUP BY date, state
-    """,
-    order="date DESC, state",
+    texts=COUNTRY_CASES.texts,
 )
 
 # All figures come from the case feed; the county feed only decides which states and days appear.
@@ -249,7 +201,7 @@ US_CASES_BY_STATE = Report(
         SELECT date, province_state AS state, sum(confirmed) AS confirmed, sum(deaths) AS deaths
         FROM {_US_CASES}
         GROUP BY date, province_state
-    ) LEFT SEMI JOIN ({COUNTY_FEED_BY_STATE.query}) USING (date, state)
+    ) LEFT SEMI JOIN {{covered_days}} USING (date, state)
     """,
     order="date DESC, state",
 )
@@ -264,6 +216,7 @@ STATE_CASES = Report(
     """,
     order="date DESC",
     defaults={"state": DEFAULT_STATE, "code": DEFAULT_STATE_CODE},
+    texts={"cases": lambda text, state, code: text.startswith(state) | text.contains(code)},
 )
 
 # Regions of the same name in two countries are kept apart, so a date can appear twice.
@@ -276,33 +229,33 @@ STATE_MOBILITY = Report(
     """,
     order=f"date DESC, {', '.join(MOBILITY_MEASURES)}",
     defaults={"state": DEFAULT_STATE},
+    texts={"mobility": lambda text, state: text.startswith(state)},
 )
 
-COUNTY_CASES = Report(
-    f"SELECT date, state, {_COUNTY_FIGURES} FROM {_COUNTIES}",
-    order="date DESC, state, county, confirmed, deaths",
+STATE_COUNTY_ROWS = Report(
+    """
+    SELECT date, county_name AS county, confirmed_cases AS confirmed, deaths, file_position
+    FROM {counties}
+    WHERE state = {state}
+    """,
+    order="date DESC, county, confirmed, deaths",
+    defaults={"state": DEFAULT_STATE},
 )
 
 STATE_CASES_BY_COUNTY = Report(
-    f"SELECT date, {_COUNTY_FIGURES} FROM {_COUNTIES} WHERE state = {{state}}",
-    order="date DESC, county, confirmed, deaths, file_position",
-    defaults={"state": DEFAULT_STATE},
+    f"SELECT date, county, confirmed, deaths FROM ({STATE_COUNTY_ROWS.query})",
+    order=STATE_COUNTY_ROWS.order,
+    defaults=STATE_COUNTY_ROWS.defaults,
+    lists_facts=True,
 )
 
-# Null names and dates are removed from the case side, so `<=>` matches just what `=` would. Unlike
-# `=`, it shuffles the grouped side afresh, which Spark needs in order to split a hot county-day.
-COUNTY_FEEDS_SIDE_BY_SIDE = Report(
-    f"""
-    SELECT date, county, confirmed, deaths, case_confirmed, case_deaths
-    FROM ({STATE_CASES_BY_COUNTY.query})
-    LEFT JOIN (
-        SELECT date AS case_date, city_county,
-               sum(confirmed) AS case_confirmed, sum(deaths) AS case_deaths
-        FROM {_US_CASES}
-        WHERE province_state = {{state}} AND city_county IS NOT NULL AND date IS NOT NULL
-        GROUP BY date, city_county
-    ) ON date <=> case_date AND county <=> city_county
+CASE_FEED_BY_COUNTY = Report(
+    """
+    SELECT date, city_county AS county, sum(confirmed) AS case_confirmed, sum(deaths) AS case_deaths
+    FROM {us_cases}
+    WHERE province_state = {state}
+    GROUP BY date, city_county
     """,
-    order="date DESC, county, confirmed, deaths",
+    order="date DESC, county",
     defaults={"state": DEFAULT_STATE},
 )

@@ -1,7 +1 @@
-SELECT date, state_name AS state, named.county_name AS county, confirmed_cases AS confirmed, deaths
-FROM county_rows
-JOIN (SELECT DISTINCT county_fips_code, county_name FROM county_rows) AS named
-    USING (county_fips_code)
-JOIN (SELECT DISTINCT state_fips_code, state AS postal_code FROM county_rows)
-    USING (state_fips_code)
-LEFT JOIN postal_names USING (postal_code)
+SELECT * FROM named_county_rows

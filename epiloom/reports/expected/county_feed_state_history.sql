@@ -1,7 +1,3 @@
-SELECT date, state_name AS state,
-       sum(confirmed_cases)::BIGINT AS confirmed, sum(deaths)::BIGINT AS deaths
-FROM county_rows
-JOIN (SELECT DISTINCT state_fips_code, state AS postal_code FROM county_rows)
-    USING (state_fips_code)
-LEFT JOIN postal_names USING (postal_code)
-GROUP BY date, state_name
+SELECT date, state, sum(confirmed)::BIGINT AS confirmed, sum(deaths)::BIGINT AS deaths
+FROM named_county_rows
+GROUP BY date, state

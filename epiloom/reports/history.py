@@ -1,20 +1,44 @@
 """The whole history of reports, answered straight from the feeds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from epiloom.plans.extracts import for_reporting
+from epiloom.functions.aggregates import sums
+from epiloom.operators.joins import spread_join
+from epiloom.plans import tables
 from epiloom.reports import definitions
 from epiloom.reports.definitions import (
     DEFAULT_COUNTRY,
     DEFAULT_COUNTRY_CODE,
     DEFAULT_STATE,
     DEFAULT_STATE_CODE,
+    Feeds,
     Report,
 )
+from epiloom.reports.relations import FILE_POSITION
+from epiloom.sources.feeds import read_feed
+
+_STATE, _COUNTY = ["state_fips_code"], ["state_fips_code", "county_fips_code"]
 
 
 def _history(report: Report, spark: SparkSession, data_dir: str, **parameters: str) -> DataFrame:
-    return report.history(for_reporting(spark, data_dir), **parameters)
+    return report.history(Feeds(spark, data_dir), **parameters)
+
+
+def _named_county_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_feed(spark, data_dir, "county_raw").selectExpr("*", FILE_POSITION)
+    facts = tables.county_facts(feed, "file_position", "state", "county_name")
+    short_names = {"county_name": "county", "confirmed_cases": "confirmed"}
+    return tables.expand_state_codes(facts).withColumnsRenamed(short_names)
+
+
+def _usual_names(rows: DataFrame, code: Sequence[str], name: str) -> DataFrame:
+    """Per code, its `count` of rows and the name that most of them give; the least one of a tie."""
+    ranked = F.when(F.isnotnull(name), F.struct(-F.col("count"), name))
+    spellings = rows.groupBy(*code, name).count()
+    return spellings.groupBy(*code).agg(F.min(ranked)[name].alias(name), *sums(["count"]))
 
 
 def place_case_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +48,7 @@ def place_case_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_case_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the daily case totals of all places, latest day first and by name within a day."""
-    return definitions.PLACE_CASES.listing(for_reporting(spark, data_dir))
+    return definitions.PLACE_CASES.listing(Feeds(spark, data_dir))
 
 
 def nationwide_mobility_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +89,15 @@ def country_cross_history(
 
 
 def county_feed_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the county feed's cases and deaths per day and state."""
-    return _history(definitions.COUNTY_FEED_BY_STATE, spark, data_dir)
+    """Give the county feed's cases and deaths per day and state.
+
+    Every row counts once, for the state that its state code usually comes with. Rows whose code is
+    missing or never comes with a known postal code are summed under a null state.
+    """
+    rows, totals = _named_county_rows(spark, data_dir), sums(["confirmed", "deaths"])
+    per_code = rows.groupBy("date", *_STATE).agg(*totals)
+    named = per_code.join(_usual_names(rows, _STATE, "state"), _STATE, "left")
+    return named.groupBy("date", "state").agg(*totals)
 
 
 def case_feed_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +113,24 @@ def state_case_history(
 
 
 def county_case_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every row of the county feed under the names of its state and county."""
-    return _history(definitions.COUNTY_CASES, spark, data_dir)
+    """Give every row of the county feed, once, under the names of its state and county.
+
+    A code with several names takes the one that most of its rows give. A missing code, or one that
+    never comes with a name, gives null. Counties are told apart by both codes.
+    """
+    named = rows = _named_county_rows(spark, data_dir)
+    for code, name in ((_STATE, "state"), (_COUNTY, "county")):
+        usual = _usual_names(rows, code, name)
+        named = spread_join(named.drop(name), usual, code, ["file_position"], "left", counts=usual)
+        named = named.drop("count")
+    return named.select("date", "state", "county", "confirmed", "deaths")
 
 
 def county_feeds_side_by_side(
     spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
 ) -> DataFrame:
     """List a state's county rows beside what the case feed says for the same name and day."""
-    return _history(definitions.COUNTY_FEEDS_SIDE_BY_SIDE, spark, data_dir, state=state)
+    rows = _history(definitions.STATE_COUNTY_ROWS, spark, data_dir, state=state)
+    other_feed = _history(definitions.CASE_FEED_BY_COUNTY, spark, data_dir, state=state)
+    both = spread_join(rows, other_feed, ["date", "county"], by=["file_position"], how="left")
+    return both.drop("file_position")

@@ -1,16 +1,22 @@
-"""The most recent rows of each standard report, answered straight from the feeds."""
+"""The most recent rows of each standard report.
+
+With a warehouse as `output`, a report is answered from its stored model, and so shows all that was
+loaded and merged. Without one it is answered straight from the feeds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiloom.plans.extracts import for_reporting
+from epiloom.plans.lineage import store_missing
 from epiloom.reports import definitions
 from epiloom.reports.definitions import (
     DEFAULT_COUNTRY,
     DEFAULT_COUNTRY_CODE,
     DEFAULT_STATE,
     DEFAULT_STATE_CODE,
+    Feeds,
     Report,
 )
+from epiloom.sources.warehouse import Warehouse
 
 # How many rows a report shows by default: of places side by side, and of one place's days.
 PLACE_ROWS = 12
@@ -18,45 +24,63 @@ DAY_ROWS = 5
 
 
 def _latest(
-    report: Report, spark: SparkSession, data_dir: str, rows: int, **parameters: str
+    report: Report, spark: SparkSession, data_dir: str, output: str | None, rows: int, **values: str
 ) -> DataFrame:
-    return report.latest(for_reporting(spark, data_dir), rows, **parameters)
+    if not output:
+        return report.latest(Feeds(spark, data_dir), rows, **values)
+    warehouse = Warehouse(spark, output)
+    store_missing(warehouse, data_dir, report.tables)
+    return report.latest(warehouse, rows, **values)
 
 
-def world_cases(spark: SparkSession, data_dir: str, rows: int = PLACE_ROWS) -> DataFrame:
+def world_cases(
+    spark: SparkSession, data_dir: str, rows: int = PLACE_ROWS, output: str | None = None
+) -> DataFrame:
     """Report the latest case totals per country."""
-    return _latest(definitions.WORLD_CASES, spark, data_dir, rows)
+    return _latest(definitions.WORLD_CASES, spark, data_dir, output, rows)
 
 
-def world_mobility(spark: SparkSession, data_dir: str, rows: int = PLACE_ROWS) -> DataFrame:
+def world_mobility(
+    spark: SparkSession, data_dir: str, rows: int = PLACE_ROWS, output: str | None = None
+) -> DataFrame:
     """Report the latest mean changes in mobility per country."""
-    return _latest(definitions.WORLD_MOBILITY, spark, data_dir, rows)
+    return _latest(definitions.WORLD_MOBILITY, spark, data_dir, output, rows)
 
 
 def world_cases_vs_mobility(
-    spark: SparkSession, data_dir: str, rows: int = PLACE_ROWS
+    spark: SparkSession, data_dir: str, rows: int = PLACE_ROWS, output: str | None = None
 ) -> DataFrame:
     """Report each country's latest confirmed cases beside time at work and at home."""
-    return _latest(definitions.WORLD_CROSS_BY_CODE, spark, data_dir, rows)
+    return _latest(definitions.WORLD_CROSS_BY_CODE, spark, data_dir, output, rows)
 
 
 def country_cases(
-    spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, rows: int = DAY_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    country: str = DEFAULT_COUNTRY,
+    rows: int = DAY_ROWS,
+    output: str | None = None,
 ) -> DataFrame:
     """Report one country's case totals on its latest days."""
-    return _latest(definitions.COUNTRY_CASES, spark, data_dir, rows, country=country)
+    return _latest(definitions.COUNTRY_CASES, spark, data_dir, output, rows, country=country)
 
 
 def country_mobility(
-    spark: SparkSession, data_dir: str, code: str = DEFAULT_COUNTRY_CODE, rows: int = DAY_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    code: str = DEFAULT_COUNTRY_CODE,
+    rows: int = DAY_ROWS,
+    output: str | None = None,
 ) -> DataFrame:
     """Report one country's mean changes in mobility on its latest days."""
-    return _latest(definitions.COUNTRY_MOBILITY, spark, data_dir, rows, code=code)
+    return _latest(definitions.COUNTRY_MOBILITY, spark, data_dir, output, rows, code=code)
 
 
-def us_cases_by_state(spark: SparkSession, data_dir: str, rows: int = PLACE_ROWS) -> DataFrame:
+def us_cases_by_state(
+    spark: SparkSession, data_dir: str, rows: int = PLACE_ROWS, output: str | None = None
+) -> DataFrame:
     """Report the case feed's latest totals for the US states that the county feed covers too."""
-    return _latest(definitions.US_CASES_BY_STATE, spark, data_dir, rows)
+    return _latest(definitions.US_CASES_BY_STATE, spark, data_dir, output, rows)
 
 
 def state_cases(
@@ -65,20 +89,29 @@ def state_cases(
     state: str = DEFAULT_STATE,
     code: str = DEFAULT_STATE_CODE,
     rows: int = DAY_ROWS,
+    output: str | None = None,
 ) -> DataFrame:
     """Report the latest daily case totals of the places with a state's name or postal code."""
-    return _latest(definitions.STATE_CASES, spark, data_dir, rows, state=state, code=code)
+    return _latest(definitions.STATE_CASES, spark, data_dir, output, rows, state=state, code=code)
 
 
 def state_mobility(
-    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, rows: int = DAY_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    state: str = DEFAULT_STATE,
+    rows: int = DAY_ROWS,
+    output: str | None = None,
 ) -> DataFrame:
     """Report one state's mean changes in mobility on its latest days."""
-    return _latest(definitions.STATE_MOBILITY, spark, data_dir, rows, state=state)
+    return _latest(definitions.STATE_MOBILITY, spark, data_dir, output, rows, state=state)
 
 
 def state_cases_by_county(
-    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, rows: int = PLACE_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    state: str = DEFAULT_STATE,
+    rows: int = PLACE_ROWS,
+    output: str | None = None,
 ) -> DataFrame:
     """Report the latest cases and deaths in the counties of one state."""
-    return _latest(definitions.STATE_CASES_BY_COUNTY, spark, data_dir, rows, state=state)
+    return _latest(definitions.STATE_CASES_BY_COUNTY, spark, data_dir, output, rows, state=state)

@@ -8,24 +8,26 @@ from collections.abc import Callable
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from epiloom.functions.csv_fields import narrowest_type, split_record, typed_value
 from epiloom.operators.reuse import materialize
-from epiloom.sources.feeds import read_feed
+from epiloom.sources.csv_files import read_csv_lines, read_publications, stream_publications
+from epiloom.sources.feeds import MICRO_BATCH_BYTES, read_feed, stream_feed
 from epiloom.sources.files import Folder
 from epiloom.sources.schemas import CSV_LINES, SchemaMismatch, schema_of
 
-# What becomes of a line. The last three are the reasons for rejecting one.
+# What becomes of a line. All but the first two are the reasons for rejecting one.
 HEADER, ACCEPTED = "header", "accepted"
 MALFORMED, WRONG_FIELD_COUNT, WRONG_TYPE = "malformed", "wrong_field_count", "wrong_type"
+REPEATED_HEADER, WRONG_HEADER = "repeated_header", "wrong_header"
 
 # Type detection refuses files with more columns than this, as they can be no usable table.
 MOST_COLUMNS = 10_000
 
-# Given the files to skip, if any, reads the lines of all others.
+# Given the log of the publications to skip, if any, reads the lines of all others.
 LineReader = Callable[[DataFrame | None], DataFrame]
 
 
@@ -33,7 +35,8 @@ def open_deliveries(spark: SparkSession, data_dir: str) -> LineReader:
     """A reader of the folder `mobility_csv` or else of the archive, whose columns are checked."""
     if Folder(spark, data_dir).has_folder("mobility_csv"):
         return partial(read_csv_lines, spark, f"{data_dir}/mobility_csv")
-    return partial(_without, read_feed(spark, data_dir, "mobility_csv").select(*CSV_LINES.names))
+    archive = read_feed(spark, data_dir, "mobility_csv")
+    return partial(_archived_lines, archive.select(*CSV_LINES.names))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,58 +44,33 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_deliveries(spark, data_dir)(None)
 
 
-def read_csv_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
-    """Read a CSV file, or all files below a folder but those named in `skip`, as numbered lines.
+def stream_deliveries(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The deliveries as a stream, and the function that gives the lines of one of its batches."""
+    if not Folder(spark, data_dir).has_folder("mobility_csv"):
+        return stream_feed(spark, data_dir, "mobility_csv"), lambda lines: lines
+    path = f"{data_dir}/mobility_csv"
+    files = stream_publications(spark, path, MICRO_BATCH_BYTES)
+    return files, lambda batch: read_publications(spark, path, materialize(batch))
 
-    A file is named by its path below the folder and counts as delivered when it was last modified.
-    A large file is read in many splits. A line's number is its place in its split plus the lines
-    of the file's earlier splits.
-    """
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    below_folder = F.substr(full_path, F.lit(len(Folder(spark, path).path) + 2))
-    name = F.coalesce(F.nullif(below_folder, F.lit("")), "_metadata.file_name").alias("file_name")
-    delivered_at = F.col("_metadata.file_modification_time")
-
-    text = spark.read.text(path, recursiveFileLookup=True)
-    if skip is not None:
-        # Files older than every new one are passed over from their listing, without being opened.
-        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        new_files = _without(listing.select(name, F.unix_micros(delivered_at).alias("at")), skip)
-        oldest_new = F.lit(new_files.agg(F.min("at")).first()[0]).cast("long")
-        text = text.where(delivered_at >= F.timestamp_micros(oldest_new))
-    unnumbered = text.select(
-        name,
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        delivered_at.alias("delivered_at"),
-        F.col("value").alias("line_text"),
-    )
-    return _numbered(_without(unnumbered, skip))
-
-
-def _without(rows: DataFrame, files: DataFrame | None) -> DataFrame:
-    return rows if files is None else rows.join(files.select("file_name"), "file_name", "left_anti")
 
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    # Materializing fixes the splits and positions, which both passes below must agree on.
-    lines = materialize(lines)
-    splits = lines.groupBy("file_name", "split").agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    offsets = splits.select("file_name", "split", (last_line_no - splits.last_position).alias("by"))
-    numbered = lines.join(materialize(offsets), ["file_name", "split"])
-    return numbered.withColumn("line_no", F.col("position") + F.col("by")).select(*CSV_LINES.names)
+def _archived_lines(lines: DataFrame, skip: DataFrame | None) -> DataFrame:
+    if skip is None:
+        return lines
+    files = lines.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
+    new_files = materialize(files.join(skip, files.columns, "left_anti"))
+    return lines.join(new_files, "file_name", "left_semi")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, by_header: bool = False) -> DataFrame:
     """Add to each line its `status` and a `record` struct, which counts only if it is accepted.
 
     A line is accepted if it is an RFC 4180 record with one field per column of the schema, each
-    empty (read as null) or a value of the column's type.
+    empty (read as null) or a value of the column's type. With `by_header`, its file's header must
+    name these columns, in any order, and says which field is which.
     """
-    fields = F.col("fields")
+    fields, names = F.col("fields"), F.lit(schema.names)
     values = [
         typed_value(F.get(fields, index), column.dataType.simpleString()).alias(column.name)
         for index, column in enumerate(schema)
@@ -103,16 +81,32 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ]
     status = (
         F.when(F.col("line_no") == 1, HEADER)
+        .when(F.col("positions").isNull() if by_header else F.lit(False), WRONG_HEADER)
         .when(fields.isNull(), MALFORMED)
         .when(F.size(fields) != len(schema), WRONG_FIELD_COUNT)
+        .when(fields == names, REPEATED_HEADER)
         .when(reduce(and_, fits), ACCEPTED)
         .otherwise(WRONG_TYPE)
     )
     split = _computed_once(lines, "fields", split_record(F.col("line_text")))
+    if by_header:
+        split = _in_order_of(names, split)
     typed = _computed_once(split, "record", F.struct(*values))
     return typed.select(*lines.columns, status.alias("status"), "record")
 
 
+def _in_order_of(names: Column, split: DataFrame) -> DataFrame:
+    """Reorder the `fields` of lines by the `positions` of the names in their file's header."""
+    fields = F.col("fields")
+    headers = split.where((F.col("line_no") == 1) & (F.sort_array(fields) == F.sort_array(names)))
+    positions = F.transform(names, lambda name: F.array_position(fields, name).cast("int"))
+    layouts = materialize(headers.select("file_name", positions.alias("positions")))
+    reordered = F.transform("positions", lambda position: F.element_at(fields, position))
+    return split.join(layouts, "file_name", "left").withColumn(
+        "fields", F.when(F.size(fields) == F.size(names), reordered).otherwise(fields)
+    )
+
+
 def is_accepted() -> Column:
     """Whether a parsed line holds a record."""
     return F.col("status") == ACCEPTED
@@ -124,61 +118,80 @@ def is_rejected() -> Column:
 
 
 def detect_columns(lines: DataFrame) -> DataFrame:
-    """Each file's header fields with the narrowest type that fits all their values.
-
-    Lines are summarized per file, width and position before they meet their header, so a file's
-    lines are never shuffled.
-    """
-    fields = split_record(F.col("line_text"))
-    cells = _computed_once(lines, "fields", fields).select(
-        "file_name",
-        "line_no",
-        F.size("fields").alias("width"),
-        F.posexplode("fields").alias("position", "field"),
-    )
-    column, field = ["file_name", "width", "position"], F.col("field")
-    values = (
-        cells.where((F.col("line_no") > 1) & (field != ""))
-        .groupBy(*column, narrowest_type(field).alias("detected_type"))
-        .count()
-        .groupBy(*column)
-        .agg(_common_type().alias("detected_type"), F.sum("count").alias("filled_values"))
-    )
-    headers = cells.where(F.col("line_no") == 1)
-    return headers.join(values, column, "left").select(
-        "file_name",
-        (F.col("position") + 1).alias("field_no"),
-        field.alias("column_name"),
-        F.coalesce("detected_type", F.lit("string")).alias("detected_type"),
-        F.zeroifnull("filled_values").alias("filled_values"),
+    """Each file's header fields with the narrowest type that fits all their values."""
+    return (
+        _type_counts(lines)
+        .groupBy("file_name", "field_no", "column_name")
+        .agg(
+            _common_type().alias("detected_type"),
+            F.zeroifnull(F.sum("count")).alias("filled_values"),
+        )
     )
 
 
-def detect_schema(lines: DataFrame) -> StructType:
-    """One schema for files that share a header: per column, the narrowest type that fits all."""
+def detect_schema(lines: DataFrame, tolerance: float = 0.0) -> StructType:
+    """One schema for files with the same column names, in the order that the first file has them.
+
+    A column gets the narrowest type that fits all but the share `tolerance` of its values. A value
+    that repeats the column's name is taken for a stray header and does not count.
+    """
     found = (
-        detect_columns(lines)
-        .withColumn("detected_type", F.when(F.col("filled_values") > 0, F.col("detected_type")))
-        .groupBy("field_no", "column_name")
-        .agg(_common_type().alias("type_name"))
-        .orderBy("field_no")
+        _type_counts(lines, skip_names=True)
+        .groupBy("column_name")
+        .agg(
+            _common_type(tolerance).alias("type_name"),
+            F.count_distinct("file_name", "field_no").alias("uses"),
+            F.min(F.struct("file_name", "field_no")).alias("first_use"),
+        )
+        .orderBy("first_use")
         .take(MOST_COLUMNS + 1)
     )
     if not 0 < len(found) <= MOST_COLUMNS:
         raise SchemaMismatch(f"the files must have a header of 1 to {MOST_COLUMNS} columns")
     names = {column.column_name.lower() for column in found} - {""}
-    if not len(found) == len(names) == found[-1].field_no:
-        raise SchemaMismatch("the files must share one header of distinct column names")
+    alike = {(column.uses, column.first_use.file_name) for column in found}
+    if len(alike) > 1 or not len(found) == len(names) == found[-1].first_use.field_no:
+        raise SchemaMismatch("the files must share one set of distinct column names")
     return schema_of(**{column.column_name: DataType.fromDDL(column.type_name) for column in found})
 
 
-def _common_type() -> Column:
-    """An aggregate: the narrowest type that holds values of every `detected_type` in the group."""
-    detected = F.col("detected_type")
+def _type_counts(lines: DataFrame, skip_names: bool = False) -> DataFrame:
+    """Per file and header field, the `count` of its values of each `detected_type`.
+
+    Lines are summarized per file, width and position before they meet their header, so a file's
+    lines are never shuffled.
+    """
+    is_header = F.col("line_no") == 1
+    records = lines.where(~is_header)
+    if skip_names:
+        header_lines = materialize(lines.where(is_header).select("line_text").distinct())
+        records = records.join(header_lines, "line_text", "left_anti")
+
+    def cells(rows: DataFrame) -> DataFrame:
+        return _computed_once(rows, "fields", split_record(F.col("line_text"))).select(
+            "file_name",
+            F.size("fields").alias("width"),
+            F.posexplode("fields").alias("position", "field"),
+        )
+
+    column, field = ["file_name", "width", "position"], F.col("field")
+    values = cells(records).where(field != "")
+    counts = values.groupBy(*column, narrowest_type(field).alias("detected_type")).count()
+    named = cells(lines.where(is_header)).join(counts, column, "left")
+    return named.withColumns({"field_no": F.col("position") + 1, "column_name": field})
+
+
+def _common_type(tolerance: float = 0.0) -> Column:
+    """An aggregate: the narrowest type that holds all but `tolerance` of the counted values."""
+
+    def enough(*types: str) -> Column:
+        others = F.sum(F.when(F.col("detected_type").isin(*types), 0).otherwise(F.col("count")))
+        return others <= tolerance * F.sum("count")
+
     return (
-        F.when(F.every(detected == "bigint"), "bigint")
-        .when(F.every(detected.isin("bigint", "double")), "double")
-        .when(F.every(detected == "date"), "date")
+        F.when(enough("bigint"), "bigint")
+        .when(enough("bigint", "double"), "double")
+        .when(enough("date"), "date")
         .otherwise("string")
     )
 

@@ -10,11 +10,21 @@ from epiloom.sources.schemas import FEED_SCHEMAS, MOBILITY_COLUMNS, check_column
 MICRO_BATCH_BYTES = 64 * 2**30
 
 
+def has_feed(spark: SparkSession, data_dir: str, feed: str) -> bool:
+    """Whether the data folder holds the feed."""
+    return Folder(spark, data_dir).has(f"{feed}.parquet")
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read a feed after checking its columns and types. Extra columns are kept."""
     return check_columns(spark.read.parquet(f"{data_dir}/{feed}.parquet"), FEED_SCHEMAS[feed], feed)
 
 
+def read_catalog_feed(spark: SparkSession, table: str, feed: str) -> DataFrame:
+    """Read a catalog table or view of any format as a feed, after checking it likewise."""
+    return check_columns(spark.table(table), FEED_SCHEMAS[feed], table)
+
+
 def stream_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read a feed's files as they arrive, under the feed's declared schema."""
     name = f"{feed}.parquet"

@@ -33,6 +33,15 @@ class Folder:
         entries = self._fs.listStatus(self._location)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def file_sizes(self, suffix: str) -> list[int]:
+        """The bytes of each of the folder's files with that ending."""
+        entries = self._fs.listStatus(self._location)
+        return [entry.getLen() for entry in entries if entry.getPath().getName().endswith(suffix)]
+
+    def remove(self, name: str) -> None:
+        """Delete a subfolder. Callers pass only those that they made themselves."""
+        self._fs.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._child(name))
@@ -67,7 +76,7 @@ class Folder:
         try:
             yield f"{self.path}/{name}"
         finally:
-            self._fs.delete(self._child(name), True)
+            self.remove(name)
 
     def _child(self, name: str):
         return self._new_path(self._location, name)

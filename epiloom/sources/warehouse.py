@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,13 +30,15 @@ class Warehouse:
 
     Every write fills a new folder and then points the catalog at it. So a table can be rewritten
     from its own rows, a stopped write leaves the earlier rows readable, and a new session finds
-    the tables even without a lasting metastore. Nothing is deleted; see `superseded`.
+    the tables even without a lasting metastore. No folder of an earlier run is ever deleted; see
+    `superseded`.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "epiloom"):
         self.spark = spark
         self.root = Folder(spark, root).path
         self.prefix = _checked(prefix)
+        self._appended: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
@@ -99,12 +101,19 @@ class Warehouse:
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Replace just those partitions that the rows fall in, and return the whole table."""
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: str, also: Iterable[object] = ()
+    ) -> DataFrame:
+        """Replace the partitions that the rows fall in and those in `also`; return the table."""
         version = self._write(name, rows, partition_by)
-        self._publish(name, version, rows.schema, partition_by, keep_others=True)
+        self._publish(name, version, rows.schema, partition_by, keep_others=True, dropped=also)
         return self.spark.table(self.sql_name(name))
 
+    def insert(self, name: str, rows: DataFrame) -> None:
+        """Add files to an unpartitioned table in place. A stop may leave only some of the rows."""
+        rows.select(*self.table(name).columns).write.parquet(self.folder(name), mode="append")
+        self.spark.catalog.refreshTable(self.sql_name(name))
+
     def append(self, name: str, rows: DataFrame, load_no: int) -> DataFrame:
         """Add the rows as one numbered load, and return just these rows as stored.
 
@@ -114,10 +123,34 @@ class Warehouse:
         version = versions.next_name()
         folder = f"{versions.folder(version)}/{LOAD_NO}={load_no}"
         rows.write.parquet(folder)
+        self._appended.add(versions.folder(version))
         schema = StructType([*rows.schema, StructField(LOAD_NO, BIGINT)])
         self._publish(name, version, schema, LOAD_NO, keep_others=True)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def file_sizes(self, name: str) -> dict[int, list[int]]:
+        """The bytes of each data file of an appended table, by load."""
+        versions, loads = self.versions(name), self._current(name)["partitions"]
+        paths = {int(no): f"{versions.folder(at)}/{LOAD_NO}={no}" for no, at in loads.items()}
+        return {no: Folder(self.spark, path).file_sizes(".parquet") for no, path in paths.items()}
+
+    def merge_loads(self, name: str, load_nos: Sequence[int], files: int) -> None:
+        """Rewrite several loads as so many files, under the least of their numbers.
+
+        The new files take over only once their rows are counted. The replaced folders that this
+        object wrote are then deleted; older ones are left for the retention policy.
+        """
+        versions, replaced = self.versions(name), self._current(name)["partitions"]
+        rows, version = self.table(name).where(F.col(LOAD_NO).isin(*load_nos)), versions.next_name()
+        folder = f"{versions.folder(version)}/{LOAD_NO}={min(load_nos)}"
+        rows.drop(LOAD_NO).coalesce(files).write.parquet(folder)
+        if self.spark.read.parquet(folder).count() != rows.count():
+            raise RuntimeError(f"{folder} does not hold all rows of {name}, which stays as it was")
+        self._publish(name, version, rows.schema, LOAD_NO, keep_others=True, dropped=load_nos)
+        for old in (replaced[str(load_no)] for load_no in load_nos):
+            if versions.folder(old) in self._appended:
+                Folder(self.spark, versions.path).remove(old)
+
     def next_load_no(self, name: str) -> int:
         """The number after the table's last load; 0 for a missing table."""
         loads = (self.versions(name).current() or {}).get("partitions", ())
@@ -173,6 +206,7 @@ class Warehouse:
         schema: StructType,
         partition_by: str | None,
         keep_others: bool = False,
+        dropped: Iterable[object] = (),
     ) -> None:
         """Make a written version current. Its marker says in which version each partition lies."""
         versions = self.versions(name)
@@ -182,6 +216,8 @@ class Warehouse:
             if (_types(stored), earlier["partition_by"]) != (_types(schema), partition_by):
                 raise SchemaMismatch(f"{name} is stored with other columns or partitions")
             schema, partitions = stored, earlier["partitions"]
+        for value in dropped:
+            partitions.pop(str(value), None)
         if partition_by:
             entries = Folder(self.spark, versions.folder(version)).names()
             partitions |= {entry.split("=", 1)[1]: version for entry in entries if "=" in entry}

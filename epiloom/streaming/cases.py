@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import sums
 from epiloom.functions.dates import utc_date
-from epiloom.incremental.batches import append_unseen, touched_by, unseen
+from epiloom.incremental.batches import WEEK, append_unseen, dates_in, on_dates, unseen, with_week
 from epiloom.incremental.totals import RunningTotals
 from epiloom.operators.joins import join_nulls_equal
 from epiloom.operators.reuse import materialize_measured
@@ -21,6 +21,7 @@ LIVE_CASE_LOCATION = "live.case_location"
 LIVE_WORLD_CASES = "live.world_cases"
 REVISIONS = "live.revisions"
 REVISION_COUNTS = "live.revision_counts"
+PUBLISHED_COUNTS = "live.published_counts"
 
 VERY_LATE_DAYS = 7
 
@@ -46,9 +47,12 @@ def record_first_deliveries(
 
 
 def count_revisions(updates: DataFrame, cases: DataFrame) -> DataFrame:
-    """Per day of receipt and country, how the distinct, dated `updates` relate to the feed."""
+    """Per day of receipt and country, how the distinct, dated `updates` relate to the feed.
+
+    `cases` are the feed's reports, stored by week.
+    """
     reports = updates.select(*CASE_REPORT).distinct()
-    concerned = join_nulls_equal(cases.where(touched_by(updates)), reports, CASE_REPORT, "semi")
+    concerned = join_nulls_equal(on_dates(cases, dates_in(updates)), reports, CASE_REPORT, "semi")
     published = concerned.groupBy(*CASE_REPORT).agg(
         F.struct(F.max("confirmed").alias("confirmed")).alias("published")
     )
@@ -100,7 +104,10 @@ def stream_revision_monitor(
 ) -> DataFrame:
     """Count per day of receipt the reports that are new, change a figure or come very late."""
     warehouse = Warehouse.at(spark, output)
-    cases = read_feed(spark, data_dir, "case_raw")
+    if not warehouse.exists(PUBLISHED_COUNTS):
+        feed = read_feed(spark, data_dir, "case_raw").where(is_placed_and_dated())
+        warehouse.replace(PUBLISHED_COUNTS, with_week(feed.select(*CASE_REPORT, "confirmed")), WEEK)
+    cases = warehouse.table(PUBLISHED_COUNTS)
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         revisions = record_first_deliveries(warehouse, REVISIONS, batch, batch_no)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.codes import positive_code
+from epiloom.incremental.batches import WEEK, among, dates_in, unseen, with_week
+from epiloom.operators.reuse import materialize
 from epiloom.sources.feeds import stream_feed
 from epiloom.sources.warehouse import Warehouse
 from epiloom.streaming.runner import run_available
@@ -30,15 +32,29 @@ def milestones(counties: DataFrame) -> DataFrame:
     )
 
 
+def upsert_milestones(warehouse: Warehouse, offered: DataFrame) -> None:
+    """Store the new and changed milestones, rewriting only the weeks they enter or leave."""
+    offered, key = with_week(offered, "reached_on"), ["county_fips_code", "threshold"]
+    if not warehouse.exists(COUNTY_MILESTONES):
+        warehouse.replace(COUNTY_MILESTONES, offered, WEEK)
+        return
+    stored = warehouse.table(COUNTY_MILESTONES)
+    changed = materialize(unseen(materialize(offered), stored, offered.columns))
+    weeks = dates_in(changed.unionByName(stored.join(changed, key, "left_semi")), WEEK)
+    if weeks:
+        staying = stored.where(among(weeks, WEEK)).join(changed, key, "left_anti")
+        warehouse.replace_partitions(COUNTY_MILESTONES, staying.unionByName(changed), WEEK, weeks)
+
+
 def stream_county_milestones(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Track the day on which each county first reached 100, 1,000 and 10,000 cases."""
     warehouse = Warehouse.at(spark, output)
+    reached = milestones(stream_feed(spark, data_dir, "county_raw"))
 
-    def write_batch(current: DataFrame, _batch_no: int) -> None:
-        warehouse.replace(COUNTY_MILESTONES, current)
+    def write_batch(updated: DataFrame, _batch_no: int) -> None:
+        upsert_milestones(warehouse, updated)
 
-    reached = milestones(stream_feed(spark, data_dir, "county_raw"))
-    run_available(warehouse, "county_milestones", reached, write_batch, "complete")
-    return warehouse.table(COUNTY_MILESTONES)
+    run_available(warehouse, "county_milestones", reached, write_batch, "update")
+    return warehouse.table(COUNTY_MILESTONES).drop(WEEK)

@@ -1,12 +1,11 @@
 """Jobs over the streams of mobility deliveries and mobility reports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import sums
 from epiloom.plans.ingest import Staging, stage_lines
+from epiloom.sources.deliveries import stream_deliveries
 from epiloom.sources.feeds import stream_feed, with_short_measures
 from epiloom.sources.schemas import MOBILITY_MEASURES, MOBILITY_RAW
 from epiloom.sources.warehouse import Warehouse
@@ -52,9 +51,12 @@ def stream_mobility_ingest(
 ) -> DataFrame:
     """Stage delivered CSV lines as they arrive, and return the load log with one row per file."""
     warehouse = Warehouse.at(spark, output)
-    lines = stream_feed(spark, data_dir, "mobility_csv")
-    write_batch = partial(stage_lines, warehouse, LIVE_STAGING)
-    run_available(warehouse, "mobility_ingest", lines, write_batch)
+    arrivals, lines_of = stream_deliveries(spark, data_dir)
+
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        stage_lines(warehouse, LIVE_STAGING, lines_of(batch), batch_no)
+
+    run_available(warehouse, "mobility_ingest", arrivals, write_batch)
     # The lines of one file may have come in several batches.
     return (
         warehouse.table(LIVE_STAGING.load_log)

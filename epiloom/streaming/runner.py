@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from epiloom.operators.reuse import working_tables
 from epiloom.session import default_settings
 from epiloom.sources.files import Folder
 from epiloom.sources.warehouse import Warehouse
@@ -27,18 +28,26 @@ def run_available(
     """Pass all input that the named stream has not seen yet to `write_batch`, and wait for it.
 
     After a stop Spark repeats the unfinished batch with the same rows and number, so `write_batch`
-    must leave the same tables when it is called twice.
+    must leave the same tables when it is called twice. What it materializes is freed per batch.
     """
     spark, checkpoint = warehouse.spark, f"{warehouse.root}/checkpoints/{name}"
+
+    def write_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with working_tables(spark):
+            write_batch(batch, batch_no)
+
     writer = (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    # State partitions are fixed at the first start and are never coalesced adaptively.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_ON_DISK | one_per_core):
+    # State partitions are fixed at the first start. A single machine's cores are too, whereas a
+    # cluster may grow, so there the session's number of shuffle partitions stands.
+    context, settings = spark.sparkContext, dict(_STATE_ON_DISK)
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with default_settings(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -9,7 +9,16 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from epiloom.analytics import combined
-from epiloom.plans import cleaning, extracts, inspection, models, refresh, tables, transform
+from epiloom.plans import (
+    catalog,
+    cleaning,
+    inspection,
+    lineage,
+    models,
+    refresh,
+    tables,
+    transform,
+)
 from epiloom.plans.ingest import MOBILITY_STAGING
 from epiloom.quality import validation
 from epiloom.sources.dumps import read_dump
@@ -17,7 +26,7 @@ from epiloom.sources.feeds import read_feed
 from epiloom.sources.schemas import BIGINT, SchemaMismatch, schema_of
 from tests.comparing import assert_as_expected, bag
 from tests.conftest import Stopped
-from tests.feeds import county_row, day, feed_frame, write_feeds
+from tests.feeds import case_row, county_row, day, feed_frame, write_feeds
 
 
 def local(folder: str) -> Path:
@@ -38,10 +47,11 @@ def test_a_model_stores_and_reports_all_its_tables(
     rows = read_feed(spark, odd_dir, feed).withColumn("source notes", F.array(F.struct("date")))
     build(warehouse, rows.limit(3))
     report = build(warehouse, rows)
+    report.row_counts.pop(models.UNREADABLE_CODES, None)
 
     assert len(report.row_counts) == table_count
     for name, count in report.row_counts.items():
-        expected = bag(extracts.from_feeds(spark, odd_dir)(name))
+        expected = bag(lineage.from_feeds(spark, odd_dir)(name))
         assert bag(warehouse.table(name).drop("source notes")) == expected
         assert count == expected.total()
     assert all(0 < len(shown) <= 12 for shown in report.previews.values())
@@ -57,10 +67,32 @@ def test_unreadable_codes_are_reported_or_stop_a_strict_build(spark, warehouse):
         models.build_county_model(warehouse, feed, strict=True)
     assert not local(warehouse.root).exists()
     report = models.build_county_model(warehouse, feed)
-    assert report.previews["unreadable codes"] == [("county_fips_code", "1.0", 1)]
+    assert report.previews[models.UNREADABLE_CODES] == [("county_fips_code", "1.0", 1)]
     models.build_county_model(warehouse, feed_frame(spark, "county_raw", rows[1:]), strict=True)
 
 
+def test_every_unreadable_code_is_listed(spark, warehouse):
+    rows = [county_row(f"x{number % 30}", "A", "TX", "48", day(0)) for number in range(60)]
+    report = models.build_county_model(warehouse, feed_frame(spark, "county_raw", rows))
+    assert report.row_counts[models.UNREADABLE_CODES] == 30
+    listed = {("county_fips_code", f"x{number}", 2): 1 for number in range(30)}
+    assert bag(warehouse.table(models.UNREADABLE_CODES)) == listed
+
+
+def test_a_model_of_valid_rows_leaves_the_quarantined_out(spark, tmp_path):
+    data_dir = write_feeds(tmp_path, case_raw=[case_row(None, "US", day(0), n) for n in (3, -1)])
+    assert bag(models.case_model_build(spark, data_dir, valid_only=True).select("confirmed")) == {
+        (3,): 1
+    }
+
+
+def test_catalog_tables_are_checked_before_anything_is_written(spark, warehouse, odd_dir):
+    read_feed(spark, odd_dir, "case_raw").createOrReplaceTempView("some_cases")
+    with pytest.raises(SchemaMismatch, match="some_cases: county_fips_code"):
+        catalog.model_catalog_tables(warehouse, "some_cases", "some_cases")
+    assert not local(warehouse.root).exists()
+
+
 def test_valid_and_quarantined_rows_add_up_to_the_feed(spark, warehouse, odd_dir):
     feed = read_feed(spark, odd_dir, "case_raw")
     per_rule = validation.validate_cases(warehouse, feed)
@@ -94,7 +126,7 @@ def test_a_trial_shows_the_same_few_rows_everywhere(spark, warehouse, odd_dir):
     assert warehouse.table_names() == sorted(job.trial_target for job in jobs.values())
     for name, job in jobs.items():
         (dump,) = local(warehouse.root).glob(f"output/*/{job.trial_target}")
-        source = extracts.from_feeds(spark, odd_dir)(job.source)
+        source = lineage.from_feeds(spark, odd_dir)(job.source)
         taken = read_dump(spark, f"{dump}/input", source.schema)
         cleaned = warehouse.table(job.trial_target)
         assert len(bag(taken)) == 12 and bag(taken) <= bag(source)
@@ -112,7 +144,8 @@ def test_a_trial_shows_the_same_few_rows_everywhere(spark, warehouse, odd_dir):
 
 def test_filling_keys_again_changes_nothing(spark, warehouse, odd_dir):
     filled = bag(models.case_key_backfill(spark, odd_dir, warehouse.root))
-    assert bag(models.backfill_keys(warehouse, tables.CASE_KEYED, "province_state")) == filled
+    assert bag(models.backfill_keys(warehouse, models.CASE_BACKFILL, "province_state")) == filled
+    assert not warehouse.exists(tables.CASE_KEYED)
 
 
 def test_a_preview_shows_rows_of_the_feed(spark, odd_dir):

@@ -5,7 +5,7 @@ import pytest
 
 from epiloom import cli
 from tests.comparing import tuples
-from tests.feeds import county_row, day, write_feeds
+from tests.feeds import HEADER, case_row, county_row, day, mobility_row, moment, write_feeds
 
 
 def test_every_job_explains_itself():
@@ -21,6 +21,7 @@ def test_the_documentation_lists_every_job():
 def test_options_are_read_as_the_parameters_types():
     parse = cli.build_parser().parse_args
     assert parse(["county_case_forecast", "feeds", "--cutoff", "2020-03-08"]).cutoff == day(7)
+    assert parse(["county_outlook", "feeds", "--origin", "2020-03-08"]).origin == day(7)
     assert parse(["outbreak_clusters", "feeds", "--radius-km", "2.5"]).radius_km == 2.5
     assert parse(["full_refresh", "feeds", "--no-resume"]).resume is False
     with pytest.raises(SystemExit):
@@ -51,9 +52,32 @@ def test_any_csv_file_can_be_loaded(warehouse, tmp_path):
     (tmp_path / "people.csv").write_text("county,people\nAlder,1200\n")
     cli.main(["load_csv", warehouse.root, str(tmp_path / "people.csv"), "staging.people"])
     stored = warehouse.table("staging.people")
-    assert tuples(stored) == [("Alder", 1200, "people.csv", 0)]
+    assert tuples(stored) == [("Alder", 1200, "people.csv", 0, 0)]
 
 
 def test_a_step_taken_too_early_says_what_is_missing(warehouse):
     with pytest.raises(SystemExit, match="counties.state_dim has not been written"):
         cli.main(["clean", warehouse.root, "state"])
+
+
+def test_a_delivered_row_and_a_corrected_report_reach_a_view(spark, warehouse, tmp_path):
+    received = {"received_at": moment(5)}
+    feeds = write_feeds(
+        tmp_path,
+        case_raw=[case_row(None, "Norland", day(0), 5)],
+        case_updates=[
+            case_row(None, "Norland", day(0), 8, update_id=1, **received),
+            case_row("New", "Norland", day(1), 2, update_id=2, **received),
+        ],
+        mobility_raw=[mobility_row("NO", "Norland", None, None, day(0), workplaces=-1)],
+    )
+    (tmp_path / "mobility_csv").mkdir()
+    delivery = f"{HEADER}\nNO,Norland,New,,2020-03-02,,,,,-7,3"
+    (tmp_path / "mobility_csv" / "a.csv").write_text(delivery)
+    expected = [(day(1), "Norland", 2, -7.0, 3.0), (day(0), "Norland", 8, -1.0, None)]
+    for job in ("late_data_refresh", "full_refresh"):
+        cli.main([job, feeds, "--output", warehouse.root])
+        assert tuples(spark.table("epiloom_views.v_world_cross")) == expected
+    saved = str(tmp_path / "report")
+    cli.main(["world_cases_vs_mobility", "nowhere", "--output", warehouse.root, "--save", saved])
+    assert tuples(spark.read.parquet(saved)) == expected

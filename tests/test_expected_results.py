@@ -11,9 +11,7 @@ from tests.comparing import assert_as_expected, plan_of
 
 JOBS = jobs()
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
-
-# Type detection has nothing to go by without a file, and says so.
-WITHOUT_SQL = sorted(JOBS.keys() - {*WITH_SQL, "detected_csv_ingest"})
+WITHOUT_SQL = sorted(JOBS.keys() - set(WITH_SQL))
 
 
 def compare(spark, name: str, data_dir: str) -> None:

@@ -1,11 +1,14 @@
 """Merges give the same tables however their input is cut, ordered, repeated or interrupted."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from epiloom.incremental import dimensions, merges, totals
+from epiloom.incremental import dimensions, late_data, merges, totals
+from epiloom.plans import tables, views
 from epiloom.sources.feeds import is_placed_and_dated, read_feed
-from tests.comparing import assert_as_expected, bag, tuples
+from tests.comparing import assert_as_expected, bag, plan_of, tuples
 from tests.conftest import Stopped
 from tests.feeds import case_row, day, feed_frame, moment, odd_feeds, write_feeds
 
@@ -28,8 +31,9 @@ def halves(tmp_path_factory):
     [
         (merges.case_updates_merge, merges.CASE_REPORTS),
         (merges.mobility_delivery_merge, merges.MOBILITY_CURRENT),
-        (dimensions.case_location_upsert, dimensions.CASE_LOCATION_CURRENT),
+        (dimensions.case_location_upsert, dimensions.CASE_LOCATION_ADDED),
         (totals.world_cases_incremental, totals.WORLD_TOTALS),
+        (late_data.late_data_refresh, tables.CASE_FACT),
     ],
 )
 def test_batches_stops_and_repeats_make_no_difference(
@@ -89,3 +93,35 @@ def test_a_total_turns_null_when_its_last_value_is_withdrawn(spark, warehouse):
     assert confirmed_after(2, 7) == [(7, 1)]
     assert confirmed_after(1, 99) == [(7, 1)]
     assert confirmed_after(3, None) == [(None, 1)]
+
+
+def test_a_batch_opens_only_its_own_week_of_the_published_feed(
+    spark, warehouse, odd_dir, settings, monkeypatch
+):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    running = totals.RunningTotals(warehouse, "totals.t", read_feed(spark, odd_dir, "case_raw"))
+    running.start()
+    plans, append = [], warehouse.append
+
+    def record_and_append(name, rows, load_no):
+        plans.append(plan_of(rows))
+        return append(name, rows, load_no)
+
+    monkeypatch.setattr(warehouse, "append", record_and_append)
+    update = case_row("Texas", "US", day(10), 1, update_id=1, received_at=moment(11))
+    running.apply(feed_frame(spark, "case_updates", [update]))
+    (plan,) = plans
+    assert "case_raw" not in plan
+    assert set(re.findall(r"/week_start=([0-9-]+)", plan)) == {str(day(8))}
+
+
+def test_an_upsert_extends_the_dimension_that_the_views_read(spark, warehouse, tmp_path):
+    update = case_row("Ohio", "US", day(1), 1, update_id=1, received_at=moment(2))
+    published = case_row("Utah", "US", day(0))
+    data_dir = write_feeds(tmp_path, case_raw=[published], case_updates=[update])
+    views.v_world_cases(spark, data_dir, warehouse.root)
+    before = set(warehouse.table(tables.CASE_LOCATION_CLEAN).inputFiles())
+    dimensions.case_location_upsert(spark, data_dir, warehouse.root)
+    stored = warehouse.table(tables.CASE_LOCATION_CLEAN)
+    assert set(tuples(stored.drop("id"))) == {("Ohio", "United States"), ("Utah", "United States")}
+    assert before < set(stored.inputFiles())

@@ -1,6 +1,5 @@
 """Loading CSV files. The files, and the broken lines in them, are made up for the tests."""
 
-import csv
 import gzip
 import os
 from collections import Counter
@@ -8,12 +7,11 @@ from functools import partial
 
 import pytest
 
-from epiloom.plans import ingest
+from epiloom.plans import compaction, ingest, models
 from epiloom.plans.ingest import MOBILITY_STAGING
-from epiloom.sources.deliveries import read_csv_lines
-from epiloom.sources.feeds import read_feed
+from epiloom.sources.csv_files import read_csv_lines
 from epiloom.sources.schemas import SchemaMismatch
-from tests.comparing import bag, tuples
+from tests.comparing import assert_as_expected, bag, tuples
 from tests.conftest import Stopped
 from tests.feeds import HEADER, day
 
@@ -42,9 +40,9 @@ def test_lines_are_numbered_across_splits_endings_and_compression(spark, setting
     def numbered(*names):
         return Counter((name, *line) for name in names for line in enumerate(lines, start=1))
 
-    read = read_csv_lines(spark, str(inbox)).drop("delivered_at")
+    read = read_csv_lines(spark, str(inbox)).drop("delivered_at", "file_bytes")
     assert bag(read) == numbered("may/é 100%+.csv", "plain.csv", "packed.csv.gz")
-    alone = read_csv_lines(spark, str(inbox / "plain.csv")).drop("delivered_at")
+    alone = read_csv_lines(spark, str(inbox / "plain.csv")).drop("delivered_at", "file_bytes")
     assert bag(alone) == numbered("plain.csv")
 
 
@@ -57,7 +55,7 @@ def test_every_line_is_a_header_staged_or_quarantined(spark, warehouse, inbox):
     assert sorted(row[:3] for row in report.previews[MOBILITY_STAGING.quarantine]) == [
         ("a.csv", 3, "wrong_field_count"),
         ("a.csv", 4, "malformed"),
-        ("a.csv", 5, "wrong_type"),
+        ("a.csv", 5, "repeated_header"),
     ]
     assert report.row_counts == {MOBILITY_STAGING.table: 2, MOBILITY_STAGING.quarantine: 3}
 
@@ -86,7 +84,7 @@ def test_old_files_are_not_opened_again_but_a_backdated_new_one_is(spark, wareho
 
     content = f"{HEADER}\n{GOOD_LINE}\n".encode()
     assert load_after_writing("a.csv.gz", gzip.compress(content), 1000) == 1
-    assert load_after_writing("a.csv.gz", b"no longer readable", 1000) == 1
+    assert load_after_writing("a.csv.gz", b"?" * len(gzip.compress(content)), 1000) == 1
     assert load_after_writing("b.csv", content, 3000) == 2
     assert load_after_writing("c.csv", content, 2000) == 3
 
@@ -111,12 +109,74 @@ def test_detection_needs_one_usable_header(spark, warehouse, inbox, headers):
         ingest.load_csv(warehouse, "staging.any", reader(spark, inbox))
 
 
-def test_a_detected_load_keeps_every_record_of_the_right_width(spark, sample_dir):
-    lines = read_feed(spark, sample_dir, "mobility_csv").where("line_no > 1").collect()
-    records = [r for r in csv.reader(line.line_text for line in lines) if len(r) == 11]
+def test_a_detected_load_finds_the_types_despite_stray_lines(spark, sample_dir):
     loaded = ingest.detected_csv_ingest(spark, sample_dir)
-    readers = {"bigint": int, "double": float, "string": str, "date": day(0).fromisoformat}
-    assert bag(loaded) == Counter(
-        tuple(readers[kind](text) if text else None for text, (_, kind) in zip(r, loaded.dtypes))
-        for r in records
-    )
+    assert [kind for _, kind in loaded.dtypes] == ["string"] * 4 + ["date"] + ["bigint"] * 6
+    assert_as_expected(ingest.mobility_csv_ingest, loaded, sample_dir)
+
+
+def test_later_files_are_read_by_their_own_headers(spark, warehouse, inbox):
+    def load():
+        return sorted(tuples(ingest.load_csv(warehouse, "staging.any", reader(spark, inbox))))
+
+    assert load() == [] and not warehouse.exists("staging.any")
+    (inbox / "a.csv").write_text("cases,deaths\n10,1\ncases,deaths\n")
+    assert load() == [(10, 1)]
+    (inbox / "b.csv").write_text("deaths,cases\n2,20\ndeaths,cases\n")
+    (inbox / "c.csv").write_text("cases,tests\n30,300\n")
+    assert load() == [(10, 1), (20, 2)]
+    assert sorted(row[:3] for row in warehouse.table("staging.any_quarantine").collect()) == [
+        ("a.csv", 3, "repeated_header"),
+        ("b.csv", 3, "repeated_header"),
+        ("c.csv", 2, "wrong_header"),
+    ]
+
+
+def test_quoted_line_breaks_stay_inside_their_record(spark, settings, inbox):
+    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    records = ["x"] * 998
+    records += ['1,"a\r\n\n""b"",\nc",2', '"a\rb"', 'stray,"quote', "y", '"d\ne"', '"end']
+    (inbox / "a.csv").write_bytes("\n".join(records).encode())
+    read = read_csv_lines(spark, str(inbox)).orderBy("line_no").collect()
+    assert [line.line_text for line in read] == records
+    assert [line.line_no for line in read[-6:]] == [999, 1003, 1004, 1005, 1006, 1008]
+
+
+def test_a_republished_file_supersedes_its_earlier_version(spark, warehouse, inbox):
+    def facts_after(modified, *lines):
+        (inbox / "a.csv").write_text("\n".join([HEADER, *lines]))
+        os.utime(inbox / "a.csv", (modified, modified))
+        facts = models.mobility_load_and_model(spark, str(inbox.parent), warehouse.root)
+        return [row.parks for row in facts.collect()]
+
+    assert facts_after(1000, GOOD_LINE) == [3]
+    assert facts_after(2000, GOOD_LINE.replace(",3,", ",4,")) == [4]
+    assert facts_after(2000, "bad") == []
+    staged = ingest.versioned_rows(warehouse, MOBILITY_STAGING)
+    assert sorted(row[:3] for row in staged.collect()) == [("a.csv", 1, False), ("a.csv", 2, False)]
+    rejected = ingest.rejected_lines(warehouse, MOBILITY_STAGING)
+    assert tuples(rejected) == [("a.csv", 2, "wrong_field_count", "bad", 3)]
+
+
+def test_compaction_keeps_all_rows_through_a_stop_and_later_loads(
+    spark, warehouse, inbox, stop_before_publishing
+):
+    def deliver(number):
+        (inbox / f"{number}.csv").write_text(f"{HEADER}\n{GOOD_LINE}\n")
+        os.utime(inbox / f"{number}.csv", (86_400 * number,) * 2)
+
+    deliver(1)
+    deliver(2)
+    compaction.load_day_by_day(warehouse, MOBILITY_STAGING, reader(spark, inbox))
+    replaced = warehouse.table(MOBILITY_STAGING.table).inputFiles()
+    before = bag(ingest.versioned_rows(warehouse, MOBILITY_STAGING))
+    stop_before_publishing(MOBILITY_STAGING.table)
+    with pytest.raises(Stopped):
+        compaction.compact(warehouse, MOBILITY_STAGING)
+    assert compaction.compact(warehouse, MOBILITY_STAGING) == (2, 1)
+    assert bag(ingest.versioned_rows(warehouse, MOBILITY_STAGING)) == before
+    assert not any(os.path.exists(file.removeprefix("file:")) for file in replaced)
+
+    deliver(3)
+    summary = compaction.staging_compaction(spark, str(inbox.parent), warehouse.root)
+    assert tuples(summary) == [(day(1), 3, 1, 15, 2, 1)]

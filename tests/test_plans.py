@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.analytics import counties, mobility
-from epiloom.operators.joins import with_group_aggregates
+from epiloom.operators.joins import spread_join, with_group_aggregates
 from epiloom.operators.proximity import least_neighbours
-from epiloom.operators.reuse import with_known_size
 from epiloom.plans import extracts, views
-from epiloom.reports import history, latest
+from epiloom.reports import definitions, history, latest
+from epiloom.reports.relations import over_warehouse
 from tests.comparing import assert_as_expected, bag, plan_of
 from tests.feeds import county_row, day, mobility_row, odd_feeds, write_feeds
 
@@ -24,6 +24,13 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
 }
 
+# Leaves it to the plan alone to spread a hot key.
+UNAIDED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def final_plan(rows: DataFrame) -> str:
     rows.collect()
@@ -52,25 +59,55 @@ def hot_dir(tmp_path_factory):
         (views.v_tx_mobility, 1),
     ],
 )
-def test_facts_are_summed_before_a_join_only_if_it_shuffles(
-    spark, settings, hot_dir, job, fact_tables
-):
-    def sums_before_joins():
+def test_a_fact_is_shuffled_at_most_once(spark, settings, hot_dir, job, fact_tables):
+    def shuffles_by_place():
         result = job(spark, hot_dir)
         plan = plan_of(result)
         assert_as_expected(job, result, hot_dir)
-        return len(re.findall(r"keys=\[location_id#\w+, date#\w+\], functions=\[partial", plan))
+        assert not re.search(r"hashpartitioning\(location_id#\w+, date#\w+, \d", plan)
+        return len(re.findall(r"hashpartitioning\(location_id#\w+, slice", plan))
 
-    assert sums_before_joins() == 0
+    assert shuffles_by_place() == 0
     settings(AS_IF_LARGE)
-    assert sums_before_joins() == fact_tables
+    # One of each fact, and one of its dimension.
+    assert shuffles_by_place() == 2 * fact_tables
+
+
+def test_a_feed_is_not_shuffled_however_many_places_it_has(spark, settings, hot_dir):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    assert "SortMergeJoin" not in plan_of(latest.world_mobility(spark, hot_dir))
 
 
-def test_every_join_of_unsummed_rows_splits_a_hot_key(spark, settings, hot_dir):
+def test_a_view_has_the_same_text_at_every_size(warehouse, settings, hot_dir):
+    report = definitions.WORLD_CROSS
+    views.store_tables_of(warehouse, hot_dir, [report])
+    while_small = report.view_query(warehouse)
     settings(AS_IF_LARGE)
-    result = history.county_feeds_side_by_side(spark, hot_dir)
-    assert final_plan(result).count("skew=true") == 3
-    assert_as_expected(history.county_feeds_side_by_side, result, hot_dir)
+    assert report.view_query(warehouse) == while_small
+
+
+def test_a_hot_place_is_spread_over_the_tasks_of_every_join(spark, warehouse, settings, hot_dir):
+    settings(UNAIDED)
+    views.store_tables_of(warehouse, hot_dir, views.VIEWS.values())
+    for joined in (
+        over_warehouse(warehouse, "mobility"),
+        over_warehouse(warehouse, "counties"),
+        history.county_feeds_side_by_side,
+        history.county_case_history,
+    ):
+        rows = joined(spark, hot_dir) if callable(joined) else spark.sql(f"FROM {joined}")
+        rows_per_task = bag(rows.select(F.spark_partition_id()))
+        assert rows_per_task.total() > 30_000
+        assert max(rows_per_task.values()) < rows_per_task.total() / 4
+        if callable(joined):
+            assert_as_expected(joined, rows, hot_dir)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_a_plain_one(spark, how):
+    left = spark.range(3000).select("id", F.nullif(F.least("id", F.lit(50)), F.lit(3)).alias("k"))
+    right = spark.range(40, 120).select((F.col("id") / 2).cast("int").alias("k"), F.hex("id"))
+    assert bag(spread_join(left, right, ["k"], ["id"], how)) == bag(left.join(right, "k", how))
 
 
 def test_a_sorted_view_spreads_copies_of_one_row_over_tasks(spark, settings, tmp_path):
@@ -88,12 +125,6 @@ def test_group_aggregates_are_joined_back_with_the_hot_group_split(spark, settin
     assert "skew=true" in final_plan(with_group_aggregates(nullable, ["k"], F.max("id")))
 
 
-def test_a_small_summary_of_a_large_table_is_broadcast_from_the_start(spark):
-    large = spark.range(5_000_000).select((F.col("id") % 10).alias("k"))
-    assert "BroadcastHashJoin" not in plan_of(large.join(large.distinct(), "k"))
-    assert "BroadcastHashJoin" in plan_of(large.join(with_known_size(large.distinct()), "k"))
-
-
 def test_a_report_stays_in_the_jvm_and_reads_only_its_columns(spark, odd_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = plan_of(latest.world_cases_vs_mobility(spark, odd_dir))
@@ -101,9 +132,23 @@ def test_a_report_stays_in_the_jvm_and_reads_only_its_columns(spark, odd_dir, se
     assert not re.search(r"ReadSchema: .*(latitude|deaths|parks)", plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "condition"),
+    [
+        (latest.state_mobility, "StartsWith"),
+        (latest.state_cases, "StartsWith"),
+        (latest.country_cases, "EndsWith"),
+        (latest.us_cases_by_state, "EndsWith"),
+    ],
+)
+def test_a_feed_is_cut_to_the_reported_places_at_its_scan(spark, odd_dir, settings, job, condition):
+    settings(AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"})
+    scans = re.findall(r"FileScan .*(?:case|mobility)_raw.*", plan_of(job(spark, odd_dir)))
+    assert scans and all(condition in scan for scan in scans)
+
+
 def test_filters_reach_the_scan(spark, odd_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
-    assert "EqualTo(sub_region_1,Texas)" in plan_of(latest.state_mobility(spark, odd_dir))
     assert "LessThanOrEqual(workplaces" in plan_of(mobility.mobility_drop_spells(spark, odd_dir))
 
 

@@ -4,11 +4,20 @@ import math
 
 import pytest
 
-from epiloom.plans import inspection, views
-from epiloom.reports import definitions, history, latest
+from epiloom.plans import inspection, models, refresh, tables, views
+from epiloom.reports import definitions, history, latest, stored
 from epiloom.sources.schemas import MOBILITY_MEASURES
 from tests.comparing import bag, tuples
-from tests.feeds import case_row, county_row, day, mobility_row, write_feeds
+from tests.feeds import (
+    HEADER,
+    case_row,
+    county_row,
+    csv_lines,
+    day,
+    mobility_row,
+    moment,
+    write_feeds,
+)
 
 FIRST, SECOND, US = day(0), day(1), "United States"
 
@@ -135,9 +144,9 @@ def test_parameters_are_values_and_never_sql(spark, warehouse, tmp_path):
     views.store_tables_of(warehouse, data_dir, [report])
     view = warehouse.replace_view("views.v", report.view_query(warehouse, country=country))
     assert tuples(view) == [(FIRST, 8, None, None, None)]
-    assert bag(report.history(warehouse.table, country=country)) == bag(view)
+    assert bag(report.history(warehouse, country=country)) == bag(view)
     with pytest.raises(TypeError):
-        report.history(warehouse.table, state="Texas")
+        report.history(warehouse, state="Texas")
 
 
 def test_views_follow_their_tables(spark, warehouse, data_dir, tmp_path):
@@ -145,5 +154,62 @@ def test_views_follow_their_tables(spark, warehouse, data_dir, tmp_path):
     query = "SELECT sum(confirmed) FROM epiloom_views.v_world_cases"
     assert tuples(spark.sql(query)) == [(97,)]
     fewer = write_feeds(tmp_path / "fewer", case_raw=CASES[:2])
-    views.store_tables_of(warehouse, fewer, [definitions.WORLD_CASES])
+    models.case_model_build(spark, fewer, warehouse.root)
     assert tuples(spark.sql(query)) == [(30,)]
+
+
+def test_publishing_and_reporting_leave_a_refreshed_model_as_it_is(spark, warehouse, tmp_path):
+    delivery = csv_lines("a.csv", moment(3), HEADER, f"US,{US},Texas,,{day(2)},,,,,-9,")
+    feeds = {"case_raw": CASES, "mobility_raw": MOBILITY, "county_raw": COUNTIES}
+    arguments = spark, write_feeds(tmp_path, **feeds, mobility_csv=delivery), warehouse.root
+    refresh.full_refresh(*arguments)
+    versions = {name: warehouse.versions(name).current() for name in warehouse.table_names()}
+    for name in (*views.VIEWS, "publish_views", "publish_state_view"):
+        getattr(views, name)(*arguments)
+    reports = stored.stored_model_reports(*arguments).orderBy("row_no").collect()
+    assert {name: warehouse.versions(name).current() for name in versions} == versions
+
+    def rows(report: str, *columns: str) -> list[tuple]:
+        return [tuple(row[name] for name in columns) for row in reports if row.report == report]
+
+    assert {row.report for row in reports} == set(stored.STANDARD_REPORTS)
+    assert rows("state_mobility", "row_no", "workplaces") == [(1, -9.0), (2, -40.0), (3, -2.0)]
+    assert rows("us_cases", "place", "active", "parks") == [(None, 31, None), (None, None, None)]
+    by_county = EXPECTED[latest.state_cases_by_county, views.v_tx_cases_by_county]
+    assert rows("state_cases_by_county", "date", "place", "confirmed", "deaths") == by_county
+
+    warehouse.replace(tables.MOBILITY_FACT, warehouse.table(tables.MOBILITY_FACT).limit(2))
+    counts = set(tuples(inspection.model_row_counts(*arguments)))
+    assert {("mobility_keyed", 8, 0), ("mobility_fact", 2, 0)} <= counts
+
+
+def test_each_county_row_counts_once_however_its_codes_are_named(spark, tmp_path):
+    rows = [
+        county_row("1", "Alder", "TX", "48", FIRST, 1),
+        county_row("1", "Alder", "tx", "48", FIRST, 2),
+        county_row("1", "Adler", None, "48", FIRST, 4),
+        county_row("2", None, "OK", "48", FIRST, 8),
+        county_row(None, "Lost", "TX", "48", FIRST, 16),
+        county_row("1", "Birch", "ZZ", "99", FIRST, 32),
+    ]
+    data_dir = write_feeds(tmp_path, county_raw=rows)
+    listed = history.county_case_history(spark, data_dir).select("confirmed", "state", "county")
+    assert sorted(tuples(listed)) == [
+        *((cases, "Texas", "Alder") for cases in (1, 2, 4)),
+        *((cases, "Texas", None) for cases in (8, 16)),
+        (32, None, "Birch"),
+    ]
+    summed = history.county_feed_state_history(spark, data_dir).select("state", "confirmed")
+    assert set(tuples(summed)) == {("Texas", 31), (None, 32)}
+
+
+def test_a_filtered_report_counts_rows_that_share_a_kept_places_text(spark, tmp_path):
+    cases = [case_row("Texas", "US", FIRST, 1), case_row("Tex", "asUS", FIRST, 2)]
+    moves = [
+        mobility_row("US", US, "Texas", None, FIRST, parks=1),
+        mobility_row("US", US, None, "Texas", FIRST, parks=5),
+    ]
+    data_dir = write_feeds(tmp_path, case_raw=cases, mobility_raw=moves)
+    assert latest.state_cases(spark, data_dir).first().confirmed == 3
+    assert latest.country_cases(spark, data_dir).first().confirmed == 3
+    assert latest.state_mobility(spark, data_dir).first().parks == 3.0

@@ -7,8 +7,8 @@ from pyspark.errors import StreamingQueryException
 from epiloom.plans.tables import case_locations
 from epiloom.sources.feeds import read_feed
 from epiloom.streaming import cases, counties, mobility, pairs
-from tests.comparing import assert_as_expected, bag
-from tests.feeds import feed_table, odd_feeds
+from tests.comparing import assert_as_expected, bag, tuples
+from tests.feeds import HEADER, county_row, day, feed_frame, feed_table, odd_feeds
 
 ARRIVALS = 3
 
@@ -68,3 +68,31 @@ def test_a_stream_leaves_the_session_settings_alone(spark, odd_dir):
     before = spark.conf.getAll
     counties.stream_county_milestones(spark, odd_dir)
     assert spark.conf.getAll == before
+
+
+def test_real_files_are_streamed_once_each(spark, warehouse, tmp_path):
+    def load_log():
+        return set(tuples(mobility.stream_mobility_ingest(spark, str(tmp_path), warehouse.root)))
+
+    inbox = tmp_path / "mobility_csv"
+    inbox.mkdir()
+    assert load_log() == set()
+    (inbox / "a.csv").write_text(f'{HEADER}\nNO,"Nor\nland",,,2020-03-02,1,,,,,\nbad\n')
+    assert load_log() == {("a.csv", 1, 1, day(1), day(1))}
+    (inbox / "b.csv").write_text(HEADER)
+    assert load_log() == {("a.csv", 1, 1, day(1), day(1)), ("b.csv", 0, 0, None, None)}
+
+
+def test_only_the_weeks_of_changed_milestones_are_written(spark, warehouse):
+    def files_after(*days_by_county):
+        rows = [county_row(code, "A", "TX", "48", day(n), 100) for code, n in days_by_county]
+        reached = counties.milestones(feed_frame(spark, "county_raw", rows))
+        counties.upsert_milestones(warehouse, reached)
+        return set(warehouse.table(counties.COUNTY_MILESTONES).inputFiles())
+
+    first = files_after(("1", 8), ("2", 15))
+    assert files_after(("1", 8)) == first
+    (untouched,) = files_after(("1", 8), ("2", 1)) & first
+    assert f"week_start={day(8)}" in untouched
+    stored = warehouse.table(counties.COUNTY_MILESTONES).select("county_fips_code", "reached_on")
+    assert sorted(tuples(stored)) == [(1, day(8)), (2, day(1))]
