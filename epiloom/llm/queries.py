@@ -77,17 +77,16 @@ def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and say where each piece lies."""
-    return packing_layout(_documents(spark, data_dir), tokenizer_dir)
+    docs = _documents(spark, data_dir)
+    return packing.best_fit(token_pieces(docs, tokenizer_dir).drop("ids"), packing.shards_for(docs))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of any documents, with a checksum in place of their token ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of any documents, ready to be packed, with their token ids and a checksum."""
     tokenizer = _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT, by_word=True)
-    summed = pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return packing.best_fit(summed, packing.shards_for(docs))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
