@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from epiloom.llm.documents import read_table, unwrap, wrap
 from epiloom.llm.near_dedup import one_per_group
-from epiloom.llm.queries import TOXIC_FROM, packing_layout, toxicity_model
+from epiloom.llm.packing import best_fit, shards_for
+from epiloom.llm.queries import TOXIC_FROM, token_pieces, toxicity_model
 from epiloom.llm.secret_scan import corpus_samples, fit_randomness, scan_secrets
 from epiloom.llm.substring_dedup import remove_repeats
 from epiloom.llm.toxicity import score_toxicity
@@ -47,8 +48,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2048 tokens."""
-    return packing_layout(docs)
+    """Tokenize the documents and place their pieces, with the ids, in sequences of 2048."""
+    return best_fit(token_pieces(docs), shards_for(docs))
 
 
 STAGES = [
