@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.operators.reuse import materialize_measured
+from epiloom.operators.reuse import materialize_measured, working_tables
 from epiloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,6 +30,11 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     removes a fixed share of the nodes, so the passes grow with the logarithm of the graph's size.
     Edges are never grouped by node, so a hub or a giant component burdens no single task.
     """
+    with working_tables(edges.sparkSession) as keep:
+        return keep(_contract(edges, edges_per_chunk))
+
+
+def _contract(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     ends = ("source", "target")
     merges = []
     for pass_no in itertools.count(1):

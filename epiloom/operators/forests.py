@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.operators.reuse import materialize_measured
+from epiloom.operators.reuse import materialize_measured, working_tables
 
 # Each pass doubles the distance covered, so only a cycle can outlast this many.
 _MOST_PASSES = 40
@@ -15,6 +15,11 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     Every parent must itself be a node. In each pass an unfinished node jumps to the furthest known
     ancestor of its own furthest known ancestor, so depth d takes about log2(d) passes.
     """
+    with working_tables(nodes.sparkSession) as keep:
+        return keep(_jump_to_roots(nodes))
+
+
+def _jump_to_roots(nodes: DataFrame) -> DataFrame:
     is_root = F.col("parent").isNull()
     paths = nodes.withColumns(
         {"root": F.coalesce("parent", "node"), "hops": (~is_root).cast("long"), "_done": is_root}
