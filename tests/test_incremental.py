@@ -74,7 +74,8 @@ def test_lines_left_out_of_a_merge_are_counted_by_reason(spark, warehouse, odd_d
     assert merges.merge_deliveries(warehouse, odd_lines) == {
         "malformed": 3,
         "wrong_field_count": 3,
-        "wrong_type": 8,
+        "repeated_header": 1,
+        "wrong_type": 7,
         "no_country_or_date": 2,
     }
 

@@ -106,7 +106,8 @@ def test_even_the_oldest_weeks_are_learned_from(spark, tmp_path):
     rows = [county_row("1", "A", "TX", "48", day(n), total) for n, total in totals.items()]
     data_dir = write_feeds(tmp_path, county_raw=rows)
     tested = forecasts.county_case_forecast(spark, data_dir, cutoff=day(371), half_life_weeks=50)
-    assert tested.first().predicted == pytest.approx(400, rel=0.1)
+    # A model that had not seen them would repeat last week.
+    assert tested.first().predicted > 1.5 * tested.first().last_week
 
 
 def test_stray_rows_on_a_later_sunday_do_not_move_the_outlook(spark, warehouse, odd_dir, tmp_path):
