@@ -25,6 +25,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` distinct values of a column, drawn by their hash and so always the same.
+
+    The rows are thinned out first, since a limit alone would gather `size` rows from every task.
+    """
+    ticket = F.xxhash64(key)
+    thinned = rows.select(key).where(F.pmod(ticket, F.lit(max(rows.count(), 1))) < 2 * size)
+    return thinned.distinct().orderBy(ticket).limit(size)
+
+
 def wrap(docs: DataFrame, *working: Column) -> DataFrame:
     """Select `text` and the working columns, with the other columns out of their way in `row`."""
     others = [_quoted(name) for name in docs.columns if name != "text"]

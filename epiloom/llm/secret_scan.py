@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.documents import unwrap, whole_text, wrap
+from epiloom.llm.documents import bounded_sample, unwrap, whole_text, wrap
 from epiloom.llm.spans import Rule, find_all, let, part, rewrite
 
 _KEYWORD = "(?i:password|passwd|secret|token|api_?key)"
@@ -91,13 +91,12 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
 
 
 def corpus_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Labelled tokens for a corpus that has none, from the documents with the least text hashes.
+    """Labelled tokens for a corpus that has none, from a sample of its documents.
 
     Their words and `CODE_WORDS`, joined in the usual naming styles, are the ordinary identifiers.
     Digests of the same words, in the alphabets that keys are written in, are the random strings.
     """
-    texts = docs.select(whole_text().alias("text"))
-    texts = texts.orderBy(F.xxhash64("text")).limit(sample_documents)
+    texts = bounded_sample(docs.select(whole_text().alias("text")), "text", sample_documents)
     prose = texts.select(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0).alias("words"))
     code = docs.sparkSession.range(len(CODE_WORDS)).select(_reordered(CODE_WORDS).alias("words"))
     words = F.col("words")
