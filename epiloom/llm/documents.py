@@ -25,14 +25,15 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most `size` distinct values of a column, drawn by their hash and so always the same.
+def bounded_sample(rows: DataFrame, key: str, size: int, *aggregates: Column) -> DataFrame:
+    """At most `size` distinct keys, drawn by their hash, with aggregates over each one's rows.
 
     The rows are thinned out first, since a limit alone would gather `size` rows from every task.
     """
     ticket = F.xxhash64(key)
-    thinned = rows.select(key).where(F.pmod(ticket, F.lit(max(rows.count(), 1))) < 2 * size)
-    return thinned.distinct().orderBy(ticket).limit(size)
+    thinned = rows.where(F.pmod(ticket, F.lit(max(rows.count(), 1))) < 2 * size)
+    keys = thinned.groupBy(key).agg(*aggregates) if aggregates else thinned.select(key).distinct()
+    return keys.orderBy(ticket).limit(size)
 
 
 def wrap(docs: DataFrame, *working: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.llm.boosting import BoostedTrees, Isotonic, sigmoid
-from epiloom.llm.documents import whole_text
+from epiloom.llm.documents import bounded_sample, whole_text
 from epiloom.llm.shingles import Resemblance
 from epiloom.llm.tasks import list_array, per_batch
 from epiloom.llm.toxicity_features import FEATURES, Analysis, Lexicon
@@ -56,7 +56,7 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 ) -> ToxicityModel:
-    """Learn from the `training_rows` labels `(doc_id, toxic)` whose ids have the least hashes.
+    """Learn from at most `training_rows` of the labels `(doc_id, toxic)`, drawn by their ids' hash.
 
     Only texts are inputs. Labels with a null, or without a document, are ignored, and conflicting
     ones read as toxic. One text stands for all under its id, and one for each family of near
@@ -90,13 +90,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """`(family, fold, toxic, text)`, at most `size` rows."""
     spark = docs.sparkSession
-    chosen = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(size)
-    )
+    toxic = F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic")
+    chosen = bounded_sample(labels.dropna(subset=["doc_id", "toxic"]), "doc_id", size, toxic)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     labelled = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return (
