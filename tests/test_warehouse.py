@@ -5,8 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from epiloom.operators.reuse import materialize
-from epiloom.session import shared_folder
+from epiloom.operators.reuse import materialize, working_tables
+from epiloom.session import run_together, shared_folder
 from epiloom.sources import external_tables
 from epiloom.sources.dumps import read_dump, run_folder, write_dump
 from epiloom.sources.schemas import BIGINT, STRING, SchemaMismatch, conform, schema_of
@@ -128,3 +128,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)
     assert shared_folder(named) == "/shared"
+
+
+def test_working_tables_are_freed_with_their_block(spark):
+    with working_tables(spark) as keep:
+        (passing,) = run_together(spark, lambda: materialize(spark.range(3)))
+        files, kept = passing.inputFiles(), keep(passing)
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert kept.count() == 3
