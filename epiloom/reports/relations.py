@@ -15,7 +15,7 @@ its most frequent keys dealt over many tasks.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.places import CASE_FEED_US
@@ -34,6 +34,9 @@ SALTED_KEYS = 64
 # Any state is a large share of the county feed, so all are cut into so many slices.
 STATE_SLICES = 256
 
+# Texts that several places share are rare, so they too can all be cut, into so many.
+SHARED_TEXT_SLICES = 16
+
 # A row's place in its file tells even exact copies apart, and is the same when a task is repeated.
 FILE_POSITION = "_metadata.row_index AS file_position"
 
@@ -41,26 +44,22 @@ FILE_POSITION = "_metadata.row_index AS file_position"
 TextFilter = Callable[[Column], Column]
 
 
-def _slices(key: str, counts: str) -> str:
-    """SQL for the number of slices of a `key`, given a query of keys and their `feed_rows`."""
-    slices = f"least(feed_rows div {SLICE_ROWS} + 1, {MOST_SLICES})"
+def _counted_slices(key: str, fact: str) -> str:
+    """SQL for the number of slices of a key: one, unless it is among the fact's most frequent."""
     frequent = f"""
-        SELECT * FROM ({counts}) WHERE {key} IS NOT NULL
-        ORDER BY feed_rows DESC, {key} LIMIT {SALTED_KEYS}"""
-    per_key = f"SELECT map_from_entries(collect_list(({key}, {slices}))) FROM ({frequent})"
+        SELECT {key}, least(count(*) div {SLICE_ROWS} + 1, {MOST_SLICES}) AS slices
+        FROM {fact} WHERE {key} IS NOT NULL GROUP BY {key}
+        ORDER BY count(*) DESC, {key} LIMIT {SALTED_KEYS}"""
+    per_key = f"SELECT map_from_entries(collect_list(({key}, slices))) FROM ({frequent})"
     return f"coalesce(try_element_at(({per_key}), {key}), 1)"
 
 
-def _counted_slices(key: str, fact: str) -> str:
-    return _slices(key, f"SELECT {key}, count(*) AS feed_rows FROM {fact} GROUP BY {key}")
-
-
-def _salted(fact: str, dimension: str, key: str, slices: str, how: str = "INNER") -> str:
+def _salted(fact: str, dimension: str, key: str, slices: str) -> str:
     """SQL for a join in which each slice of a key's facts meets its own copy of the dimension."""
     return f"""(
         SELECT * EXCEPT (slice)
         FROM (SELECT *, pmod(hash(file_position), {slices}) AS slice FROM {fact})
-        {how} JOIN (SELECT *, explode(sequence(0, {slices} - 1)) AS slice FROM {dimension})
+        JOIN (SELECT *, explode(sequence(0, {slices} - 1)) AS slice FROM {dimension})
         USING ({key}, slice))"""
 
 
@@ -141,20 +140,15 @@ def _under_every_name(
     A row carries its own place, so only the rare texts that several places share need a join.
     Stored, they are known to be few however many places there are, and the feed is never shuffled.
     """
-    text = F.col("location_id")
-    rows = keyed.withColumnRenamed("id", "location_id").where(F.isnotnull("country_region"))
-    rows = rows.where(wanted(text)) if wanted else rows
-    same_text = Window.partitionBy(text)
-    shared = materialize(
-        rows.groupBy(text, *names)
-        .agg(F.count("*").alias("feed_rows"))
-        .withColumn("places", F.count("*").over(same_text))
-        .where(F.col("places") > 1)
-        .select(text, "feed_rows", F.struct(*names).alias("place"))
-    )
-    counts = "SELECT location_id, sum(feed_rows) AS feed_rows FROM {shared} GROUP BY location_id"
-    join = _salted("{rows}", "{shared}", "location_id", _slices("location_id", counts), "LEFT")
-    own = F.col("place").isNull()
-    return rows.sparkSession.sql(join, rows=rows, shared=shared).withColumns(
-        {name: F.when(own, F.col(name)).otherwise(F.col("place")[name]) for name in names}
+    rows = keyed.withColumnRenamed("id", "location_id").where("country_region IS NOT NULL")
+    rows = rows.where(wanted(F.col("location_id"))) if wanted else rows
+    place = f"struct({', '.join(names)})"
+    places = rows.select("location_id", *names).distinct()
+    counted = places.selectExpr("*", "count(*) OVER (PARTITION BY location_id) AS places")
+    shared = materialize(counted.where("places > 1").selectExpr("location_id", f"{place} AS place"))
+
+    dealt = rows.selectExpr("*", f"pmod(hash(file_position), {SHARED_TEXT_SLICES}) AS slice")
+    copied = shared.selectExpr("*", f"explode(sequence(0, {SHARED_TEXT_SLICES - 1})) AS slice")
+    return dealt.join(copied, ["location_id", "slice"], "left").withColumns(
+        {name: F.expr(f"if(place IS NULL, {name}, place.{name})") for name in names}
     )
