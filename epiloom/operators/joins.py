@@ -36,7 +36,9 @@ def spread_join(
         .where(slices > 1)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(HOT_KEYS)
-        .select("_hot_key", slices.alias("_slices"))
+        # Two keys can share a hash, and must not double each other's rows.
+        .groupBy("_hot_key")
+        .agg(F.max(slices).alias("_slices"))
     )
     ways = F.coalesce("_slices", F.lit(1))
 

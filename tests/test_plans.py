@@ -110,6 +110,12 @@ def test_a_spread_join_equals_a_plain_one(spark, how):
     assert bag(spread_join(left, right, ["k"], ["id"], how)) == bag(left.join(right, "k", how))
 
 
+def test_hot_keys_with_the_same_hash_keep_their_rows_single(spark):
+    even = F.col("id") % 2 == 0
+    left = spark.range(1000).withColumns({"a": F.when(even, 7), "b": F.when(~even, 7)})
+    assert spread_join(left, left.select("a", "b"), ["a", "b"], ["id"], "left").count() == 1000
+
+
 def test_a_sorted_view_spreads_copies_of_one_row_over_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     copies = [county_row("48001", "Alder County", "TX", "48", day(3), 7)] * 8_000
