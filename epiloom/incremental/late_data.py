@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def apply_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Merge updates into the stored case model. Places come first, so no fact lacks its own."""
-    if not warehouse.exists(merges.CASE_REPORTS):
+    if _was_rebuilt(warehouse, tables.CASE_KEYED):
         merges.store_case_reports(warehouse, warehouse.table(tables.CASE_KEYED))
     run_together(
         warehouse.spark,
@@ -29,7 +29,7 @@ def apply_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
         lambda: merges.merge_case_updates(warehouse, updates),
     )
     reports = warehouse.table(merges.CASE_REPORTS).select(*CASE_RAW.names)
-    keyed = warehouse.replace(tables.CASE_KEYED, tables.with_case_key(reports))
+    keyed = _replace_keyed(warehouse, tables.CASE_KEYED, tables.with_case_key(reports))
     warehouse.replace(tables.CASE_FACT, tables.case_facts(keyed))
     set_aside = merges.CASE_REPORTS_SET_ASIDE
     log.info("%d unusable rows are set aside in %s", warehouse.table(set_aside).count(), set_aside)
@@ -37,7 +37,7 @@ def apply_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 
 def apply_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     """Merge delivered lines into the stored mobility model, likewise with the places first."""
-    if not warehouse.exists(merges.MOBILITY_CURRENT):
+    if _was_rebuilt(warehouse, tables.MOBILITY_KEYED):
         merges.store_mobility(warehouse, warehouse.table(tables.MOBILITY_KEYED).drop("id"))
     accepted = parse_lines(lines, MOBILITY_RAW).where(is_accepted()).select("record.*")
     places = tables.mobility_locations(accepted)
@@ -47,10 +47,23 @@ def apply_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
         lambda: merges.merge_deliveries(warehouse, lines),
     )
     rows = warehouse.table(merges.MOBILITY_CURRENT).drop(*merges.DELIVERY_ORDER, WEEK)
-    keyed = warehouse.replace(tables.MOBILITY_KEYED, tables.with_mobility_key(rows))
+    keyed = _replace_keyed(warehouse, tables.MOBILITY_KEYED, tables.with_mobility_key(rows))
     warehouse.replace(tables.MOBILITY_FACT, tables.mobility_facts(keyed))
 
 
+def _replace_keyed(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a keyed table by the merged rows, and note which of its versions that made."""
+    stored, notes = warehouse.replace(table, rows), warehouse.versions(f"{table}_merges")
+    notes.publish(notes.next_name(), version=warehouse.versions(table).current()["name"])
+    return stored
+
+
+def _was_rebuilt(warehouse: Warehouse, table: str) -> bool:
+    """Whether another job wrote a keyed table last, so that it may hold rows new to the merges."""
+    note = warehouse.versions(f"{table}_merges").current() or {}
+    return note.get("version") != warehouse.versions(table).current()["name"]
+
+
 def late_data_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply late reports and deliveries to the model; return the view of cases beside mobility.
 

@@ -5,6 +5,7 @@ rewrites only the weeks that its batch touches.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +41,20 @@ MOBILITY_LINES_LEFT_OUT = "staging.mobility_lines_left_out"
 DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
 
 _VALUES = (*CASE_COUNTS, *CASE_ATTRIBUTES)
+_PLACE_DAY = (*MOBILITY_PLACE, "date")
 
 
 def store_case_reports(warehouse: Warehouse, cases: DataFrame) -> None:
-    """Start the case table from the feed as first published, with one row per place and day."""
+    """Base the case table on a feed, with one row per place and day. Merged updates stay."""
     cases = cases.select(*CASE_RAW.names)
-    unusable = cases.where(~is_placed_and_dated()).to(CASE_UPDATES)
-    warehouse.append(CASE_REPORTS_SET_ASIDE, in_few_files(unusable), load_no=0)
     reports = greatest_per_key(cases.where(is_placed_and_dated()), CASE_REPORT, _VALUES)
-    published = reports.to(CASE_UPDATES).withColumn("was_published", F.lit(True))
-    warehouse.replace(CASE_REPORTS, with_week(published), WEEK)
+    rows = reports.to(CASE_UPDATES).withColumn("was_published", F.lit(True))
+    if warehouse.exists(CASE_REPORTS):
+        rows = _overridden(rows, _updated_reports(warehouse), CASE_REPORT)
+    else:
+        unusable = cases.where(~is_placed_and_dated()).to(CASE_UPDATES)
+        warehouse.append(CASE_REPORTS_SET_ASIDE, in_few_files(unusable), load_no=0)
+    warehouse.replace(CASE_REPORTS, with_week(rows), WEEK)
 
 
 def merge_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -74,9 +79,8 @@ def with_merged_updates(warehouse: Warehouse, cases: DataFrame) -> DataFrame:
     """The case feed with the updates merged so far, and then one row per report. Else unchanged."""
     if not warehouse.exists(CASE_REPORTS):
         return cases
-    updated = warehouse.table(CASE_REPORTS).where(F.isnotnull("update_id"))
     published = cases.where(is_placed_and_dated()).select(*CASE_RAW.names)
-    versions = updated.unionByName(published, allowMissingColumns=True)
+    versions = _updated_reports(warehouse).unionByName(published, allowMissingColumns=True)
     return _current_reports(versions).select(*CASE_RAW.names)
 
 
@@ -84,10 +88,21 @@ def with_merged_deliveries(warehouse: Warehouse, mobility: DataFrame) -> DataFra
     """Mobility rows in which the place-days merged so far have their delivered figures."""
     if not warehouse.exists(MOBILITY_CURRENT):
         return mobility
-    merged = warehouse.table(MOBILITY_CURRENT).where(F.isnotnull("delivered_at"))
-    delivered = merged.select(*MOBILITY_RAW.names)
-    untouched = join_nulls_equal(mobility, delivered, [*MOBILITY_PLACE, "date"], "left_anti")
-    return untouched.unionByName(delivered, allowMissingColumns=True)
+    return _overridden(mobility, _delivered_rows(warehouse).drop(*DELIVERY_ORDER), _PLACE_DAY)
+
+
+def _updated_reports(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(CASE_REPORTS).where(F.isnotnull("update_id")).drop(WEEK)
+
+
+def _delivered_rows(warehouse: Warehouse) -> DataFrame:
+    delivered = warehouse.table(MOBILITY_CURRENT).where(F.isnotnull("delivered_at"))
+    return delivered.select(*MOBILITY_RAW.names, *DELIVERY_ORDER)
+
+
+def _overridden(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    untouched = join_nulls_equal(rows, newer.select(*keys), keys, "left_anti")
+    return untouched.unionByName(newer, allowMissingColumns=True)
 
 
 def _current_reports(versions: DataFrame) -> DataFrame:
@@ -97,9 +112,12 @@ def _current_reports(versions: DataFrame) -> DataFrame:
 
 
 def store_mobility(warehouse: Warehouse, mobility: DataFrame) -> None:
-    """Start the mobility table from the staged feed, every row as it is."""
+    """Base the mobility table on a feed, every row as it is. Merged deliveries stay."""
     undelivered = {name: F.lit(None).cast(CSV_LINES[name].dataType) for name in DELIVERY_ORDER}
-    warehouse.replace(MOBILITY_CURRENT, with_week(mobility.withColumns(undelivered)), WEEK)
+    rows = mobility.withColumns(undelivered)
+    if warehouse.exists(MOBILITY_CURRENT):
+        rows = _overridden(rows, _delivered_rows(warehouse), _PLACE_DAY)
+    warehouse.replace(MOBILITY_CURRENT, with_week(rows), WEEK)
 
 
 def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
@@ -118,14 +136,13 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     reason = F.when(is_accepted(), "no_country_or_date").otherwise(F.col("status"))
     left_out = parsed.where(~usable).select(*DELIVERY_ORDER, "line_text", reason.alias("reason"))
 
-    place_day = [*MOBILITY_PLACE, "date"]
     stored = _weeks_touched(warehouse.table(MOBILITY_CURRENT), delivered)
     was_delivered = F.col("delivered_at").isNotNull()
-    values = [name for name in MOBILITY_RAW.names if name not in place_day]
+    values = [name for name in MOBILITY_RAW.names if name not in _PLACE_DAY]
     contenders = delivered.unionByName(stored.where(was_delivered).select(*delivered.columns))
-    latest = greatest_per_key(contenders, place_day, [*DELIVERY_ORDER, *values])
-    restated = delivered.select(*place_day).distinct()
-    untouched = join_nulls_equal(stored.where(~was_delivered), restated, place_day, "left_anti")
+    latest = greatest_per_key(contenders, _PLACE_DAY, [*DELIVERY_ORDER, *values])
+    restated = delivered.select(*_PLACE_DAY).distinct()
+    untouched = join_nulls_equal(stored.where(~was_delivered), restated, _PLACE_DAY, "left_anti")
     merged = untouched.unionByName(latest, allowMissingColumns=True)
 
     *_, per_reason = run_together(

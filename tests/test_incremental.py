@@ -126,3 +126,17 @@ def test_an_upsert_extends_the_dimension_that_the_views_read(spark, warehouse, t
     stored = warehouse.table(tables.CASE_LOCATION_CLEAN)
     assert set(tuples(stored.drop("id"))) == {("Ohio", "United States"), ("Utah", "United States")}
     assert before < set(stored.inputFiles())
+
+
+def test_late_data_keeps_what_a_rebuild_has_added_since(spark, warehouse):
+    def confirmed_after(published: list[int], updates: list[dict]) -> list[int]:
+        rows = [case_row(None, "US", day(number), number) for number in published]
+        keyed = tables.with_case_key(feed_frame(spark, "case_raw", rows))
+        warehouse.replace(tables.CASE_KEYED, keyed)
+        views.store_tables_of(warehouse, "no feeds", [views.VIEWS["v_world_cases"]])
+        late_data.apply_case_updates(warehouse, feed_frame(spark, "case_updates", updates))
+        return sorted(row.confirmed for row in warehouse.table(tables.CASE_FACT).collect())
+
+    update = case_row(None, "US", day(1), 50, update_id=1, received_at=moment(2))
+    assert confirmed_after([1, 2], [update]) == [2, 50]
+    assert confirmed_after([1, 2, 3], []) == [2, 3, 50]
