@@ -6,7 +6,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ _READERS = {
     datetime.date | None: datetime.date.fromisoformat,
 }
 _HELP = {
-    "data_dir": "folder that holds the raw feeds",
+    "data_dir": "folder that holds the input tables",
     "output": "root folder of the warehouse (default: a new one under spark.checkpoint.dir)",
     "warehouse": "root folder of the warehouse",
 }
@@ -36,15 +36,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"epiloom.{name}")
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            found |= _functions(importlib.import_module(module.name), "spark", "data_dir")
+            found |= functions_of(importlib.import_module(module.name), "spark", "data_dir")
     return {name: job for name, job in found.items() if job.__annotations__["return"] is DataFrame}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of `python -m epiloom`."""
-    parser = argparse.ArgumentParser(prog="epiloom", description="Case and mobility analytics.")
+def build_parser(functions: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with a subcommand per function, by default all commands and jobs."""
+    parser = argparse.ArgumentParser(prog="epiloom")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in (_functions(commands, "warehouse") | jobs()).items():
+    for name, function in (functions or functions_of(commands, "warehouse") | jobs()).items():
         summary = inspect.getdoc(function).splitlines()[0]
         command = subcommands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(function=function)
@@ -57,9 +57,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, functions: Mapping[str, Callable] | None = None
+) -> None:
     """Run one subcommand, and print its first rows or save all of them as Parquet."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(functions).parse_args(arguments))
     function, master, save, show = map(options.pop, ("function", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("epiloom").setLevel(logging.INFO)
@@ -78,7 +80,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=40)
 
 
-def _functions(module: ModuleType, *first_parameters: str) -> dict[str, Callable]:
+def functions_of(module: ModuleType, *first_parameters: str) -> dict[str, Callable]:
+    """The module's own public functions whose parameters begin with the given names."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.operators.reuse import materialize_measured, working_tables
+from epiloom.operators.joins import spread_join
+from epiloom.operators.reuse import materialize, materialize_measured, working_tables
 from epiloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -66,8 +67,8 @@ def _contract(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     labels = merged.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*rows.columns)
+    joined = spread_join(rows, labels, [column], by=rows.columns, how="left")
+    return materialize(joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns))
 
 
 def _choose_leaders(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.operators.joins import spread_join
 from epiloom.operators.reuse import materialize_measured, working_tables
 
 # Each pass doubles the distance covered, so only a cycle can outlast this many.
@@ -39,5 +40,6 @@ def _jump_to_roots(nodes: DataFrame) -> DataFrame:
             "hops": F.col("hops") + F.col("_next.hops"),
             "_done": F.col("_next._done"),
         }
-        paths = paths.where(~F.col("_done")).join(ancestors, "root").withColumns(jump).drop("_next")
+        joined = spread_join(paths.where(~F.col("_done")), ancestors, ["root"], by=["node"])
+        paths = joined.withColumns(jump).drop("_next")
     raise ValueError("the parent pointers form a cycle")
