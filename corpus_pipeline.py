@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiloom.cli import main
 from epiloom.llm.documents import read_table, unwrap, wrap
 from epiloom.llm.near_dedup import one_per_group
 from epiloom.llm.packing import best_fit, shards_for
@@ -79,3 +80,7 @@ def _apply(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataF
     edited = F.xxhash64("text") != F.col("text_before")
     n_chars = F.when(edited, F.length("text")).otherwise(F.col("row.n_chars"))
     return unwrap(result, docs, {"n_chars": n_chars})
+
+
+if __name__ == "__main__":
+    main(functions={"run": run})
