@@ -60,6 +60,10 @@ class Corpus(NamedTuple):
     text_bytes: int
     unique_ids: bool
 
+    def once_each(self, rows: DataFrame) -> DataFrame:
+        """One row per address, of these documents or of a result made from them."""
+        return rows if self.unique_ids else rows.dropDuplicates(ADDRESS)
+
 
 def addressed(docs: DataFrame) -> Corpus:
     """Give every document an address, by which documents are ordered and results find them again.

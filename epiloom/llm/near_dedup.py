@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.documents import ADDRESS, LAST_ID, addressed, unwrap
+from epiloom.llm.documents import ADDRESS, LAST_ID, Corpus, addressed, unwrap
 from epiloom.llm.set_sketch import REGISTER_TYPE, REGISTERS, JointLikelihood, band_width, sketch
 from epiloom.llm.shingles import Resemblance
 from epiloom.llm.tasks import binary_array, flat_values, limit_batches, list_array, offsets_of
@@ -50,7 +50,7 @@ def near_duplicates(
     different texts under one id are separate documents ordered by their hash, and rows equal in id
     and text get the same result. Every row stays. `block_nodes` does not affect the result.
     """
-    grouped = _grouped(addressed(docs).rows, resemblance, block_nodes)
+    grouped = _grouped(addressed(docs), resemblance, block_nodes)
     results = {
         "n_shingles": F.col("n_shingles"),
         "component_id": F.nullif(F.col("first.id"), F.lit(LAST_ID)),
@@ -62,13 +62,14 @@ def near_duplicates(
 def one_per_group(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The rows that `near_duplicates` keeps, but only one of those equal in id and text."""
     corpus = addressed(docs)
-    kept = _grouped(corpus.rows, resemblance, BLOCK_NODES).where("kept")
-    return unwrap(kept if corpus.unique_ids else kept.dropDuplicates(ADDRESS), docs, {})
+    kept = _grouped(corpus, resemblance, BLOCK_NODES).where("kept")
+    return unwrap(corpus.once_each(kept), docs, {})
 
 
-def _grouped(rows: DataFrame, rule: Resemblance, block_nodes: int) -> DataFrame:
+def _grouped(corpus: Corpus, rule: Resemblance, block_nodes: int) -> DataFrame:
+    rows = corpus.rows
     limit_batches(rows.sparkSession)
-    texts = rows.drop("row")
+    texts = corpus.once_each(rows.drop("row"))
     with working_tables(rows.sparkSession) as keep:
         sketches = materialize(texts.mapInArrow(partial(_sketch, rule=rule), _SKETCHES))
         nodes = materialize(_distinct_sets(sketches))
@@ -182,7 +183,7 @@ def _first_of_each_group(sketches: DataFrame, nodes: DataFrame, components: Data
     first = F.coalesce("first", address).alias("first")
     per_set = nodes.join(linked, "node", "left").select("digest", first)
     groups = spread_join(sketches, per_set, ["digest"], by=ADDRESS, how="left")
-    return groups.select(*ADDRESS, "n_shingles", first).distinct()
+    return groups.select(*ADDRESS, "n_shingles", first)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], rule: Resemblance) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ A batch sends only the first copy of a window to that window's shard. The other
 for certain and travel with their document, so no frequent passage can crowd a shard.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -58,20 +58,21 @@ def remove_repeats(
         raise ValueError("a window needs at least one word")
     spark = docs.sparkSession
     limit_batches(spark)
-    rows, size, _ = addressed(docs)
+    corpus = addressed(docs)
+    rows, size = corpus.rows, corpus.text_bytes
     post = Post(size // text_bytes_per_shard + spark.sparkContext.defaultParallelism, fan_out)
-    texts = rows.drop("row")
+    texts = corpus.once_each(rows.drop("row"))
 
     def spans(places: DataFrame, reach: int) -> DataFrame:
         return post.deliver(places, _PLACES, partial(_merge_into_spans, reach=reach), _SPANS)
 
     with working_tables(spark) as keep:
-        sketches = texts.mapInArrow(partial(_sketch_windows, post=post, width=width), PARCELS)
+        sketches = _post_from(texts, partial(_sketch_windows, post=post, width=width))
         estimate = partial(_estimated_repeats, post=post, cells=size // post.shards)
         suspects = materialize(spans(post.deliver(sketches, _COUNTED, estimate, PARCELS), 1))
 
         fingerprint = partial(_fingerprint_windows, post=post, width=width)
-        prints = _with_spans(texts, suspects, "inner").mapInArrow(fingerprint, PARCELS)
+        prints = _post_from(_with_spans(texts, suspects, "inner"), fingerprint)
         repeats = post.deliver(prints, _PRINTED, partial(_later_copies, post=post), PARCELS)
         removed = keep(spans(repeats, width))
 
@@ -81,8 +82,13 @@ def remove_repeats(
     return unwrap(_with_spans(rows, removed, "left").withColumn("cut", cut), docs, results)
 
 
+def _post_from(texts: DataFrame, parcels_of: Callable) -> DataFrame:
+    # A record's route depends on its batch, so a repeated task has to form the same batches.
+    return texts.sortWithinPartitions(*ADDRESS).mapInArrow(parcels_of, PARCELS)
+
+
 def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    # Spans grow with the corpus and are never broadcast. Hashing them spares sorting the texts.
+    # Spans grow with the corpus, so they are never broadcast.
     return rows.join(spans.hint("shuffle_hash"), ADDRESS, how)
 
 
@@ -225,13 +231,9 @@ def _home(post: Post, ids: np.ndarray, variants: np.ndarray) -> np.ndarray:
 
 
 def _has_earlier_copy(records: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    place = [records[name] for name in (*ADDRESS, "start")]
-    order = np.lexsort((*reversed(place), low, high))
-    opens_group = _changes(high[order], low[order])
-    moves_on = opens_group | _changes(*(column[order] for column in place))
-    # Records of one place share the verdict of the first of them.
+    order = np.lexsort((records["start"], records["variant"], records["id"], low, high))
     later = np.empty(len(records), bool)
-    later[order] = ~opens_group[moves_on][np.cumsum(moves_on) - 1]
+    later[order] = ~_changes(high[order], low[order])
     return later
 
 
