@@ -156,7 +156,7 @@ def _meetings(holders: DataFrame, mentions: DataFrame, generalise: Callable) ->
             lambda span: F.struct(
                 span.alias("span"),
                 _term_key(F.lower(span["value"])).alias("concept"),
-                _broader_key(F.lower(span["value"]), generalise).alias("broader"),
+                _broader_key(generalise(F.lower(span["value"]))).alias("broader"),
             ),
         ).alias("terms"),
     )
@@ -204,8 +204,9 @@ def _concepts(text: Column, generalise: Callable) -> Column:
     """The keys of a text's distinct terms and of their generalisations."""
 
     def keys(terms: Column) -> Column:
-        broader = F.transform(terms, lambda term: _broader_key(term, generalise))
-        return F.array_compact(F.array_distinct(F.concat(F.transform(terms, _term_key), broader)))
+        broader = F.array_distinct(F.transform(terms, lambda term: generalise(term)))
+        broader_keys = F.array_compact(F.transform(broader, _broader_key))
+        return F.array_union(F.transform(terms, _term_key), broader_keys)
 
     written = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERMS.pattern), 0))
     return let(F.transform(written, lambda term: F.lower(term)), keys)
@@ -215,7 +216,6 @@ def _term_key(term: Column) -> Column:
     return F.xxhash64(term)
 
 
-def _broader_key(term: Column, generalise: Callable) -> Column:
-    # Hashing skips a null, so a term without a generalisation gets the hash of the mark alone.
-    mark = F.lit(GENERALISED)
-    return F.nullif(F.xxhash64(mark, generalise(term)), F.xxhash64(mark))
+def _broader_key(generalisation: Column) -> Column:
+    """Null for null, and not the key of a term with the same spelling."""
+    return F.when(generalisation.isNotNull(), F.xxhash64(F.lit(1), generalisation))

@@ -32,12 +32,12 @@ def piece_round_trip(
 ) -> DataFrame:
     """Encode every document with SentencePiece and decode it again; digest both results."""
     model = _tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = sentence_pieces.encode(_documents(spark, data_dir), model)
-    return sentence_pieces.decode(encoded, model).select(
+    ids = F.col("pieces.ids")
+    return sentence_pieces.round_trip(_documents(spark, data_dir), model).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
     )
 
 

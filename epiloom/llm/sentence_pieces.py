@@ -59,6 +59,23 @@ def decode(rows: DataFrame, model_path: str, ids: str = "ids", output: str = "te
     return rows.withColumn(output, text)
 
 
+def round_trip(docs: DataFrame, model_path: str, output: str = "pieces") -> DataFrame:
+    """Add a struct of each text's `ids` and the text `decoded` from them, in a single Python pass.
+
+    Rows are treated as `encode` treats them.
+    """
+    spark = docs.sparkSession
+    coders = per_worker(spark, lambda m: (Encoder(m), Decoder(m)), _checked_model(model_path))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = coders()
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    both = per_batch(spark, there_and_back, "ids array<int>, decoded string", whole_text())
+    return docs.withColumn(output, both)
+
+
 def _checked_model(path: str) -> bytes:
     content = Path(path).read_bytes()
     parse_model(content)

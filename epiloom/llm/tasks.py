@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code inside Spark tasks within a fixed amount of memory."""
 
+import gc
 from collections.abc import Callable
 from typing import Any
 
@@ -47,6 +48,8 @@ def per_worker(spark: SparkSession, build: Callable[[Any], Any], source: Any) ->
     def built() -> Any:
         state = shared.value
         if "built" not in state:
+            # What an earlier job built here may be large, and held only by its own cycles.
+            gc.collect()
             state["built"] = build(state["source"])
         return state["built"]
 
