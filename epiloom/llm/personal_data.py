@@ -24,7 +24,7 @@ from epiloom.operators.reuse import materialize, working_tables
 DISCLOSURE = 0.9
 
 # A term and an entity must meet in so many different texts; any rare word meets an entity once.
-LEAST_TEXTS = 3
+LEAST_TEXTS = 2
 
 GENERALISED, REMOVED = "generalised", "removed"
 
