@@ -30,18 +30,25 @@ class Feeds(NamedTuple):
     data_dir: str
 
 
-@dataclass(frozen=True)
-class Report:
-    """A query with `{placeholders}` for relations and parameters, and the order of its rows.
+class Places(NamedTuple):
+    """The places that a report keeps, stated in two ways so that facts can be cut before any join.
 
-    `texts` gives, per relation, a condition that the joined names of every place in the report
-    meet. It is called with that text and the parameters, and cuts a raw feed as it is read.
+    `where` is the condition on their names in SQL. `text` is one that their joined names then meet,
+    as a function of that text and the report's parameters.
     """
 
+    where: str
+    text: Callable[..., Column] | None = None
+
+
+@dataclass(frozen=True)
+class Report:
+    """A query with `{placeholders}` for relations and parameters, and the order of its rows."""
+
     query: str
     order: str
     defaults: Mapping[str, str] = field(default_factory=dict)
-    texts: Mapping[str, Callable[..., Column]] = field(default_factory=dict)
+    places: Mapping[str, Places] = field(default_factory=dict)
     lists_facts: bool = False
 
     @property
@@ -76,14 +83,15 @@ class Report:
 
     def _over_warehouse(self, query: str, warehouse: Warehouse, parameters: dict[str, str]) -> str:
         literals = {name: sql_text(value) for name, value in self._values(parameters).items()}
-        relations = {name: over_warehouse(warehouse, name) for name in self._relations}
+        wanted = {name: places.where.format(**literals) for name, places in self.places.items()}
+        relations = {n: over_warehouse(warehouse, n, wanted.get(n)) for n in self._relations}
         return query.format(**relations, **literals)
 
     def _run(self, query: str, source: Warehouse | Feeds, parameters: dict[str, str]) -> DataFrame:
         if isinstance(source, Warehouse):
             return source.spark.sql(self._over_warehouse(query, source, parameters))
         values, names = self._values(parameters), self._relations
-        wanted = {name: partial(condition, **values) for name, condition in self.texts.items()}
+        wanted = {name: partial(text, **values) for name, (_, text) in self.places.items() if text}
         builds = (partial(over_feeds, *source, name, wanted.get(name)) for name in names)
         relations = dict(zip(names, run_together(source.spark, *builds)))
         # Spark itself binds the DataFrames to `{name}` and the parameters to `:name`.
@@ -100,6 +108,16 @@ def _ends_with_country(text: Column, country: str, **_others: str) -> Column:
     return text.endswith(country) | (text.endswith(CASE_FEED_US) & (country == UNITED_STATES))
 
 
+_IN_COUNTRY = Places("country_region = {country}", _ends_with_country)
+_WITH_COUNTRY_CODE = Places("country_region_code = {code}")
+_IN_REGION = Places("sub_region_1 = {state}", lambda text, state: text.startswith(state))
+
+# Early US rows name a town and the state's code, so the code is looked for anywhere in the place.
+_NAMING_STATE = Places(
+    "province_state = {state} OR contains(province_state, {code})",
+    lambda text, state, code: text.startswith(state) | text.contains(code),
+)
+
 _CASE_SUMS = ", ".join(f"sum({count}) AS {count}" for count in CASE_COUNTS)
 
 # Country, region and district rows weigh alike in these means.
@@ -169,28 +187,29 @@ WORLD_CROSS_BY_CODE = Report(
 )
 
 COUNTRY_CASES = Report(
-    f"SELECT date, {_CASE_SUMS} FROM {_CASES} WHERE country_region = {{country}} GROUP BY date",
+    f"SELECT date, {_CASE_SUMS} FROM {_CASES} WHERE {_IN_COUNTRY.where} GROUP BY date",
     order="date DESC",
     defaults={"country": DEFAULT_COUNTRY},
-    texts={"cases": _ends_with_country},
+    places={"cases": _IN_COUNTRY},
 )
 
 COUNTRY_MOBILITY = Report(
     f"""
     SELECT date, {_MOBILITY_MEANS}
     FROM {_MOBILITY}
-    WHERE country_region_code = {{code}}
+    WHERE {_WITH_COUNTRY_CODE.where}
     GROUP BY date
     """,
     order="date DESC",
     defaults={"code": DEFAULT_COUNTRY_CODE},
+    places={"mobility": _WITH_COUNTRY_CODE},
 )
 
 COUNTRY_CROSS = Report(
     f"SELECT * FROM ({COUNTRY_CASES.query}) JOIN ({COUNTRY_MOBILITY.query}) USING (date)",
     order="date DESC",
     defaults={**COUNTRY_CASES.defaults, **COUNTRY_MOBILITY.defaults},
-    texts=COUNTRY_CASES.texts,
+    places={**COUNTRY_CASES.places, **COUNTRY_MOBILITY.places},
 )
 
 # All figures come from the case feed; the county feed only decides which states and days appear.
@@ -204,19 +223,19 @@ US_CASES_BY_STATE = Report(
     ) LEFT SEMI JOIN {{covered_days}} USING (date, state)
     """,
     order="date DESC, state",
+    places={"us_cases": Places("province_state IS NOT NULL")},
 )
 
-# Early US rows name a town and the state's code, so the code is looked for anywhere in the place.
 STATE_CASES = Report(
     f"""
     SELECT date, {_CASE_SUMS}
     FROM {_CASES}
-    WHERE province_state = {{state}} OR contains(province_state, {{code}})
+    WHERE {_NAMING_STATE.where}
     GROUP BY date
     """,
     order="date DESC",
     defaults={"state": DEFAULT_STATE, "code": DEFAULT_STATE_CODE},
-    texts={"cases": lambda text, state, code: text.startswith(state) | text.contains(code)},
+    places={"cases": _NAMING_STATE},
 )
 
 # Regions of the same name in two countries are kept apart, so a date can appear twice.
@@ -224,12 +243,12 @@ STATE_MOBILITY = Report(
     f"""
     SELECT date, {_MOBILITY_MEANS}
     FROM {_MOBILITY}
-    WHERE sub_region_1 = {{state}}
+    WHERE {_IN_REGION.where}
     GROUP BY date, country_region
     """,
     order=f"date DESC, {', '.join(MOBILITY_MEASURES)}",
     defaults={"state": DEFAULT_STATE},
-    texts={"mobility": lambda text, state: text.startswith(state)},
+    places={"mobility": _IN_REGION},
 )
 
 STATE_COUNTY_ROWS = Report(
@@ -240,12 +259,14 @@ STATE_COUNTY_ROWS = Report(
     """,
     order="date DESC, county, confirmed, deaths",
     defaults={"state": DEFAULT_STATE},
+    places={"counties": Places("state = {state}")},
 )
 
 STATE_CASES_BY_COUNTY = Report(
     f"SELECT date, county, confirmed, deaths FROM ({STATE_COUNTY_ROWS.query})",
     order=STATE_COUNTY_ROWS.order,
     defaults=STATE_COUNTY_ROWS.defaults,
+    places=STATE_COUNTY_ROWS.places,
     lists_facts=True,
 )
 

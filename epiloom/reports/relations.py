@@ -14,6 +14,7 @@ its most frequent keys dealt over many tasks.
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ STATE_SLICES = 256
 # Texts that several places share are rare, so they too can all be cut, into so many.
 SHARED_TEXT_SLICES = 16
 
+# Stored facts have no names to filter on, so a report marks its places' keys in so many bits.
+MARK_BITS = 2**20
+
 # A row's place in its file tells even exact copies apart, and is the same when a task is repeated.
 FILE_POSITION = "_metadata.row_index AS file_position"
 
@@ -63,40 +67,77 @@ def _salted(fact: str, dimension: str, key: str, slices: str) -> str:
         USING ({key}, slice))"""
 
 
+def _marked(fact: str, key: str, keys: str) -> str:
+    """SQL for the facts whose key may be among the `keys`, by a bitmap of fixed size."""
+    bitmap = f"""
+        SELECT sort_array(collect_list((word, bits))).bits
+        FROM (
+            SELECT word, bit_or(bits) AS bits
+            FROM (
+                SELECT id AS word, 0L AS bits FROM range(0, {MARK_BITS // 64}, 1, 1)
+                UNION ALL
+                SELECT pmod(id, {MARK_BITS}) div 64, shiftleft(1L, int(pmod(id, 64)))
+                FROM ({keys}) AS marks (id) WHERE id IS NOT NULL)
+            GROUP BY word)"""
+    word = f"({bitmap})[int(pmod({key}, {MARK_BITS}) div 64)]"
+    return f"(SELECT * FROM {fact} WHERE getbit({word}, int(pmod({key}, 64))) = 1)"
+
+
 _LOCATED = _salted(
-    "{fact}",
+    "{kept_facts}",
     "(SELECT id AS location_id, * EXCEPT (id) FROM {places})",
     "location_id",
     _counted_slices("location_id", "{fact}"),
 )
 _COUNTIES = _salted(
-    _salted("{fact}", "{states}", "state_fips_code", str(STATE_SLICES)),
-    "{places}",
+    _salted("{kept_facts}", "{places}", "state_fips_code", str(STATE_SLICES)),
+    "{names}",
     "county_fips_code",
     _counted_slices("county_fips_code", "{fact}"),
 )
 _COVERED_DAYS = """(
     SELECT date, state
     FROM (SELECT DISTINCT date, state_fips_code FROM {fact})
-    JOIN {states} USING (state_fips_code))"""
+    JOIN {places} USING (state_fips_code))"""
+
+
+class Stored(NamedTuple):
+    """A relation's SQL, the tables behind its placeholders, and the key in fact and places."""
 
-_COUNTY_TABLES = {"fact": tables.COUNTY_FACT, "states": tables.STATE_DIM_CLEAN}
+    query: str
+    tables: dict[str, str]
+    keys: tuple[str, str] = ("location_id", "id")
+
+
+_BY_STATE = {"fact": tables.COUNTY_FACT, "places": tables.STATE_DIM_CLEAN}
+_CASES = {"fact": tables.CASE_FACT}
 
-# Each relation's SQL, and the stored tables that its placeholders stand for.
 STORED = {
-    "cases": (_LOCATED, {"fact": tables.CASE_FACT, "places": tables.CASE_LOCATION_CLEAN}),
-    "us_cases": (_LOCATED, {"fact": tables.CASE_FACT, "places": tables.CASE_US_LOCATION_CLEAN}),
-    "mobility": (_LOCATED, {"fact": tables.MOBILITY_FACT, "places": tables.MOBILITY_LOCATION}),
-    "counties": (_COUNTIES, {**_COUNTY_TABLES, "places": tables.COUNTY_DIM}),
-    "covered_days": (_COVERED_DAYS, _COUNTY_TABLES),
+    "cases": Stored(_LOCATED, _CASES | {"places": tables.CASE_LOCATION_CLEAN}),
+    "us_cases": Stored(_LOCATED, _CASES | {"places": tables.CASE_US_LOCATION_CLEAN}),
+    "mobility": Stored(
+        _LOCATED, {"fact": tables.MOBILITY_FACT, "places": tables.MOBILITY_LOCATION}
+    ),
+    "counties": Stored(
+        _COUNTIES, _BY_STATE | {"names": tables.COUNTY_DIM}, ("state_fips_code", "state_fips_code")
+    ),
+    "covered_days": Stored(_COVERED_DAYS, _BY_STATE),
 }
 
 
-def over_warehouse(warehouse: Warehouse, relation: str) -> str:
-    """A relation as SQL that names only catalog tables, so that it can stand in a view."""
-    query, stored = STORED[relation]
+def over_warehouse(warehouse: Warehouse, relation: str, wanted: str | None = None) -> str:
+    """A relation as SQL that names only catalog tables, so that it can stand in a view.
+
+    Facts of other places than the `wanted`, a condition on the dimension, are mostly dropped as
+    they are read.
+    """
+    query, stored, (fact_key, place_key) = STORED[relation]
     names = {placeholder: warehouse.attach(table) for placeholder, table in stored.items()}
-    return query.format(**names | {"fact": f"(SELECT *, {FILE_POSITION} FROM {names['fact']})"})
+    facts = f"(SELECT *, {FILE_POSITION} FROM {names['fact']})"
+    if wanted:
+        keys = f"SELECT {place_key} FROM {names['places']} WHERE {wanted}"
+        facts = _marked(facts, fact_key, keys)
+    return query.format(**names, kept_facts=facts)
 
 
 def over_feeds(
@@ -125,11 +166,11 @@ def over_feeds(
     fact = tables.county_facts(rows, "file_position")
     states = expand_state_codes(tables.states(rows))
     if relation == "covered_days":
-        return spark.sql(_COVERED_DAYS, fact=fact, states=states)
+        return spark.sql(_COVERED_DAYS, fact=fact, places=states)
     # Stored dimensions have a known size, so the facts are shuffled only if they have to be.
     stores = (partial(materialize, dimension) for dimension in (states, tables.counties(rows)))
-    states, places = run_together(spark, *stores)
-    return spark.sql(_COUNTIES, fact=fact, states=states, places=places)
+    states, names = run_together(spark, *stores)
+    return spark.sql(_COUNTIES, fact=fact, kept_facts=fact, places=states, names=names)
 
 
 def _under_every_name(

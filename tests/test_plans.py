@@ -153,6 +153,17 @@ def test_a_feed_is_cut_to_the_reported_places_at_its_scan(spark, odd_dir, settin
     assert scans and all(condition in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    "job", [views.v_tx_mobility, views.v_tx_cases_by_county, views.publish_state_view]
+)
+def test_a_stored_fact_is_cut_to_a_views_places_at_its_scan(spark, odd_dir, settings, job):
+    settings(AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"})
+    view = job(spark, odd_dir)
+    scans = re.findall(r"FileScan \S+ \S+_fact\[\S*row_index.*", plan_of(view))
+    assert scans and all("getbit" in scan for scan in scans)
+    assert_as_expected(job, view, odd_dir)
+
+
 def test_filters_reach_the_scan(spark, odd_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     assert "LessThanOrEqual(workplaces" in plan_of(mobility.mobility_drop_spells(spark, odd_dir))
