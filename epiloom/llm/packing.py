@@ -84,7 +84,7 @@ def best_fit(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:
     return (
         pieces.select(F.struct("*").alias("piece"))
         .withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(shards)))
-        .repartition(shards, "shard")
+        .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.desc("piece.length"), "piece")
         .mapInArrow(partial(_place_pieces, shards=shards, window=window), schema)
     )
