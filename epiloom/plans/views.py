@@ -1,7 +1,7 @@
 """Publishing the standard reports as catalog views over the stored tables."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from epiloom.functions.places import STATE_NAMES
 from epiloom.plans.lineage import store_missing
 from epiloom.reports import definitions
 from epiloom.reports.definitions import DEFAULT_STATE_CODE, Report
+from epiloom.session import run_together
 from epiloom.sources.warehouse import Warehouse
 
 VIEWS = {
@@ -25,10 +26,10 @@ VIEWS = {
 
 def publish(warehouse: Warehouse, names: Iterable[str] = tuple(VIEWS)) -> dict[str, DataFrame]:
     """Create or replace views in the layer `views` over tables that are already stored."""
-    return {
-        name: warehouse.replace_view(f"views.{name}", VIEWS[name].view_query(warehouse))
-        for name in names
-    }
+    queries = {name: VIEWS[name].view_query(warehouse) for name in names}
+    warehouse.attach_all(table for name in queries for table in VIEWS[name].tables)
+    steps = (partial(warehouse.replace_view, f"views.{name}", sql) for name, sql in queries.items())
+    return dict(zip(queries, run_together(warehouse.spark, *steps)))
 
 
 def unpublished(warehouse: Warehouse) -> list[str]:
@@ -40,8 +41,7 @@ def unpublished(warehouse: Warehouse) -> list[str]:
 def open_for_sql(warehouse: Warehouse) -> None:
     """Show a new session all stored tables, and the views whose tables are among them."""
     stored = set(warehouse.table_names())
-    for table in stored:
-        warehouse.attach(table)
+    warehouse.attach_all(stored)
     publish(warehouse, (name for name, view in VIEWS.items() if stored >= view.tables))
 
 
@@ -119,5 +119,6 @@ def publish_state_view(
         raise ValueError(f"{code!r} is not a US postal code")
     warehouse, report = Warehouse.at(spark, output), definitions.STATE_CASES
     store_tables_of(warehouse, data_dir, [report])
+    warehouse.attach_all(report.tables)
     query = report.view_query(warehouse, state=STATE_NAMES[code], code=code)
     return warehouse.replace_view(f"views.v_{code.lower()}_cases", query)

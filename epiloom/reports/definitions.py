@@ -13,10 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from epiloom.functions.places import CASE_FEED_US, UNITED_STATES
-from epiloom.reports.relations import STORED, over_feeds, over_warehouse
+from epiloom.reports.relations import CASE_SUMS, STORED, over_feeds, over_warehouse
 from epiloom.session import run_together
 from epiloom.sources.external_tables import sql_text
-from epiloom.sources.schemas import CASE_COUNTS, MOBILITY_MEASURES
+from epiloom.sources.schemas import MOBILITY_MEASURES
 from epiloom.sources.warehouse import Warehouse
 
 DEFAULT_COUNTRY, DEFAULT_COUNTRY_CODE = UNITED_STATES, "US"
@@ -69,7 +69,7 @@ class Report:
         return self._run(f"{self._sorted_query} LIMIT {rows:d}", source, parameters)
 
     def view_query(self, warehouse: Warehouse, **parameters: str) -> str:
-        """The sorted report as the text of a view over the warehouse's tables."""
+        """The sorted report as the text of a view over the warehouse's attached tables."""
         return self._over_warehouse(self._sorted_query, warehouse, parameters)
 
     @property
@@ -89,6 +89,7 @@ class Report:
 
     def _run(self, query: str, source: Warehouse | Feeds, parameters: dict[str, str]) -> DataFrame:
         if isinstance(source, Warehouse):
+            source.attach_all(self.tables)
             return source.spark.sql(self._over_warehouse(query, source, parameters))
         values, names = self._values(parameters), self._relations
         wanted = {name: partial(text, **values) for name, (_, text) in self.places.items() if text}
@@ -118,8 +119,6 @@ _NAMING_STATE = Places(
     lambda text, state, code: text.startswith(state) | text.contains(code),
 )
 
-_CASE_SUMS = ", ".join(f"sum({count}) AS {count}" for count in CASE_COUNTS)
-
 # Country, region and district rows weigh alike in these means.
 _MOBILITY_MEANS = ", ".join(f"avg({name}) AS {name}" for name in MOBILITY_MEASURES)
 
@@ -127,7 +126,7 @@ _CASES, _US_CASES, _MOBILITY = "{cases}", "{us_cases}", "{mobility}"
 
 PLACE_CASES = Report(
     f"""
-    SELECT date, country_region, province_state, {_CASE_SUMS}
+    SELECT date, country_region, province_state, {CASE_SUMS}
     FROM {_CASES}
     GROUP BY location_id, date, country_region, province_state
     """,
@@ -135,7 +134,7 @@ PLACE_CASES = Report(
 )
 
 WORLD_CASES = Report(
-    f"SELECT date, country_region, {_CASE_SUMS} FROM {_CASES} GROUP BY date, country_region",
+    f"SELECT date, country_region, {CASE_SUMS} FROM {_CASES} GROUP BY date, country_region",
     order="date DESC, country_region",
 )
 
@@ -187,7 +186,7 @@ WORLD_CROSS_BY_CODE = Report(
 )
 
 COUNTRY_CASES = Report(
-    f"SELECT date, {_CASE_SUMS} FROM {_CASES} WHERE {_IN_COUNTRY.where} GROUP BY date",
+    f"SELECT date, {CASE_SUMS} FROM {_CASES} WHERE {_IN_COUNTRY.where} GROUP BY date",
     order="date DESC",
     defaults={"country": DEFAULT_COUNTRY},
     places={"cases": _IN_COUNTRY},
@@ -228,7 +227,7 @@ US_CASES_BY_STATE = Report(
 
 STATE_CASES = Report(
     f"""
-    SELECT date, {_CASE_SUMS}
+    SELECT date, {CASE_SUMS}
     FROM {_CASES}
     WHERE {_NAMING_STATE.where}
     GROUP BY date

@@ -7,9 +7,10 @@
 | `counties` | county fact, state of its state code and name of its county code |
 | `covered_days` | date and state for which the county feed has a row |
 
-They come from a warehouse or straight from the feeds. Their SQL is the same at every size. Spark
-broadcasts a dimension while it is small; beyond that a fact is shuffled once per dimension, with
-its most frequent keys dealt over many tasks.
+They come from a warehouse or straight from the feeds, by the same SQL at every size. Spark
+broadcasts a dimension while it is small. Beyond that, mobility and county facts are shuffled once
+per dimension, with their most frequent keys dealt over many tasks. Stored case facts are summed per
+key and day before any join, since all counties of a state share one key.
 """
 
 from collections.abc import Callable
@@ -26,7 +27,7 @@ from epiloom.plans import tables
 from epiloom.plans.tables import expand_state_codes, harmonize_countries, split_us_places
 from epiloom.session import run_together
 from epiloom.sources.feeds import read_feed, with_short_measures
-from epiloom.sources.schemas import FEED_SCHEMAS
+from epiloom.sources.schemas import CASE_COUNTS, FEED_SCHEMAS
 from epiloom.sources.warehouse import Warehouse
 
 # So many of a fact's most frequent keys are salted. Every row is looked up in their list.
@@ -44,25 +45,28 @@ MARK_BITS = 2**20
 # A row's place in its file tells even exact copies apart, and is the same when a task is repeated.
 FILE_POSITION = "_metadata.row_index AS file_position"
 
+CASE_SUMS = ", ".join(f"sum({count}) AS {count}" for count in CASE_COUNTS)
+
 # A condition on the text behind a location key.
 TextFilter = Callable[[Column], Column]
 
 
-def _counted_slices(key: str, fact: str) -> str:
-    """SQL for the number of slices of a key: one, unless it is among the fact's most frequent."""
+def _counted_slices(key: str, counts: str) -> str:
+    """SQL for the number of slices of a key: one, unless few others have more `feed_rows`."""
     frequent = f"""
-        SELECT {key}, least(count(*) div {SLICE_ROWS} + 1, {MOST_SLICES}) AS slices
-        FROM {fact} WHERE {key} IS NOT NULL GROUP BY {key}
-        ORDER BY count(*) DESC, {key} LIMIT {SALTED_KEYS}"""
+        SELECT {key}, least(sum(feed_rows) div {SLICE_ROWS}, {MOST_SLICES}) AS slices
+        FROM {counts} WHERE {key} IS NOT NULL GROUP BY {key} HAVING slices > 1
+        ORDER BY sum(feed_rows) DESC, {key} LIMIT {SALTED_KEYS}"""
     per_key = f"SELECT map_from_entries(collect_list(({key}, slices))) FROM ({frequent})"
     return f"coalesce(try_element_at(({per_key}), {key}), 1)"
 
 
 def _salted(fact: str, dimension: str, key: str, slices: str) -> str:
     """SQL for a join in which each slice of a key's facts meets its own copy of the dimension."""
+    # A slice that cannot be null keeps the optimizer from repeating its subquery in null checks.
     return f"""(
         SELECT * EXCEPT (slice)
-        FROM (SELECT *, pmod(hash(file_position), {slices}) AS slice FROM {fact})
+        FROM (SELECT *, coalesce(pmod(hash(file_position), {slices}), 0) AS slice FROM {fact})
         JOIN (SELECT *, explode(sequence(0, {slices} - 1)) AS slice FROM {dimension})
         USING ({key}, slice))"""
 
@@ -83,17 +87,21 @@ def _marked(fact: str, key: str, keys: str) -> str:
     return f"(SELECT * FROM {fact} WHERE getbit({word}, int(pmod({key}, 64))) = 1)"
 
 
-_LOCATED = _salted(
+_CASES = f"""(
+    SELECT * FROM (
+        SELECT location_id, date, {CASE_SUMS} FROM {{kept_facts}} GROUP BY location_id, date
+    ) JOIN {{places}} ON location_id = id)"""
+_MOBILITY = _salted(
     "{kept_facts}",
     "(SELECT id AS location_id, * EXCEPT (id) FROM {places})",
     "location_id",
-    _counted_slices("location_id", "{fact}"),
+    _counted_slices("location_id", "{counts}"),
 )
 _COUNTIES = _salted(
     _salted("{kept_facts}", "{places}", "state_fips_code", str(STATE_SLICES)),
     "{names}",
     "county_fips_code",
-    _counted_slices("county_fips_code", "{fact}"),
+    _counted_slices("county_fips_code", "{counts}"),
 )
 _COVERED_DAYS = """(
     SELECT date, state
@@ -110,13 +118,13 @@ class Stored(NamedTuple):
 
 
 _BY_STATE = {"fact": tables.COUNTY_FACT, "places": tables.STATE_DIM_CLEAN}
-_CASES = {"fact": tables.CASE_FACT}
+_CASE_FACT = {"fact": tables.CASE_FACT}
 
 STORED = {
-    "cases": Stored(_LOCATED, _CASES | {"places": tables.CASE_LOCATION_CLEAN}),
-    "us_cases": Stored(_LOCATED, _CASES | {"places": tables.CASE_US_LOCATION_CLEAN}),
+    "cases": Stored(_CASES, _CASE_FACT | {"places": tables.CASE_LOCATION_CLEAN}),
+    "us_cases": Stored(_CASES, _CASE_FACT | {"places": tables.CASE_US_LOCATION_CLEAN}),
     "mobility": Stored(
-        _LOCATED, {"fact": tables.MOBILITY_FACT, "places": tables.MOBILITY_LOCATION}
+        _MOBILITY, {"fact": tables.MOBILITY_FACT, "places": tables.MOBILITY_LOCATION}
     ),
     "counties": Stored(
         _COUNTIES, _BY_STATE | {"names": tables.COUNTY_DIM}, ("state_fips_code", "state_fips_code")
@@ -132,12 +140,13 @@ def over_warehouse(warehouse: Warehouse, relation: str, wanted: str | None = Non
     they are read.
     """
     query, stored, (fact_key, place_key) = STORED[relation]
-    names = {placeholder: warehouse.attach(table) for placeholder, table in stored.items()}
+    names = {placeholder: warehouse.sql_name(table) for placeholder, table in stored.items()}
     facts = f"(SELECT *, {FILE_POSITION} FROM {names['fact']})"
     if wanted:
         keys = f"SELECT {place_key} FROM {names['places']} WHERE {wanted}"
         facts = _marked(facts, fact_key, keys)
-    return query.format(**names, kept_facts=facts)
+    counts = f"(SELECT *, 1 AS feed_rows FROM {names['fact']})"
+    return query.format(**names, kept_facts=facts, counts=counts)
 
 
 def over_feeds(
@@ -168,9 +177,10 @@ def over_feeds(
     if relation == "covered_days":
         return spark.sql(_COVERED_DAYS, fact=fact, places=states)
     # Stored dimensions have a known size, so the facts are shuffled only if they have to be.
-    stores = (partial(materialize, dimension) for dimension in (states, tables.counties(rows)))
-    states, names = run_together(spark, *stores)
-    return spark.sql(_COUNTIES, fact=fact, kept_facts=fact, places=states, names=names)
+    named = tables.county_facts(rows, "county_name").groupBy("county_fips_code", "county_name")
+    counts = named.agg(F.count("*").alias("feed_rows"))
+    states, counts = run_together(spark, partial(materialize, states), partial(materialize, counts))
+    return spark.sql(_COUNTIES, kept_facts=fact, places=states, names=counts, counts=counts)
 
 
 def _under_every_name(

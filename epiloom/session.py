@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A refresh has hundreds of stages, many alike. With these, each is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python line behind every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

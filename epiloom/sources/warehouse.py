@@ -83,6 +83,10 @@ class Warehouse:
         point_at(self.spark, table, self.versions(name), current)
         return table
 
+    def attach_all(self, names: Iterable[str]) -> None:
+        """Attach several tables at the same time."""
+        run_together(self.spark, *(partial(self.attach, name) for name in set(names)))
+
     def folder(self, name: str) -> str:
         """The folder with the current Parquet files of an unpartitioned table."""
         return self.versions(name).folder(self._current(name)["name"])

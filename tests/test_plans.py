@@ -55,7 +55,7 @@ def hot_dir(tmp_path_factory):
         (latest.us_cases_by_state, 1),
         (history.place_case_history, 1),
         (history.country_cross_history, 2),
-        (views.v_world_cross, 2),
+        (views.v_world_mobility, 1),
         (views.v_tx_mobility, 1),
     ],
 )
@@ -73,6 +73,13 @@ def test_a_fact_is_shuffled_at_most_once(spark, settings, hot_dir, job, fact_tab
     assert shuffles_by_place() == 2 * fact_tables
 
 
+def test_stored_case_facts_are_summed_before_they_are_shuffled(spark, settings, hot_dir):
+    settings(AS_IF_LARGE)
+    view = views.v_world_cross(spark, hot_dir)
+    assert re.search(r"keys=\[location_id#\w+, date#\w+\], functions=\[partial_sum", plan_of(view))
+    assert_as_expected(views.v_world_cross, view, hot_dir)
+
+
 def test_a_feed_is_not_shuffled_however_many_places_it_has(spark, settings, hot_dir):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     assert "SortMergeJoin" not in plan_of(latest.world_mobility(spark, hot_dir))
