@@ -1,5 +1,6 @@
 """Joins for awkward keys: nulls that must match, and keys that hold much of a table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,29 +25,26 @@ def spread_join(
     """An inner, left, semi or anti join that salts the left side's most frequent keys.
 
     The rows of such a key are dealt into slices by a hash of the columns `by`, and each slice meets
-    its own copy of the key's right rows. Only the list of these keys is broadcast, which never
-    exceeds `HOT_KEYS` rows. Finding them reads the left side's keys a second time, unless
-    `counts` already holds the keys with their `count`.
+    its own copy of the key's right rows. The hashes of these keys, never more than `HOT_KEYS`, are
+    fetched at once and become constants of the plan. That reads the left side's keys a second time,
+    unless `counts` already holds the keys with their `count`.
     """
     counts = left.groupBy(*keys).count() if counts is None else counts
     key = F.xxhash64(*(F.col(name).cast(left.schema[name].dataType) for name in keys))
-    slices = F.least(F.floor(F.col("count") / SLICE_ROWS), F.lit(MOST_SLICES))
-    hot = F.broadcast(
-        counts.select(key.alias("_hot_key"), "count")
-        .where(slices > 1)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(HOT_KEYS)
-        # Two keys can share a hash, and must not double each other's rows.
-        .groupBy("_hot_key")
-        .agg(F.max(slices).alias("_slices"))
-    )
-    ways = F.coalesce("_slices", F.lit(1))
+    frequent = counts.where(F.col("count") >= 2 * SLICE_ROWS).select(key, "count")
+    # Rounding down to powers of two leaves a few sets to look a row up in.
+    hashes_by_slices = defaultdict(list)
+    for key_hash, count in frequent.orderBy(F.desc("count")).take(HOT_KEYS):
+        slices = 2 ** ((count // SLICE_ROWS).bit_length() - 1)
+        hashes_by_slices[min(slices, MOST_SLICES)].append(f"{key_hash}L")
+    ways = F.lit(1)
+    for slices, hashes in hashes_by_slices.items():
+        ways = F.when(F.expr(f"_key_hash IN ({', '.join(hashes)})"), slices).otherwise(ways)
 
     def sliced(side: DataFrame, number: Column) -> DataFrame:
-        marked = side.join(hot, key == F.col("_hot_key"), "left")
-        return marked.withColumn("_slice", number).drop("_hot_key", "_slices")
+        return side.withColumn("_key_hash", key).withColumn("_slice", number).drop("_key_hash")
 
-    dealt = sliced(left, F.pmod(F.xxhash64(*by), ways))
+    dealt = sliced(left, F.pmod(F.xxhash64(*by), ways).cast("int"))
     copied = sliced(right, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
