@@ -115,7 +115,8 @@ def _shared_buckets(nodes: DataFrame, rule: Resemblance) -> DataFrame:
         bucket.alias("bucket"), "band", "node", "n_shingles"
     )
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    return spread_join(entries, shared, ["bucket"], by=["node"], counts=shared)
+    # Shared buckets grow with the corpus, so they are never broadcast.
+    return spread_join(entries, shared.hint("merge"), ["bucket"], by=["node"], counts=shared)
 
 
 def _leaders(members: DataFrame) -> DataFrame:
