@@ -1,7 +1,7 @@
 """Scoring toxicity with gradient-boosted trees over dense features, calibrated isotonically.
 
 Spark counts the sample's terms and computes its features; only the lexicon and the small feature
-matrix reach the driver. A lexicon looks perfect on the texts that it was learned from, so the
+matrix are collected. A lexicon looks perfect on the texts that it was learned from, so the
 sample is cut into folds, and each text is described with the lexicon of the other folds. The
 calibration likewise sees only scores of trees that were fitted without the text. Scoring is a map
 over the rows.
