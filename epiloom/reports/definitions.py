@@ -10,10 +10,10 @@ from functools import partial
 from string import Formatter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from epiloom.functions.places import CASE_FEED_US, UNITED_STATES
-from epiloom.reports.relations import CASE_SUMS, STORED, over_feeds, over_warehouse
+from epiloom.reports.relations import CASE_SUMS, STORED, Feeds, over_feeds, over_warehouse
 from epiloom.session import run_together
 from epiloom.sources.external_tables import sql_text
 from epiloom.sources.schemas import MOBILITY_MEASURES
@@ -23,13 +23,6 @@ DEFAULT_COUNTRY, DEFAULT_COUNTRY_CODE = UNITED_STATES, "US"
 DEFAULT_STATE, DEFAULT_STATE_CODE = "Texas", "TX"
 
 
-class Feeds(NamedTuple):
-    """A folder of raw feeds, as something to report on in place of a warehouse."""
-
-    spark: SparkSession
-    data_dir: str
-
-
 class Places(NamedTuple):
     """The places that a report keeps, stated in two ways so that facts can be cut before any join.
 
@@ -93,7 +86,7 @@ class Report:
             return source.spark.sql(self._over_warehouse(query, source, parameters))
         values, names = self._values(parameters), self._relations
         wanted = {name: partial(text, **values) for name, (_, text) in self.places.items() if text}
-        builds = (partial(over_feeds, *source, name, wanted.get(name)) for name in names)
+        builds = (partial(over_feeds, source, name, wanted.get(name)) for name in names)
         relations = dict(zip(names, run_together(source.spark, *builds)))
         # Spark itself binds the DataFrames to `{name}` and the parameters to `:name`.
         markers = {name: f"{{{name}}}" for name in names} | {name: f":{name}" for name in values}

@@ -14,10 +14,9 @@ from epiloom.reports.definitions import (
     DEFAULT_COUNTRY_CODE,
     DEFAULT_STATE,
     DEFAULT_STATE_CODE,
-    Feeds,
     Report,
 )
-from epiloom.reports.relations import FILE_POSITION
+from epiloom.reports.relations import FILE_POSITION, Feeds
 from epiloom.sources.feeds import read_feed
 
 _STATE, _COUNTY = ["state_fips_code"], ["state_fips_code", "county_fips_code"]

@@ -13,9 +13,9 @@ from epiloom.reports.definitions import (
     DEFAULT_COUNTRY_CODE,
     DEFAULT_STATE,
     DEFAULT_STATE_CODE,
-    Feeds,
     Report,
 )
+from epiloom.reports.relations import Feeds
 from epiloom.sources.warehouse import Warehouse
 
 # How many rows a report shows by default: of places side by side, and of one place's days.

@@ -51,6 +51,13 @@ CASE_SUMS = ", ".join(f"sum({count}) AS {count}" for count in CASE_COUNTS)
 TextFilter = Callable[[Column], Column]
 
 
+class Feeds(NamedTuple):
+    """A folder of raw feeds, as something to report on in place of a warehouse."""
+
+    spark: SparkSession
+    data_dir: str
+
+
 def _counted_slices(key: str, counts: str) -> str:
     """SQL for the number of slices of a key: one, unless few others have more `feed_rows`."""
     frequent = f"""
@@ -149,14 +156,13 @@ def over_warehouse(warehouse: Warehouse, relation: str, wanted: str | None = Non
     return query.format(**names, kept_facts=facts, counts=counts)
 
 
-def over_feeds(
-    spark: SparkSession, data_dir: str, relation: str, wanted: TextFilter | None = None
-) -> DataFrame:
+def over_feeds(feeds: Feeds, relation: str, wanted: TextFilter | None = None) -> DataFrame:
     """A relation computed from the raw feeds, for those place texts that are `wanted`.
 
     The filter is on the text and not on a row's own names, since a row also counts for the other
     places with its text. No key is shown, so the text serves as the key and nothing is hashed.
     """
+    spark, data_dir = feeds
 
     def feed(name: str) -> DataFrame:
         return read_feed(spark, data_dir, name).selectExpr(*FEED_SCHEMAS[name].names, FILE_POSITION)
