@@ -82,7 +82,8 @@ def hot_clusters(
         F.col("node").alias("source"), F.col("neighbour").alias("target")
     )
     cluster = F.min("fips").alias("cluster_id"), F.count("*").alias("cluster_size")
-    return with_group_aggregates(_with_components(hot, links), ["component"], *cluster).select(
+    grouped = materialize(_with_components(hot, links))
+    return with_group_aggregates(grouped, ["component"], *cluster).select(
         "week_end", "fips", "new_cases", "cluster_id", "cluster_size"
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.aggregates import means
 from epiloom.functions.dates import series_of, week_start
-from epiloom.operators.joins import join_nulls_equal
+from epiloom.operators.joins import spread_join_nulls_equal
 from epiloom.operators.ranking import stratified_sample
 from epiloom.operators.reuse import materialize
 from epiloom.sources.feeds import dated_mobility, is_placed_and_dated, read_feed
@@ -91,7 +91,7 @@ def sample_places(mobility: DataFrame, one_in: int, seed: int) -> DataFrame:
     dated = mobility.where(is_placed_and_dated())
     places = materialize(dated.select(*MOBILITY_PLACE).distinct())
     drawn = materialize(stratified_sample(places, "country_region", one_in, seed))
-    return join_nulls_equal(dated, drawn, MOBILITY_PLACE)
+    return spread_join_nulls_equal(dated, drawn, MOBILITY_PLACE)
 
 
 def mobility_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.incremental.batches import WEEK, append_unseen, touched_by, with_week
-from epiloom.operators.joins import join_nulls_equal
+from epiloom.operators.joins import join_nulls_equal, spread_join_nulls_equal
 from epiloom.operators.ranking import greatest_per_key
 from epiloom.operators.reuse import materialize
 from epiloom.session import run_together
@@ -101,7 +101,7 @@ def _delivered_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def _overridden(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    untouched = join_nulls_equal(rows, newer.select(*keys), keys, "left_anti")
+    untouched = spread_join_nulls_equal(rows, newer.select(*keys), keys, "left_anti")
     return untouched.unionByName(newer, allowMissingColumns=True)
 
 
@@ -142,7 +142,8 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     contenders = delivered.unionByName(stored.where(was_delivered).select(*delivered.columns))
     latest = greatest_per_key(contenders, _PLACE_DAY, [*DELIVERY_ORDER, *values])
     restated = delivered.select(*_PLACE_DAY).distinct()
-    untouched = join_nulls_equal(stored.where(~was_delivered), restated, _PLACE_DAY, "left_anti")
+    published = stored.where(~was_delivered)
+    untouched = spread_join_nulls_equal(published, restated, _PLACE_DAY, "left_anti")
     merged = untouched.unionByName(latest, allowMissingColumns=True)
 
     *_, per_reason = run_together(

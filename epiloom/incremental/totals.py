@@ -10,7 +10,7 @@ from epiloom.functions.aggregates import sums
 from epiloom.functions.dates import utc_date
 from epiloom.functions.places import harmonized_country
 from epiloom.incremental.batches import WEEK, among, dates_in, on_dates, with_week
-from epiloom.operators.joins import join_nulls_equal
+from epiloom.operators.joins import spread_join_nulls_equal
 from epiloom.operators.ranking import sorted_groups
 from epiloom.operators.reuse import materialize, working_tables
 from epiloom.session import run_together
@@ -101,7 +101,7 @@ class RunningTotals:
 
         def concerned(rows: DataFrame, *columns: Column | str) -> DataFrame:
             narrowed = rows.where(among(dates)).select(*CASE_REPORT, *columns)
-            return join_nulls_equal(narrowed, offered, CASE_REPORT, "left_semi")
+            return spread_join_nulls_equal(narrowed, offered, CASE_REPORT, "left_semi")
 
         no_version = F.lit(None).cast(offered.schema["version"].dataType)
         no_counts = dict.fromkeys(CASE_COUNTS, F.lit(None).cast("long"))

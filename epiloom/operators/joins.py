@@ -1,7 +1,7 @@
 """Joins for awkward keys: nulls that must match, and keys that hold much of a table."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,22 +30,10 @@ def spread_join(
     unless `counts` already holds the keys with their `count`.
     """
     counts = left.groupBy(*keys).count() if counts is None else counts
-    key = F.xxhash64(*(F.col(name).cast(left.schema[name].dataType) for name in keys))
+    key = _key_hash(left, keys)
     frequent = counts.where(F.col("count") >= 2 * SLICE_ROWS).select(key, "count")
-    # Rounding down to powers of two leaves a few sets to look a row up in.
-    hashes_by_slices = defaultdict(list)
-    for key_hash, count in frequent.orderBy(F.desc("count")).take(HOT_KEYS):
-        slices = 2 ** ((count // SLICE_ROWS).bit_length() - 1)
-        hashes_by_slices[min(slices, MOST_SLICES)].append(f"{key_hash}L")
-    ways = F.lit(1)
-    for slices, hashes in hashes_by_slices.items():
-        ways = F.when(F.expr(f"_key_hash IN ({', '.join(hashes)})"), slices).otherwise(ways)
-
-    def sliced(side: DataFrame, number: Column) -> DataFrame:
-        return side.withColumn("_key_hash", key).withColumn("_slice", number).drop("_key_hash")
-
-    dealt = sliced(left, F.pmod(F.xxhash64(*by), ways).cast("int"))
-    copied = sliced(right, F.explode(F.sequence(F.lit(0), ways - 1)))
+    hot = frequent.orderBy(F.desc("count")).take(HOT_KEYS)
+    dealt, copied = _in_slices(left, right, key, hot, F.xxhash64(*by))
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -63,10 +51,55 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
+def spread_join_nulls_equal(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_nulls_equal` with the left side's hot keys salted, whatever Spark's own skew handling.
+
+    Made for feeds, whose keys are nearly all distinct: counting them would shuffle them all, so the
+    hot ones are found at once by a frequent-items sketch of fixed size. Rows are dealt by the
+    partition they come from, so even exact copies stay as spread as they were read, and a repeated
+    task deals them alike.
+    """
+    key = _key_hash(left, keys)
+    tracked = F.lit(HOT_KEYS)
+    estimates = left.select(F.call_function("approx_top_k", key, tracked, tracked)).first()[0]
+    hot = [(key_hash, count) for key_hash, count in estimates if count >= 2 * SLICE_ROWS]
+    dealt, copied = _in_slices(left, right, key, hot, F.spark_partition_id())
+    return join_nulls_equal(dealt, copied, [*keys, "_slice"], how).drop("_slice")
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put aggregates of each group beside its rows.
 
-    A window would send a whole group through one task. This aggregates partially and joins back,
-    and so reads `rows` twice.
+    A window would send a whole group through one task. This aggregates partially and joins back
+    with large groups salted, and so reads `rows` three times.
     """
-    return join_nulls_equal(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+    return spread_join_nulls_equal(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+
+
+def _key_hash(left: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast(left.schema[name].dataType) for name in keys))
+
+
+def _in_slices(
+    left: DataFrame, right: DataFrame, key: Column, hot: Iterable[tuple[int, int]], ticket: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_slice`: left rows get one by their ticket, right rows all of their key's.
+
+    `hot` holds values of the hash `key` with their numbers of rows. Other keys have one slice.
+    """
+    # Rounding down to powers of two leaves a few sets to look a row up in.
+    hashes_by_slices = defaultdict(list)
+    for key_hash, count in hot:
+        slices = 2 ** ((count // SLICE_ROWS).bit_length() - 1)
+        hashes_by_slices[min(slices, MOST_SLICES)].append(f"{key_hash}L")
+    ways = F.lit(1)
+    for slices, hashes in hashes_by_slices.items():
+        ways = F.when(F.expr(f"_key_hash IN ({', '.join(hashes)})"), slices).otherwise(ways)
+
+    def sliced(side: DataFrame, number: Column) -> DataFrame:
+        return side.withColumn("_key_hash", key).withColumn("_slice", number).drop("_key_hash")
+
+    dealt = sliced(left, F.pmod(ticket, ways).cast("int"))
+    return dealt, sliced(right, F.explode(F.sequence(F.lit(0), ways - 1)))

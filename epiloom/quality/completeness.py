@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.dates import series_of, week_start
-from epiloom.operators.joins import join_nulls_equal
+from epiloom.operators.joins import spread_join_nulls_equal
 from epiloom.operators.reuse import materialize
 from epiloom.sources.feeds import is_placed_and_dated, read_feed
 from epiloom.sources.schemas import CASE_COUNTS, CASE_REPORT, MOBILITY_PLACE
@@ -26,7 +26,7 @@ def repeats(cases: DataFrame) -> DataFrame:
     suspects = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     confirmed = F.col("confirmed")
     return (
-        join_nulls_equal(hashed, materialize(suspects), ["hash"], "left_semi")
+        spread_join_nulls_equal(hashed, materialize(suspects), ["hash"], "left_semi")
         .groupBy(*CASE_REPORT, *CASE_COUNTS)
         .count()
         .groupBy(*CASE_REPORT)

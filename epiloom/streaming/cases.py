@@ -7,7 +7,7 @@ from epiloom.functions.aggregates import sums
 from epiloom.functions.dates import utc_date
 from epiloom.incremental.batches import WEEK, append_unseen, dates_in, on_dates, unseen, with_week
 from epiloom.incremental.totals import RunningTotals
-from epiloom.operators.joins import join_nulls_equal
+from epiloom.operators.joins import spread_join_nulls_equal
 from epiloom.operators.reuse import materialize_measured
 from epiloom.plans import tables
 from epiloom.sources.feeds import is_placed_and_dated, read_feed, stream_feed
@@ -52,14 +52,15 @@ def count_revisions(updates: DataFrame, cases: DataFrame) -> DataFrame:
     `cases` are the feed's reports, stored by week.
     """
     reports = updates.select(*CASE_REPORT).distinct()
-    concerned = join_nulls_equal(on_dates(cases, dates_in(updates)), reports, CASE_REPORT, "semi")
+    same_days = on_dates(cases, dates_in(updates))
+    concerned = spread_join_nulls_equal(same_days, reports, CASE_REPORT, "semi")
     published = concerned.groupBy(*CASE_REPORT).agg(
         F.struct(F.max("confirmed").alias("confirmed")).alias("published")
     )
     is_new = F.col("published").isNull()
     same_count = F.col("confirmed").eqNullSafe(F.col("published.confirmed"))
     return (
-        join_nulls_equal(updates, published, CASE_REPORT, "left")
+        spread_join_nulls_equal(updates, published, CASE_REPORT, "left")
         .withColumn("received_day", utc_date("received_at"))
         .groupBy("received_day", "country_region")
         .agg(

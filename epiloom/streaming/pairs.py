@@ -2,7 +2,7 @@
 
 Either side may be any amount late, so a stream-to-stream join would hold both feeds in its state
 for good, with all rows of a hot place in one partition. Here both sides are kept as tables, and
-each micro-batch is joined to them by an ordinary join, which prunes by day and splits hot keys.
+each micro-batch is joined to them by an ordinary join, which prunes by day and salts hot keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.places import harmonized_country, without_county_suffix
 from epiloom.incremental.batches import touched_by
-from epiloom.operators.joins import join_nulls_equal
+from epiloom.operators.joins import spread_join_nulls_equal
 from epiloom.session import run_together
 from epiloom.sources.feeds import dated_mobility, is_placed_and_dated, stream_feed
 from epiloom.sources.schemas import CASE_REPORT
@@ -42,7 +42,7 @@ def mobility_side(mobility: DataFrame) -> DataFrame:
 
 def pair_up(cases: DataFrame, mobility: DataFrame) -> DataFrame:
     """One row per update and mobility row of the same place and day. Missing levels match."""
-    return join_nulls_equal(mobility, cases, CASE_REPORT).select(
+    return spread_join_nulls_equal(mobility, cases, CASE_REPORT).select(
         "update_id", "date", "country_region", "confirmed", "workplaces", "residential"
     )
 

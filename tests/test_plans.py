@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.analytics import counties, mobility
-from epiloom.operators.joins import spread_join, with_group_aggregates
+from epiloom.incremental import merges
+from epiloom.operators.joins import (
+    join_nulls_equal,
+    spread_join,
+    spread_join_nulls_equal,
+    with_group_aggregates,
+)
 from epiloom.operators.proximity import least_neighbours
 from epiloom.plans import extracts, views
+from epiloom.quality import completeness
 from epiloom.reports import definitions, history, latest
 from epiloom.reports.relations import over_warehouse
+from epiloom.streaming import pairs
 from tests.comparing import assert_as_expected, bag, plan_of
 from tests.feeds import county_row, day, mobility_row, odd_feeds, write_feeds
 
@@ -131,11 +139,47 @@ def test_a_sorted_view_spreads_copies_of_one_row_over_tasks(spark, settings, tmp
     assert rows_per_task.total() == 8_000 and max(rows_per_task.values()) < 2_000
 
 
-def test_group_aggregates_are_joined_back_with_the_hot_group_split(spark, settings):
+def test_spark_can_split_a_hot_key_of_a_null_safe_join(spark, settings):
     settings(AS_IF_LARGE)
     rows = spark.range(0, 60_000, numPartitions=8).withColumn("k", F.least("id", F.lit(500)))
     nullable = rows.withColumn("k", F.nullif("k", F.lit(0)))
-    assert "skew=true" in final_plan(with_group_aggregates(nullable, ["k"], F.max("id")))
+    greatest = nullable.groupBy("k").agg(F.max("id"))
+    assert "skew=true" in final_plan(join_nulls_equal(nullable, greatest, ["k"]))
+
+
+def test_group_aggregates_are_joined_back_with_the_hot_group_split(spark, settings):
+    settings(UNAIDED)
+    # Two thirds of the rows are exact copies, under the null key.
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).alias("k")
+    rows = spark.range(0, 60_000, numPartitions=64).select(key)
+    joined = with_group_aggregates(rows, ["k"], F.count("*").alias("size"))
+    assert bag(joined.select("size")) == {(40_000,): 40_000, (1,): 20_000}
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 60_000 / 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_null_safe_join_equals_a_plain_one(spark, how):
+    # The hot keys (7, null) and (null, 7) share a hash, and (null, null) has no partner.
+    rest, rare = F.col("id") % 4, F.col("id") % 100
+    keys = {"a": F.when(rest == 0, 7).when(rest == 3, rare), "b": F.when(rest == 1, 7).cast("long")}
+    left = spark.range(0, 8000, numPartitions=5).withColumns(keys)
+    partners = [(7, None, "x"), (7, None, "y"), (None, 7, "z"), (11, None, "v"), (5, 5, "w")]
+    right = spark.createDataFrame(partners, "a int, b int, name string")
+    for rows in (left, left.limit(0)):
+        expected = bag(join_nulls_equal(rows, right, list(keys), how))
+        assert bag(spread_join_nulls_equal(rows, right, list(keys), how)) == expected
+
+
+@pytest.mark.parametrize("job", [merges.mobility_delivery_merge, pairs.stream_cases_vs_mobility])
+def test_a_salted_feed_join_keeps_a_hot_day_whole(spark, settings, hot_dir, job):
+    settings(UNAIDED)
+    assert_as_expected(job, job(spark, hot_dir), hot_dir)
+
+
+def test_salting_a_feed_reads_no_further_columns(spark, odd_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = plan_of(completeness.repeated_reports(spark, odd_dir))
+    assert "case_raw" in plan and not re.search(r"ReadSchema: .*(latitude|combined_key)", plan)
 
 
 def test_a_report_stays_in_the_jvm_and_reads_only_its_columns(spark, odd_dir, settings):
