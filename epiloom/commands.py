@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from epiloom.plans import catalog, ingest, views
+from epiloom.plans import catalog, compaction, ingest, views
 from epiloom.plans.cleaning import CLEANINGS
 from epiloom.sources.csv_files import read_csv_lines
 from epiloom.sources.warehouse import Warehouse
@@ -46,6 +46,12 @@ def sql(warehouse: Warehouse, query: str) -> DataFrame:
     return warehouse.spark.sql(query)
 
 
+def compact(warehouse: Warehouse, target_mb: float = compaction.TARGET_MB) -> list[str]:
+    """Merge the small files that loads and streams have appended, while no such job is running."""
+    files = compaction.compact_all(warehouse, target_mb)
+    return [f"{table}: {before} files, now {after}" for table, (before, after) in files.items()]
+
+
 def superseded(warehouse: Warehouse) -> list[str]:
     """List the folders that no table reads any more, which a retention policy may expire."""
     return [folder for table in warehouse.table_names() for folder in warehouse.superseded(table)]

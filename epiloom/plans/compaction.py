@@ -1,4 +1,4 @@
-"""Merging the small files that many loads leave in a staging table."""
+"""Merging the small files that many loads or micro-batches leave in a table."""
 
 import logging
 
@@ -37,8 +37,24 @@ def compact(
 
     A load that has not been logged yet is left alone, since repeating it will replace it.
     """
-    target, complete = target_mb * 2**20, warehouse.next_load_no(staging.load_log)
-    before = warehouse.file_sizes(staging.table)
+    return _compact(warehouse, staging.table, warehouse.next_load_no(staging.load_log), target_mb)
+
+
+def compact_all(warehouse: Warehouse, target_mb: float = TARGET_MB) -> dict[str, tuple[int, int]]:
+    """Compact every table that grows by appends; count each one's files before and after.
+
+    A table's last load is left alone: a stopped job may repeat it, and the next load takes its
+    number from it.
+    """
+    return {
+        table: _compact(warehouse, table, warehouse.next_load_no(table) - 1, target_mb)
+        for table in filter(warehouse.grows_by_appends, warehouse.table_names())
+    }
+
+
+def _compact(warehouse: Warehouse, table: str, complete: int, target_mb: float) -> tuple[int, int]:
+    """Merge the small loads among those numbered below `complete`."""
+    target, before = target_mb * 2**20, warehouse.file_sizes(table)
     small = {
         load_no: sizes
         for load_no, sizes in before.items()
@@ -47,10 +63,10 @@ def compact(
     sizes = [size for of_load in small.values() for size in of_load]
     if sum(size < target / 2 for size in sizes) > 1:
         files = min(int(sum(sizes) // target) + 1, len(sizes) - 1)
-        warehouse.merge_loads(staging.table, list(small), files)
-    after = warehouse.file_sizes(staging.table)
+        warehouse.merge_loads(table, list(small), files)
+    after = warehouse.file_sizes(table)
     counts = sum(map(len, before.values())), sum(map(len, after.values()))
-    log.info("%s: %d files before compaction and %d after", staging.table, *counts)
+    log.info("%s: %d files before compaction and %d after", table, *counts)
     return counts
 
 

@@ -132,6 +132,10 @@ class Warehouse:
         self._publish(name, version, schema, LOAD_NO, keep_others=True)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def grows_by_appends(self, name: str) -> bool:
+        """Whether the table is made of numbered loads."""
+        return self._current(name)["partition_by"] == LOAD_NO
+
     def file_sizes(self, name: str) -> dict[int, list[int]]:
         """The bytes of each data file of an appended table, by load."""
         versions, loads = self.versions(name), self._current(name)["partitions"]

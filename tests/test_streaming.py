@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from epiloom import cli
 from epiloom.plans.tables import case_locations
 from epiloom.sources.feeds import read_feed
 from epiloom.streaming import cases, counties, mobility, pairs
@@ -57,6 +58,27 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(
     assert spark.streams.active == []
 
 
+def test_a_stopped_stream_resumes_after_its_tables_were_compacted(
+    spark, warehouse, odd_dir, arrive, stop_before_publishing, capsys
+):
+    job = pairs.stream_cases_vs_mobility
+    for share in (0, 1):
+        job(spark, arrive(share), warehouse.root)
+    stop_before_publishing(pairs.PAIRS)
+    with pytest.raises(StreamingQueryException):
+        job(spark, arrive(2), warehouse.root)
+    warehouse.replace("live.not_appended", spark.range(3))
+
+    before = warehouse.file_sizes(pairs.MOBILITY_SEEN)
+    cli.main(["compact", warehouse.root])
+    after = warehouse.file_sizes(pairs.MOBILITY_SEEN)
+    assert (sorted(before), sorted(after)) == ([0, 1, 2], [0, 2])
+    assert len(after[0]) == 1 and after[2] == before[2]
+    listed = {line.split(":")[0] for line in capsys.readouterr().out.splitlines()}
+    assert listed == {pairs.PAIRS, pairs.CASES_SEEN, pairs.MOBILITY_SEEN}
+    assert_as_expected(job, job(spark, arrive(), warehouse.root), odd_dir)
+
+
 def test_each_location_is_added_once(spark, warehouse, odd_dir, arrive):
     for shares in ((0,), (1, 2)):
         cases.stream_case_model(spark, arrive(*shares), warehouse.root)
