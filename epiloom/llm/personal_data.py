@@ -8,6 +8,10 @@ enough where a name or place nearly always comes with the same entity. Following
 
 with probabilities counted over all documents. Such a term is replaced by its generalisation if that
 is harmless, and removed otherwise.
+
+Every entity is scored with every term of its texts. One meeting may be chance, so it is discounted
+in P(c | t) against the documents that have the term without the entity. A term that occurs nowhere
+else still discloses the entity in full.
 """
 
 from collections.abc import Callable
@@ -16,15 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.llm.documents import unwrap, whole_text, wrap
-from epiloom.llm.spans import SPANS, Rule, find, find_all, let, no_spans, rewrite
+from epiloom.llm.spans import SPANS, Rule, find, find_all, let, no_spans, rewrite, running
 from epiloom.operators.joins import spread_join
 from epiloom.operators.reuse import materialize, working_tables
 
 # The share of an entity's information that a term must carry to be sanitised.
 DISCLOSURE = 0.9
 
-# A term and an entity must meet in so many different texts; any rare word meets an entity once.
-LEAST_TEXTS = 2
+# A term and an entity that share a single document are taken to share so much of one.
+LONE_MEETING = 0.5
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -76,7 +80,6 @@ def abbreviation(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     disclosure: float = DISCLOSURE,
-    least_texts: int = LEAST_TEXTS,
     generalise: Callable[[Column], Column] = abbreviation,
 ) -> DataFrame:
     """Rewrite each whole `text` and add the `spans` that changed, in place of a column so named.
@@ -91,11 +94,12 @@ def sanitise(
     rows = wrap(docs, F.unhex(F.sha2(whole_text(), 256)).alias("digest"))
     with working_tables(docs.sparkSession) as keep:
         holders = materialize(_texts_with_entities(rows))
-        mentions = materialize(_recurring_entities(holders, least_texts))
+        mentions = materialize(_mentions(holders))
         meetings = _meetings(holders, mentions, generalise)
-        disclosing = materialize(_disclosing(meetings, rows, disclosure, least_texts, generalise))
+        disclosing = materialize(_disclosing(meetings, rows, disclosure, generalise))
         added = _term_spans(meetings, disclosing)
-        spans = F.sort_array(F.concat("spans", F.coalesce("added", no_spans()))).alias("spans")
+        spans = F.sort_array(F.concat("spans", F.coalesce("added", no_spans())))
+        spans = let(spans, _entities_prevail).alias("spans")
         found = keep(holders.join(added, "digest", "left").select("digest", spans))
     marked = spread_join(rows, found, ["digest"], by=["row.doc_id"], how="left")
     marked = marked.withColumn("spans", F.coalesce("spans", no_spans()))
@@ -118,8 +122,8 @@ def _texts_with_entities(rows: DataFrame) -> DataFrame:
     return holders.groupBy("digest").agg(F.count("*").alias("copies"), *shared)
 
 
-def _recurring_entities(holders: DataFrame, least_texts: int) -> DataFrame:
-    """`(digest, entity, entity_docs)` for the entities that are in enough texts to be disclosed.
+def _mentions(holders: DataFrame) -> DataFrame:
+    """`(digest, entity, entity_docs)` for every entity of every text.
 
     Entities that occur in exactly the same texts have the same statistics and get one number, so a
     directory of thousands of addresses is not paired with its terms thousands of times.
@@ -136,13 +140,12 @@ def _recurring_entities(holders: DataFrame, least_texts: int) -> DataFrame:
         F.sum("copies").alias("entity_docs"),
         F.count("*").alias("count"),
     )
-    entities = entities.where(F.col("count") >= least_texts)
     named = spread_join(mentions, entities, ["name"], by=["digest"], counts=entities)
     return named.select("digest", "entity", "entity_docs").distinct()
 
 
 def _meetings(holders: DataFrame, mentions: DataFrame, generalise: Callable) -> DataFrame:
-    """Per text and recurring entity, the text's `terms` as spans and its distinct `concepts`."""
+    """Per text, its `entities`, its `terms` as spans and its distinct `concepts`."""
     per_text = mentions.groupBy("digest").agg(
         F.collect_list(F.struct("entity", "entity_docs")).alias("entities")
     )
@@ -163,20 +166,21 @@ def _meetings(holders: DataFrame, mentions: DataFrame, generalise: Callable) ->
 
 
 def _disclosing(
-    meetings: DataFrame, rows: DataFrame, disclosure: float, least_texts: int, generalise: Callable
+    meetings: DataFrame, rows: DataFrame, disclosure: float, generalise: Callable
 ) -> DataFrame:
     """The pairs `(entity, concept)` in which a term or generalisation discloses the entity."""
     together = materialize(
         meetings.select("copies", "concepts", F.inline("entities"))
         .select("copies", "entity", "entity_docs", F.explode("concepts").alias("concept"))
         .groupBy("entity", "entity_docs", "concept")
-        .agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= least_texts)
+        .agg(F.sum("copies").alias("shared_docs"))
     )
     concepts = rows.select(F.explode(_concepts(whole_text(), generalise)).alias("concept"))
     frequencies = concepts.groupBy("concept").agg(F.count("*").alias("concept_docs"))
     information = F.log(rows.count() / F.col("entity_docs"))
-    pmi = F.log(F.col("shared_docs") / F.col("concept_docs")) + information
+    shared = F.col("shared_docs")
+    met = F.when(shared == 1, LONE_MEETING).otherwise(shared)
+    pmi = F.log(met / (met + F.col("concept_docs") - shared)) + information
     counted = spread_join(together, frequencies, ["concept"], by=["entity"])
     return counted.where((pmi > 0) & (pmi >= disclosure * information)).select("entity", "concept")
 
@@ -200,6 +204,27 @@ def _term_spans(meetings: DataFrame, disclosing: DataFrame) -> DataFrame:
     )
 
 
+def _entities_prevail(spans: Column) -> Column:
+    """Of sorted spans, drop the terms inside an entity, and end a term where an entity begins."""
+
+    def settle(span: Column, reached: Column, following: Column) -> Column:
+        lead = F.left(span["value"], following - span["start"])
+        shortened = span.withField("end", following).withField("value", lead)
+        return (
+            F.when(~span["kind"].isin(GENERALISED, REMOVED), span)
+            .when(span["end"] <= reached, None)
+            .when(following < span["end"], shortened.withField("kind", F.lit(REMOVED)))
+            .otherwise(span)
+        )
+
+    def settle_all(reach: Column) -> Column:
+        return F.transform(
+            spans, lambda s, at: settle(s, F.get(reach, at - 1), F.get(spans, at + 1)["start"])
+        )
+
+    return F.array_compact(let(running(spans["end"], F.greatest), settle_all))
+
+
 def _concepts(text: Column, generalise: Callable) -> Column:
     """The keys of a text's distinct terms and of their generalisations."""
 

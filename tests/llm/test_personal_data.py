@@ -25,7 +25,8 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
     pieces = ["0", "0", "00", "25", "0.0", ".", " ", "-", "+", "@", "a", "_", "(", "🦜", "\n"]
     noise = ("".join(draw.choices(pieces, k=300)) for _ in range(150))
     rows = [*enumerate([*ODD_TEXTS, *TRICKY, *noise]), (None, TRICKY[0]), (None, TRICKY[0])]
-    result = sanitise(documents(spark, rows, "spans", "digest"), least_texts=1000)
+    # No term carries more than all of an entity's information, so only the base spans remain.
+    result = sanitise(documents(spark, rows, "spans", "digest"), disclosure=2)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
     found = result.collect()
     assert Counter(
@@ -47,10 +48,24 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     result = sanitise(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert result[0].text == "the letter 0 from le… [REMOVED], [EMAIL]"
     assert [span.kind for span in result[0].spans] == ["generalised", "removed", "email"]
-    assert result[3].text == "the letter from Quintus, [EMAIL]"
+    assert [row.text for row in result[3:8]] == ["the letter from [REMOVED], [EMAIL]"] * 5
     assert [row.text for row in result[8:]] == texts[8:]
 
 
+def test_an_entity_in_a_single_document_is_protected_too(spark):
+    expected = {
+        "from Quintus, once@example.com": "from [REMOVED], [EMAIL]",
+        "from Zoëlla@example.com": "from [REMOVED][EMAIL]",
+        "from harbour 10.0.0.1": "from harbour [IP]",
+        "from harbour": "from harbour",
+    }
+    # Among so many documents, one undiscounted meeting in two would pass for a disclosure.
+    others = ["from example com zone"] * 2000
+    result = sanitise(documents(spark, enumerate([*expected, *others]))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [*expected.values(), *others]
+    assert [span.value for span in result[0].spans] == ["Quintus", "once@example.com"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
