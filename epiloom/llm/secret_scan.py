@@ -28,9 +28,14 @@ BASE_RULES = [
 ]
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
-SHORTEST_TOKEN = 20
 MASK = "[REDACTED]"
 
+# The evidence that a token needs in all, so that a few odd letters do not make a short word a key.
+LEAST_BITS = 15.0
+
+# A filler such as "xxxx" is unlike any word, but is no key either.
+LEAST_DISTINCT_CHARACTERS = 8
+
 # The models are counted on the words of at most so many documents.
 SAMPLE_DOCUMENTS = 500
 
@@ -140,17 +145,19 @@ def scan_secrets(
 ) -> DataFrame:
     """Mask the secrets in each whole `text` and add their `spans`, in place of a column so named.
 
-    Besides the matches of `BASE_RULES`, a token of `SHORTEST_TOKEN` or more characters is a span of
-    kind `random` if the model's evidence reaches `bits_per_character`. Spans of different kinds may
-    overlap. Null and empty texts stay as they are, with no spans. Each row is scanned on its own.
+    Besides the matches of `BASE_RULES`, a token that is no filler is a span of kind `random` if the
+    model's evidence reaches both `bits_per_character` and `LEAST_BITS`. Spans of different kinds
+    may overlap. Null and empty texts stay as they are, with no spans. Each row is scanned alone.
     """
 
     def looks_random(token: Column) -> Column:
-        # A filler such as "xxxx" is unlike any word, but is no key either.
-        varied = F.size(F.array_distinct(F.split(token, ""))) >= 8
-        return varied & (model.log_likelihood_ratio(token) >= bits_per_character * F.length(token))
+        length = F.length(token)
+        needed = F.greatest(bits_per_character * length, F.lit(LEAST_BITS))
+        varied = F.size(F.array_distinct(F.split(token, ""))) >= LEAST_DISTINCT_CHARACTERS
+        return varied & (model.log_likelihood_ratio(token) >= needed)
 
-    token = rf"(?<![\w+/-])[\w+/-]{{{SHORTEST_TOKEN},}}"
+    # A shorter token cannot be varied enough.
+    token = rf"(?<![\w+/-])[\w+/-]{{{LEAST_DISTINCT_CHARACTERS},}}"
     spans = find_all(whole_text(), [*BASE_RULES, Rule("random", token, looks_random)])
     masked = rewrite(F.col("text"), F.col("spans"), lambda span: F.lit(MASK))
     return unwrap(wrap(docs, spans.alias("spans")), docs, {"text": masked, "spans": F.col("spans")})

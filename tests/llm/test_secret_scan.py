@@ -62,6 +62,16 @@ def test_unseen_random_strings_are_found_and_identifiers_spared(spark, model):
     assert sum(masked) >= 0.97 * len(keys)
 
 
+def test_short_tokens_are_judged_by_their_evidence(spark, model):
+    draw, alphabet = random.Random(2), string.ascii_letters + string.digits
+    keys = ["".join(draw.choices(alphabet, k=size)) for size in range(12, 20) for _ in range(10)]
+    words = ["a", "x1", "quiz", "userName", "MAX_RETRY", "src/main", "2024-05-01", "x" * 19]
+    scanned = scan_secrets(documents(spark, enumerate(words + keys)), model).orderBy("doc_id")
+    texts = [row.text for row in scanned.collect()]
+    assert texts[: len(words)] == words
+    assert texts.count("[REDACTED]") >= 0.8 * len(keys)
+
+
 def test_samples_of_one_kind_give_no_evidence(spark):
     samples = spark.sql("FROM VALUES ('abc', true), (NULL, false), ('d', NULL) t(token, is_secret)")
     assert not any(fit_randomness(samples).bits)
