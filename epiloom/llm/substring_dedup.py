@@ -8,20 +8,21 @@
 3. The repeats are merged into spans per document and cut out of its text.
 
 A batch sends only the first copy of a window to that window's shard. The other copies are repeats
-for certain and travel with their document, so no frequent passage can crowd a shard.
+for certain and travel with their document, so no frequent passage can crowd a shard. The
+earliest of a group is a minimum, which each task takes over its own rows first.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.llm.documents import ADDRESS, addressed, unwrap
-from epiloom.llm.parcels import FAN_OUT, PARCELS, Delivery, Post
+from epiloom.llm.spans import let
 from epiloom.llm.tasks import expand, limit_batches, list_array, offsets_of, per_batch
 from epiloom.llm.words import GOLDEN, Words, mix, split_words, text_bytes, window_hashes
 from epiloom.operators.reuse import materialize, working_tables
@@ -29,20 +30,19 @@ from epiloom.operators.reuse import materialize, working_tables
 WINDOW_WORDS = 20
 TEXT_BYTES_PER_SHARD = 12 << 20
 
-_PLACE = [("shard", "<u4"), ("id", "<i8"), ("variant", "<i8"), ("start", "<i4")]
-_PLACES = np.dtype(_PLACE)
-# A count of 0 or a set `settled` marks a window that its own batch has shown to be a repeat.
-_COUNTED = np.dtype([*_PLACE, ("count", "u1"), ("code", "<u4")])
-_PRINTED = np.dtype([*_PLACE, ("settled", "?"), ("high", "<u8"), ("low", "<u8")])
-
-_SPANS = "id long, variant long, spans array<struct<start: int, end: int>>"
+# A count of 0 marks a window that its own batch has shown to be a repeat.
+_SKETCHES = (
+    "shard long, id array<long>, variant array<long>, start array<int>, "
+    "code array<int>, count array<byte>"
+)
+_PLACE = [*ADDRESS, "start"]
+_PLACES = "id long, variant long, start int"
 
 
 def remove_repeats(
     docs: DataFrame,
     width: int = WINDOW_WORDS,
     text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD,
-    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut from `text` each word in a window of `width` words that also starts earlier.
 
@@ -52,7 +52,7 @@ def remove_repeats(
 
     Every row stays. Null, empty and short texts are unchanged. A null id comes after all others,
     different texts under one id are ordered by their hash, and rows equal in id and text are one
-    document and get the same result. The shard size and fan-out do not affect the result.
+    document and get the same result. The shard size does not affect the result.
     """
     if width < 1:
         raise ValueError("a window needs at least one word")
@@ -60,36 +60,62 @@ def remove_repeats(
     limit_batches(spark)
     corpus = addressed(docs)
     rows, size = corpus.rows, corpus.text_bytes
-    post = Post(size // text_bytes_per_shard + spark.sparkContext.defaultParallelism, fan_out)
+    shards = size // text_bytes_per_shard + spark.sparkContext.defaultParallelism
     texts = corpus.once_each(rows.drop("row"))
 
-    def spans(places: DataFrame, reach: int) -> DataFrame:
-        return post.deliver(places, _PLACES, partial(_merge_into_spans, reach=reach), _SPANS)
-
     with working_tables(spark) as keep:
-        sketches = _post_from(texts, partial(_sketch_windows, post=post, width=width))
-        estimate = partial(_estimated_repeats, post=post, cells=size // post.shards)
-        suspects = materialize(spans(post.deliver(sketches, _COUNTED, estimate, PARCELS), 1))
-
-        fingerprint = partial(_fingerprint_windows, post=post, width=width)
-        prints = _post_from(_with_spans(texts, suspects, "inner"), fingerprint)
-        repeats = post.deliver(prints, _PRINTED, partial(_later_copies, post=post), PARCELS)
-        removed = keep(spans(repeats, width))
+        suspects = _suspect_windows(texts, width, shards, cells=size // shards)
+        suspects = materialize(suspects.groupBy(*ADDRESS).agg(_starts().alias("starts")))
+        prints = _join_by_address(texts, suspects, "inner").mapInArrow(
+            partial(_fingerprint_windows, width=width), f"{_PLACES}, high long, low long"
+        )
+        firsts = prints.groupBy("high", "low").agg(F.min(F.struct(*_PLACE)).alias("first"))
+        firsts = firsts.select("first.*").groupBy(*ADDRESS).agg(_starts().alias("firsts"))
+        repeats = F.array_except("starts", F.coalesce("firsts", F.array()))
+        spans = let(repeats, lambda starts: _merged_spans(starts, width)).alias("spans")
+        removed = keep(_join_by_address(suspects, firsts, "left").select(*ADDRESS, spans))
 
     cut = per_batch(spark, _cut, "text string, n_words long, n_removed long", "text", "spans")
     results = {name: F.col(f"cut.{name}") for name in ("text", "n_words", "n_removed")}
     results["removed"] = F.coalesce("spans", F.array())
-    return unwrap(_with_spans(rows, removed, "left").withColumn("cut", cut), docs, results)
+    marked = _join_by_address(rows, removed, "left")
+    return unwrap(marked.withColumn("cut", cut), docs, results)
+
+
+def _suspect_windows(texts: DataFrame, width: int, shards: int, cells: int) -> DataFrame:
+    """A row `(id, variant, start)` per window that the merged sketch counts more than once."""
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _estimated_repeats(list(batches), cells)
+
+    # A window's shard depends on its batch, so a repeated task has to form the same batches.
+    sketches = texts.sortWithinPartitions(*ADDRESS).mapInArrow(
+        partial(_sketch_windows, width=width, shards=shards), _SKETCHES
+    )
+    return sketches.groupBy("shard").applyInArrow(estimate, _PLACES)
+
+
+def _join_by_address(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    # What is found grows with the corpus, so it is never broadcast, and has to be able to spill.
+    return rows.join(found.hint("merge"), ADDRESS, how)
+
+
+def _starts() -> Column:
+    return F.sort_array(F.collect_list("start"))
+
 
+def _merged_spans(starts: Column, width: int) -> Column:
+    """The union of the stretches of `width` words from each of the sorted starts."""
 
-def _post_from(texts: DataFrame, parcels_of: Callable) -> DataFrame:
-    # A record's route depends on its batch, so a repeated task has to form the same batches.
-    return texts.sortWithinPartitions(*ADDRESS).mapInArrow(parcels_of, PARCELS)
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(later - earlier > width, F.lit(True))
 
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + width).alias("end"))
 
-def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    # Spans grow with the corpus, so they are never broadcast.
-    return rows.join(spans.hint("shuffle_hash"), ADDRESS, how)
+    opens = F.filter(starts, lambda start, at: apart(F.get(starts, at - 1), start))
+    closes = F.filter(starts, lambda start, at: apart(start, F.get(starts, at + 1)))
+    return F.zip_with(opens, closes, span)
 
 
 class CountMin:
@@ -118,67 +144,45 @@ class CountMin:
 
 
 def _sketch_windows(
-    batches: Iterator[pa.RecordBatch], post: Post, width: int
+    batches: Iterator[pa.RecordBatch], width: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
+    """Each batch's sparse sketch, as one row per shard."""
     for batch in batches:
         words = split_words(batch["text"])
         doc, start = expand(np.maximum(words.counts - width + 1, 0))
         hashes = _hash_windows(words, width, doc, start, seed=1)
-        records = _placed(_COUNTED, post, batch, doc, start)
         distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-        records["shard"][first] = post.shard_of(distinct)
-        records["code"][first] = distinct.astype(np.uint32)
-        records["count"][first] = np.minimum(counts, 2)
-        yield post.send(records)
+        columns = _places(batch, doc, start)
+        keys = mix((columns["id"] ^ columns["variant"]).view(np.uint64))
+        code, count = np.zeros(len(doc), np.int32), np.zeros(len(doc), np.int8)
+        keys[first], code[first] = distinct, distinct.astype(np.int32)
+        count[first] = np.minimum(counts, 2)
+        columns |= {"code": code, "count": count}
 
+        shard = (keys >> 32).astype(np.int64) % shards
+        order = np.argsort(shard, kind="stable")
+        present, sizes = np.unique(shard, return_counts=True)
+        lists = {name: list_array(offsets_of(sizes), flat[order]) for name, flat in columns.items()}
+        yield pa.record_batch({"shard": present, **lists})
 
-def _estimated_repeats(delivery: Delivery, post: Post, cells: int) -> Iterator[pa.RecordBatch]:
+
+def _estimated_repeats(batches: list[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
     sketch = CountMin(cells)
-    for records in delivery:
-        sketch.merge(records["code"], records["count"])
-    for records in delivery:
-        repeated = (records["count"] == 0) | (sketch.estimate(records["code"]) > 1)
-        yield _send_home(post, records[repeated])
+    codes = [batch["code"].flatten().to_numpy().view(np.uint32) for batch in batches]
+    for batch, items in zip(batches, codes):
+        sketch.merge(items, batch["count"].flatten().to_numpy())
+    for batch, items in zip(batches, codes):
+        repeated = (batch["count"].flatten().to_numpy() == 0) | (sketch.estimate(items) > 1)
+        yield pa.record_batch({name: batch[name].flatten() for name in _PLACE}).filter(repeated)
 
 
-def _fingerprint_windows(
-    batches: Iterator[pa.RecordBatch], post: Post, width: int
-) -> Iterator[pa.RecordBatch]:
+def _fingerprint_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(batch["text"])
-        owner, begins, ends = _flat_spans(batch["spans"])
-        span, step = expand(ends - begins)
-        doc, start = owner[span], begins[span] + step
-        high, low = (_hash_windows(words, width, doc, start, seed) for seed in (2, 3))
-        records = _placed(_PRINTED, post, batch, doc, start)
-        records["settled"] = _has_earlier_copy(records, high, low)
-        unsettled = ~records["settled"]
-        records["high"], records["low"] = high * unsettled, low * unsettled
-        records["shard"][unsettled] = post.shard_of(high[unsettled])
-        yield post.send(records)
-
-
-def _later_copies(delivery: Delivery, post: Post) -> Iterator[pa.RecordBatch]:
-    unsettled = []
-    for records in delivery:
-        yield _send_home(post, records[records["settled"]])
-        unsettled.append(records[~records["settled"]])
-    records = np.concatenate(unsettled)
-    yield _send_home(post, records[_has_earlier_copy(records, records["high"], records["low"])])
-
-
-def _merge_into_spans(delivery: Delivery, reach: int) -> Iterator[pa.RecordBatch]:
-    """Per document, the union of the stretches of `reach` words from each window's start."""
-    places = np.concatenate(list(delivery))
-    places = places.take(np.lexsort((places["start"], places["variant"], places["id"])))
-    start = places["start"]
-    new_doc = _changes(places["id"], places["variant"])
-    opens = np.flatnonzero(new_doc | (np.diff(start, prepend=0) > reach))
-    closes = np.append(opens[1:], len(places)) - 1
-    spans = pa.StructArray.from_arrays([start[opens], start[closes] + reach], ["start", "end"])
-    per_doc = np.append(np.flatnonzero(new_doc[opens]), len(opens))
-    address = {name: places[name][new_doc] for name in ADDRESS}
-    yield pa.record_batch({**address, "spans": list_array(per_doc, spans)})
+        doc = pc.list_parent_indices(batch["starts"]).to_numpy()
+        start = batch["starts"].flatten().to_numpy()
+        high, low = (_hash_windows(words, width, doc, start, n).view(np.int64) for n in (2, 3))
+        yield pa.record_batch({**_places(batch, doc, start), "high": high, "low": low})
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
@@ -209,39 +213,10 @@ def _hash_windows(
     return mix(window_hashes(words.hashes(seed), width)[words.first[doc] + start])
 
 
-def _placed(
-    layout: np.dtype, post: Post, batch: pa.RecordBatch, doc: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """Blank records for these windows, bound for their documents' shards."""
-    ids, variants = (batch[name].to_numpy() for name in ADDRESS)
-    records = np.zeros(len(doc), layout)
-    records["id"], records["variant"], records["start"] = ids[doc], variants[doc], start
-    records["shard"] = _home(post, ids, variants)[doc]
-    return records
-
-
-def _send_home(post: Post, records: np.ndarray) -> pa.RecordBatch:
-    places = records[list(_PLACES.names)].astype(_PLACES)
-    places["shard"] = _home(post, places["id"], places["variant"])
-    return post.send(places)
-
-
-def _home(post: Post, ids: np.ndarray, variants: np.ndarray) -> np.ndarray:
-    return post.shard_of(mix((ids ^ variants).view(np.uint64)))
-
-
-def _has_earlier_copy(records: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    order = np.lexsort((records["start"], records["variant"], records["id"], low, high))
-    later = np.empty(len(records), bool)
-    later[order] = ~_changes(high[order], low[order])
-    return later
-
-
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """Which rows are the first, or differ from the row before."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return changed
+def _places(batch: pa.RecordBatch, doc: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
+    """The columns of `_PLACES` for these windows."""
+    address = {name: batch[name].to_numpy()[doc] for name in ADDRESS}
+    return {**address, "start": start.astype(np.int32)}
 
 
 def _flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,12 +5,13 @@ import pytest
 
 from epiloom.llm import queries
 from epiloom.llm.substring_dedup import CountMin, remove_repeats
-from tests.comparing import bag
+from epiloom.operators import reuse
+from tests.comparing import bag, plan_of
 from tests.llm.brute_force import kept_words, sha256, words_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, read_texts
 
 
-def test_many_shards_and_hops_give_what_brute_force_gives(spark):
+def test_many_shards_give_what_brute_force_gives(spark):
     passage, long = prose(30, 1), prose(20_000, 2)
     texts = [
         *ODD_TEXTS * 2,
@@ -19,7 +20,7 @@ def test_many_shards_and_hops_give_what_brute_force_gives(spark):
     ]
     texts = dict(zip(range(40, -60, -1), texts))
     docs = documents(spark, texts.items())
-    result = remove_repeats(docs, width=4, text_bytes_per_shard=30_000, fan_out=5).collect()
+    result = remove_repeats(docs, width=4, text_bytes_per_shard=30_000).collect()
     kept = kept_words(texts, 4)
     assert {row.doc_id: words_of(row.text) for row in result} == kept
     for row in result:
@@ -40,6 +41,19 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert sorted(len(text) for doc_id, text, *_ in found if doc_id == 3) == [1, 5]
 
 
+def test_spark_itself_finds_the_first_copies_and_merges_the_spans(spark, monkeypatch):
+    store, plans = reuse._store, []
+
+    def recording_store(rows, folder):
+        plans.append(plan_of(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(reuse, "_store", recording_store)
+    result = remove_repeats(documents(spark, [(1, "a b c"), (2, "a b c a b x b c")]), width=2)
+    assert {row.doc_id: row.removed for row in result.collect()} == {1: [], 2: [(0, 5), (6, 8)]}
+    assert "partial_min" in plans[-1] and "FlatMapGroupsInArrow" not in plans[-1]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
