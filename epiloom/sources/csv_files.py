@@ -14,6 +14,7 @@ PUBLICATION = ["file_name", "delivered_at", "file_bytes"]
 MOST_LINES_PER_RECORD = 1000
 
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
+_PART = r"/file_name=([^/]+)/[^/]+$"
 
 
 def read_csv_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
@@ -25,6 +26,29 @@ def read_csv_lines(spark: SparkSession, path: str, skip: DataFrame | None = None
     return read_publications(spark, path, materialize(listed.join(skip, PUBLICATION, "left_anti")))
 
 
+def read_csv_parts(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
+    """Like `read_csv_lines`, but the numbered parts in a folder `file_name=<name>` are one file.
+
+    Spark's text writer makes such folders. Lines are numbered through the parts, and the file has
+    their total size and the time of the latest.
+    """
+    name, modified, size = _publication(spark, path)
+    folder = F.regexp_extract(_unescaped(F.col("_metadata.file_path")), _PART, 1)
+    name = F.coalesce(F.nullif(_unescaped(folder), F.lit("")), name).alias("file_name")
+    parts = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = (
+        parts.select(name, modified, size)
+        .groupBy("file_name")
+        .agg(F.max("delivered_at"), F.sum("file_bytes"), F.min("delivered_at"))
+        .toDF(*PUBLICATION, "begun_at")
+    )
+    files = materialize(files if skip is None else files.join(skip, PUBLICATION, "left_anti"))
+    number = F.regexp_extract("_metadata.file_name", "[0-9]+", 0).try_cast("long").alias("number")
+    split = F.struct(number, "_metadata.file_name", "_metadata.file_block_start")
+    lines = _text_since(spark, path, files.select("begun_at")).select(name, *_placed_line(split))
+    return _records(lines.join(files.drop("begun_at"), "file_name"))
+
+
 def stream_publications(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
     """The files below a folder as they arrive, without their content."""
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
@@ -38,23 +62,37 @@ def read_publications(spark: SparkSession, path: str, only: DataFrame | None = N
     A file is named by its path below the folder and counts as delivered when it was last modified.
     A record whose quoted fields hold line breaks is one row, under the number of its first line.
     """
+    text = _text_since(spark, path, None if only is None else only.select("delivered_at"))
+    split = F.col("_metadata.file_block_start")
+    lines = text.select(*_publication(spark, path), *_placed_line(split))
+    return _records(lines if only is None else lines.join(only, "file_name", "left_semi"))
+
+
+def _text_since(spark: SparkSession, path: str, times: DataFrame | None) -> DataFrame:
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    if only is not None:
-        # Files older than every wanted one are passed over in the listing, and never opened.
-        oldest = F.lit(only.agg(F.min(F.unix_micros("delivered_at"))).first()[0]).cast("long")
-        text = text.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(oldest))
-    lines = text.select(
-        *_publication(spark, path),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    lines = _numbered(lines if only is None else lines.join(only, "file_name", "left_semi"))
-    return _whole_records(lines).withColumn("line_text", _without_ending(F.col("line_text")))
+    if times is None:
+        return text
+    # Files older than every wanted one are passed over in the listing, and never opened.
+    oldest = F.lit(times.agg(F.min(F.unix_micros(times[0]))).first()[0]).cast("long")
+    return text.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(oldest))
+
+
+def _placed_line(split: Column) -> list[Column]:
+    position = F.monotonically_increasing_id().alias("position")
+    return [split.alias("split"), position, F.col("value").alias("line_text")]
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    records = _whole_records(_numbered(lines))
+    return records.withColumn("line_text", _without_ending(F.col("line_text")))
+
+
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _publication(spark: SparkSession, path: str) -> list[Column]:
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    full_path = _unescaped(F.col("_metadata.file_path"))
     below_folder = F.substr(full_path, F.lit(len(Folder(spark, path).path) + 2))
     name = F.coalesce(F.nullif(below_folder, F.lit("")), "_metadata.file_name")
     facts = name, F.col("_metadata.file_modification_time"), F.col("_metadata.file_size")
