@@ -21,12 +21,12 @@ log = logging.getLogger(__name__)
 
 def apply_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Merge updates into the stored case model. Places come first, so no fact lacks its own."""
-    if _was_rebuilt(warehouse, tables.CASE_KEYED):
-        merges.store_case_reports(warehouse, warehouse.table(tables.CASE_KEYED))
+    rebuilt = _was_rebuilt(warehouse, tables.CASE_KEYED)
+    cases = warehouse.table(tables.CASE_KEYED) if rebuilt else None
     run_together(
         warehouse.spark,
         lambda: add_case_places(warehouse, updates),
-        lambda: merges.merge_case_updates(warehouse, updates),
+        lambda: merges.merge_case_updates(warehouse, updates, cases),
     )
     reports = warehouse.table(merges.CASE_REPORTS).select(*CASE_RAW.names)
     keyed = _replace_keyed(warehouse, tables.CASE_KEYED, tables.with_case_key(reports))

@@ -1,7 +1,8 @@
 """Upserts into the stored case and mobility tables.
 
 Both are partitioned by week, since deliveries restate about a week at a time. A merge reads and
-rewrites only the weeks that its batch touches.
+rewrites only the weeks that its batch touches. Within them, only the rows that may have a rival are
+shuffled; all others are written by the task that read them.
 """
 
 import logging
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.incremental.batches import WEEK, append_unseen, touched_by, with_week
-from epiloom.operators.joins import join_nulls_equal, spread_join_nulls_equal
+from epiloom.operators.joins import spread_join_nulls_equal
+from epiloom.operators.key_filters import split_matching, split_repeated
 from epiloom.operators.ranking import greatest_per_key
 from epiloom.operators.reuse import materialize
 from epiloom.session import run_together
@@ -46,31 +48,44 @@ _PLACE_DAY = (*MOBILITY_PLACE, "date")
 
 def store_case_reports(warehouse: Warehouse, cases: DataFrame) -> None:
     """Base the case table on a feed, with one row per place and day. Merged updates stay."""
+    _replace_table(warehouse, CASE_REPORTS, _reports_based_on(warehouse, cases))
+
+
+def _reports_based_on(warehouse: Warehouse, cases: DataFrame) -> DataFrame:
+    """The case table's rows for a feed. The first feed's unusable rows are set aside at once."""
     cases = cases.select(*CASE_RAW.names)
-    reports = greatest_per_key(cases.where(is_placed_and_dated()), CASE_REPORT, _VALUES)
+    repeated, single = split_repeated(cases.where(is_placed_and_dated()), CASE_REPORT)
+    reports = single.unionByName(greatest_per_key(repeated, CASE_REPORT, _VALUES))
     rows = reports.to(CASE_UPDATES).withColumn("was_published", F.lit(True))
     if warehouse.exists(CASE_REPORTS):
         rows = _overridden(rows, _updated_reports(warehouse), CASE_REPORT)
     else:
         unusable = cases.where(~is_placed_and_dated()).to(CASE_UPDATES)
         warehouse.append(CASE_REPORTS_SET_ASIDE, in_few_files(unusable), load_no=0)
-    warehouse.replace(CASE_REPORTS, with_week(rows), WEEK)
+    return rows
+
 
+def merge_case_updates(
+    warehouse: Warehouse, updates: DataFrame, cases: DataFrame | None = None
+) -> None:
+    """Upsert updates into the case table, and set aside those without a country or date.
 
-def merge_case_updates(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Upsert updates into the case table, and set aside those without a country or date."""
+    With `cases`, the table is first based on that feed as by `store_case_reports`, and is written
+    once for both steps.
+    """
     updates = updates.select(*CASE_UPDATES.names)
     usable = updates.where(is_placed_and_dated()).withColumn("was_published", F.lit(False))
-    offered = materialize(_current_reports(usable))
-    stored = _weeks_touched(warehouse.table(CASE_REPORTS), offered)
-    contested, untouched = (
-        join_nulls_equal(stored, offered, CASE_REPORT, how) for how in ("left_semi", "left_anti")
-    )
+    offered = materialize(usable)
+    if cases is None:
+        reports, replace = _weeks_touched(warehouse.table(CASE_REPORTS), offered), _replace_weeks
+    else:
+        reports, replace = _reports_based_on(warehouse, cases), _replace_table
+    contested, untouched = split_matching(reports, offered, CASE_REPORT)
     merged = untouched.unionByName(_current_reports(contested.unionByName(offered)))
     unusable = updates.where(~is_placed_and_dated()).distinct()
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(CASE_REPORTS, with_week(merged), WEEK),
+        lambda: replace(warehouse, CASE_REPORTS, merged),
         lambda: append_unseen(warehouse, CASE_REPORTS_SET_ASIDE, unusable, ["update_id"]),
     )
 
@@ -117,7 +132,7 @@ def store_mobility(warehouse: Warehouse, mobility: DataFrame) -> None:
     rows = mobility.withColumns(undelivered)
     if warehouse.exists(MOBILITY_CURRENT):
         rows = _overridden(rows, _delivered_rows(warehouse), _PLACE_DAY)
-    warehouse.replace(MOBILITY_CURRENT, with_week(rows), WEEK)
+    _replace_table(warehouse, MOBILITY_CURRENT, rows)
 
 
 def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
@@ -142,13 +157,13 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     contenders = delivered.unionByName(stored.where(was_delivered).select(*delivered.columns))
     latest = greatest_per_key(contenders, _PLACE_DAY, [*DELIVERY_ORDER, *values])
     restated = delivered.select(*_PLACE_DAY).distinct()
-    published = stored.where(~was_delivered)
-    untouched = spread_join_nulls_equal(published, restated, _PLACE_DAY, "left_anti")
-    merged = untouched.unionByName(latest, allowMissingColumns=True)
+    contested, untouched = split_matching(stored.where(~was_delivered), delivered, _PLACE_DAY)
+    upheld = spread_join_nulls_equal(contested, restated, _PLACE_DAY, "left_anti")
+    merged = untouched.unionByName(upheld).unionByName(latest, allowMissingColumns=True)
 
     *_, per_reason = run_together(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(MOBILITY_CURRENT, with_week(merged), WEEK),
+        lambda: _replace_weeks(warehouse, MOBILITY_CURRENT, merged),
         lambda: append_unseen(warehouse, MOBILITY_LINES_LEFT_OUT, left_out, DELIVERY_ORDER),
         lambda: dict(left_out.groupBy("reason").count().collect()),
     )
@@ -160,6 +175,14 @@ def _weeks_touched(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.where(touched_by(with_week(batch), WEEK)).drop(WEEK)
 
 
+def _replace_table(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    warehouse.replace(table, with_week(rows), WEEK, gather=False)
+
+
+def _replace_weeks(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    warehouse.replace_partitions(table, with_week(rows), WEEK, gather=False)
+
+
 def case_updates_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge late and corrected reports into the stored case table, and say what each row is."""
     warehouse = Warehouse.at(spark, output)

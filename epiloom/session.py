@@ -2,7 +2,9 @@
 
 import sys
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +28,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open `default_settings` blocks rely on each setting of each session.
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -71,15 +77,25 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply, for the length of the block, those settings that the session leaves unset.
+
+    Where the blocks of several threads overlap, a setting stays until the last of them ends.
+    """
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        held = [name for name in settings if name in unset or _open_blocks[spark, name]]
+        _open_blocks.update((spark, name) for name in held)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name in held:
+                _open_blocks[spark, name] -= 1
+                if not _open_blocks[spark, name]:
+                    del _open_blocks[spark, name]
+                    spark.conf.unset(name)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from epiloom.session import fresh_folder, run_together
+from epiloom.session import default_settings, fresh_folder, run_together
 from epiloom.sources.external_tables import point_at, sql_text
 from epiloom.sources.files import Folder
 from epiloom.sources.schemas import BIGINT, SchemaMismatch
@@ -18,6 +18,9 @@ from epiloom.sources.versions import Marker, Versions
 # The partition column of a table that grows by appends.
 LOAD_NO = "load_no"
 
+# With so many files open at once, a task need not sort its rows by partition to write them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
+
 _IDENTIFIER = re.compile(r"[a-z][a-z0-9_]*")
 
 
@@ -95,9 +98,16 @@ class Warehouse:
         """The current rows of a table."""
         return self.spark.table(self.attach(name))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create the table, or replace its rows and schema, and return it as stored."""
-        self._publish(name, self._write(name, rows, partition_by), rows.schema, partition_by)
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, gather: bool = True
+    ) -> DataFrame:
+        """Create the table, or replace its rows and schema, and return it as stored.
+
+        A shuffle gathers each partition's rows into few files. Without `gather` there is none, and
+        every task writes a file to each partition for which it has rows.
+        """
+        version = self._write(name, rows, partition_by, gather)
+        self._publish(name, version, rows.schema, partition_by)
         return self.spark.table(self.sql_name(name))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -106,10 +116,15 @@ class Warehouse:
         return dict(zip(tables, run_together(self.spark, *writes)))
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, also: Iterable[object] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str,
+        also: Iterable[object] = (),
+        gather: bool = True,
     ) -> DataFrame:
         """Replace the partitions that the rows fall in and those in `also`; return the table."""
-        version = self._write(name, rows, partition_by)
+        version = self._write(name, rows, partition_by, gather)
         self._publish(name, version, rows.schema, partition_by, keep_others=True, dropped=also)
         return self.spark.table(self.sql_name(name))
 
@@ -198,13 +213,18 @@ class Warehouse:
             raise MissingTable(f"{name} has not been written under {self.root}")
         return marker
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> str:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, gather: bool) -> str:
         versions = self.versions(name)
         version = versions.next_name()
-        if partition_by:
+        if partition_by and gather:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", partition_by)
-        rows.write.parquet(versions.folder(version), partitionBy=partition_by)
+        # Replaced versions stay on disk, so they are packed tightly unless the session has a codec.
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        with default_settings(self.spark, _OPEN_FILES if partition_by else {}):
+            rows.write.parquet(
+                versions.folder(version), partitionBy=partition_by, compression=codec
+            )
         return version
 
     def _publish(

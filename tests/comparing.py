@@ -1,8 +1,11 @@
 """Comparing a job's result with its statement in DuckDB SQL."""
 
 import functools
+import io
+import re
 from collections import Counter
 from collections.abc import Callable
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
@@ -68,3 +71,12 @@ def bag(rows: DataFrame) -> Counter:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(rows: DataFrame) -> float:
+    """Compute the rows, and add up the uncompressed sizes of the shuffles that it took."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([0-9.]+) (\w+)", plan.getvalue())
+    return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)

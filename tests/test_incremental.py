@@ -3,14 +3,27 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from epiloom.incremental import dimensions, late_data, merges, totals
 from epiloom.plans import tables, views
 from epiloom.sources.feeds import is_placed_and_dated, read_feed
-from tests.comparing import assert_as_expected, bag, plan_of, tuples
+from tests.comparing import assert_as_expected, bag, plan_of, shuffled_bytes, tuples
 from tests.conftest import Stopped
-from tests.feeds import case_row, day, feed_frame, moment, odd_feeds, write_feeds
+from tests.feeds import (
+    HEADER,
+    case_row,
+    csv_lines,
+    day,
+    feed_frame,
+    mobility_row,
+    moment,
+    odd_feeds,
+    write_feeds,
+)
+
+PLACE_DAYS = [(f"{place:0100d}", day(number)) for place in range(40) for number in range(210)]
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +39,39 @@ def halves(tmp_path_factory):
     ]
 
 
+@pytest.fixture(scope="module")
+def long_history(tmp_path_factory):
+    """Thirty weeks of places with made-up names of 100 bytes, and very few repeats and changes."""
+    name, date = PLACE_DAYS[0]
+    cases = [case_row(place, "US", on, 1) for place, on in PLACE_DAYS]
+    return write_feeds(
+        tmp_path_factory.mktemp("long"),
+        case_raw=[*cases, case_row(name, "US", day(1), 7)],
+        case_updates=[
+            case_row(name, "US", day(number), 5, update_id=number, received_at=moment(300))
+            for number in range(0, 220, 7)
+        ],
+        mobility_raw=[
+            mobility_row("US", "United States", place, None, on, workplaces=1)
+            for place, on in PLACE_DAYS
+        ],
+        mobility_csv=csv_lines("a", moment(300), HEADER, f"US,United States,{name},,{date},,,,,9,"),
+    )
+
+
+@pytest.fixture
+def shuffled_by_writes(monkeypatch) -> list[float]:
+    """The bytes that each write of the test has shuffled."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, *arguments, **options):
+        sizes.append(shuffled_bytes(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return sizes
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -140,3 +186,9 @@ def test_late_data_keeps_what_a_rebuild_has_added_since(spark, warehouse):
     update = case_row(None, "US", day(1), 50, update_id=1, received_at=moment(2))
     assert confirmed_after([1, 2], [update]) == [2, 50]
     assert confirmed_after([1, 2, 3], []) == [2, 3, 50]
+
+
+def test_late_data_does_not_shuffle_the_history(spark, long_history, shuffled_by_writes):
+    job = late_data.late_data_refresh
+    assert_as_expected(job, job(spark, long_history), long_history)
+    assert 0 < sum(shuffled_by_writes) < 100 * len(PLACE_DAYS)

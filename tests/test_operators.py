@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epiloom.operators import key_filters
 from epiloom.operators.components import connected_components
 from epiloom.operators.forests import trace_to_roots
 from epiloom.operators.joins import join_nulls_equal
@@ -180,3 +181,18 @@ def test_a_record_that_does_not_fit_fails_the_job(spark, record):
     schema = StructType.fromDDL("n bigint not null")
     with pytest.raises(PythonException):
         map_records(spark.range(1), lambda _: [record], schema).collect()
+
+
+@pytest.mark.parametrize(("blocks", "least_spared"), [(key_filters.MOST_BLOCKS, 3600), (1, 0)])
+def test_a_key_filter_loses_no_row_however_full(spark, monkeypatch, blocks, least_spared):
+    monkeypatch.setattr(key_filters, "MOST_BLOCKS", blocks)
+    once = spark.range(5000).selectExpr("nullif(id, 0) AS k")
+    again = once.where("k IS NULL OR k < 1000")
+    rows = once.unionByName(again)
+    for candidates, spared in (
+        map(bag, key_filters.split_repeated(rows, ["k"])),
+        map(bag, key_filters.split_matching(rows, again.selectExpr("int(k) AS k"), ["k"])),
+    ):
+        assert candidates + spared == bag(rows)
+        assert not spared.keys() & bag(again).keys()
+        assert len(spared) >= least_spared

@@ -1,4 +1,5 @@
 import datetime
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiloom.operators.reuse import materialize, working_tables
-from epiloom.session import run_together, shared_folder
+from epiloom.session import default_settings, run_together, shared_folder
 from epiloom.sources import external_tables
 from epiloom.sources.dumps import read_dump, run_folder, write_dump
 from epiloom.sources.schemas import BIGINT, STRING, SchemaMismatch, conform, schema_of
@@ -136,3 +137,13 @@ def test_working_tables_are_freed_with_their_block(spark):
         files, kept = passing.inputFiles(), keep(passing)
     assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
     assert kept.count() == 3
+
+
+def test_a_default_setting_stays_until_the_last_overlapping_block_ends(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, {name: "3"}))
+        with default_settings(spark, {name: "3"}):
+            first.close()
+            assert spark.conf.get(name, None) == "3"
+    assert spark.conf.get(name, None) is None
