@@ -192,3 +192,9 @@ def test_late_data_does_not_shuffle_the_history(spark, long_history, shuffled_by
     job = late_data.late_data_refresh
     assert_as_expected(job, job(spark, long_history), long_history)
     assert 0 < sum(shuffled_by_writes) < 100 * len(PLACE_DAYS)
+
+
+def test_a_merge_shuffles_only_reports_with_a_rival(spark, long_history, shuffled_by_writes):
+    job = merges.case_updates_merge
+    assert_as_expected(job, job(spark, long_history), long_history)
+    assert 0 < sum(shuffled_by_writes) < 100 * len(PLACE_DAYS)
