@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 
 TARGET_MB = 128
 
+# A task that counts copies keeps each different row in memory, so it gets about so many rows.
+ROWS_PER_TASK = 250_000
+
 
 def load_day_by_day(warehouse: Warehouse, staging: Staging, read_lines: LineReader) -> None:
     """Work off a backlog in one load per UTC day of delivery, so that a stop loses at most one."""
@@ -70,6 +73,16 @@ def _compact(warehouse: Warehouse, table: str, complete: int, target_mb: float)
     return counts
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The different rows of a stored table, each with the `count` of its copies.
+
+    A compacted file holds millions of rows, so they are first dealt into tasks of bounded size.
+    That goes by position and not by value, which also spreads the copies of one row.
+    """
+    dealt = rows.repartition(rows.count() // ROWS_PER_TASK + 1, F.monotonically_increasing_id())
+    return dealt.groupBy(*rows.columns).count()
+
+
 def staging_compaction(
     spark: SparkSession, data_dir: str, output: str | None = None, target_mb: float = TARGET_MB
 ) -> DataFrame:
@@ -80,8 +93,7 @@ def staging_compaction(
     rows = staged_rows(warehouse, MOBILITY_STAGING)
     filled = sum(F.isnotnull(column).cast("long") for column in MOBILITY_COLUMNS.values())
     return (
-        rows.groupBy(*rows.columns)
-        .count()
+        count_copies(rows)
         .groupBy("date")
         .agg(
             F.sum("count").alias("staged_rows"),

@@ -21,6 +21,9 @@ LOAD_NO = "load_no"
 # With so many files open at once, a task need not sort its rows by partition to write them.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
 
+# One task reads a row group whole, so a merged file is written in groups of about this size.
+ROW_GROUP_BYTES = 8 * 2**20
+
 _IDENTIFIER = re.compile(r"[a-z][a-z0-9_]*")
 
 
@@ -166,7 +169,8 @@ class Warehouse:
         versions, replaced = self.versions(name), self._current(name)["partitions"]
         rows, version = self.table(name).where(F.col(LOAD_NO).isin(*load_nos)), versions.next_name()
         folder = f"{versions.folder(version)}/{LOAD_NO}={min(load_nos)}"
-        rows.drop(LOAD_NO).coalesce(files).write.parquet(folder)
+        merged = rows.drop(LOAD_NO).coalesce(files)
+        merged.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
         if self.spark.read.parquet(folder).count() != rows.count():
             raise RuntimeError(f"{folder} does not hold all rows of {name}, which stays as it was")
         self._publish(name, version, rows.schema, LOAD_NO, keep_others=True, dropped=load_nos)

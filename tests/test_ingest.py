@@ -2,16 +2,18 @@
 
 import gzip
 import os
+import re
 from collections import Counter
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from epiloom.plans import compaction, ingest, models
 from epiloom.plans.ingest import MOBILITY_STAGING
 from epiloom.sources.csv_files import read_csv_lines
 from epiloom.sources.schemas import SchemaMismatch
-from tests.comparing import assert_as_expected, bag, tuples
+from tests.comparing import assert_as_expected, bag, plan_of, tuples
 from tests.conftest import Stopped
 from tests.feeds import HEADER, day
 
@@ -180,3 +182,23 @@ def test_compaction_keeps_all_rows_through_a_stop_and_later_loads(
     deliver(3)
     summary = compaction.staging_compaction(spark, str(inbox.parent), warehouse.root)
     assert tuples(summary) == [(day(1), 3, 1, 15, 2, 1)]
+
+
+def test_a_compacted_file_can_be_read_by_several_tasks(spark, warehouse):
+    for load_no in range(2):
+        rows = spark.range(800_000).selectExpr(f"xxhash64(id, {load_no}) AS value")
+        warehouse.append("layer.t", rows, load_no)
+    warehouse.merge_loads("layer.t", [0, 1], files=1)
+    (file,) = warehouse.table("layer.t").inputFiles()
+    footer = pq.read_metadata(file.removeprefix("file:"))
+    assert footer.num_rows == 1_600_000 and footer.num_row_groups > 1
+
+
+def test_the_rows_of_one_compacted_file_are_counted_in_bounded_tasks(spark, inbox, monkeypatch):
+    monkeypatch.setattr(compaction, "ROWS_PER_TASK", 10)
+    lines = [GOOD_LINE] * 40 + [GOOD_LINE.replace(",3,", ",,")] * 5
+    (inbox / "a.csv").write_text("\n".join([HEADER, *lines]))
+    summary = compaction.staging_compaction(spark, str(inbox.parent))
+    *_, first_shuffle = re.findall(r"Exchange hashpartitioning\(.*, ([0-9]+)\),", plan_of(summary))
+    assert first_shuffle == "5"
+    assert [row[:4] for row in summary.collect()] == [(day(1), 45, 2, 220)]
