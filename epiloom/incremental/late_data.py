@@ -11,9 +11,9 @@ from epiloom.operators.reuse import working_tables
 from epiloom.plans import tables, views
 from epiloom.plans.lineage import LINEAGE, store_missing
 from epiloom.session import run_together
-from epiloom.sources.deliveries import is_accepted, parse_lines, read_deliveries
+from epiloom.sources.deliveries import is_accepted, read_deliveries
 from epiloom.sources.feeds import read_feed
-from epiloom.sources.schemas import CASE_RAW, MOBILITY_RAW
+from epiloom.sources.schemas import CASE_RAW
 from epiloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,12 +39,12 @@ def apply_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     """Merge delivered lines into the stored mobility model, likewise with the places first."""
     if _was_rebuilt(warehouse, tables.MOBILITY_KEYED):
         merges.store_mobility(warehouse, warehouse.table(tables.MOBILITY_KEYED).drop("id"))
-    accepted = parse_lines(lines, MOBILITY_RAW).where(is_accepted()).select("record.*")
-    places = tables.mobility_locations(accepted)
+    parsed = merges.parse_deliveries(lines)
+    places = tables.mobility_locations(parsed.where(is_accepted()))
     run_together(
         warehouse.spark,
         lambda: insert_unseen(warehouse, tables.MOBILITY_LOCATION, places),
-        lambda: merges.merge_deliveries(warehouse, lines),
+        lambda: merges.merge_deliveries(warehouse, lines, parsed),
     )
     rows = warehouse.table(merges.MOBILITY_CURRENT).drop(*merges.DELIVERY_ORDER, WEEK)
     keyed = _replace_keyed(warehouse, tables.MOBILITY_KEYED, tables.with_mobility_key(rows))

@@ -8,7 +8,7 @@ shuffled; all others are written by the task that read them.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.incremental.batches import WEEK, append_unseen, touched_by, with_week
@@ -135,18 +135,30 @@ def store_mobility(warehouse: Warehouse, mobility: DataFrame) -> None:
     _replace_table(warehouse, MOBILITY_CURRENT, rows)
 
 
-def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
-    """Let the latest delivered line of each place and day replace all stored rows of that day.
-
-    Lines that cannot be used go to a table of their own. Their number per reason is returned.
-    """
-    usable = is_accepted() & is_placed_and_dated()
-    parsed = materialize(
+def parse_deliveries(lines: DataFrame) -> DataFrame:
+    """Store the fields and `status` of all lines but the headers, and the text of unusable ones."""
+    return materialize(
         parse_lines(lines, MOBILITY_RAW)
         .where(F.col("status") != HEADER)
         .select("record.*", *DELIVERY_ORDER, "line_text", "status")
-        .withColumn("line_text", F.when(~usable, F.col("line_text")))
+        .withColumn("line_text", F.when(~_is_usable_line(), F.col("line_text")))
     )
+
+
+def _is_usable_line() -> Column:
+    return is_accepted() & is_placed_and_dated()
+
+
+def merge_deliveries(
+    warehouse: Warehouse, lines: DataFrame, parsed: DataFrame | None = None
+) -> dict[str, int]:
+    """Let the latest delivered line of each place and day replace all stored rows of that day.
+
+    Lines that cannot be used go to a table of their own. Their number per reason is returned.
+    The lines are parsed here, unless `parsed` already holds them as `parse_deliveries` gives them.
+    """
+    usable = _is_usable_line()
+    parsed = parse_deliveries(lines) if parsed is None else parsed
     delivered = parsed.where(usable).drop("line_text", "status")
     reason = F.when(is_accepted(), "no_country_or_date").otherwise(F.col("status"))
     left_out = parsed.where(~usable).select(*DELIVERY_ORDER, "line_text", reason.alias("reason"))

@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.incremental.merges import with_merged_deliveries, with_merged_updates
+from epiloom.operators.reuse import materialize
 from epiloom.plans import tables
 from epiloom.plans.ingest import MOBILITY_STAGING, current_rows
 from epiloom.sources.feeds import has_feed, read_feed
@@ -33,6 +34,12 @@ LINEAGE = {
     tables.STATE_DIM_CLEAN: (tables.STATE_DIM, tables.expand_state_codes),
 }
 
+# The parents of several dimensions: those dimensions, and all the columns that they need.
+_SHARED_PARENTS = {
+    tables.CASE_KEYED: ((tables.CASE_LOCATION_DETAIL, tables.CASE_LOCATION), tables.CASE_DETAILS),
+    "county_raw": ((tables.COUNTY_DIM, tables.STATE_DIM), tables.COUNTY_NAMES),
+}
+
 
 def current_feed(warehouse: Warehouse, data_dir: str, feed: str) -> DataFrame:
     """A raw feed together with all that the warehouse has staged or merged for it since.
@@ -83,7 +90,22 @@ def from_warehouse(warehouse: Warehouse, data_dir: str) -> TableSource:
 
 
 def store_missing(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:
-    """Write those of the named tables that the warehouse lacks, and touch no other."""
-    table = from_warehouse(warehouse, data_dir)
-    missing = sorted(name for name in set(names) if not warehouse.exists(name))
-    warehouse.replace_all({name: table(name) for name in missing})
+    """Write those of the named tables that the warehouse lacks, and touch no other.
+
+    A table waits for a parent that is among them, and reads its stored rows in place of the feed.
+    """
+    missing = {name for name in set(names) if not warehouse.exists(name)}
+    while missing:
+        ready = missing - {name for name, (parent, _) in LINEAGE.items() if parent in missing}
+        warehouse.replace_all(_derive_together(ready, from_warehouse(warehouse, data_dir)))
+        missing -= ready
+
+
+def _derive_together(names: set[str], source: TableSource) -> dict[str, DataFrame]:
+    """Several missing tables. Dimensions of one parent share a single pass over its rows."""
+    derived = {}
+    for parent, (dimensions, columns) in _SHARED_PARENTS.items():
+        if names.issuperset(dimensions):
+            places = {parent: materialize(source(parent).select(*columns).distinct())}
+            derived |= {name: derive(name, places.get) for name in dimensions}
+    return derived | {name: source(name) for name in sorted(names - derived.keys())}

@@ -45,6 +45,7 @@ STATE_DIM_CLEAN = "counties.state_dim_clean"
 MOBILITY_NAMES = ("country_region_code", "sub_region_1", "sub_region_2", "country_region")
 CASE_NAMES = ("province_state", "country_region")
 CASE_DETAILS = (*CASE_NAMES, "latitude", "longitude", "fips", "admin2", "combined_key")
+COUNTY_NAMES = ("county_fips_code", "state_fips_code", "county_name", "state")
 
 # Turns a place's text into its location key.
 Key = Callable[[Column], Column]

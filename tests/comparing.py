@@ -73,6 +73,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_tables(rows: DataFrame) -> list[str]:
+    """The feed or table behind each scan of the plan; none if it stops after the first few rows."""
+    plan = plan_of(rows)
+    location = r"Location: [^\]]*?/(\w+)(?:\.parquet|/v[0-9]{6})"
+    return [] if "CollectLimit" in plan else re.findall(location, plan)
+
+
 def shuffled_bytes(rows: DataFrame) -> float:
     """Compute the rows, and add up the uncompressed sizes of the shuffles that it took."""
     rows.collect()

@@ -1,11 +1,14 @@
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from epiloom.session import build_session
 from epiloom.sources.versions import Versions
 from epiloom.sources.warehouse import Warehouse
+from tests.comparing import scanned_tables
 from tests.feeds import odd_feeds, write_feeds
 
 
@@ -70,6 +73,32 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def scans(spark, monkeypatch, settings):
+    """Run a job and count, by name, the scans of feeds and tables in all its writes and fetches."""
+    frame = type(spark.range(0))
+    names, write, collect = [], DataFrameWriter.parquet, frame.collect
+
+    def note_and_write(writer, *arguments, **options):
+        names.extend(scanned_tables(writer._df))
+        write(writer, *arguments, **options)
+
+    def note_and_collect(rows):
+        names.extend(scanned_tables(rows))
+        return collect(rows)
+
+    def count(job, *arguments) -> Counter:
+        names.clear()
+        with monkeypatch.context() as patched:
+            patched.setattr(DataFrameWriter, "parquet", note_and_write)
+            patched.setattr(frame, "collect", note_and_collect)
+            job(*arguments)
+        return Counter(names)
+
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    return count
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

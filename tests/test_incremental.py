@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from epiloom.incremental import dimensions, late_data, merges, totals
-from epiloom.plans import tables, views
+from epiloom.plans import lineage, tables, views
 from epiloom.sources.feeds import is_placed_and_dated, read_feed
 from tests.comparing import assert_as_expected, bag, plan_of, shuffled_bytes, tuples
 from tests.conftest import Stopped
@@ -194,6 +194,36 @@ def test_late_data_does_not_shuffle_the_history(spark, long_history, shuffled_by
     assert 0 < sum(shuffled_by_writes) < 100 * len(PLACE_DAYS)
 
 
+def test_missing_dimensions_share_one_pass_over_their_feed(spark, warehouse, odd_dir, scans):
+    counted = scans(lineage.store_missing, warehouse, odd_dir, lineage.LINEAGE)
+    assert [counted[name] for name in ("case_raw", "mobility_raw")] == [1, 1]
+    assert [counted[name] for name in ("case_keyed", "mobility_keyed", "county_raw")] == [2, 2, 2]
+    from_feeds = lineage.from_feeds(spark, odd_dir)
+    for name in lineage.LINEAGE:
+        assert warehouse.table(name).dtypes == from_feeds(name).dtypes
+        assert bag(warehouse.table(name)) == bag(from_feeds(name))
+
+
+def test_late_lines_are_parsed_once_and_each_accepted_one_adds_its_place(
+    spark, warehouse, tmp_path, scans
+):
+    # Made-up lines: a repeat, no date, no country, a value of the wrong type and an empty line.
+    lines = [
+        *["NA,Norland,a,,2020-03-02,1,2,3,4,5,6"] * 2,
+        "NA,Norland,b,,,1,2,3,4,5,6",
+        "NA,,c,,2020-03-02,1,2,3,4,5,6",
+        "NA,Norland,d,,2020-03-02,x,2,3,4,5,6",
+        "",
+    ]
+    data_dir = write_feeds(tmp_path, mobility_csv=csv_lines("a", moment(3), HEADER, *lines))
+    assert scans(late_data.late_data_refresh, spark, data_dir, warehouse.root)["mobility_csv"] == 1
+
+    regions = warehouse.table(tables.MOBILITY_LOCATION).select("sub_region_1")
+    assert sorted(tuples(regions)) == [("a",), ("b",), ("c",)]
+    assert warehouse.table(tables.MOBILITY_FACT).count() == 1
+    assert warehouse.table(merges.MOBILITY_LINES_LEFT_OUT).count() == 4
+
+
 def test_a_merge_shuffles_only_reports_with_a_rival(spark, long_history, shuffled_by_writes):
     job = merges.case_updates_merge
     assert_as_expected(job, job(spark, long_history), long_history)
