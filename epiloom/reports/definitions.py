stored_model_reports: sum the facts once for seven reports

Symptom: Running the nine reports together read the stored facts again for each of them.
Evidence: At 10 x sf0.1 the reports scanned case_fact and mobility_fact 5 times each and read 40,664,892 rows. Seven of them repeat the same two joins of facts and places.
Fix: Each of those joins is summed up once per day and country, with the reported state kept apart. The seven reports run their usual definitions on these summaries and pool their means from sums and counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1164 -> 1011 s, shuffle 1.00 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 4.01 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5102 -> 4081 s, shuffle 18.85 -> 12.51 GB, spill 0.72 -> 0.26 GB, read 30.73 -> 22.88 GB, longest task 59 -> 26 s, peak JVM execution memory of a task 885 -> 1107 MB.

@@ -1,7 +1,7 @@
 """The standard reports, each defined once in Spark SQL.
 
-The same definition runs as a DataFrame, over stored tables or straight over the feeds, and is
-published as a catalog view. `relations` explains what it selects from.
+The same definition runs as a DataFrame, over stored tables, their summaries or straight over the
+feeds, and is published as a catalog view. `relations` explains what it selects from.
 """
 
 from collections.abc import Callable, Mapping
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 
 from epiloom.functions.places import CASE_FEED_US, UNITED_STATES
 from epiloom.reports.relations import CASE_SUMS, STORED, Feeds, over_feeds, over_warehouse
+from epiloom.reports.summaries import POOLED_MEANS, Summaries
 from epiloom.session import run_together
 from epiloom.sources.external_tables import sql_text
 from epiloom.sources.schemas import MOBILITY_MEASURES
@@ -22,6 +23,11 @@ from epiloom.sources.warehouse import Warehouse
 DEFAULT_COUNTRY, DEFAULT_COUNTRY_CODE = UNITED_STATES, "US"
 DEFAULT_STATE, DEFAULT_STATE_CODE = "Texas", "TX"
 
+Source = Warehouse | Summaries | Feeds
+
+# Country, region and district rows weigh alike in these means.
+_ROW_MEANS = ", ".join(f"avg({name}) AS {name}" for name in MOBILITY_MEASURES)
+
 
 class Places(NamedTuple):
     """The places that a report keeps, stated in two ways so that facts can be cut before any join.
@@ -49,15 +55,15 @@ class Report:
         """The warehouse tables that the report reads."""
         return {table for name in self._relations for table in STORED[name][1].values()}
 
-    def history(self, source: Warehouse | Feeds, **parameters: str) -> DataFrame:
+    def history(self, source: Source, **parameters: str) -> DataFrame:
         """All rows of the report, unsorted."""
         return self._run(self.query, source, parameters)
 
-    def listing(self, source: Warehouse | Feeds, **parameters: str) -> DataFrame:
+    def listing(self, source: Source, **parameters: str) -> DataFrame:
         """All rows of the report in its order."""
         return self._run(self._sorted_query, source, parameters)
 
-    def latest(self, source: Warehouse | Feeds, rows: int, **parameters: str) -> DataFrame:
+    def latest(self, source: Source, rows: int, **parameters: str) -> DataFrame:
         """The first rows of the report in its order, which starts with the latest date."""
         return self._run(f"{self._sorted_query} LIMIT {rows:d}", source, parameters)
 
@@ -65,6 +71,10 @@ class Report:
         """The sorted report as the text of a view over the warehouse's attached tables."""
         return self._over_warehouse(self._sorted_query, warehouse, parameters)
 
+    def condition(self, relation: str, **parameters: str) -> str:
+        """The SQL by which the report chooses among the places of a relation."""
+        return self.places[relation].where.format(**self._literals(parameters))
+
     @property
     def _relations(self) -> list[str]:
         return sorted({name for _, name, _, _ in Formatter().parse(self.query)} & STORED.keys())
@@ -75,22 +85,32 @@ class Report:
         return f"{self.query} ORDER BY {self.order}" + ", file_position" * self.lists_facts
 
     def _over_warehouse(self, query: str, warehouse: Warehouse, parameters: dict[str, str]) -> str:
-        literals = {name: sql_text(value) for name, value in self._values(parameters).items()}
-        wanted = {name: places.where.format(**literals) for name, places in self.places.items()}
+        wanted = {name: self.condition(name, **parameters) for name in self.places}
         relations = {n: over_warehouse(warehouse, n, wanted.get(n)) for n in self._relations}
-        return query.format(**relations, **literals)
+        return query.format(**relations, **self._literals(parameters), means=_ROW_MEANS)
 
-    def _run(self, query: str, source: Warehouse | Feeds, parameters: dict[str, str]) -> DataFrame:
+    def _run(self, query: str, source: Source, parameters: dict[str, str]) -> DataFrame:
         if isinstance(source, Warehouse):
             source.attach_all(self.tables)
             return source.spark.sql(self._over_warehouse(query, source, parameters))
         values, names = self._values(parameters), self._relations
-        wanted = {name: partial(text, **values) for name, (_, text) in self.places.items() if text}
-        builds = (partial(over_feeds, source, name, wanted.get(name)) for name in names)
-        relations = dict(zip(names, run_together(source.spark, *builds)))
+        if isinstance(source, Summaries):
+            if parameters:
+                raise TypeError("summaries lack most regions, so they take no parameters")
+            relations, means = {name: source.relations[name] for name in names}, POOLED_MEANS
+        else:
+            relations, means = self._over_feeds(source, values), _ROW_MEANS
         # Spark itself binds the DataFrames to `{name}` and the parameters to `:name`.
         markers = {name: f"{{{name}}}" for name in names} | {name: f":{name}" for name in values}
-        return source.spark.sql(query.format(**markers), values, **relations)
+        return source.spark.sql(query.format(**markers, means=means), values, **relations)
+
+    def _over_feeds(self, feeds: Feeds, values: Mapping[str, str]) -> dict[str, DataFrame]:
+        wanted = {name: partial(text, **values) for name, (_, text) in self.places.items() if text}
+        builds = (partial(over_feeds, feeds, name, wanted.get(name)) for name in self._relations)
+        return dict(zip(self._relations, run_together(feeds.spark, *builds)))
+
+    def _literals(self, parameters: Mapping[str, str]) -> dict[str, str]:
+        return {name: sql_text(value) for name, value in self._values(parameters).items()}
 
     def _values(self, parameters: Mapping[str, str]) -> dict[str, str]:
         if unknown := parameters.keys() - self.defaults.keys():
@@ -112,8 +132,8 @@ _NAMING_STATE = Places(
     lambda text, state, code: text.startswith(state) | text.contains(code),
 )
 
-# Country, region and district rows weigh alike in these means.
-_MOBILITY_MEANS = ", ".join(f"avg({name}) AS {name}" for name in MOBILITY_MEASURES)
+# The source decides whether these are taken of single rows or pooled from sums and counts.
+_MOBILITY_MEANS = "{means}"
 
 _CASES, _US_CASES, _MOBILITY = "{cases}", "{us_cases}", "{mobility}"
 

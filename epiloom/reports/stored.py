@@ -8,6 +8,7 @@ from epiloom.plans.lineage import LINEAGE, store_missing
 from epiloom.plans.refresh import refresh
 from epiloom.reports import definitions
 from epiloom.reports.latest import DAY_ROWS, PLACE_ROWS
+from epiloom.reports.summaries import summarize
 from epiloom.sources.schemas import CASE_COUNTS, MOBILITY_MEASURES
 from epiloom.sources.warehouse import Warehouse
 
@@ -26,9 +27,17 @@ STANDARD_REPORTS = {
 
 
 def all_reports(warehouse: Warehouse) -> DataFrame:
-    """The latest rows of every standard report, numbered; a measure that one lacks is null."""
+    """The latest rows of every standard report, numbered; a measure that one lacks is null.
+
+    Seven reports draw on the same two joins of facts and places, which are summed up once for all.
+    """
+    regions = {
+        "cases": definitions.STATE_CASES.condition("cases"),
+        "mobility": definitions.STATE_MOBILITY.condition("mobility"),
+    }
+    shared = summarize(warehouse, regions)
     parts = (
-        report.latest(warehouse, rows).selectExpr(
+        report.latest(shared if report.tables <= shared.tables else warehouse, rows).selectExpr(
             f"'{name}' AS report",
             f"row_number() OVER (PARTITION BY 0 ORDER BY {report.order}) AS row_no",
             f"{place or 'NULL'} AS place",

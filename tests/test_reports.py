@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from epiloom.plans import inspection, models, refresh, tables, views
+from epiloom.plans import inspection, lineage, models, refresh, tables, views
 from epiloom.reports import definitions, history, latest, stored
 from epiloom.sources.schemas import MOBILITY_MEASURES
 from tests.comparing import bag, tuples
@@ -183,6 +183,25 @@ def test_publishing_and_reporting_leave_a_refreshed_model_as_it_is(spark, wareho
     assert {("mobility_keyed", 8, 0), ("mobility_fact", 2, 0)} <= counts
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_reports_run_together_give_the_rows_of_each_alone(warehouse, request, folder):
+    lineage.store_missing(warehouse, request.getfixturevalue(folder), lineage.LINEAGE)
+    together = stored.all_reports(warehouse).orderBy("row_no").collect()
+    for name, (report, rows, place) in stored.STANDARD_REPORTS.items():
+        alone = report.latest(warehouse, rows)
+        columns = ["place" if column == place else column for column in alone.columns]
+        own = [tuple(row[column] for column in columns) for row in together if row.report == name]
+        assert own == tuples(alone), name
+
+
+def test_reports_run_together_share_their_passes_over_the_facts(warehouse, data_dir, scans):
+    views.store_tables_of(warehouse, data_dir, views.VIEWS.values())
+    one = scans(lambda: definitions.WORLD_MOBILITY.latest(warehouse, 1).collect())
+    nine = scans(lambda: stored.all_reports(warehouse).collect())
+    assert nine["mobility_fact"] == one["mobility_fact"]
+    assert nine["case_fact"] == 2
+
+
 def test_each_county_row_counts_once_however_its_codes_are_named(spark, tmp_path):
     rows = [
         county_row("1", "Alder", "TX", "48", FIRST, 1),
