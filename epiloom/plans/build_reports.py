@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from epiloom.operators.ranking import top_per_group
@@ -33,9 +33,13 @@ class BuildReport:
         return "\n".join(lines)
 
 
-def report_build(built: Mapping[str, DataFrame], previews: Mapping[str, DataFrame]) -> BuildReport:
+def report_build(
+    built: Mapping[str, DataFrame],
+    previews: Mapping[str, DataFrame],
+    tallies: Mapping[str, DataFrame] | None = None,
+) -> BuildReport:
     """Count the tables, fetch the previews, which must be limited to a few rows, and log both."""
-    counting = table_counts(built)
+    counting = table_counts(built, tallies)
     counts, *rows = run_together(
         counting.sparkSession, counting.collect, *(shown.collect for shown in previews.values())
     )
@@ -48,17 +52,27 @@ def report_build(built: Mapping[str, DataFrame], previews: Mapping[str, DataFram
     return report
 
 
-def table_counts(built: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table, even an empty one: its rows and, if it has a location key, its nulls."""
-    counts = []
-    for name, rows in built.items():
+def table_counts(
+    built: Mapping[str, DataFrame], tallies: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """One row per table, even an empty one: its rows and, if it has a location key, its nulls.
+
+    A table is not read if `tallies` already holds its places, each with its `count` of rows.
+    """
+    counts, tallies = [], tallies or {}
+    for name, table in built.items():
+        rows, count_if = (tallies[name], _tallied_if) if name in tallies else (table, F.count_if)
         keys = [F.col(key) for key in ("id", "location_id") if key in rows.columns]
-        keyless = F.count_if(keys[0].isNull()) if keys else F.lit(None).cast("long")
-        totals = rows.agg(F.count("*").alias("row_count"), keyless.alias("null_id_count"))
+        keyless = count_if(keys[0].isNull()) if keys else F.lit(None).cast("long")
+        totals = rows.agg(count_if(F.lit(True)).alias("row_count"), keyless.alias("null_id_count"))
         counts.append(totals.select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, counts)
 
 
+def _tallied_if(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """Any few rows."""
     return rows.limit(count)
@@ -69,6 +83,12 @@ def first_places(keyed: DataFrame, *names: str, count: int = SORTED_PREVIEW_ROWS
     return keyed.select("id", *names).orderBy(*names).limit(count)
 
 
+def tallied_rows(tally: DataFrame, most: int = SORTED_PREVIEW_ROWS) -> DataFrame:
+    """Each place as often as its `count` says, up to the `most` rows that a preview can show."""
+    copies = F.sequence(F.lit(1), F.least("count", F.lit(most)))
+    return tally.withColumn("copy", F.explode(copies)).drop("copy", "count")
+
+
 def date_extremes(facts: DataFrame, count: int = SORTED_PREVIEW_ROWS) -> DataFrame:
     """The earliest and the latest facts, numbered per `side`; the other columns break ties."""
     others = [column for column in facts.columns if column != "date"]

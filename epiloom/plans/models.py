@@ -1,4 +1,8 @@
-"""Building and storing the star schema of each feed. A rerun replaces every table whole."""
+"""Building and storing the star schema of each feed. A rerun replaces every table whole.
+
+A build counts its feed's rows per place once. The dimensions and the reported row counts all follow
+from that tally, since a keyed or fact table has one row for each row of the feed.
+"""
 
 import logging
 from functools import reduce
@@ -18,6 +22,7 @@ from epiloom.plans.build_reports import (
     first_places,
     preview,
     report_build,
+    tallied_rows,
 )
 from epiloom.plans.ingest import MOBILITY_STAGING, current_rows, load_new_files
 from epiloom.plans.lineage import current_feed
@@ -44,34 +49,41 @@ class UnreadableCodes(ValueError):
 def build_mobility_model(warehouse: Warehouse, feed: DataFrame) -> BuildReport:
     """Store the keyed copy of the mobility feed, then its locations and facts."""
     keyed = warehouse.replace(tables.MOBILITY_KEYED, tables.with_mobility_key(feed))
-    built = warehouse.replace_all(
-        {
-            tables.MOBILITY_LOCATION: tables.keyed_places(keyed, tables.MOBILITY_NAMES),
-            tables.MOBILITY_FACT: tables.mobility_facts(keyed),
+    with working_tables(warehouse.spark):
+        places = materialize(tables.keyed_places(keyed, tables.MOBILITY_NAMES, counted=True))
+        built = {tables.MOBILITY_KEYED: keyed} | warehouse.replace_all(
+            {
+                tables.MOBILITY_LOCATION: places.drop("count"),
+                tables.MOBILITY_FACT: tables.mobility_facts(keyed),
+            }
+        )
+        names = "sub_region_1", "sub_region_2", "country_region"
+        previews = {
+            "first places": first_places(tallied_rows(places), *names),
+            tables.MOBILITY_LOCATION: preview(built[tables.MOBILITY_LOCATION]),
+            "earliest and latest facts": date_extremes(built[tables.MOBILITY_FACT]),
         }
-    )
-    previews = {
-        "first places": first_places(keyed, "sub_region_1", "sub_region_2", "country_region"),
-        tables.MOBILITY_LOCATION: preview(built[tables.MOBILITY_LOCATION]),
-        "earliest and latest facts": date_extremes(built[tables.MOBILITY_FACT]),
-    }
-    return report_build({tables.MOBILITY_KEYED: keyed, **built}, previews)
+        tallies = {tables.MOBILITY_KEYED: places, tables.MOBILITY_FACT: places}
+        return report_build(built, previews, tallies)
 
 
 def build_case_model(warehouse: Warehouse, feed: DataFrame) -> BuildReport:
     """Store the keyed copy of the case feed, its three location tables and its facts."""
     keyed = warehouse.replace(tables.CASE_KEYED, tables.with_case_key(feed))
-    locations = tables.keyed_places(keyed, tables.CASE_NAMES)
-    built = {tables.CASE_KEYED: keyed} | warehouse.replace_all(
-        {
-            tables.CASE_LOCATION_DETAIL: tables.keyed_places(keyed, tables.CASE_DETAILS),
-            tables.CASE_LOCATION: locations,
-            tables.CASE_US_LOCATION: tables.case_us_locations(locations),
-            tables.CASE_FACT: tables.case_facts(keyed),
-        }
-    )
-    previews = {name: preview(rows) for name, rows in built.items()}
-    return report_build(built, {"first places": first_places(keyed, *tables.CASE_NAMES)} | previews)
+    with working_tables(warehouse.spark):
+        places = materialize(tables.keyed_places(keyed, tables.CASE_DETAILS, counted=True))
+        built = {tables.CASE_KEYED: keyed} | warehouse.replace_all(
+            {
+                tables.CASE_LOCATION_DETAIL: places.drop("count"),
+                tables.CASE_LOCATION: tables.keyed_places(places, tables.CASE_NAMES),
+                tables.CASE_FACT: tables.case_facts(keyed),
+            }
+        )
+        us_locations = tables.case_us_locations(built[tables.CASE_LOCATION])
+        built[tables.CASE_US_LOCATION] = warehouse.replace(tables.CASE_US_LOCATION, us_locations)
+        previews = {"first places": first_places(tallied_rows(places), *tables.CASE_NAMES)}
+        previews |= {name: preview(rows) for name, rows in built.items()}
+        return report_build(built, previews, {tables.CASE_KEYED: places, tables.CASE_FACT: places})
 
 
 def build_county_model(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> BuildReport:
@@ -96,7 +108,8 @@ def build_county_model(warehouse: Warehouse, feed: DataFrame, strict: bool = Fal
                 UNREADABLE_CODES: unreadable,
             }
         )
-    report = report_build(built, {name: preview(rows) for name, rows in built.items()})
+        previews = {name: preview(rows) for name, rows in built.items()}
+        report = report_build(built, previews, {tables.COUNTY_FACT: places})
     if count := report.row_counts[UNREADABLE_CODES]:
         log.warning("%d codes were stored as null; %s lists them all", count, UNREADABLE_CODES)
     return report

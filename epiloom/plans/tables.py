@@ -92,9 +92,12 @@ def case_locations(rows: DataFrame, key: Key = fingerprint) -> DataFrame:
     return with_case_key(rows.select(*CASE_NAMES).distinct(), key)
 
 
-def keyed_places(keyed: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """The distinct places of rows that have their keys stored already, without hashing again."""
-    return keyed.select("id", *names).distinct()
+def keyed_places(keyed: DataFrame, names: tuple[str, ...], counted: bool = False) -> DataFrame:
+    """The distinct places of rows that have their keys stored already, without hashing again.
+
+    If `counted`, each comes with its `count` of rows.
+    """
+    return keyed.groupBy("id", *names).count() if counted else keyed.select("id", *names).distinct()
 
 
 def case_us_locations(locations: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epiloom.analytics import combined
 from epiloom.plans import (
+    build_reports,
     catalog,
     cleaning,
     inspection,
@@ -60,6 +61,41 @@ def test_a_model_stores_and_reports_all_its_tables(
         assert report.null_id_counts[keyed_table] == rows.where("country_region IS NULL").count()
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+@pytest.mark.parametrize(
+    ("build", "feed"),
+    [
+        (models.build_case_model, "case_raw"),
+        (models.build_mobility_model, "mobility_raw"),
+        (models.build_county_model, "county_raw"),
+    ],
+)
+def test_reported_counts_are_those_of_the_stored_tables(warehouse, request, folder, build, feed):
+    report = build(warehouse, read_feed(warehouse.spark, request.getfixturevalue(folder), feed))
+    stored = {name: warehouse.table(name) for name in warehouse.table_names()}
+    assert report.row_counts == {name: rows.count() for name, rows in stored.items()}
+    assert report.null_id_counts == {
+        name: rows.where(F.isnull(rows[0])).count()
+        for name, rows in stored.items()
+        if name in inspection.TABLES_WITH_HASHED_KEYS
+    }
+
+
+def test_the_first_places_of_a_build_keep_their_repeats(spark, warehouse):
+    places = [(None, None)] * 2 + [("b", "US")] * 9 + [("a", "US"), ("c", "US")]
+    feed = feed_frame(spark, "case_raw", [case_row(*place, day(0)) for place in places])
+    shown = models.build_case_model(warehouse, feed).previews["first places"]
+    assert [row.province_state for row in shown] == [None, None, "a", "b", "b"]
+    keyed = warehouse.table(tables.CASE_KEYED)
+    assert shown == build_reports.first_places(keyed, *tables.CASE_NAMES).collect()
+
+
+def test_a_refresh_passes_over_a_feed_once_for_places_and_once_for_facts(warehouse, odd_dir, scans):
+    counted = scans(refresh.refresh, warehouse, odd_dir)
+    assert [counted[name] for name in ("case_keyed", "mobility_keyed", "county_raw")] == [2, 2, 2]
+    assert counted["case_fact"] == counted["county_fact"] == 0
+
+
 def test_unreadable_codes_are_reported_or_stop_a_strict_build(spark, warehouse):
     rows = [county_row("1.0", "A", "TX", "48", day(0)), county_row(None, "B", "TX", " 48", day(0))]
     feed = feed_frame(spark, "county_raw", rows)
